@@ -1,8 +1,6 @@
 """Paths on the cluster's file systems, and the shared folder for intermediate results."""
 
-import atexit
 import posixpath
-import shutil
 import tempfile
 import uuid
 
@@ -79,8 +77,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that the cluster names for intermediate data.
 
-    Only a single-machine session may leave it unset. It then gets a temporary folder that lasts as
-    long as the process.
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -88,12 +85,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    own_folder = tempfile.mkdtemp(prefix="tickframe-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path inside the shared folder."""
-    return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """Make a new, empty folder inside the shared one. It is removed when the application ends."""
+    folder = join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return folder

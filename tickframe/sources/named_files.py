@@ -21,15 +21,19 @@ from tickframe.functions.numeric import ColumnOrName, as_column
 from tickframe.session import task_count
 from tickframe.sources.folders import arrow_uri, make_folder
 
-# Patterns that a file name cannot hold, or that make Spark take it for hidden, and their escapes.
-_NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\\": "%5C", r"\A\.": "%2E", r"\A_": "%5F"}
+# Characters that are not safe in a path, because they separate or, in a file stream, match names.
+_UNSAFE_CHARACTERS = "%/:\\*?[]{}"
+# Spark takes names that begin with these for hidden.
+_HIDING_CHARACTERS = "._"
 
 
 def escape_name(name: ColumnOrName) -> Column:
     """Make any text safe as a file name: ``BRK/B`` is stored as ``BRK%2FB``."""
     name = escaped = as_column(name)
-    for pattern, escape in _NAME_ESCAPES.items():
-        escaped = F.regexp_replace(escaped, pattern, escape)
+    for character in _UNSAFE_CHARACTERS:
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    for character in _HIDING_CHARACTERS:
+        escaped = F.regexp_replace(escaped, rf"\A[{character}]", f"%{ord(character):02X}")
     return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]*\z"), name).otherwise(escaped)
 
 
