@@ -9,7 +9,7 @@ from tickframe.models.classifiers import WordWeights
 from tickframe.operators.sentiment import with_published_date
 from tickframe.sources.folders import scratch_folder
 from tickframe.sources.line_files import write_lines
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_table, stream_table
 
 EXPORT_START, EXPORT_END = date(2024, 7, 16), date(2025, 7, 16)
 RUN_DATE = date(2025, 8, 29)
@@ -31,6 +31,10 @@ def headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_published_date(read_table(spark, data_dir, "headline_scores"))
 
 
+def headline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_published_date(stream_table(spark, data_dir, "headline_scores"))
+
+
 def classifier(spark: SparkSession, data_dir: str) -> WordWeights:
     return WordWeights(read_table(spark, data_dir, "token_weights"), labels=SENTIMENT_CLASSES)
 
