@@ -5,6 +5,7 @@ cost a single shuffle and sort. They expect one row per ticker and day. That mak
 bound on a partition: a century of trading is about 25,000 rows, however large the table.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -53,12 +54,14 @@ def row_return(price: ColumnOrName) -> Column:
     return relative_change(price, earlier(price))
 
 
-def rolling(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName, rows: int) -> Column:
-    """An aggregate of the last ``rows`` values, this one included; null unless all are present."""
+def rolling(aggregate: Callable[[Column], Column], value: ColumnOrName, rows: int) -> Column:
+    """A sum, mean or deviation of the last ``rows`` values; null unless all of them are present."""
     if rows < 1:
         raise ValueError(f"A rolling window needs at least one row, not {rows}.")
     frame = by_date().rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+    # Aggregates skip a null but pass on a NaN, which is cheaper than counting every frame as well.
+    result = aggregate(F.coalesce(value, F.lit(math.nan))).over(frame)
+    return F.when(row_number() >= rows, F.nanvl(result, F.lit(None)))
 
 
 def moving_average(value: ColumnOrName, rows: int) -> Column:

@@ -8,6 +8,8 @@ from tickframe.sources.folders import require_path
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this option swallows NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
