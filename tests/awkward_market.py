@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from tests.support import INF, NAN
 from tickframe.sources.tables import SCHEMAS
 
-ODD_TICKERS = ("BRK/B", "^IDX", ".DOT", "_LOW", "a b+c", "50%25", "É:1", 'Q,"Q', "[X]*", "K")
+ODD_TICKERS = ("BRK/B", "^IDX", ".DOT", "_LOW", "a b+c", "50%25", "É:1", 'Q,"Q', "[X]*", "\u212a")
 LENGTHS = {"ABC": 620, "abc": 130, "K": 90, "FLAT": 80, "RISE": 70, "VOID": 60, "UNLISTED": 60}
 LENGTHS |= {f"LEN{n}": n for n in (1, 2, 6, 7, 30, 31, 33, 49, 50, 51, 52)}
 LENGTHS |= dict.fromkeys(ODD_TICKERS, 58)
@@ -36,15 +36,15 @@ TEXTS = (
     "two\nlines",
     "carriage\rreturn",
     "both\r\nendings\r\n",
-    "no break café \U0001f4c8",
-    "﻿marked",
+    "no\u00a0break café \U0001f4c8",
+    "\ufeffmarked",
 )
 TITLES = (
     *TEXTS,
     None,
     "$ABC rises, (abc) RISES and ABC's rival falls",
     "ABCX and ABC2 are not it; Ké is",
-    "K rises on the Stock-Market",
+    "\u212a rises on the Stock-Market",
     "LEN1 LEN2 FLAT RISE fall as the economy falls",
     "refinance plan ends with stock",
     "stock2market earnings",
@@ -201,7 +201,9 @@ def write_tables(folder: Path) -> None:
         "headline_scores": _headline_scores(rng),
         "market_sentiment": [(None, None), *_market_sentiment(rng)],
     }
-    tables = {name: rows + rng.choices(rows, k=len(rows) // 10) for name, rows in redelivered.items()}
+    tables = {
+        name: rows + rng.choices(rows, k=len(rows) // 10) for name, rows in redelivered.items()
+    }
     tables["price_file_lines"] = _price_file_lines(rng)
     tables["flat_file_lines"] = _flat_file_lines(rng)
     tables["token_weights"] = [

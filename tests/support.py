@@ -48,7 +48,7 @@ def headlines(spark, *scores) -> DataFrame:
 
 
 def price_folder(spark, folder, **series) -> str:
-    write_price_files(bars(spark, **series), str(folder)).count()
+    write_price_files(bars(spark, **series), str(folder))
     return str(folder)
 
 

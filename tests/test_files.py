@@ -75,8 +75,8 @@ def test_a_dirty_file_is_split_into_bars_and_rejects(spark, tmp_path, output, li
 
 def test_long_files_keep_their_line_numbers_across_parts_and_splits(spark, tmp_path):
     lines = [(name, i, f"{name} line {i}") for name in ("a/b.txt", "c.txt") for i in range(1, 1001)]
-    written = write_lines(spark.createDataFrame(lines, LINE_SCHEMA), str(tmp_path), 300)
-    assert written == len(os.listdir(tmp_path)) == 8
+    write_lines(spark.createDataFrame(lines, LINE_SCHEMA), str(tmp_path), 300)
+    assert len(os.listdir(tmp_path)) == 8
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         assert sorted(rows(read_lines(spark, str(tmp_path), ".txt"))) == lines
 

@@ -5,7 +5,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_same_rows, bars, closes, column, day, rows, session_settings
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    bars,
+    closes,
+    column,
+    day,
+    rows,
+    session_settings,
+)
 from tickframe.errors import MissingColumnError
 from tickframe.operators import cleaning, features, indicators, quality, signals
 from tickframe.operators.bars import head_rows, recent_bars, stack, tag_rows, tail_rows
@@ -52,7 +62,10 @@ def test_the_two_strength_indexes_differ_on_a_flat_series(spark):
 @given(st.lists(st.floats(0.01, 1e6), min_size=55, max_size=70))
 def test_later_bars_other_tickers_and_batching_change_nothing(spark, values):
     alone = indicators.technical_indicators(closes(spark, AAA=values[:52])).toArrow()
-    layout = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    layout = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     with session_settings(spark, layout):
         market = indicators.technical_indicators(closes(spark, A=SAWTOOTH, AAA=values, B=[1]))
         assert_same_rows(market.where(f"ticker = 'AAA' and trade_date < '{day(52)}'"), alone)

@@ -83,7 +83,7 @@ def test_the_standard_network_learns_a_wave_and_is_usable_after_saving(spark, tm
     [forecast] = networks.predict_next_closes(folder, news, output).collect()
     assert forecast.last_close == WAVE[249]
     assert forecast.predicted_close == pytest.approx(WAVE[250], abs=1.5)
-    assert [row[0] for row in report(spark, output, "tickers_not_predicted")] == ["EXTREME", "SHORT"]
+    assert {row[0] for row in report(spark, output, "tickers_not_predicted")} == reasons.keys()
 
 
 def test_validation_and_test_rows_are_never_trained_on(spark):
@@ -113,7 +113,8 @@ def test_the_pooled_network_is_accurate_on_every_test_window(spark, sample_dir):
 
 def test_the_pooled_network_serves_tickers_it_could_not_fit_and_can_be_loaded(spark, output):
     series, settings = {"AAA": WAVE, "NEW": WAVE[5:16]}, replace(SMALL, epochs=2)
-    result = networks.pooled_sequence_forecast(bars(spark, **series), headlines(spark), output, settings)
+    history = bars(spark, **series)
+    result = networks.pooled_sequence_forecast(history, headlines(spark), output, settings)
     assert dict(rows(result.groupBy("ticker").count())) == {"AAA": 49, "NEW": 1}
     assert [row[0] for row in report(spark, output, "pooled_validation_loss")] == ["1", "2"]
     model, scaling = networks.load_pooled_network(spark, output)

@@ -1,14 +1,35 @@
 """Hot keys give whole results, and plans keep the shape that lets them scale."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, physical_plan, rows, run_sql, session_settings
+from tests.support import (
+    assert_same_rows,
+    closes,
+    day,
+    physical_plan,
+    rows,
+    run_sql,
+    session_settings,
+)
+from tickframe.functions.series import row_number
+from tickframe.models.per_ticker import fit_each_ticker
 from tickframe.operators import skew
 from tickframe.operators.bars import select_bars
 from tickframe.operators.news import english_articles
-from tickframe.plans import forecasts, fusion, fusion_sql, indicators, inputs, news, news_sql, prices
+from tickframe.plans import (
+    forecasts,
+    fusion,
+    fusion_sql,
+    indicators,
+    inputs,
+    news,
+    news_sql,
+    prices,
+)
 
 NO_BROADCAST = {
     skew.BROADCAST_LIMIT_SETTING: "0",
@@ -46,6 +67,15 @@ def test_a_parent_with_half_of_all_children_is_spread_out(spark, hot_rows):
         assert_same_rows(joined, parents.join(hot_rows, "key", "left"))
 
 
+def test_fits_use_every_core_even_when_their_rows_are_few(spark):
+    def note_task(series: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"task": [TaskContext.get().partitionId()]})
+
+    series = closes(spark, **{f"T{i}": [1, 2] for i in range(64)}).withColumn("n", row_number())
+    fitted = fit_each_ticker(series, note_task, "task int")
+    assert len({row.task for row in fitted.collect()}) >= 8
+
+
 def test_medians_are_exact_beyond_what_the_sketch_holds(spark):
     rng = np.random.default_rng(0)
     days = [rng.normal(size=n) for n in (1, 2, 3, 4, 150_000, 150_001)]
@@ -96,6 +126,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
         dated = select_bars(inputs.bars(spark, tiny_dir), ["AAA"], start=day(0))
         recent = english_articles(inputs.articles(spark, tiny_dir), start=day(0))
         assert "GreaterThanOrEqual(trade_date,2024-01-01)" in physical_plan(dated)
+        assert "EqualTo(ticker,AAA)" in physical_plan(dated)
         assert "GreaterThanOrEqual(published_at," in physical_plan(recent)
         joined = physical_plan(fusion.join_sentiment_net(spark, tiny_dir))
         assert "headline:string" not in joined and "volume" not in joined

@@ -25,7 +25,7 @@ SCORES = f"SELECT ticker AS grouped, score AS x FROM ({inputs_sql.NET_SCORES})"
 )
 def test_quantiles_are_values_near_their_rank(spark, request, tables, plan, sql, rank_error):
     data_dir = request.getfixturevalue(tables)
-    groups = {key: np.sort(values) for key, values in sql_frame(data_dir, sql).groupby("grouped")["x"]}
+    groups = {key: np.sort(x) for key, x in sql_frame(data_dir, sql).groupby("grouped")["x"]}
     result = plan(spark, data_dir).collect()
     assert {row[0]: row[1] for row in result} == {key: len(x) for key, x in groups.items()}
     for row in result:

@@ -45,9 +45,10 @@ def test_short_flat_and_sparse_series_all_get_finite_forecasts(spark):
     rng = np.random.default_rng(0)
     series = {f"N{n}": rng.uniform(1, 9, n) for n in range(2, 45)}
     series |= {"ZERO": [0] * 40, "FLAT": [7] * 40, "STEP": [1] * 20 + [1e6] * 20}
-    for n in (3, 10, 25, 40):
-        series[f"SPARSE{n}"] = [rng.uniform(1, 9) if i % (900 // n) == 0 else None for i in range(901)]
-    forecast = additive.forecast(additive.fit_additive(closes(spark, **series).na.drop())).toPandas()
+    for gap in (300, 90, 36, 22):
+        series[f"EVERY{gap}"] = [None if i % gap else rng.uniform(1, 9) for i in range(901)]
+    models = additive.fit_additive(closes(spark, **series).na.drop())
+    forecast = additive.forecast(models).toPandas()
     assert len(forecast) == 30 * len(series) and np.isfinite(forecast["yhat"]).all()
     np.testing.assert_allclose(forecast.query("ticker == 'FLAT'")["yhat"], 7)
 
@@ -75,7 +76,8 @@ def test_trend_segments_are_optimal_by_their_duality_gap(spark, request, tables)
     series = {key: bars for key, bars in series_by_ticker(data_dir).items() if len(bars) >= 33}
     assert set(result["ticker"]) == set(series)
     for ticker, segments in result.groupby("ticker"):
-        days, y = day_numbers(series[ticker]["trade_date"]), series[ticker]["close_price"].to_numpy()
+        bars = series[ticker]
+        days, y = day_numbers(bars["trade_date"]), bars["close_price"].to_numpy()
         starts, slopes = day_numbers(segments["start_date"]), segments["daily_slope"].to_numpy()
         assert list(starts) == [days[round(j * (len(y) * 4 // 5 - 1) / 25)] for j in range(26)]
         ramps = np.maximum(days[:, None] - starts, 0)

@@ -64,7 +64,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table, pairs):
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_updates_in_any_batches_and_order_give_the_same_history_and_panel(spark, awkward_dir, output):
+def test_updates_in_any_order_give_the_same_history_and_panel(spark, awkward_dir, output):
     history, tickers = inputs.bars(spark, awkward_dir), inputs.watchlist(spark, awkward_dir)
     updates = read_table(spark, awkward_dir, "bar_updates")
     panel.store_panel(panel.store_bars(history, output), tickers, output)

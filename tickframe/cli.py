@@ -39,6 +39,7 @@ _OPTIONS = {
     "start": {"required": True, "type": date.fromisoformat, "help": "first day"},
     "end": {"required": True, "type": date.fromisoformat, "help": "day after the last"},
     "run-date": {"type": date.fromisoformat, "help": "last day of news; default: today"},
+    "most-relevant": {"type": int, "help": "score only this many articles per ticker"},
     "bars-ahead": {"type": int, "default": BARS_AHEAD},
     "days": {"type": int, "default": FORECAST_DAYS, "help": "calendar days to forecast"},
     "word-weights": {"help": "folder of a classifier saved by train-classifier"},
@@ -146,11 +147,17 @@ def refresh_panel(run: _Run) -> DataFrame:
     return panel.refresh_panel(history, updates, run.tickers(), run.output)
 
 
-@_job("data", "tickers", "run-date", *_CLASSIFIER_OPTIONS)
+@_job("data", "tickers", "run-date", "most-relevant", *_CLASSIFIER_OPTIONS)
 def score_news(run: _Run) -> DataFrame:
     """Find and score recent headlines."""
-    articles = run.table("articles")
-    return news.news_sentiment(articles, run.tickers(), run.run_date(), run.classifier(), run.output)
+    return news.news_sentiment(
+        run.table("articles"),
+        run.tickers(),
+        run.run_date(),
+        run.classifier(),
+        run.output,
+        most_relevant=run.options.most_relevant,
+    )
 
 
 @_job("data")
@@ -229,8 +236,10 @@ def run_all(run: _Run) -> DataFrame:
     settings = full_run.RunSettings(
         options.start, options.end, run.run_date(), options.days, run.settings(SequenceSettings)
     )
-    tables = run.table("daily_bars"), run.table("articles")
-    return full_run.full_forecast_run(*tables, run.tickers(), run.classifier(), settings, run.output)
+    bars, articles = run.table("daily_bars"), run.table("articles")
+    return full_run.full_forecast_run(
+        bars, articles, run.tickers(), run.classifier(), settings, run.output
+    )
 
 
 @_job("prices", "interval")
@@ -257,7 +266,8 @@ def watch_indicators(run: _Run) -> StreamingQuery:
 @_job("data", "forecast", "interval")
 def watch_forecast(run: _Run) -> StreamingQuery:
     """Score a stored forecast as closes arrive."""
-    forecast, feed = trends.read_forecast(run.spark, run.options.forecast), run.stream("bar_updates")
+    forecast = trends.read_forecast(run.spark, run.options.forecast)
+    feed = run.stream("bar_updates")
     return price_streams.start_forecast_errors(forecast, feed, run.output, run.options.interval)
 
 

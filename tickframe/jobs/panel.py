@@ -53,7 +53,7 @@ def store_panel(bars: DataFrame, tickers: Tickers, output: str) -> DataFrame:
 
 def publish_panel(panel: DataFrame, output: str) -> None:
     """Write a panel as CSV: one file per ticker in ``panel_files``, and ``panel_combined``."""
-    write_per_ticker(panel, join_path(output, PANEL_FILES), PANEL_SUFFIX).count()
+    write_per_ticker(panel, join_path(output, PANEL_FILES), PANEL_SUFFIX)
     write_csv_table(panel, join_path(output, COMBINED_PANEL))
 
 
@@ -64,7 +64,7 @@ def prepare_panel(bars: DataFrame, tickers: Tickers, output: str) -> DataFrame:
     without bars has the status ``no_data`` there and does not hold up the others.
     """
     requested = ticker_table(bars.sparkSession, tickers)
-    panel = store_panel(bars, requested, output)
+    panel = store_panel(bars, tickers, output)
     publish_panel(panel, output)
     before, after = F.col("rows_before"), F.col("rows_after")
     status = F.when(before == 0, "no_data").when(after == 0, "too_short").otherwise("ok")

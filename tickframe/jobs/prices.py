@@ -9,12 +9,12 @@ from tickframe.operators.indicators import trend_indicators
 from tickframe.sources import flat_files, price_files
 from tickframe.sources.folders import exists, join_path
 from tickframe.sources.line_files import read_lines
-from tickframe.sources.named_files import tickers_with_files, write_per_ticker
+from tickframe.sources.named_files import tickers_in_manifest, tickers_with_files, write_per_ticker
 from tickframe.sources.reports import write_report
-from tickframe.sources.tables import load_table, save_table
+from tickframe.sources.tables import save_table
 
 PRICE_FILES = "price_files"
-EXPORTED_TICKERS = "exported_tickers"
+EXPORTED_FILES = "exported_files"
 INDICATOR_FILES, INDICATOR_SUFFIX = "indicator_files", "_stock_with_indicators.csv"
 
 
@@ -30,10 +30,9 @@ def export_price_files(
     spark, folder = bars.sparkSession, join_path(output, PRICE_FILES)
     is_rerun = exists(spark, folder)
     requested = ticker_table(spark, tickers)
-    adjusted = adjust_prices(select_bars(bars, requested, start, end))
-    exported = save_table(
-        price_files.write_price_files(adjusted, folder), join_path(output, EXPORTED_TICKERS)
-    )
+    adjusted = adjust_prices(select_bars(bars, tickers, start, end))
+    price_files.write_price_files(adjusted, folder, join_path(output, EXPORTED_FILES))
+    exported = exported_tickers(spark, output)
     write_report(requested.join(exported, "ticker", "left_anti"), output, "tickers_without_data")
     if is_rerun:
         present = tickers_with_files(spark, folder, price_files.SUFFIX)
@@ -43,7 +42,7 @@ def export_price_files(
 
 def exported_tickers(spark: SparkSession, output: str) -> DataFrame:
     """The tickers whose files the latest export wrote."""
-    return load_table(spark, join_path(output, EXPORTED_TICKERS), "the list of exported tickers")
+    return tickers_in_manifest(spark, join_path(output, EXPORTED_FILES), price_files.SUFFIX)
 
 
 def tally_price_files(
@@ -51,9 +50,7 @@ def tally_price_files(
 ) -> DataFrame:
     """Parse a folder of price files once, store the tally, and report ``rows_loaded``."""
     tally = price_files.tally_price_lines(read_lines(spark, folder, price_files.SUFFIX))
-    if tickers is not None:
-        tally = for_tickers(tally, tickers)
-    tally = save_table(tally, join_path(output, "price_file_tally"))
+    tally = save_table(for_tickers(tally, tickers), join_path(output, "price_file_tally"))
     write_report(price_files.load_counts(tally), output, "rows_loaded")
     return tally
 
@@ -82,9 +79,7 @@ def trend_indicator_report(
     spark: SparkSession, folder: str, output: str, tickers: Tickers | None = None
 ) -> DataFrame:
     """Add the trend indicators to a folder of price files and write one CSV for each ticker."""
-    bars = price_files.read_price_files(spark, folder)
-    if tickers is not None:
-        bars = for_tickers(bars, tickers)
+    bars = for_tickers(price_files.read_price_files(spark, folder), tickers)
     report = save_table(trend_indicators(bars), join_path(output, "trend_indicators"))
-    write_per_ticker(report, join_path(output, INDICATOR_FILES), INDICATOR_SUFFIX).count()
+    write_per_ticker(report, join_path(output, INDICATOR_FILES), INDICATOR_SUFFIX)
     return report

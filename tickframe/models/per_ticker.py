@@ -5,6 +5,7 @@ A group is one series with one row per day, so the calendar bounds what a task h
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,18 @@ from pyspark.sql.types import StructType
 from tickframe.session import task_count
 
 
-def spread_tickers(rows: DataFrame, waves: int = 1) -> DataFrame:
-    """Deal tickers over the whole cluster. More ``waves`` of tasks even out slow, unequal fits."""
-    return rows.repartition(waves * task_count(rows.sparkSession), "ticker")
+def spread_tickers(rows: DataFrame) -> DataFrame:
+    """Deal tickers over the whole cluster, however few bytes they are."""
+    return rows.repartition(task_count(rows.sparkSession), "ticker")
+
+
+def reuse_freed_memory() -> None:
+    """Stop the C allocator from handing every large temporary array back to the system.
+
+    It keeps blocks up to the largest size it has seen freed, so freeing one large block once spares
+    a training loop nearly all its page faults, and about a fifth of its time.
+    """
+    np.empty(30_000_000, np.uint8)
 
 
 def fit_each_ticker(
@@ -25,20 +35,25 @@ def fit_each_ticker(
 
     ``ticker`` and ``failure`` are added. A ticker whose numbers break the fit does not stop the
     others: it gets a single row with the reason in ``failure``.
+
+    A fit costs in proportion to its rows, so tickers are dealt in ranges of equal row counts. More
+    ``waves`` of tasks shorten the wait for the last one, and lose less when an executor does.
     """
     result = StructType.fromDDL(f"ticker string, {schema}, failure string")
     columns = result.fieldNames()
 
     def guarded(series: pd.DataFrame) -> pd.DataFrame:
+        reuse_freed_memory()
         ticker = series["ticker"].iloc[0]
         try:
             fitted = fit(series.sort_values("trade_date", ignore_index=True))
         except (ArithmeticError, ValueError) as error:
             failed = dict.fromkeys(columns) | {"ticker": ticker, "failure": str(error)}
             return pd.DataFrame([failed])
-        return fitted.assign(ticker=ticker, failure=None)[columns]
+        return fitted if fitted.empty else fitted.assign(ticker=ticker, failure=None)[columns]
 
-    return spread_tickers(rows, waves).groupBy("ticker").applyInPandas(guarded, result)
+    dealt = rows.repartitionByRange(waves * task_count(rows.sparkSession), "ticker")
+    return dealt.groupBy("ticker").applyInPandas(guarded, result)
 
 
 def apply_each_model(

@@ -13,6 +13,7 @@ from tickframe.models.forest import ForestSettings
 from tickframe.models.per_ticker import spread_tickers
 from tickframe.operators.datasets import derived_name
 from tickframe.operators.scaling import unscaled
+from tickframe.sources.tables import small_table
 
 # Each level is one pass over all rows and every task gets the trees, so their depth is bounded.
 POOLED_FOREST = ForestSettings(max_depth=6)
@@ -63,4 +64,4 @@ def feature_importance(
         pairs = zip(features, shares.toArray().tolist())
         ranking = sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, train_rows, share, place) for place, (name, share) in enumerate(ranking, 1)]
-    return training.sparkSession.createDataFrame(rows, IMPORTANCE_SCHEMA)
+    return small_table(training.sparkSession, IMPORTANCE_SCHEMA, rows)

@@ -1,6 +1,6 @@
 """Choose, adjust and stack price bars."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -11,17 +11,21 @@ from tickframe.columns import BAR_KEY, PRICES, PRICES_AND_VOLUME
 from tickframe.functions.numeric import all_of, finite, is_finite
 from tickframe.functions.series import row_number, series_length
 from tickframe.operators.skew import top_per_group
+from tickframe.sources.tables import small_table
 
-Tickers = DataFrame | Iterable[str]
+# A list of tickers, or any table with a ``ticker`` column.
+Tickers = DataFrame | Sequence[str]
+
+
+def _as_list(tickers: Sequence[str]) -> list[str]:
+    return [tickers] if isinstance(tickers, str) else sorted(set(tickers))
 
 
 def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
-    """The distinct tickers of a list, or of any table with a ``ticker`` column."""
-    if isinstance(tickers, str):
-        tickers = [tickers]
-    if not isinstance(tickers, DataFrame):
-        tickers = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
-    return tickers.select("ticker").distinct()
+    """The distinct tickers as a table."""
+    if isinstance(tickers, DataFrame):
+        return tickers.select("ticker").distinct()
+    return small_table(spark, "ticker string", [(ticker,) for ticker in _as_list(tickers)])
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
@@ -65,8 +69,13 @@ def finite_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite(name) for name in PRICES})
 
 
-def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
-    return rows.join(ticker_table(rows.sparkSession, tickers), "ticker", "left_semi")
+def for_tickers(rows: DataFrame, tickers: Tickers | None) -> DataFrame:
+    """The rows of the tickers, or all rows for ``None``. A list becomes a filter on the scan."""
+    if tickers is None:
+        return rows
+    if isinstance(tickers, DataFrame):
+        return rows.join(ticker_table(rows.sparkSession, tickers), "ticker", "left_semi")
+    return rows.where(F.col("ticker").isin(_as_list(tickers)))
 
 
 def select_bars(

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import nan_to_null, total
 from tickframe.functions.series import carried

@@ -15,7 +15,7 @@ from tickframe.operators.scaling import (
     numeric_columns,
     standardized,
     with_scaling,
-    with_series_scaling,
+    with_series_range,
 )
 from tickframe.operators.splits import TEST_SHARE, split_train_test, with_target
 
@@ -72,7 +72,7 @@ def scale_numeric_columns(series: DataFrame) -> DataFrame:
     """Map every numeric column to 0 to 1 over its ticker's whole series, as ``NAME_scaled``."""
     features = numeric_columns(series)
     scaled = (min_max_scaled(name).alias(derived_name(name, "scaled")) for name in features)
-    return with_series_scaling(series, features, min_divisor=NOISE_FLOOR).select(*BAR_KEY, *scaled)
+    return with_series_range(series, features, min_divisor=NOISE_FLOOR).select(*BAR_KEY, *scaled)
 
 
 def scaled_features() -> Column:

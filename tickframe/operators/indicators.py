@@ -10,10 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
-from tickframe.functions.series import earlier, moving_average, rolling, row_number, row_return
+from tickframe.functions.series import (
+    earlier,
+    later,
+    moving_average,
+    rolling,
+    row_number,
+    row_return,
+)
 from tickframe.operators.features import with_moving_averages, with_volatility
 from tickframe.operators.smoothing import Smoothing, with_smoothing
 
+LONGEST_WINDOW = 50
 RSI_ROWS = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 BAND_ROWS, BAND_DEVIATIONS = 20, 2
@@ -130,22 +138,44 @@ def trend_indicators(series: DataFrame) -> DataFrame:
     )
 
 
-def technical_indicators(series: DataFrame) -> DataFrame:
-    """Add ``TECHNICAL_INDICATORS``. Here ``rsi`` is Wilder's and ``macd`` is the histogram."""
+def _with_rolling_indicators(series: DataFrame) -> DataFrame:
     return (
-        series.withColumns({"row_no": row_number(), "daily_return": row_return("close_price")})
-        .transform(with_gain_and_loss)
-        .transform(with_moving_averages, (50,), "sma")
+        series.withColumn("daily_return", row_return("close_price"))
+        .transform(with_moving_averages, (LONGEST_WINDOW,), "sma")
         .transform(with_bollinger_bands)
         .transform(with_volatility)
         .withColumnRenamed("bb_middle", "sma_20")
-        .drop("bb_deviation")
+        .drop("bb_deviation", "daily_return")
+    )
+
+
+def _with_smoothed_indicators(series: DataFrame) -> DataFrame:
+    return (
+        with_gain_and_loss(series.withColumn("row_no", row_number()))
         .transform(with_smoothing, {**_macd_averages(), **_wilder_averages(RSI_ROWS)})
         .withColumns({"rsi": _wilder_index(RSI_ROWS), "macd": _macd_histogram()})
-        .select(*series.columns, *TECHNICAL_INDICATORS)
+        .select(*series.columns, _FAST, _SLOW, "rsi", "macd")
     )
 
 
+def technical_indicators(series: DataFrame) -> DataFrame:
+    """Add ``TECHNICAL_INDICATORS``. Here ``rsi`` is Wilder's and ``macd`` is the histogram."""
+    both = _with_smoothed_indicators(_with_rolling_indicators(series))
+    return both.select(*series.columns, *TECHNICAL_INDICATORS)
+
+
+def technical_indicators_since(series: DataFrame, since: str) -> DataFrame:
+    """``technical_indicators`` for each ticker's rows from the date in its column ``since`` on.
+
+    Smoothing still covers the whole history, but the costlier windows cover only what they need.
+    """
+    reach = later("trade_date", LONGEST_WINDOW - 1)
+    marked = series.withColumn("needed", reach.isNull() | (reach >= F.col(since)))
+    both = _with_rolling_indicators(_with_smoothed_indicators(marked).where("needed"))
+    wanted = both.where(F.col("trade_date") >= F.col(since))
+    return wanted.select(*series.drop(since).columns, *TECHNICAL_INDICATORS)
+
+
 def rsi_variants(series: DataFrame) -> DataFrame:
     """Gains, losses and both relative strength formulas side by side."""
     both = with_wilder_rsi(with_simple_rsi(with_gain_and_loss(series)))

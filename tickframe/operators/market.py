@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
 from tickframe.functions.numeric import relative_change
-from tickframe.functions.series import earlier, moving_average, row_return
-from tickframe.operators.bars import tail_rows
-from tickframe.operators.indicators import technical_indicators
+from tickframe.functions.series import earlier, moving_average, row_return, whole_series
+from tickframe.operators.indicators import technical_indicators_since
 from tickframe.operators.sentiment import daily_net_scores, mean_score
 from tickframe.operators.signals import AVERAGE_MARGIN
 from tickframe.operators.skew import median_per_day, top_per_group
@@ -48,7 +47,8 @@ def daily_top_movers(adjusted: DataFrame, count: int = 5) -> DataFrame:
 def indicator_screen(series: DataFrame, headlines: DataFrame, news_days: int = 7) -> DataFrame:
     """Each ticker's newest indicators, with its news mood over the days ending on that bar."""
     shown = [*BAR_KEY, "close_price", *SCREEN_INDICATORS]
-    latest = tail_rows(technical_indicators(series).select(*shown), 1)
+    dated = series.withColumn("last_date", F.max("trade_date").over(whole_series()))
+    latest = technical_indicators_since(dated, "last_date")
     news = daily_net_scores(headlines).withColumnsRenamed(
         {"ticker": "news_ticker", "trade_date": "news_date"}
     )

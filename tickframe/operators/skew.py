@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.session import task_count
+
 BROADCAST_LIMIT_SETTING = "spark.tickframe.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 64
@@ -43,7 +45,7 @@ def join_one_to_many(
     Children are salted by their id. A parent is copied only for the salts that its children use, so
     the copies never outnumber the result and the salt can be as wide as the cluster.
     """
-    salts = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = task_count(parents.sparkSession)
     salted = children.withColumn("salt", F.pmod(F.hash(child_id), F.lit(salts)))
     used_salts = salted.select(*keys, "salt").distinct()
     copies = parents.join(used_salts, list(keys), "left")

@@ -13,17 +13,27 @@ from tickframe.sources.folders import scratch_folder
 from tickframe.sources.sentiment_files import read_scored_headlines, write_scored_headlines
 
 
-def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watchlist's recent English headlines with their class probabilities."""
+def _score_recent_news(spark: SparkSession, data_dir: str, most_relevant: int | None) -> DataFrame:
     return news_jobs.news_sentiment(
         inputs.articles(spark, data_dir),
         inputs.watchlist(spark, data_dir),
         inputs.RUN_DATE,
         inputs.classifier(spark, data_dir),
         scratch_folder(spark, "news"),
+        most_relevant=most_relevant,
     )
 
 
+def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist's recent English headlines with their class probabilities."""
+    return _score_recent_news(spark, data_dir, most_relevant=None)
+
+
+def relevant_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``news_sentiment``, for each ticker's hundred most relevant recent articles."""
+    return _score_recent_news(spark, data_dir, most_relevant=news.PAGE_SIZE)
+
+
 def search_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every English article that names a watchlist ticker, with its mention counts."""
     english = news.english_articles(inputs.articles(spark, data_dir))

@@ -81,6 +81,13 @@ FROM ({SCORED_MENTIONS})
 WHERE published_date BETWEEN greatest(DATE '2025-06-15', run_date - 365) AND run_date
 """
 
+RELEVANT_NEWS_SENTIMENT = f"""
+WITH articles AS (
+    SELECT * FROM main.articles WHERE published_at::DATE BETWEEN '2025-06-15' AND '2025-08-29')
+SELECT * FROM ({NEWS_SENTIMENT})
+SEMI JOIN ({RANK_HEADLINES_BY_RELEVANCE}) USING (ticker, article_id)
+"""
+
 TOPIC_NEWS_SENTIMENT = f"""
 WITH texts AS (
     SELECT article_id, published_date,

@@ -8,7 +8,9 @@ from tickframe.jobs import panel, prices
 from tickframe.operators import bars, cleaning, quality
 from tickframe.operators.updates import overlay_bars, winning_versions
 from tickframe.plans import inputs
+from tickframe.sources.flat_files import read_flat_files
 from tickframe.sources.folders import scratch_folder
+from tickframe.sources.price_files import read_price_files
 from tickframe.sources.tables import read_table, table_path
 
 
@@ -41,6 +43,16 @@ def load_flat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.load_flat_files(spark, folder, scratch_folder(spark, "load")).drop("complete")
 
 
+def stack_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted stored bars and both kinds of price file in one table, tagged by ``source``."""
+    sources = {
+        "stored": bars.adjust_prices(bars.distinct_bars(inputs.bars(spark, data_dir))),
+        "price_file": read_price_files(spark, inputs.price_folder(spark, data_dir)),
+        "flat_file": read_flat_files(spark, inputs.flat_folder(spark, data_dir)).drop("complete"),
+    }
+    return bars.stack([bars.tag_rows(rows, source=name) for name, rows in sources.items()])
+
+
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist's last two years of bars, adjusted for splits and dividends."""
     recent = bars.recent_bars(inputs.bars(spark, data_dir), months=24)

@@ -38,7 +38,7 @@ def _fields(table: str, suffix: str) -> str:
     """
 
 
-def _adjusted(bars: str) -> str:
+def _adjusted(bars: str, tickers: str = "watchlist") -> str:
     return f"""
     SELECT ticker, trade_date,
            {finite("adj_close")} / nullif({finite("close_price")}, 0) AS factor,
@@ -46,7 +46,7 @@ def _adjusted(bars: str) -> str:
            {finite("high_price * factor")} AS high_price,
            {finite("low_price * factor")} AS low_price,
            {finite("close_price * factor")} AS close_price, volume
-    FROM ({bars}) WHERE ticker IN (SELECT ticker FROM watchlist)
+    FROM ({bars}) WHERE ticker IN (SELECT ticker FROM {tickers})
     """
 
 
@@ -126,6 +126,14 @@ QUALIFY line_no = max(line_no) OVER (PARTITION BY ticker, trade_date)
 
 LOAD_FLAT_FILES = f"SELECT * EXCLUDE (headings) FROM ({FLAT_BARS_WITH_HEADINGS})"
 
+STACK_PRICE_SOURCES = f"""
+SELECT *, 'stored' AS source FROM ({_adjusted(BARS, tickers="daily_bars")})
+UNION ALL BY NAME
+SELECT *, 'price_file' AS source FROM ({LOAD_PRICE_FILES})
+UNION ALL BY NAME
+SELECT *, 'flat_file' AS source FROM ({LOAD_FLAT_FILES})
+"""
+
 EXPORT_PRICE_FILES = f"""
 SELECT ticker, trade_date, close_price, high_price, low_price, open_price, volume
 FROM ({_adjusted(BARS)}) WHERE trade_date >= '2024-07-16' AND trade_date < '2025-07-16'

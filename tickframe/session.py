@@ -8,7 +8,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the call site of every column expression triples the time to build a wide plan.
+    # Windows and parsing cost far more per byte than Spark assumes when it merges small tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,5 +29,6 @@ def task_count(spark: SparkSession) -> int:
     Adaptive execution merges partitions by their size in bytes. Stages whose cost lies elsewhere,
     such as training models or opening files, repartition to this number instead.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = initial or spark.conf.get("spark.sql.shuffle.partitions")
     return max(spark.sparkContext.defaultParallelism, int(configured))

@@ -34,9 +34,3 @@ def read_csv_table(
     require_path(spark, path, what)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(path)
-
-
-def save_csv_table(frame: DataFrame, path: str) -> DataFrame:
-    """Overwrite a CSV table and return it as stored."""
-    write_csv_table(frame, path)
-    return read_csv_table(frame.sparkSession, path, frame.schema)

@@ -6,20 +6,23 @@ followed by continuations named ``NAME.from-line-N``, which the readers put back
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickframe.sources.folders import require_path
 from tickframe.sources.named_files import escape_name, scanned_name, write_named_files
+from tickframe.sources.tables import file_stream
 
-LINES_PER_FILE = 1_000_000
+# Four centuries of trading days, so only a faulty file needs continuations.
+LINES_PER_FILE = 100_000
 
 _CONTINUATION = ".from-line-"
 _SPLIT = ["stored_name", "split_start"]
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> int:
-    """Lay an archive of lines out as files, and return how many files that took.
+def write_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Lay an archive of lines out as files.
 
     Every line keeps its number: numbers that the archive skips become blank lines, and a line break
     inside a line becomes the Unicode replacement character.
@@ -38,10 +41,10 @@ def write_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_F
         F.repeat(F.lit("\n"), skipped.cast("int")),
         F.regexp_replace("line_text", "[\r\n]", "\N{REPLACEMENT CHARACTER}"),
     )
-    return write_named_files(placed, folder, "line_no", text).count()
+    write_named_files(placed, folder, "line_no", [text])
 
 
-def _scan(reader, folder: str, suffix: str) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
     names = f"{{*{suffix},*{suffix}{_CONTINUATION}*[0-9]}}"
     text = reader.schema("line_text string").option("pathGlobFilter", names).text(folder)
     return text.select(
@@ -85,8 +88,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     ranked = scanned.withColumn("arrival", F.monotonically_increasing_id()).withColumn(
         "rank", F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("arrival"))
     )
-    name, first_line = (F.split_part("stored_name", F.lit(_CONTINUATION), F.lit(i)) for i in (1, 2))
-    continued = F.when(first_line != "", first_line.try_cast("long") - 1).otherwise(0)
+    stored_name = F.col("stored_name")
+    name, first_line = (F.substring_index(stored_name, _CONTINUATION, side) for side in (1, -1))
+    continued = F.when(name == stored_name, 0).otherwise(first_line.try_cast("long") - 1)
     return ranked.join(offsets, _SPLIT, "left").select(
         scanned_name(name).alias("file_name"),
         (continued + F.coalesce("lines_before", F.lit(0)) + F.col("rank")).alias("line_no"),
@@ -100,9 +104,7 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return number_lines(_scan(spark.read, folder, suffix))
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, suffix: str, files_per_batch: int = 100_000
-) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The lines of arriving files. Pass each micro-batch to ``number_lines``."""
     require_path(spark, folder, f"the folder for *{suffix} files")
-    return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, suffix)
+    return _scan(file_stream(spark), folder, suffix)

@@ -7,8 +7,8 @@ folder are left alone.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import ColumnOrName, as_column
 from tickframe.session import task_count
-from tickframe.sources.folders import arrow_uri, make_folder
+from tickframe.sources.folders import arrow_uri, make_folder, require_path
 
 # Characters that are not safe in a path, because they separate or, in a file stream, match names.
 _UNSAFE_CHARACTERS = "%/:\\*?[]{}"
@@ -45,14 +45,15 @@ def unescape_name(name: ColumnOrName) -> Column:
 
 
 def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """Cut batches of (name, line) rows into pieces of text that each belong to one file."""
+    """Turn batches of (name, fields...) rows into pieces of text that each belong to one file."""
     for batch in batches:
-        names, lines = batch.columns
+        names, *fields = (column.cast(pa.large_string()) for column in batch.columns)
+        comma = pa.scalar(",", pa.large_string())
+        lines = pc.binary_join_element_wise(*fields, comma, null_handling="replace").to_pylist()
         runs = pc.run_end_encode(names)
-        start = 0
-        for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield name, "\n".join(lines[start:end].to_pylist()) + "\n"
-            start = end
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for name, (start, end) in zip(runs.values.to_pylist(), bounds):
+            yield name, "\n".join(lines[start:end]) + "\n"
 
 
 def _publish(file_system: FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
@@ -67,12 +68,14 @@ def write_named_files(
     rows: DataFrame,
     folder: str,
     order_by: str,
-    line: Column,
+    fields: Sequence[ColumnOrName],
     header: Callable[[str], str] = lambda name: "",
-) -> DataFrame:
-    """Plan one file for each ``stored_name`` in ``rows``: ``header(name)``, then a line per row.
+    manifest: str | None = None,
+) -> None:
+    """Write one file for each ``stored_name`` in ``rows``: ``header(name)``, then a line per row.
 
-    The result lists the names. The files are written when it is computed, so save or count it.
+    A line is the ``fields`` joined by commas, unquoted, with numbers in full precision and nulls
+    empty. If ``manifest`` is a path, the table there is overwritten with the names written.
     """
     spark = rows.sparkSession
     make_folder(spark, folder)
@@ -86,30 +89,39 @@ def write_named_files(
             written.append(name)
         yield pa.record_batch({"stored_name": pa.array(written, pa.string())})
 
-    return (
+    values = {f"field_{i}": as_column(field) for i, field in enumerate(fields)}
+    names = (
         rows.repartition(task_count(spark), "stored_name")
-        .select("stored_name", order_by, line.alias("line"))
+        .withColumns(values)
         .sortWithinPartitions("stored_name", order_by)
-        .select("stored_name", "line")
+        .select("stored_name", *values)
         .mapInArrow(write_partition, "stored_name string")
     )
+    names.write.format("parquet" if manifest else "noop").mode("overwrite").save(manifest)
 
 
 def write_per_ticker(
-    series: DataFrame, folder: str, suffix: str, header: Callable[[str], str] | None = None
-) -> DataFrame:
-    """Plan one CSV file ``TICKER<suffix>`` of each ticker's dates and numbers, in date order.
+    series: DataFrame,
+    folder: str,
+    suffix: str,
+    header: Callable[[str], str] | None = None,
+    manifest: str | None = None,
+) -> None:
+    """Write one CSV file ``TICKER<suffix>`` of each ticker's dates and numbers, in date order.
 
     ``header`` turns a file's name into its header lines; the default is one line of column names.
-    The result lists the tickers. The files are written when it is computed, so save or count it.
     """
     columns = [name for name in series.columns if name != "ticker"]
-    line = F.array_join(F.array(*(F.col(name).cast("string") for name in columns)), ",", "")
-    named = series.withColumn("stored_name", escape_name(F.concat("ticker", F.lit(suffix))))
-    written = write_named_files(
-        named, folder, "trade_date", line, header or (lambda name: ",".join(columns) + "\n")
-    )
-    return written.select(ticker_of(unescape_name("stored_name"), suffix).alias("ticker"))
+    named = series.withColumn("stored_name", F.concat(escape_name("ticker"), F.lit(suffix)))
+    header = header or (lambda name: ",".join(columns) + "\n")
+    write_named_files(named, folder, "trade_date", columns, header, manifest)
+
+
+def tickers_in_manifest(spark: SparkSession, manifest: str, suffix: str) -> DataFrame:
+    """The tickers whose files one call of ``write_per_ticker`` wrote."""
+    require_path(spark, manifest, f"the list of *{suffix} files")
+    names = spark.read.schema("stored_name string").parquet(manifest)
+    return names.select(ticker_of(unescape_name("stored_name"), suffix).alias("ticker"))
 
 
 def ticker_of(file_name: ColumnOrName, suffix: str) -> Column:

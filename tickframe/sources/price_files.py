@@ -1,4 +1,6 @@
-"""Downloaded price files: ``TICKER_stock_prices.csv``, with three header lines and fixed fields."""
+"""Downloaded price files: ``TICKER_stock_prices.csv``, with three header lines and six fields."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,14 +119,13 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return price_bars(tally_price_lines(read_lines(spark, folder, SUFFIX)))
 
 
-def write_price_files(bars: DataFrame, folder: str) -> DataFrame:
-    """Plan one price file per ticker; computing the resulting ticker list writes them."""
-    return write_per_ticker(
-        bars.select("ticker", *FIELDS),
-        folder,
-        SUFFIX,
-        header=lambda name: HEADER.format(name.removesuffix(SUFFIX)),
-    )
+def write_price_files(bars: DataFrame, folder: str, manifest: str | None = None) -> None:
+    """Write one price file per ticker, and list the files in ``manifest`` if that is a path."""
+
+    def header(name: str) -> str:
+        return HEADER.format(" ".join(unquote(name.removesuffix(SUFFIX)).splitlines()))
+
+    write_per_ticker(bars.select("ticker", *FIELDS), folder, SUFFIX, header, manifest)
 
 
 def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,13 @@
 """The Parquet input tables with their declared schemas, and Parquet tables between job stages."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from tickframe.session import task_count
 from tickframe.sources.folders import join_path, require_path, scratch_folder
 
 BAR_SCHEMA = (
@@ -29,6 +35,8 @@ SCHEMAS = {
     "token_weights": "token string, neg_weight double, neu_weight double, pos_weight double",
 }
 
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table lies: ``NAME.parquet``, a single file or a folder of files."""
@@ -41,12 +49,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, in micro-batches sized for the cluster."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=task_count(spark) * _BATCH_BYTES_PER_TASK,
+        # By default Spark skips a new file that is stamped a week older than the newest one.
+        maxFileAge="36500d",
+    )
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its present files and of those added later."""
-    path = table_path(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    path, reader = table_path(spark, data_dir, name), file_stream(spark).schema(SCHEMAS[name])
     # A stream takes a plain path to be a folder, but a pattern may also match a single file.
     return reader.parquet(path.removesuffix("parquet") + "{parquet}")
 
@@ -66,3 +80,10 @@ def load_table(spark: SparkSession, path: str, what: str) -> DataFrame:
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which outlives any executor."""
     return save_table(frame, scratch_folder(frame.sparkSession, label))
+
+
+def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few rows, or none, as a table whose size the optimizer knows and that needs no task."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

@@ -10,13 +10,8 @@ from tickframe.columns import BAR_KEY
 from tickframe.functions.numeric import is_finite
 from tickframe.functions.series import earlier, later, row_return
 from tickframe.operators.bars import for_tickers
-from tickframe.operators.indicators import TECHNICAL_INDICATORS, technical_indicators
-from tickframe.operators.updates import (
-    first_changes,
-    from_first_change,
-    overlay_bars,
-    winning_versions,
-)
+from tickframe.operators.indicators import TECHNICAL_INDICATORS, technical_indicators_since
+from tickframe.operators.updates import first_changes, overlay_bars, winning_versions
 from tickframe.sources import price_files
 from tickframe.sources.folders import join_path
 from tickframe.sources.keyed_table import KeyedTable
@@ -117,8 +112,8 @@ def start_indicators(
 
     def revise(touched: DataFrame, winners: DataFrame, batch: int) -> None:
         series = overlay_bars(for_tickers(closes, touched), winners).where(is_finite("close_price"))
-        repaired = from_first_change(technical_indicators(series), first_changes(touched))
-        table.upsert(repaired, touched, batch)
+        changed = series.join(first_changes(touched), "ticker")
+        table.upsert(technical_indicators_since(changed, "first_change"), touched, batch)
 
     return _follow_feed(updates, output, revise, interval)
 

@@ -6,10 +6,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickframe.session import task_count
 from tickframe.sources.folders import join_path
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows in the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Left alone, Spark starts one task for every new file just to look up its size.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_stream(
@@ -29,15 +37,17 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(apply_batch)
     )
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
+    spark = stream.sparkSession
+    defaults = {**_STATE_SETTINGS, _LISTING_TASKS_SETTING: str(task_count(spark))}
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
