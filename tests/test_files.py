@@ -16,6 +16,7 @@ from tickframe.functions.parsing import parse_date, parse_number, parse_whole_nu
 from tickframe.jobs import prices, training_sets
 from tickframe.sources import price_files
 from tickframe.sources.csv_tables import read_csv_table, write_csv_table
+from tickframe.sources.flat_files import read_flat_files
 from tickframe.sources.folders import scratch_folder, shared_folder
 from tickframe.sources.line_files import read_lines, write_lines
 from tickframe.sources.sentiment_files import read_scored_headlines
@@ -81,6 +82,23 @@ def test_long_files_keep_their_line_numbers_across_parts_and_splits(spark, tmp_p
         assert sorted(rows(read_lines(spark, str(tmp_path), ".txt"))) == lines
 
 
+def test_a_date_repeated_far_apart_in_one_file_keeps_only_its_last_valid_line(spark):
+    closes = {4: "1", 5: "2", 150_000: "3", 450_000: "4", 450_001: "5", 900_000: "junk"}
+    table = [("A_stock_prices.csv", i, f"2024-01-01,{x},1,1,1,1") for i, x in closes.items()]
+    lines = spark.createDataFrame(table, LINE_SCHEMA)
+    [bar] = price_files.price_bars(price_files.tally_price_lines(lines)).collect()
+    rejected = dict(rows(price_files.rejected_lines(lines).select("line_no", "reason")))
+    assert bar.close_price == 5 and rejected.pop(900_000) == "bad_number"
+    assert rejected == dict.fromkeys([4, 5, 150_000, 450_000], "repeated_date")
+
+
+def test_a_flat_header_reaches_the_far_end_of_a_long_file(spark, tmp_path):
+    table = [("A_daily.csv", 1, "Date,Open,Close"), ("A_daily.csv", 200_002, "2024-01-01,1,2")]
+    write_lines(spark.createDataFrame(table, LINE_SCHEMA), str(tmp_path))
+    loaded = read_flat_files(spark, str(tmp_path))
+    assert rows(loaded.select("open_price", "close_price")) == [(1.0, 2.0)]
+
+
 def test_exported_files_have_the_three_header_format(spark, output):
     history = bars(spark, AAA=[1, 0.1 + 0.2, None, 4], BBB=[1], OTHER=[1, 2])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):

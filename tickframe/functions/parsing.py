@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import ColumnOrName, finite
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_ANY_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# The usual spellings cannot overflow, so they skip the range checks.
+_PLAIN_NUMBER, _PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+\.?\d*+\z", r"\A\d{1,18}+\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?: \d\d:\d\d:\d\d)?"
 
@@ -31,14 +33,15 @@ def parse_date(text: Column, allow_time: bool = False) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign and exponent."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_ANY_NUMBER), finite(number))
 
 
 def parse_whole_number(text: Column) -> Column:
     """The whole part of a decimal number, exact to 64 bits and null beyond them."""
     magnitude = F.abs(parse_number(text))
     return (
-        F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("long"))
+        F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text.try_cast("long"))
         .when(magnitude < 1, 0)
         .when(magnitude < 1e19, text.try_cast("decimal(38,19)").try_cast("long"))
     )

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
-from tickframe.functions.series import (
-    earlier,
-    later,
-    moving_average,
-    rolling,
-    row_number,
-    row_return,
-)
+from tickframe.functions.series import earlier, later, moving_average, rolling, row_return
 from tickframe.operators.features import with_moving_averages, with_volatility
 from tickframe.operators.smoothing import Smoothing, with_smoothing
 
@@ -76,7 +69,7 @@ def _macd_histogram() -> Column:
 
 def with_exponential_averages(series: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Add ``ema_N`` for each span. It starts at the first close, without a warm-up."""
-    return with_smoothing(series, _close_averages(spans))
+    return with_smoothing(series, _close_averages(spans)).drop("row_no")
 
 
 def with_gain_and_loss(series: DataFrame) -> DataFrame:
@@ -97,13 +90,13 @@ def with_simple_rsi(moves: DataFrame, rows: int = RSI_ROWS) -> DataFrame:
 
 def with_wilder_rsi(moves: DataFrame, rows: int = RSI_ROWS) -> DataFrame:
     """Add ``rsi_wilder`` from smoothed ``gain`` and ``loss``; 100 until the first loss."""
-    smoothed = with_smoothing(moves.withColumn("row_no", row_number()), _wilder_averages(rows))
+    smoothed = with_smoothing(moves, _wilder_averages(rows))
     return smoothed.select(*moves.columns, _wilder_index(rows).alias("rsi_wilder"))
 
 
 def with_macd(series: DataFrame) -> DataFrame:
     """Add ``macd_line`` (fast less slow average), its ``signal_line``, and their ``histogram``."""
-    smoothed = with_smoothing(series.withColumn("row_no", row_number()), _macd_averages())
+    smoothed = with_smoothing(series, _macd_averages())
     return smoothed.select(
         *series.columns,
         _macd_line().alias("macd_line"),
@@ -151,7 +144,7 @@ def _with_rolling_indicators(series: DataFrame) -> DataFrame:
 
 def _with_smoothed_indicators(series: DataFrame) -> DataFrame:
     return (
-        with_gain_and_loss(series.withColumn("row_no", row_number()))
+        with_gain_and_loss(series)
         .transform(with_smoothing, {**_macd_averages(), **_wilder_averages(RSI_ROWS)})
         .withColumns({"rsi": _wilder_index(RSI_ROWS), "macd": _macd_histogram()})
         .select(*series.columns, _FAST, _SLOW, "rsi", "macd")

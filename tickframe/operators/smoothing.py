@@ -2,10 +2,11 @@
 
 Each value depends on the previous result, which a window frame cannot refer to. Cutting the history
 short would be inexact and folding it again for every row quadratic, so this is the one indicator
-step that leaves the JVM: a single Arrow pass per ticker computes every requested average.
+step that leaves the JVM. Sorted rows stream through in Arrow batches of many tickers, and only each
+average's last value passes from one batch to the next.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickframe.columns import BAR_KEY
+from tickframe.functions.series import row_number
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -29,19 +33,26 @@ class Smoothing:
 
 
 def with_smoothing(series: DataFrame, averages: Mapping[str, Smoothing]) -> DataFrame:
-    """Add one column per entry. An entry may build on those before it."""
-
-    def smooth(bars: pa.Table) -> pa.Table:
-        bars = bars.sort_by("trade_date")
-        for name, smoothing in averages.items():
-            values = bars[smoothing.source].to_numpy().astype(float)
-            if smoothing.minus:
-                values -= bars[smoothing.minus].to_numpy()
-            values[: smoothing.first_row - 1] = np.nan
-            smoothed = pd.Series(values).ewm(span=smoothing.span, adjust=False).mean()
-            bars = bars.append_column(name, pa.array(smoothed.to_numpy(), from_pandas=True))
-        return bars
-
+    """Add ``row_no`` and one column per entry. An entry may build on those before it."""
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = dict.fromkeys(averages, np.nan)
+        for batch in batches:
+            row_no = batch["row_no"].to_numpy()
+            # Slot 0 holds the previous batch's last value, which seeds a series that runs on.
+            series_ids = np.cumsum(np.append(False, row_no == 1))
+            for name, smoothing in averages.items():
+                values = np.array(batch[smoothing.source], float)
+                if smoothing.minus:
+                    values -= np.array(batch[smoothing.minus], float)
+                values[row_no < smoothing.first_row] = np.nan
+                seeded = pd.Series(np.append(last[name], values)).groupby(series_ids)
+                smoothed = seeded.ewm(span=smoothing.span, adjust=False).mean().to_numpy()
+                last[name] = smoothed[-1]
+                batch = batch.append_column(name, pa.array(smoothed[1:], from_pandas=True))
+            yield batch
+
+    # Numbering the rows is also what brings each ticker into one partition.
+    numbered = series.withColumn("row_no", row_number()).sortWithinPartitions(*BAR_KEY)
     added = [StructField(name, DoubleType()) for name in averages]
-    schema = StructType([*series.schema.fields, *added])
-    return series.groupBy("ticker").applyInArrow(smooth, schema)
+    return numbered.mapInArrow(smooth, StructType([*numbered.schema.fields, *added]))

@@ -95,22 +95,34 @@ def load_counts(tally: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every data line that gives no bar, with the first reason that applies."""
-    parsed = parse_price_lines(lines.where(F.col("line_no") > _HEADER_LINES))
-    parsed = parsed.where(F.col("ticker").isNotNull())
-    # Working by stretches of lines keeps a file that repeats one date out of a single task.
-    stretch = ["file_name", "trade_date", "stretch"]
-    parsed = parsed.withColumn("stretch", F.floor(F.col("line_no") / LINES_PER_FILE))
-    last_lines = (
-        parsed.groupBy(*stretch)
-        .agg(F.max(F.when(F.col("fault").isNull(), F.col("line_no"))).alias("last_line"))
-        .withColumn("last_line", F.max("last_line").over(Window.partitionBy(*stretch[:2])))
+    """Every data line that gives no bar, with the first reason that applies.
+
+    Repeated dates are found within stretches of lines, so a file that repeats one date without end
+    is spread over tasks. Only lines past a file's first stretch are read again, to link stretches.
+    """
+
+    def parsed_after(line_no: int) -> DataFrame:
+        parsed = parse_price_lines(lines.where(F.col("line_no") > line_no))
+        stretch = F.floor((F.col("line_no") - 1) / LINES_PER_FILE)
+        return parsed.where(F.col("ticker").isNotNull()).withColumn("stretch", stretch)
+
+    day, stretch = ["file_name", "trade_date"], ["file_name", "trade_date", "stretch"]
+    last_valid_line = F.max(F.when(F.col("fault").isNull(), F.col("line_no")))
+    across = (
+        parsed_after(LINES_PER_FILE)
+        .withColumn("stretch", F.explode(F.array(F.lit(0), "stretch")))
+        .groupBy(*stretch)
+        .agg(last_valid_line.alias("last_overall"))
+        .withColumn("last_overall", F.max("last_overall").over(Window.partitionBy(*day)))
     )
-    reason = F.coalesce("fault", F.when(F.col("line_no") < F.col("last_line"), "repeated_date"))
+    repeated = F.col("line_no") < F.greatest("last_nearby", "last_overall")
     return (
-        parsed.join(last_lines, stretch, "left")
-        .select("file_name", "line_no", "line_text", reason.alias("reason"))
+        parsed_after(_HEADER_LINES)
+        .withColumn("last_nearby", last_valid_line.over(Window.partitionBy(*stretch)))
+        .join(across, stretch, "left")
+        .withColumn("reason", F.coalesce("fault", F.when(repeated, "repeated_date")))
         .where(F.col("reason").isNotNull())
+        .select("file_name", "line_no", "line_text", "reason")
     )
 
 
