@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC shows up any step that shifts a timestamp's day.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

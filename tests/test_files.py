@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.awkward_market import TEXTS
@@ -19,6 +20,7 @@ from tickframe.sources.csv_tables import read_csv_table, write_csv_table
 from tickframe.sources.flat_files import read_flat_files
 from tickframe.sources.folders import scratch_folder, shared_folder
 from tickframe.sources.line_files import read_lines, write_lines
+from tickframe.sources.named_files import write_named_files
 from tickframe.sources.sentiment_files import read_scored_headlines
 from tickframe.sources.tables import LINE_SCHEMA
 
@@ -99,6 +101,17 @@ def test_a_flat_header_reaches_the_far_end_of_a_long_file(spark, tmp_path):
     assert rows(loaded.select("open_price", "close_price")) == [(1.0, 2.0)]
 
 
+def test_a_task_that_dies_in_the_middle_of_a_file_leaves_no_trace(spark, tmp_path):
+    def header(name: str) -> str:
+        # Half a surrogate pair cannot be encoded, so the first attempt fails with the file open.
+        return "\ud800" if name == "b" and TaskContext.get().attemptNumber() == 0 else "top\n"
+
+    lines = spark.range(20).withColumn("stored_name", F.explode(F.lit(list("abcdefghijklmnop"))))
+    write_named_files(lines, str(tmp_path), "id", ["id"], header)
+    expected = "".join(f"{line}\n" for line in ["top", *range(20)])
+    assert [path.read_text() for path in tmp_path.iterdir()] == [expected] * 16
+
+
 def test_exported_files_have_the_three_header_format(spark, output):
     history = bars(spark, AAA=[1, 0.1 + 0.2, None, 4], BBB=[1], OTHER=[1, 2])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):

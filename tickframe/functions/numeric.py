@@ -23,6 +23,15 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def all_present(*columns: str) -> Column:
+    """Whether no column is null.
+
+    Joins add this test to their keys. Stating it at the scan keeps the branches of a plan alike, so
+    that Spark computes what they share only once.
+    """
+    return all_of(F.col(name).isNotNull() for name in columns)
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True for real numbers. NaN sorts above infinity, so this range test reaches Parquet scans."""
     value = as_column(value)

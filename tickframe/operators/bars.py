@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY, PRICES, PRICES_AND_VOLUME
-from tickframe.functions.numeric import all_of, finite, is_finite
+from tickframe.functions.numeric import all_of, all_present, finite, is_finite
 from tickframe.functions.series import row_number, series_length
 from tickframe.operators.skew import top_per_group
 from tickframe.sources.tables import small_table
@@ -34,7 +34,7 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     Copies collapse in each task before the shuffle, so a bar repeated without end never gathers in
     one place, and every per-ticker step afterwards is bounded by the calendar.
     """
-    return bars.dropDuplicates(list(BAR_KEY))
+    return bars.where(all_present(*BAR_KEY)).dropDuplicates(list(BAR_KEY))
 
 
 def stored_closes(bars: DataFrame) -> DataFrame:

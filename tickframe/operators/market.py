@@ -17,11 +17,12 @@ SCREEN_INDICATORS = ("sma_20", "sma_50", "rsi", "macd", "bb_upper", "bb_lower")
 def market_breadth(series: DataFrame) -> DataFrame:
     """Per day, how many tickers rose, fell or beat their 50-bar average, and the typical return."""
     close, previous, average = F.col("close_price"), F.col("previous_close"), F.col("ma_50")
-    # The joins below imply this filter. Stating it keeps all branches alike, to share one shuffle.
-    dated = series.where(F.col("trade_date").isNotNull())
-    moves = dated.withColumns(
-        {"previous_close": earlier(close), "ma_50": moving_average(close, 50)}
-    ).withColumn("daily_return", relative_change(close, previous))
+    # Shuffling before any column is derived lets the counts and the medians share that shuffle.
+    moves = (
+        series.repartition("ticker")
+        .withColumns({"previous_close": earlier(close), "ma_50": moving_average(close, 50)})
+        .withColumn("daily_return", relative_change(close, previous))
+    )
     counts = moves.groupBy("trade_date").agg(
         F.count("*").alias("tickers"),
         F.count_if(close > previous).alias("advancing"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import SENTIMENT_CLASSES
 from tickframe.functions.dates import calendar_day
-from tickframe.functions.numeric import ColumnOrName, finite, is_finite
+from tickframe.functions.numeric import ColumnOrName, all_present, finite, is_finite
 from tickframe.operators.skew import top_per_group
 
 
@@ -39,6 +39,7 @@ def daily_net_scores(headlines: DataFrame) -> DataFrame:
     """The count and ``score_total`` of distinct scored headlines, keyed like the bars."""
     return (
         net_scores(headlines)
+        .where(all_present("ticker", "published_date"))
         .distinct()
         .groupBy("ticker", F.col("published_date").alias("trade_date"))
         .agg(F.count("*").alias("headlines"), F.sum("sentiment").alias("score_total"))

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,12 +25,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy.
+    """How many tasks keep the cluster busy: its cores, or the shuffle width if that is greater.
 
     Adaptive execution merges partitions by their size in bytes. Stages whose cost lies elsewhere,
     such as training models or opening files, repartition to this number instead.
     """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = initial or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    # Spark's default width is a guess at a cluster that may yet grow, which one machine will not.
+    default = "1" if is_single_machine(spark) else spark.conf.get(SHUFFLE_WIDTH_SETTING)
+    width = initial or spark.conf.get(SHUFFLE_WIDTH_SETTING, default)
+    return max(spark.sparkContext.defaultParallelism, int(width))

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from tickframe.errors import MissingInputError
+from tickframe.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -83,7 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-"))
     return context.getCheckpointDir()

@@ -58,9 +58,13 @@ def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]
 
 def _publish(file_system: FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
     hidden = f"{folder}/.{uuid.uuid4().hex}.writing"
-    with file_system.open_output_stream(hidden, compression=None) as stream:
-        for text in texts:
-            stream.write(text.encode())
+    stream = file_system.open_output_stream(hidden, compression=None)
+    try:
+        with stream:
+            stream.writelines(text.encode() for text in texts)
+    except Exception:
+        file_system.delete_file(hidden)
+        raise
     file_system.move(hidden, f"{folder}/{name}")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
-from tickframe.functions.numeric import all_of
+from tickframe.functions.numeric import all_present
 from tickframe.functions.parsing import (
     field,
     parse_date,
@@ -47,7 +47,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
         .when(F.trim("line_text") == "", "blank")
         .when(F.size("fields") != len(FIELDS), "field_count")
         .when(F.col("trade_date").isNull(), "bad_date")
-        .when(~all_of(F.col(name).isNotNull() for name in _VALUES), "bad_number")
+        .when(~all_present(*_VALUES), "bad_number")
     )
     typed = {name: parse(field("fields", i)) for i, (name, parse) in enumerate(FIELDS.items())}
     return (

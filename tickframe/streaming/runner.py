@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.session import task_count
+from tickframe.session import SHUFFLE_WIDTH_SETTING, task_count
 from tickframe.sources.folders import join_path
 
 _STATE_SETTINGS = {
@@ -38,7 +38,8 @@ def start_stream(
         .foreachBatch(apply_batch)
     )
     spark = stream.sparkSession
-    defaults = {**_STATE_SETTINGS, _LISTING_TASKS_SETTING: str(task_count(spark))}
+    tasks = str(task_count(spark))
+    defaults = {**_STATE_SETTINGS, SHUFFLE_WIDTH_SETTING: tasks, _LISTING_TASKS_SETTING: tasks}
     unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings as it starts, so they can be put back at once.
     for name in unchosen:
