@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_market import TEXTS
 from tests.support import bars, day, price_folder, report, rows, session_settings
-from tickframe.errors import MissingInputError
+from tickframe.errors import MissingColumnError, MissingInputError, OccupiedOutputError
 from tickframe.functions.parsing import parse_date, parse_number, parse_whole_number
 from tickframe.jobs import prices, training_sets
 from tickframe.sources import price_files
@@ -22,7 +22,7 @@ from tickframe.sources.folders import scratch_folder, shared_folder
 from tickframe.sources.line_files import read_lines, write_lines
 from tickframe.sources.named_files import write_named_files
 from tickframe.sources.sentiment_files import read_scored_headlines
-from tickframe.sources.tables import LINE_SCHEMA
+from tickframe.sources.tables import LINE_SCHEMA, save_table
 
 # A deliberately corrupted file, made up for the test.
 DIRTY_FILE = """\
@@ -179,6 +179,28 @@ def test_any_text_survives_a_csv_table(spark, texts):
     assert rows(read_csv_table(spark, path, frame.schema)) == rows(frame)
 
 
+def test_scored_headlines_are_found_by_heading_and_need_no_ids(spark, tmp_path):
+    path = tmp_path / "scored.csv"
+    path.write_text('headline,neg,neu,pos,ticker,date\n"Up, up",0.1,junk,0.6,AAA,2024-01-02\n')
+    scored = read_scored_headlines(spark, str(path))
+    assert rows(scored.drop("headline_id")) == [("AAA", day(1), "Up, up", 0.1, None, 0.6)]
+    path.write_text("headline,neg,neu,ticker,date\n")
+    with pytest.raises(MissingColumnError, match="Column pos"):
+        read_scored_headlines(spark, str(path))
+
+
+@pytest.mark.parametrize("write", [write_csv_table, save_table])
+def test_a_table_replaces_a_table_but_never_other_files(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(3), str(tmp_path))
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(OccupiedOutputError):
+            write(spark.range(3), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     assert first != second

@@ -24,7 +24,8 @@ from tickframe.session import build_session
 from tickframe.sources import price_files
 from tickframe.sources.folders import join_path
 from tickframe.sources.line_files import read_lines
-from tickframe.sources.tables import read_table, save_table, stream_table
+from tickframe.sources.sentiment_files import read_scored_headlines
+from tickframe.sources.tables import has_table, read_table, save_table, stream_table
 from tickframe.streaming import news as news_streams
 from tickframe.streaming import prices as price_streams
 
@@ -34,6 +35,7 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder with the input tables"},
     "prices": {"required": True, "help": "folder with price files"},
     "scores": {"required": True, "help": "CSV of daily market scores"},
+    "news": {"required": True, "help": "scored headlines: a CSV table or a table folder"},
     "forecast": {"required": True, "help": "output folder of the additive job"},
     "tickers": {"nargs": "+", "help": "default: the watchlist, or every price file"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first day"},
@@ -63,7 +65,9 @@ class _Run:
         return stream_table(self.spark, self.options.data, name)
 
     def headlines(self) -> DataFrame:
-        return inputs.headlines(self.spark, self.options.data)
+        if has_table(self.spark, self.options.news, "headline_scores"):
+            return inputs.headlines(self.spark, self.options.news)
+        return read_scored_headlines(self.spark, self.options.news)
 
     def headline_stream(self) -> DataFrame:
         return inputs.headline_stream(self.spark, self.options.data)
@@ -160,7 +164,7 @@ def score_news(run: _Run) -> DataFrame:
     )
 
 
-@_job("data")
+@_job("news")
 def train_classifier(run: _Run) -> DataFrame:
     """Learn a light headline classifier from the scored archive."""
     return news.train_headline_classifier(run.headlines(), run.output)
@@ -173,7 +177,7 @@ def fuse(run: _Run) -> DataFrame:
     return save_table(fused, join_path(run.output, "fused_features"))
 
 
-@_job("data")
+@_job("data", "news")
 def training_set(run: _Run) -> DataFrame:
     """Build the scaled set of indicators, sentiment and next closes."""
     bars = run.table("daily_bars")
@@ -204,7 +208,7 @@ def forest_predict(run: _Run) -> DataFrame:
     return save_table(forecast, join_path(run.output, "forest_forecast"))
 
 
-@_job("data", "prices", "tickers", SequenceSettings)
+@_job("news", "prices", "tickers", SequenceSettings)
 def sequence(run: _Run) -> DataFrame:
     """Train, save and test a recurrent network per price file."""
     options, settings = run.options, run.settings(SequenceSettings)
@@ -213,7 +217,7 @@ def sequence(run: _Run) -> DataFrame:
     )
 
 
-@_job("data", "prices")
+@_job("news", "prices")
 def sequence_predict(run: _Run) -> DataFrame:
     """Forecast the next close with the saved networks."""
     forecast = networks.predict_next_closes(run.options.prices, run.headlines(), run.output)

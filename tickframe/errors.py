@@ -19,6 +19,10 @@ class EmptyInputError(InputError, ValueError):
     """No usable rows are left to work on."""
 
 
+class OccupiedOutputError(InputError, FileExistsError):
+    """An output path holds files that no job wrote."""
+
+
 def require_columns(frame: DataFrame, what: str, *columns: str) -> None:
     """Raise ``MissingColumnError`` unless ``frame``, described by ``what``, has all columns."""
     missing = [name for name in columns if name not in frame.columns]

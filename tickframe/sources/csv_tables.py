@@ -1,9 +1,11 @@
 """Headed CSV tables that give any text back character for character."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tickframe.sources.folders import require_path
+from tickframe.sources.folders import overwriting, require_path
 
 _DIALECT = {
     "header": True,
@@ -20,7 +22,7 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv_table(frame: DataFrame, path: str) -> None:
     """Overwrite the table at ``path`` with one headed file per task."""
-    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer = overwriting(frame, path).option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(path)
 
 
@@ -34,3 +36,21 @@ def read_csv_table(
     require_path(spark, path, what)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(path)
+
+
+def read_csv_by_heading(
+    spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str], what: str
+) -> DataFrame:
+    """Read a table whose columns may come in any order, and under ``aliases`` of their names.
+
+    Columns that ``schema`` declares get its types. Any others stay text.
+    """
+    require_path(spark, path, what)
+    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    headings = spark.read.options(**_DIALECT).csv(path).columns
+    renames = {old: new for old, new in aliases.items() if new not in headings}
+    fields = [
+        StructField(heading, declared.get(renames.get(heading, heading), StringType()))
+        for heading in headings
+    ]
+    return read_csv_table(spark, path, StructType(fields), what).withColumnsRenamed(renames)

@@ -4,13 +4,16 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tickframe.errors import MissingInputError
+from tickframe.errors import MissingInputError, OccupiedOutputError
 from tickframe.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark's writers leave in a folder, whether they finish or not.
+_TABLE_FILES = "{part-*,_*,.spark-staging-*}"
+
 
 def join_path(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
@@ -48,6 +51,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def overwriting(frame: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the table in ``folder``, provided that nothing else lies there.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped path must stop here.
+    """
+    spark = frame.sparkSession
+    file_system, located = _locate(spark, folder)
+    if file_system.exists(located):
+        table_files = spark._jvm.org.apache.hadoop.fs.GlobFilter(_TABLE_FILES)
+        if len(file_system.listStatus(located, table_files)) < len(file_system.listStatus(located)):
+            raise OccupiedOutputError(f"Will not overwrite {folder}: it holds more than a table.")
+    return frame.write.mode("overwrite")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)

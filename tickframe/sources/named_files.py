@@ -14,12 +14,12 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import ColumnOrName, as_column
 from tickframe.session import task_count
-from tickframe.sources.folders import arrow_uri, make_folder, require_path
+from tickframe.sources.folders import arrow_uri, make_folder, overwriting, require_path
 
 # Characters that are not safe in a path, because they separate or, in a file stream, match names.
 _UNSAFE_CHARACTERS = "%/:\\*?[]{}"
@@ -45,15 +45,20 @@ def unescape_name(name: ColumnOrName) -> Column:
 
 
 def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """Turn batches of (name, fields...) rows into pieces of text that each belong to one file."""
+    """Turn rows of (name, fields..., ends file) into pieces of text that belong to one file."""
+    complete = True
     for batch in batches:
-        names, *fields = (column.cast(pa.large_string()) for column in batch.columns)
+        complete = batch["ends_file"][-1].as_py()
+        names, *fields = (column.cast(pa.large_string()) for column in batch.columns[:-1])
         comma = pa.scalar(",", pa.large_string())
         lines = pc.binary_join_element_wise(*fields, comma, null_handling="replace").to_pylist()
         runs = pc.run_end_encode(names)
         bounds = pairwise([0, *runs.run_ends.to_pylist()])
         for name, (start, end) in zip(runs.values.to_pylist(), bounds):
             yield name, "\n".join(lines[start:end]) + "\n"
+    # A worker that has lost its executor sees its input end early, with no other sign.
+    if not complete:
+        raise EOFError("The rows ended in the middle of a file.")
 
 
 def _publish(file_system: FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
@@ -94,14 +99,18 @@ def write_named_files(
         yield pa.record_batch({"stored_name": pa.array(written, pa.string())})
 
     values = {f"field_{i}": as_column(field) for i, field in enumerate(fields)}
+    next_row = F.lead("stored_name").over(Window.partitionBy("stored_name").orderBy(order_by))
     names = (
         rows.repartition(task_count(spark), "stored_name")
-        .withColumns(values)
+        .withColumns({**values, "ends_file": next_row.isNull()})
         .sortWithinPartitions("stored_name", order_by)
-        .select("stored_name", *values)
+        .select("stored_name", *values, "ends_file")
         .mapInArrow(write_partition, "stored_name string")
     )
-    names.write.format("parquet" if manifest else "noop").mode("overwrite").save(manifest)
+    if manifest:
+        overwriting(names, manifest).parquet(manifest)
+    else:
+        names.write.format("noop").mode("append").save()
 
 
 def write_per_ticker(

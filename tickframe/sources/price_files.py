@@ -41,7 +41,7 @@ _VALUES = tuple(FIELDS)[1:]
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
-    """Add the ticker, the typed fields and ``fault``, which is null for a valid data line."""
+    """The lines of price files with ticker, typed fields and ``fault``, null for a valid line."""
     fault = (
         F.when(F.col("line_no") <= _HEADER_LINES, "header")
         .when(F.trim("line_text") == "", "blank")
@@ -52,6 +52,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     typed = {name: parse(field("fields", i)) for i, (name, parse) in enumerate(FIELDS.items())}
     return (
         lines.withColumn("ticker", ticker_of("file_name", SUFFIX))
+        .where(F.col("ticker").isNotNull())
         .withColumn("fields", split_fields("line_text"))
         .withColumns(typed)
         .withColumn("fault", fault)
@@ -73,11 +74,7 @@ def tally_price_lines(lines: DataFrame) -> DataFrame:
             *(F.max_by(name, "line_no").alias(name) for name in _VALUES),
             F.max("line_no").alias("line_no"),
             F.count_if(F.col("line_no") > _HEADER_LINES).alias("data_lines"),
-            F.count("ticker").alias("named_lines"),
         )
-        # Filtering on an aggregate spares every line a second evaluation of its file's name.
-        .where(F.col("named_lines") > 0)
-        .drop("named_lines")
     )
 
 
@@ -104,7 +101,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     def parsed_after(line_no: int) -> DataFrame:
         parsed = parse_price_lines(lines.where(F.col("line_no") > line_no))
         stretch = F.floor((F.col("line_no") - 1) / LINES_PER_FILE)
-        return parsed.where(F.col("ticker").isNotNull()).withColumn("stretch", stretch)
+        return parsed.withColumn("stretch", stretch)
 
     day, stretch = ["file_name", "trade_date"], ["file_name", "trade_date", "stretch"]
     last_valid_line = F.max(F.when(F.col("fault").isNull(), F.col("line_no")))

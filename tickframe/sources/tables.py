@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickframe.session import task_count
-from tickframe.sources.folders import join_path, require_path, scratch_folder
+from tickframe.sources.folders import exists, join_path, overwriting, require_path, scratch_folder
 
 BAR_SCHEMA = (
     "ticker string, trade_date date, open_price double, high_price double, low_price double, "
@@ -38,6 +38,10 @@ SCHEMAS = {
 _BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return exists(spark, join_path(data_dir, f"{name}.parquet"))
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table lies: ``NAME.parquet``, a single file or a folder of files."""
     path = join_path(data_dir, f"{name}.parquet")
@@ -67,7 +71,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so later steps do not compute it again."""
-    frame.write.mode("overwrite").parquet(path)
+    overwriting(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
