@@ -18,7 +18,7 @@ from tests.support import (
 from tickframe.functions.series import row_number
 from tickframe.models.per_ticker import fit_each_ticker
 from tickframe.operators import skew
-from tickframe.operators.bars import select_bars
+from tickframe.operators.bars import for_tickers, select_bars, tickers_in
 from tickframe.operators.news import english_articles
 from tickframe.plans import (
     forecasts,
@@ -76,6 +76,13 @@ def test_fits_use_every_core_even_when_their_rows_are_few(spark):
     assert len({row.task for row in fitted.collect()}) >= 8
 
 
+def test_many_tickers_stay_a_table_and_choose_the_same_rows_as_a_list(spark):
+    series = closes(spark, A=[1], B=[1], C=[1], D=[2])
+    listed, table = (tickers_in(series.where("close_price = 1"), limit) for limit in (3, 2))
+    assert sorted(listed) == ["A", "B", "C"] and not isinstance(table, list)
+    assert rows(for_tickers(series, table)) == rows(for_tickers(series, listed))
+
+
 def test_medians_are_exact_beyond_what_the_sketch_holds(spark):
     rng = np.random.default_rng(0)
     days = [rng.normal(size=n) for n in (1, 2, 3, 4, 150_000, 150_001)]

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -9,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, run_sql, session_settings
+from tests.support import assert_same_rows, day, rows, run_sql, session_settings
 from tickframe.plans import forecasts, inputs, streams_sql
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.line_files import write_lines
-from tickframe.sources.tables import read_table, stream_table
+from tickframe.sources.tables import SCHEMAS, read_table, small_table, stream_table
 from tickframe.streaming import news, prices
 
 DELIVERIES = 3
@@ -129,3 +130,25 @@ def test_files_and_their_parts_may_arrive_in_any_order(
     )
     loaded = prices.file_bars_table(spark, output).read().drop("line_no")
     assert_same_rows(loaded, run_sql(awkward_dir, streams_sql.STREAM_PRICE_FILES))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("forecast_days", [0, 1])
+def test_a_withdrawn_close_takes_its_ticker_out_of_the_error_table(
+    spark, tmp_path, output, broadcast_bytes, forecast_days
+):
+    schema = "ticker string, ds date, yhat double"
+    forecast = small_table(spark, schema, [("AAA", day(0), 5.0)] * forecast_days)
+
+    def errors_after(update_id: int, close: float | None) -> list:
+        bar = (day(0), *[close] * 5, 1, datetime(2024, 1, 1))
+        updates = [(update_id + i, ticker, *bar) for i, ticker in enumerate(["AAA", *"BCDEF"])]
+        frame = spark.createDataFrame(updates, SCHEMAS["bar_updates"])
+        frame.write.mode("append").parquet(str(tmp_path / "bar_updates.parquet"))
+        feed = stream_table(spark, str(tmp_path), "bar_updates")
+        prices.start_forecast_errors(forecast, feed, output).awaitTermination()
+        return rows(prices.forecast_errors_table(spark, output).read())
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert errors_after(10, 7.0) == [("AAA", 1, -2.0, 2.0, 2.0)] * forecast_days
+        assert errors_after(20, None) == []

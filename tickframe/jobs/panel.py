@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tickframe.columns import BAR_KEY, BAR_VALUES
 from tickframe.errors import MissingInputError
 from tickframe.functions.numeric import nan_to_null
-from tickframe.operators.bars import Tickers, distinct_bars, for_tickers, select_bars, ticker_table
+from tickframe.operators.bars import (
+    Tickers,
+    distinct_bars,
+    for_tickers,
+    select_bars,
+    ticker_table,
+    tickers_in,
+)
 from tickframe.operators.features import PANEL_VALUES, feature_panel
 from tickframe.operators.quality import rows_per_ticker
 from tickframe.operators.updates import (
@@ -82,7 +89,7 @@ def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output:
     """
     table = _require_table(panel_table(bars.sparkSession, output), "the panel")
     changes = for_tickers(first_changes(updates), tickers)
-    rebuilt = feature_panel(select_bars(bars, changes))
+    rebuilt = feature_panel(select_bars(bars, tickers_in(changes)))
     table.upsert(
         from_first_change(rebuilt, changes), replacing=from_first_change(table.read(), changes)
     )

@@ -34,10 +34,12 @@ def export_price_files(
     price_files.write_price_files(adjusted, folder, join_path(output, EXPORTED_FILES))
     exported = exported_tickers(spark, output)
     write_report(requested.join(exported, "ticker", "left_anti"), output, "tickers_without_data")
-    if is_rerun:
-        present = tickers_with_files(spark, folder, price_files.SUFFIX)
-        write_report(present.join(exported, "ticker", "left_anti"), output, "stale_price_files")
-    return for_tickers(price_files.read_exported_bars(spark, folder), exported)
+    read_back = price_files.read_exported_bars(spark, folder)
+    if not is_rerun:
+        return read_back
+    present = tickers_with_files(spark, folder, price_files.SUFFIX)
+    write_report(present.join(exported, "ticker", "left_anti"), output, "stale_price_files")
+    return for_tickers(read_back, exported)
 
 
 def exported_tickers(spark: SparkSession, output: str) -> DataFrame:

@@ -28,6 +28,13 @@ def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
     return small_table(spark, "ticker string", [(ticker,) for ticker in _as_list(tickers)])
 
 
+def tickers_in(rows: DataFrame, list_up_to: int = 200) -> Tickers:
+    """The tickers that have rows: as a list if they are few, so that scans can skip the others."""
+    table = rows.select("ticker").distinct()
+    first = table.take(list_up_to + 1)
+    return [row["ticker"] for row in first] if len(first) <= list_up_to else table
+
+
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """One row per ticker and day; rows that share both are copies left by retried downloads.
 

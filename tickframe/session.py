@@ -12,6 +12,9 @@ DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Windows and parsing cost far more per byte than Spark assumes when it merges small tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job runs many short stages, which then compile their generated code only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,7 +22,7 @@ from tickframe.session import task_count
 from tickframe.sources.folders import arrow_uri, make_folder, overwriting, require_path
 
 # Characters that are not safe in a path, because they separate or, in a file stream, match names.
-_UNSAFE_CHARACTERS = "%/:\\*?[]{}"
+_UNSAFE_CHARACTERS = "%/:\\*?[]{}\0\r\n"
 # Spark takes names that begin with these for hidden.
 _HIDING_CHARACTERS = "._"
 

@@ -1,15 +1,13 @@
 """Streams over arriving price files and the feed of new and corrected bars."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import BAR_KEY
-from tickframe.functions.numeric import is_finite
+from tickframe.functions.numeric import finite, is_finite
 from tickframe.functions.series import earlier, later, row_return
-from tickframe.operators.bars import for_tickers
+from tickframe.operators.bars import for_tickers, ticker_table, tickers_in
 from tickframe.operators.indicators import TECHNICAL_INDICATORS, technical_indicators_since
 from tickframe.operators.updates import first_changes, overlay_bars, winning_versions
 from tickframe.sources import price_files
@@ -57,36 +55,28 @@ def start_price_files(
     return start_stream(stream_lines(spark, folder, price_files.SUFFIX), output, load, interval)
 
 
-def _follow_feed(
-    updates: DataFrame,
-    output: str,
-    revise: Callable[[DataFrame, DataFrame, int], None],
-    interval: str | None,
-) -> StreamingQuery:
-    """Keep the feed's winning bars in ``feed_bars``, and let ``revise`` act on each batch.
-
-    It is given the bars that the batch touched, all winning bars of their tickers, and the batch
-    number. A correction can withdraw any day, so nothing less than a ticker's whole feed would do.
-    """
+def _feed_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Every day's winning bar. A correction can withdraw any close, so older days stay needed."""
     schema = "ticker string, trade_date date, update_id bigint, close_price double, volume bigint"
-    feed = KeyedTable(updates.sparkSession, join_path(output, "feed_bars"), schema, BAR_KEY)
+    return KeyedTable(spark, join_path(output, "feed_bars"), schema, BAR_KEY)
 
-    def apply_batch(winners: DataFrame, batch: int) -> None:
-        touched = feed.upsert(winners, revision=batch)
-        revise(touched, for_tickers(feed.read(), touched), batch)
 
-    winners = winning_versions(updates, values=("close_price", "volume"))
-    return start_stream(winners, output, apply_batch, interval)
+def _winning_closes(updates: DataFrame) -> DataFrame:
+    """A stream whose batches hold the current winner of each day that got an update."""
+    return winning_versions(updates, values=("close_price", "volume"))
 
 
 def start_latest_bars(
     updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each ticker's newest finite close, and its return, in ``latest_bars_table``."""
+    feed = _feed_table(updates.sparkSession, output)
     table = latest_bars_table(updates.sparkSession, output)
 
-    def revise(touched: DataFrame, winners: DataFrame, batch: int) -> None:
-        closes = winners.where(is_finite("close_price")).withColumns(
+    def revise(winners: DataFrame, batch: int) -> None:
+        touched = tickers_in(feed.upsert(winners, revision=batch))
+        closes = for_tickers(feed.read(), touched).where(is_finite("close_price"))
+        paired = closes.withColumns(
             {
                 "previous_date": earlier("trade_date"),
                 "previous_close": earlier("close_price"),
@@ -94,9 +84,10 @@ def start_latest_bars(
                 "is_latest": later("trade_date").isNull(),
             }
         )
-        table.upsert(closes.where("is_latest"), touched.select("ticker").distinct(), batch)
+        outdated = ticker_table(table.spark, touched)
+        table.upsert(paired.where("is_latest"), replacing=outdated, revision=batch)
 
-    return _follow_feed(updates, output, revise, interval)
+    return start_stream(_winning_closes(updates), output, revise, interval)
 
 
 def start_indicators(
@@ -107,33 +98,44 @@ def start_indicators(
     Indicators run on from the stored ``history``. A batch rewrites its tickers' rows from the first
     day it touches, so a corrected close repairs everything after it.
     """
+    feed = _feed_table(updates.sparkSession, output)
     table = indicators_table(updates.sparkSession, output)
     closes = history.select(*BAR_KEY, "close_price")
 
-    def revise(touched: DataFrame, winners: DataFrame, batch: int) -> None:
-        series = overlay_bars(for_tickers(closes, touched), winners).where(is_finite("close_price"))
-        changed = series.join(first_changes(touched), "ticker")
-        table.upsert(technical_indicators_since(changed, "first_change"), touched, batch)
+    def revise(winners: DataFrame, batch: int) -> None:
+        changed = feed.upsert(winners, revision=batch)
+        touched = tickers_in(changed)
+        merged = overlay_bars(for_tickers(closes, touched), for_tickers(feed.read(), touched))
+        series = merged.where(is_finite("close_price")).join(first_changes(changed), "ticker")
+        repaired = technical_indicators_since(series, "first_change")
+        table.upsert(repaired, replacing=changed, revision=batch)
 
-    return _follow_feed(updates, output, revise, interval)
+    return start_stream(_winning_closes(updates), output, revise, interval)
 
 
 def start_forecast_errors(
     forecast: DataFrame, updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Score a stored ``(ticker, ds, yhat)`` forecast into ``forecast_errors_table``."""
+    """Score a stored ``(ticker, ds, yhat)`` forecast into ``forecast_errors_table``.
+
+    Each day's current error is kept in ``daily_errors``; it is null without a forecast or a close.
+    """
+    schema = "ticker string, trade_date date, error double"
+    daily = KeyedTable(updates.sparkSession, join_path(output, "daily_errors"), schema, BAR_KEY)
     table = forecast_errors_table(updates.sparkSession, output)
     expected = forecast.select("ticker", F.col("ds").alias("trade_date"), "yhat")
 
-    def revise(touched: DataFrame, winners: DataFrame, batch: int) -> None:
-        error = F.col("yhat") - F.col("close_price")
-        scored = winners.where(is_finite("close_price")).join(expected, list(BAR_KEY))
+    def revise(winners: DataFrame, batch: int) -> None:
+        paired = winners.join(expected, list(BAR_KEY), "left")
+        errors = paired.withColumn("error", F.col("yhat") - finite("close_price"))
+        touched, error = tickers_in(daily.upsert(errors, revision=batch)), F.col("error")
+        scored = for_tickers(daily.read(), touched).where(error.isNotNull())
         accuracy = scored.groupBy("ticker").agg(
             F.count("*").alias("scored_days"),
             F.avg(error).alias("bias"),
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
         )
-        table.upsert(accuracy, touched.select("ticker").distinct(), batch)
+        table.upsert(accuracy, replacing=ticker_table(table.spark, touched), revision=batch)
 
-    return _follow_feed(updates, output, revise, interval)
+    return start_stream(_winning_closes(updates), output, revise, interval)

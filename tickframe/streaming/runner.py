@@ -28,7 +28,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each micro-batch's new and changed rows, with its number, to ``apply_batch``.
 
-    State is kept off the heap in RocksDB unless the session has chosen a state store.
+    State is committed as those rows are read, so ``apply_batch`` must read them all; an inner join
+    may not. State is kept off the heap in RocksDB unless the session has chosen a state store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
