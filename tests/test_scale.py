@@ -47,10 +47,12 @@ def largest_task_share(frame) -> float:
 def hot_rows(spark):
     """Half of these rows have the key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100)
-    return spark.range(20_000).withColumn("key", key)
+    return spark.range(20_000, numPartitions=64).withColumn("key", key)
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, hot_rows):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct", "copies"])
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, hot_rows, columns):
+    hot_rows = hot_rows.select(*columns)
     lookup = spark.range(50).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with session_settings(spark, NO_BROADCAST):
         joined = skew.join_lookup(hot_rows, lookup, ["key"], "left")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY, PRICES
@@ -55,9 +55,9 @@ def with_daily_return(series: DataFrame) -> DataFrame:
     )
 
 
-def with_volatility(series: DataFrame, rows: int = 20) -> DataFrame:
-    """Add the sample standard deviation of the last values of ``daily_return``, not annualised."""
-    return series.withColumn("volatility", rolling(F.stddev_samp, "daily_return", rows))
+def volatility(returns: str = "daily_return", rows: int = 20) -> Column:
+    """The sample standard deviation of the last returns, not annualised."""
+    return rolling(F.stddev_samp, returns, rows)
 
 
 def with_lags(series: DataFrame, columns: Mapping[str, str], lags: int = 3) -> DataFrame:
@@ -78,7 +78,7 @@ def basic_features(series: DataFrame) -> DataFrame:
         .transform(volume_in_millions)
         .transform(with_moving_averages, (10, 50))
         .transform(with_daily_return)
-        .transform(with_volatility)
+        .withColumn("volatility", volatility())
         .transform(with_spreads)
     )
 

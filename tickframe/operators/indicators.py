@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
 from tickframe.functions.series import earlier, later, moving_average, rolling, row_return
-from tickframe.operators.features import with_moving_averages, with_volatility
+from tickframe.operators.features import volatility, with_moving_averages
 from tickframe.operators.smoothing import Smoothing, with_smoothing
 
 LONGEST_WINDOW = 50
@@ -67,6 +67,18 @@ def _macd_histogram() -> Column:
     return F.when(warmed_up, _macd_line() - F.col("signal_line"))
 
 
+def _band_windows(rows: int) -> dict[str, Column]:
+    return {
+        "bb_middle": moving_average("close_price", rows),
+        "bb_deviation": rolling(F.stddev_pop, "close_price", rows),
+    }
+
+
+def _bands(deviations: float) -> dict[str, Column]:
+    middle, width = F.col("bb_middle"), deviations * F.col("bb_deviation")
+    return {"bb_upper": middle + width, "bb_lower": middle - width}
+
+
 def with_exponential_averages(series: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Add ``ema_N`` for each span. It starts at the first close, without a warm-up."""
     return with_smoothing(series, _close_averages(spans)).drop("row_no")
@@ -109,13 +121,7 @@ def with_bollinger_bands(
     series: DataFrame, rows: int = BAND_ROWS, deviations: float = BAND_DEVIATIONS
 ) -> DataFrame:
     """Add the closes' moving mean and population deviation, and the two bands they give."""
-    middle, width = F.col("bb_middle"), deviations * F.col("bb_deviation")
-    return series.withColumns(
-        {
-            "bb_middle": moving_average("close_price", rows),
-            "bb_deviation": rolling(F.stddev_pop, "close_price", rows),
-        }
-    ).withColumns({"bb_upper": middle + width, "bb_lower": middle - width})
+    return series.withColumns(_band_windows(rows)).withColumns(_bands(deviations))
 
 
 def trend_indicators(series: DataFrame) -> DataFrame:
@@ -132,13 +138,17 @@ def trend_indicators(series: DataFrame) -> DataFrame:
 
 
 def _with_rolling_indicators(series: DataFrame) -> DataFrame:
+    windows = {
+        "sma_50": moving_average("close_price", LONGEST_WINDOW),
+        "volatility": volatility("change"),
+        **_band_windows(BAND_ROWS),
+    }
     return (
-        series.withColumn("daily_return", row_return("close_price"))
-        .transform(with_moving_averages, (LONGEST_WINDOW,), "sma")
-        .transform(with_bollinger_bands)
-        .transform(with_volatility)
+        series.withColumn("change", row_return("close_price"))
+        .withColumns(windows)
+        .withColumns(_bands(BAND_DEVIATIONS))
         .withColumnRenamed("bb_middle", "sma_20")
-        .drop("bb_deviation", "daily_return")
+        .drop("bb_deviation", "change")
     )
 
 

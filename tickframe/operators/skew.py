@@ -28,11 +28,13 @@ def join_lookup(
     """Inner or left join of skewed facts to a much smaller lookup table.
 
     The lookup is broadcast if it is measured to fit. Otherwise it is copied once per salt and the
-    facts are dealt over the copies by a hash of their content, which a retried task repeats.
+    facts are dealt over the copies by a hash of their content and their partition. That spreads
+    even identical rows, and a retried task repeats it.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+    spread = F.hash(*facts.columns, F.spark_partition_id())
+    salted = facts.withColumn("salt", F.pmod(spread, F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

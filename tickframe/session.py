@@ -15,6 +15,8 @@ DEFAULTS = {
     # A job runs many short stages, which then compile their generated code only once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Left alone, a stream starts one task for every new file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -69,8 +69,11 @@ def tally_price_lines(lines: DataFrame) -> DataFrame:
     valid_date = F.when(F.col("fault").isNull(), F.col("trade_date"))
     return (
         parse_price_lines(lines)
-        .groupBy("ticker", valid_date.alias("trade_date"))
+        .withColumn("valid_date", valid_date)
+        .groupBy("ticker", "valid_date")
         .agg(
+            # A filter on the key itself would be pushed down, and parse each line many times over.
+            F.max("valid_date").alias("trade_date"),
             *(F.max_by(name, "line_no").alias(name) for name in _VALUES),
             F.max("line_no").alias("line_no"),
             F.count_if(F.col("line_no") > _HEADER_LINES).alias("data_lines"),

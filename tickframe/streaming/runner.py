@@ -16,8 +16,6 @@ _STATE_SETTINGS = {
     # Counting the rows in the state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Left alone, Spark starts one task for every new file just to look up its size.
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_stream(
@@ -39,8 +37,7 @@ def start_stream(
         .foreachBatch(apply_batch)
     )
     spark = stream.sparkSession
-    tasks = str(task_count(spark))
-    defaults = {**_STATE_SETTINGS, SHUFFLE_WIDTH_SETTING: tasks, _LISTING_TASKS_SETTING: tasks}
+    defaults = {**_STATE_SETTINGS, SHUFFLE_WIDTH_SETTING: str(task_count(spark))}
     unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings as it starts, so they can be put back at once.
     for name in unchosen:
