@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,12 +16,11 @@ from tests.support import bars, day, price_folder, report, rows, session_setting
 from tickframe.errors import MissingColumnError, MissingInputError, OccupiedOutputError
 from tickframe.functions.parsing import parse_date, parse_number, parse_whole_number
 from tickframe.jobs import prices, training_sets
-from tickframe.sources import price_files
+from tickframe.sources import named_files, price_files
 from tickframe.sources.csv_tables import read_csv_table, write_csv_table
 from tickframe.sources.flat_files import read_flat_files
 from tickframe.sources.folders import scratch_folder, shared_folder
 from tickframe.sources.line_files import read_lines, write_lines
-from tickframe.sources.named_files import write_named_files
 from tickframe.sources.sentiment_files import read_scored_headlines
 from tickframe.sources.tables import LINE_SCHEMA, save_table
 
@@ -107,11 +107,17 @@ def test_a_task_that_dies_in_the_middle_of_a_file_leaves_no_trace(spark, tmp_pat
         return "\ud800" if name == "b" and TaskContext.get().attemptNumber() == 0 else "top\n"
 
     lines = spark.range(20).withColumn("stored_name", F.explode(F.lit(list("abcdefghijklmnop"))))
-    write_named_files(lines, str(tmp_path), "id", ["id"], header)
+    named_files.write_named_files(lines, str(tmp_path), "id", ["id"], header)
     expected = "".join(f"{line}\n" for line in ["top", *range(20)])
     assert [path.read_text() for path in tmp_path.iterdir()] == [expected] * 16
 
 
+def test_rows_that_end_in_the_middle_of_a_file_are_an_error():
+    batch = pa.record_batch({"name": ["a", "b"], "line": [1, 2], "ends_file": [True, False]})
+    with pytest.raises(EOFError):
+        list(named_files._text_chunks([batch]))
+
+
 def test_exported_files_have_the_three_header_format(spark, output):
     history = bars(spark, AAA=[1, 0.1 + 0.2, None, 4], BBB=[1], OTHER=[1, 2])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):

@@ -2,9 +2,11 @@
 
 import argparse
 import dataclasses
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,7 @@ from tickframe.streaming import prices as price_streams
 log = logging.getLogger(__name__)
 
 _OPTIONS = {
+    "output": {"required": True, "help": "folder for results and reports"},
     "data": {"required": True, "help": "folder with the input tables"},
     "prices": {"required": True, "help": "folder with price files"},
     "scores": {"required": True, "help": "CSV of daily market scores"},
@@ -50,6 +53,7 @@ _OPTIONS = {
     "interval": {"help": "keep running at this pace, such as '1 minute'; default: catch up, stop"},
 }
 _CLASSIFIER_OPTIONS = ("word-weights", "onnx-model", "labels")
+_PLAN_MODULES = ("prices", "indicators", "news", "fusion", "training_sets", "forecasts", "streams")
 
 
 class _Run:
@@ -297,22 +301,45 @@ def watch_joined(run: _Run) -> StreamingQuery:
     return news_streams.start_bars_with_sentiment(*streams, run.output, run.options.interval)
 
 
+def _save_plan(run: _Run) -> DataFrame:
+    plan = run.options.plan
+    return save_table(plan(run.spark, run.options.data), join_path(run.output, plan.__name__))
+
+
+def _plans() -> list[Callable[[SparkSession, str], DataFrame]]:
+    modules = (import_module(f"tickframe.plans.{name}") for name in _PLAN_MODULES)
+    return [
+        plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+def _add_command(commands, described: Callable, options: Sequence[str | type], **defaults) -> None:
+    """Add a command that takes its name and help from the function ``described``."""
+    name, summary = described.__name__.replace("_", "-"), described.__doc__
+    command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+    command.set_defaults(**defaults)
+    for option in ("output", *options):
+        if isinstance(option, str):
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+            continue
+        for field in dataclasses.fields(option):
+            flag, default = "--" + field.name.replace("_", "-"), field.default
+            kind = int if default is None else type(default)
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickframe")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in _JOBS.items():
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("--output", required=True, help="folder for results and reports")
-        for option in options:
-            if isinstance(option, str):
-                command.add_argument(f"--{option}", **_OPTIONS[option])
-                continue
-            for field in dataclasses.fields(option):
-                kind = int if field.default is None else type(field.default)
-                flag = "--" + field.name.replace("_", "-")
-                command.add_argument(flag, type=kind, default=field.default, help="%(default)s")
+        _add_command(jobs, job, options, job=job)
+    plan_job = jobs.add_parser("plan", help="Save one of the ready-made results as Parquet.")
+    plans = plan_job.add_subparsers(required=True, metavar="PLAN")
+    for plan in _plans():
+        _add_command(plans, plan, ["data"], job=_save_plan, plan=plan)
     return parser
 
 
