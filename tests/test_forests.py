@@ -112,6 +112,12 @@ def test_the_pooled_forest_predicts_in_price_units_and_can_be_loaded(spark, tiny
     assert (errors["predicted"] < errors["mean"]).mean() >= 0.5
 
 
+def test_the_pooled_forest_copes_with_a_market_that_never_moves(spark, output):
+    history = bars(spark, FLAT=[3] * 15, ONE_ROW=[8] * 7, SHORT=[1, 2])
+    predictions = forests.pooled_forest_forecast(history, output).select("ticker", "predicted")
+    assert rows(predictions) == [("FLAT", 3.0), ("FLAT", 3.0), ("ONE_ROW", 8.0)]
+
+
 def test_importance_goes_to_the_feature_that_drives_the_target(spark):
     training = spark.range(400).selectExpr(
         "string(id % 8) ticker",

@@ -13,7 +13,7 @@ from tickframe.models.comparison import compare_models
 from tickframe.models.kernels.lstm import Network
 from tickframe.models.sequence import SequenceSettings
 from tickframe.operators.datasets import bars_with_sentiment
-from tickframe.plans import forecasts, training_sets_sql
+from tickframe.plans import forecasts, prices_sql, training_sets_sql
 
 WAVE = 50 + 10 * np.sin(np.arange(251) * 2 * np.pi / 20)
 SMALL = SequenceSettings(length=10, units=8, epochs=30, learning_rate=0.01, dropout=0.1)
@@ -86,6 +86,17 @@ def test_the_standard_network_learns_a_wave_and_is_usable_after_saving(spark, tm
     assert {row[0] for row in report(spark, output, "tickers_not_predicted")} == reasons.keys()
 
 
+def test_networks_beat_the_mean_label_on_generated_prices(spark, tiny_dir):
+    loaded = sql_frame(tiny_dir, prices_sql.LOAD_PRICE_FILES).sort_values("trade_date")
+    result = forecasts.sequence_forecast(spark, tiny_dir).toPandas().sort_values("trade_date")
+    for ticker, closes in loaded.groupby("ticker")["close_price"]:
+        labels = ((closes - closes.min()) / np.ptp(closes)).to_numpy()[30:]
+        train, held_out = np.split(labels, [len(labels) * 4 // 5])
+        test = result[result["ticker"] == ticker]
+        np.testing.assert_allclose(test["actual"], held_out)
+        assert np.sum((test["predicted"] - held_out) ** 2) < np.sum((train.mean() - held_out) ** 2)
+
+
 def test_validation_and_test_rows_are_never_trained_on(spark):
     changed = np.concatenate([WAVE[:80], WAVE[80:100][::-1]])
     steps = sequence.sequence_steps(joined(spark, AAA=WAVE[:100], BBB=changed), SMALL)

@@ -33,7 +33,10 @@ class Smoothing:
 
 
 def with_smoothing(series: DataFrame, averages: Mapping[str, Smoothing]) -> DataFrame:
-    """Add ``row_no`` and one column per entry. An entry may build on those before it."""
+    """Add ``row_no`` and one column per entry. An entry may build on those before it.
+
+    The sources must have no missing values.
+    """
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = dict.fromkeys(averages, np.nan)

@@ -25,7 +25,10 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or reuse a session. Leave ``master`` out under ``spark-submit``.
+
+    ``settings`` override ``DEFAULTS``, and both override what was submitted.
+    """
     builder = SparkSession.builder.appName("tickframe").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -12,7 +12,7 @@ from tickframe.session import is_single_machine
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # What Spark's writers leave in a folder, whether they finish or not.
-_TABLE_FILES = "{part-*,_*,.spark-staging-*}"
+_TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*}"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -51,17 +51,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
-def overwriting(frame: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces the table in ``folder``, provided that nothing else lies there.
+def require_replaceable(spark: SparkSession, folder: str, own_names: str = _TABLE_FILES) -> None:
+    """Raise ``OccupiedOutputError`` if ``folder`` holds a name outside the pattern ``own_names``.
 
     Spark's overwrite mode empties whatever it is pointed at, so a mistyped path must stop here.
     """
-    spark = frame.sparkSession
     file_system, located = _locate(spark, folder)
     if file_system.exists(located):
-        table_files = spark._jvm.org.apache.hadoop.fs.GlobFilter(_TABLE_FILES)
-        if len(file_system.listStatus(located, table_files)) < len(file_system.listStatus(located)):
-            raise OccupiedOutputError(f"Will not overwrite {folder}: it holds more than a table.")
+        own = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(own_names))
+        if len(own) < len(file_system.listStatus(located)):
+            raise OccupiedOutputError(f"Will not overwrite {folder}: it holds other files.")
+
+
+def overwriting(frame: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the table in ``folder``, provided that nothing else lies there."""
+    require_replaceable(frame.sparkSession, folder)
     return frame.write.mode("overwrite")
 
 

@@ -104,8 +104,7 @@ def start_indicators(
 
     def revise(winners: DataFrame, batch: int) -> None:
         changed = feed.upsert(winners, revision=batch)
-        touched = tickers_in(changed)
-        merged = overlay_bars(for_tickers(closes, touched), for_tickers(feed.read(), touched))
+        merged = for_tickers(overlay_bars(closes, feed.read()), tickers_in(changed))
         series = merged.where(is_finite("close_price")).join(first_changes(changed), "ticker")
         repaired = technical_indicators_since(series, "first_change")
         table.upsert(repaired, replacing=changed, revision=batch)
