@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batches, copies and restarts."""
 
+import os
 import random
 import shutil
 from datetime import datetime
@@ -112,6 +113,29 @@ def test_a_restarted_stream_equals_the_batch_result(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(
+    spark, awkward_dir, tmp_path, output
+):
+    arriving = tmp_path / "bar_updates.parquet"
+    arriving.mkdir()
+    updates = pq.read_table(f"{awkward_dir}/bar_updates.parquet")
+    feed = stream_table(spark, str(tmp_path), "bar_updates")
+    stream = prices.start_latest_bars(feed, output, interval="200 milliseconds")
+    try:
+        # The second file is stamped decades before the first, as a restored backup might be.
+        for stamp, part in ((1_700_000_000, updates[:100]), (1_000_000_000, updates[100:])):
+            pq.write_table(part, arriving / ".partial")
+            os.utime(arriving / ".partial", (stamp, stamp))
+            (arriving / ".partial").rename(arriving / f"{stamp}.parquet")
+            # The first wait may end on a listing that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    expected = run_sql(awkward_dir, streams_sql.STREAM_LATEST_BARS)
+    assert_same_rows(prices.latest_bars_table(spark, output).read(), expected)
+
+
 def test_files_and_their_parts_may_arrive_in_any_order(
     spark, awkward_dir, tmp_path, output, monkeypatch
 ):
