@@ -61,6 +61,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, hot_rows, co
         assert_same_rows(joined, hot_rows.join(lookup, "key", "left"))
 
 
+def test_filtering_before_a_large_inner_lookup_loses_no_match(spark):
+    facts, lookup = spark.range(100_000), spark.range(-30_000, 150_000, 3)
+    with session_settings(spark, NO_BROADCAST):
+        assert_same_rows(skew.join_lookup(facts, lookup, ["id"]), spark.range(0, 100_000, 3))
+
+
 def test_a_parent_with_half_of_all_children_is_spread_out(spark, hot_rows):
     parents = spark.range(50).withColumnRenamed("id", "key")
     with session_settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "32"}):

@@ -11,6 +11,7 @@ BROADCAST_LIMIT_SETTING = "spark.tickframe.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 64
 
+_BITMAP_WORDS = 2**20
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_MARGIN = 5 / _SKETCH_ACCURACY
 
@@ -22,10 +23,23 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def _possible_matches(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most facts that have no match, and none that have one, without a shuffle.
+
+    The lookup's keys are hashed into a bitmap, whose size is fixed and can therefore be broadcast.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = lookup.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    probed = facts.withColumn("bitmap_word", word).join(F.broadcast(bitmap), "bitmap_word")
+    return probed.where(F.col("bitmap_bits").bitwiseAND(bit) != 0).select(*facts.columns)
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of skewed facts to a much smaller lookup table.
+    """Inner or left join of skewed facts to a much smaller lookup table with the same key types.
 
     The lookup is broadcast if it is measured to fit. Otherwise it is copied once per salt and the
     facts are dealt over the copies by a hash of their content and their partition. That spreads
@@ -33,6 +47,8 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if how == "inner":
+        facts = _possible_matches(facts, lookup, keys)
     spread = F.hash(*facts.columns, F.spark_partition_id())
     salted = facts.withColumn("salt", F.pmod(spread, F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
