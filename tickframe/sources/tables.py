@@ -69,9 +69,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path.removesuffix("parquet") + "{parquet}")
 
 
-def save_table(frame: DataFrame, path: str) -> DataFrame:
+def save_table(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so later steps do not compute it again."""
-    overwriting(frame, path).parquet(path)
+    overwriting(frame, path).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -81,9 +81,9 @@ def load_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Cut lineage with a table in the shared folder, which outlives any executor."""
-    return save_table(frame, scratch_folder(frame.sparkSession, label))
+    return save_table(frame, scratch_folder(frame.sparkSession, label), compression)
 
 
 def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
