@@ -8,7 +8,14 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickframe.session import task_count
-from tickframe.sources.folders import exists, join_path, overwriting, require_path, scratch_folder
+from tickframe.sources.folders import (
+    exists,
+    join_path,
+    overwriting,
+    require_path,
+    scratch_folder,
+    shared_folder,
+)
 
 BAR_SCHEMA = (
     "ticker string, trade_date date, open_price double, high_price double, low_price double, "
@@ -86,6 +93,14 @@ def materialize(frame: DataFrame, label: str, compression: str | None = None) ->
     return save_table(frame, scratch_folder(frame.sparkSession, label), compression)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but every partition keeps its rows and their order."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few rows, or none, as a table whose size the optimizer knows and that needs no task."""
     fields = StructType.fromDDL(schema)
