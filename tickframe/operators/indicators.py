@@ -31,6 +31,12 @@ TECHNICAL_INDICATORS = (
     "volatility",
 )
 
+# What the exponential averages have reached at a row, and can run on from.
+SMOOTHING_TYPE = (
+    "struct<row_no: int, ema_12: double, ema_26: double, signal_line: double, "
+    "mean_gain: double, mean_loss: double>"
+)
+
 _FAST, _SLOW = f"ema_{MACD_FAST}", f"ema_{MACD_SLOW}"
 
 
@@ -152,12 +158,14 @@ def _with_rolling_indicators(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_smoothed_indicators(series: DataFrame) -> DataFrame:
+def _with_smoothed_indicators(series: DataFrame, resume: str | None = None) -> DataFrame:
+    averages = {**_macd_averages(), **_wilder_averages(RSI_ROWS)}
     return (
         with_gain_and_loss(series)
-        .transform(with_smoothing, {**_macd_averages(), **_wilder_averages(RSI_ROWS)})
+        .transform(with_smoothing, averages, resume)
         .withColumns({"rsi": _wilder_index(RSI_ROWS), "macd": _macd_histogram()})
-        .select(*series.columns, _FAST, _SLOW, "rsi", "macd")
+        .withColumn("smoothing", F.struct("row_no", *averages))
+        .select(*series.columns, _FAST, _SLOW, "rsi", "macd", "smoothing")
     )
 
 
@@ -167,15 +175,23 @@ def technical_indicators(series: DataFrame) -> DataFrame:
     return both.select(*series.columns, *TECHNICAL_INDICATORS)
 
 
+def continued_indicators(series: DataFrame, since: str, resume: str | None = None) -> DataFrame:
+    """Add ``smoothing``, and ``TECHNICAL_INDICATORS`` that hold from the date ``since`` on.
+
+    Earlier rows are kept only as far as the windows need them. A series may be the end of a longer
+    one, if it has those rows and the column ``resume`` holds the ``smoothing`` of its first row.
+    """
+    reach = later("trade_date", LONGEST_WINDOW - 1)
+    marked = series.withColumn("needed", reach.isNull() | (reach >= F.col(since)))
+    return _with_rolling_indicators(_with_smoothed_indicators(marked, resume).where("needed"))
+
+
 def technical_indicators_since(series: DataFrame, since: str) -> DataFrame:
     """``technical_indicators`` for each ticker's rows from the date in its column ``since`` on.
 
     Smoothing still covers the whole history, but the costlier windows cover only what they need.
     """
-    reach = later("trade_date", LONGEST_WINDOW - 1)
-    marked = series.withColumn("needed", reach.isNull() | (reach >= F.col(since)))
-    both = _with_rolling_indicators(_with_smoothed_indicators(marked).where("needed"))
-    wanted = both.where(F.col("trade_date") >= F.col(since))
+    wanted = continued_indicators(series, since).where(F.col("trade_date") >= F.col(since))
     return wanted.select(*series.drop(since).columns, *TECHNICAL_INDICATORS)
 
 

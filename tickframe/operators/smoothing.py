@@ -12,7 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickframe.columns import BAR_KEY
@@ -32,22 +34,28 @@ class Smoothing:
     first_row: int = 1
 
 
-def with_smoothing(series: DataFrame, averages: Mapping[str, Smoothing]) -> DataFrame:
+def with_smoothing(
+    series: DataFrame, averages: Mapping[str, Smoothing], resume: str | None = None
+) -> DataFrame:
     """Add ``row_no`` and one column per entry. An entry may build on those before it.
 
-    The sources must have no missing values.
+    The sources must have no missing values. A series may be the end of a longer one, if the struct
+    column ``resume`` holds the ``row_no`` and the averages that its first row had there.
     """
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = dict.fromkeys(averages, np.nan)
         for batch in batches:
             row_no = batch["row_no"].to_numpy()
+            resumed = row_no == (_field(batch[resume], "row_no") if resume else np.nan)
             # Slot 0 holds the previous batch's last value, which seeds a series that runs on.
-            series_ids = np.cumsum(np.append(False, row_no == 1))
+            series_ids = np.cumsum(np.append(False, (row_no == 1) | resumed))
             for name, smoothing in averages.items():
                 values = np.array(batch[smoothing.source], float)
                 if smoothing.minus:
                     values -= np.array(batch[smoothing.minus], float)
+                if resume:
+                    values = np.where(resumed, _field(batch[resume], name), values)
                 values[row_no < smoothing.first_row] = np.nan
                 seeded = pd.Series(np.append(last[name], values)).groupby(series_ids)
                 smoothed = seeded.ewm(span=smoothing.span, adjust=False).mean().to_numpy()
@@ -56,6 +64,13 @@ def with_smoothing(series: DataFrame, averages: Mapping[str, Smoothing]) -> Data
             yield batch
 
     # Numbering the rows is also what brings each ticker into one partition.
-    numbered = series.withColumn("row_no", row_number()).sortWithinPartitions(*BAR_KEY)
+    row_no = row_number()
+    if resume:
+        row_no += F.coalesce(F.col(resume)["row_no"] - 1, F.lit(0))
+    numbered = series.withColumn("row_no", row_no).sortWithinPartitions(*BAR_KEY)
     added = [StructField(name, DoubleType()) for name in averages]
     return numbered.mapInArrow(smooth, StructType([*numbered.schema.fields, *added]))
+
+
+def _field(structs: pa.Array, name: str) -> np.ndarray:
+    return np.array(pc.struct_field(structs, name), float)

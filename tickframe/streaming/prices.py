@@ -6,9 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import BAR_KEY
 from tickframe.functions.numeric import finite, is_finite
-from tickframe.functions.series import earlier, later, row_return
-from tickframe.operators.bars import for_tickers, ticker_table, tickers_in
-from tickframe.operators.indicators import TECHNICAL_INDICATORS, technical_indicators_since
+from tickframe.functions.series import earlier, later, row_return, whole_series
+from tickframe.operators.bars import for_tickers, stack, ticker_table, tickers_in
+from tickframe.operators.indicators import (
+    LONGEST_WINDOW,
+    SMOOTHING_TYPE,
+    TECHNICAL_INDICATORS,
+    continued_indicators,
+)
 from tickframe.operators.updates import first_changes, overlay_bars, winning_versions
 from tickframe.sources import price_files
 from tickframe.sources.folders import join_path
@@ -16,6 +21,17 @@ from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.line_files import number_lines, stream_lines
 from tickframe.streaming.runner import start_stream
 
+# A series' saved tail fills the longest window before each of its last ten bars.
+_TAIL_ROWS = LONGEST_WINDOW - 1 + 10
+# Up to so many tickers, whose whole series is needed, become a filter that skips Parquet pages.
+_LISTED_TICKERS = 2_000
+
+
+def _per_ticker(spark: SparkSession, output: str, name: str, columns: str) -> KeyedTable:
+    """A table with one row per ticker. One batch may change them all, so it is compacted often."""
+    schema = f"ticker string, {columns}"
+    return KeyedTable(spark, join_path(output, name), schema, ("ticker",), compact_after=3)
+
 
 def file_bars_table(spark: SparkSession, output: str) -> KeyedTable:
     """Bars from price files, each with its line. A long file's parts may arrive in any order."""
@@ -24,11 +40,11 @@ def file_bars_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def latest_bars_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = (
-        "ticker string, trade_date date, update_id bigint, close_price double, volume bigint, "
+    columns = (
+        "trade_date date, update_id bigint, close_price double, volume bigint, "
         "previous_date date, previous_close double, daily_return double"
     )
-    return KeyedTable(spark, join_path(output, "latest_bars"), schema, ("ticker",))
+    return _per_ticker(spark, output, "latest_bars", columns)
 
 
 def indicators_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -38,8 +54,8 @@ def indicators_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def forecast_errors_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "ticker string, scored_days bigint, bias double, mae double, rmse double"
-    return KeyedTable(spark, join_path(output, "forecast_errors"), schema, ("ticker",))
+    columns = "scored_days bigint, bias double, mae double, rmse double"
+    return _per_ticker(spark, output, "forecast_errors", columns)
 
 
 def start_price_files(
@@ -66,16 +82,35 @@ def _winning_closes(updates: DataFrame) -> DataFrame:
     return winning_versions(updates, values=("close_price", "volume"))
 
 
+def _stored_closes(
+    feed: KeyedTable, tickers: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
+    """The feed's bars of a few tickers, over any ``history``. Without tickers nothing is read."""
+    bars = feed.read() if history is None else overlay_bars(history, feed.read())
+    return for_tickers(bars, tickers_in(tickers, _LISTED_TICKERS))
+
+
 def start_latest_bars(
     updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's newest finite close, and its return, in ``latest_bars_table``."""
+    """Keep each ticker's newest finite close, and its return, in ``latest_bars_table``.
+
+    A batch competes with the two days in the ticker's current row. Only if it withdraws one of
+    these closes is the ticker's earlier feed read.
+    """
     feed = _feed_table(updates.sparkSession, output)
     table = latest_bars_table(updates.sparkSession, output)
 
     def revise(winners: DataFrame, batch: int) -> None:
-        touched = tickers_in(feed.upsert(winners, revision=batch))
-        closes = for_tickers(feed.read(), touched).where(is_finite("close_price"))
+        changed = feed.upsert(winners, revision=batch)
+        current = for_tickers(table.read(), changed)
+        before = current.selectExpr(
+            "ticker", "previous_date AS trade_date", "previous_close AS close_price"
+        )
+        known = stack([current.select(*feed.columns), before])
+        withdrawn = known.join(changed.where(finite("close_price").isNull()), list(BAR_KEY), "semi")
+        recent = overlay_bars(known, changed).join(withdrawn, "ticker", "anti")
+        closes = recent.unionByName(_stored_closes(feed, withdrawn)).where(is_finite("close_price"))
         paired = closes.withColumns(
             {
                 "previous_date": earlier("trade_date"),
@@ -84,30 +119,78 @@ def start_latest_bars(
                 "is_latest": later("trade_date").isNull(),
             }
         )
-        outdated = ticker_table(table.spark, touched)
+        outdated = ticker_table(table.spark, changed)
         table.upsert(paired.where("is_latest"), replacing=outdated, revision=batch)
 
     return start_stream(_winning_closes(updates), output, revise, interval)
 
 
+def _tail_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Each series' last closes, and the smoothing at the first, unless they are all it has."""
+    closes = "closes array<struct<trade_date: date, close_price: double>>"
+    return _per_ticker(spark, output, "series_tails", f"{closes}, resume {SMOOTHING_TYPE}")
+
+
+def _series_to_repair(
+    changed: DataFrame, tails: DataFrame, feed: KeyedTable, history: DataFrame
+) -> DataFrame:
+    """The changed tickers' closes: from the tail if it fills every window, else all of them."""
+    changes = first_changes(changed).join(tails, "ticker", "left")
+    fills_windows = F.get("closes.trade_date", LONGEST_WINDOW - 2) < F.col("first_change")
+    suffices = (F.col("closes").isNotNull() & F.col("resume").isNull()) | fills_windows
+    resumed = changes.where(suffices)
+    recent = overlay_bars(
+        resumed.select("ticker", F.inline("closes")), for_tickers(changed, resumed)
+    )
+    whole = _stored_closes(feed, changes.where(~suffices.eqNullSafe(True)), history)
+    starts = changes.select(
+        "ticker", "first_change", F.when(suffices, F.col("resume")).alias("resume")
+    )
+    return recent.unionByName(whole).where(is_finite("close_price")).join(starts, "ticker")
+
+
+def _tails_of(computed: DataFrame) -> DataFrame:
+    last_rows = computed.where(F.col("trade_date") >= F.col("tail_start"))
+    first = F.min_by("smoothing", "trade_date")
+    return last_rows.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("closes"),
+        F.when(first["row_no"] > 1, first).alias("resume"),
+    )
+
+
 def start_indicators(
     history: DataFrame, updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``indicators_table`` current from each ticker's earliest day in the feed on.
 
-    Indicators run on from the stored ``history``. A batch rewrites its tickers' rows from the first
-    day it touches, so a corrected close repairs everything after it.
+    A batch rewrites its tickers' rows from the first day it touches, so a corrected close repairs
+    everything after it. It runs on from each series' saved tail. ``history`` and the earlier feed
+    are read only for a ticker's first update, and for a correction from before its last ten bars.
     """
-    feed = _feed_table(updates.sparkSession, output)
-    table = indicators_table(updates.sparkSession, output)
-    closes = history.select(*BAR_KEY, "close_price")
+    spark, closes = updates.sparkSession, history.select(*BAR_KEY, "close_price")
+    feed, tails, table = (
+        one(spark, output) for one in (_feed_table, _tail_table, indicators_table)
+    )
 
     def revise(winners: DataFrame, batch: int) -> None:
         changed = feed.upsert(winners, revision=batch)
-        merged = for_tickers(overlay_bars(closes, feed.read()), tickers_in(changed))
-        series = merged.where(is_finite("close_price")).join(first_changes(changed), "ticker")
-        repaired = technical_indicators_since(series, "first_change")
-        table.upsert(repaired, replacing=changed, revision=batch)
+        in_tail = F.when(later("trade_date", _TAIL_ROWS).isNull(), F.col("trade_date"))
+        series = (
+            _series_to_repair(changed, tails.read(), feed, closes)
+            .withColumn("tail_start", in_tail)
+            .withColumn("tail_start", F.min("tail_start").over(whole_series()))
+            .withColumn("since", F.least("first_change", "tail_start"))
+        )
+        computed = continued_indicators(series, "since", "resume").persist()
+        try:
+            repaired = computed.where(F.col("trade_date") >= F.col("first_change"))
+            # The tails go last: a batch that is replayed must still find those it started from.
+            table.upsert(repaired, replacing=changed, revision=batch)
+            tails.upsert(
+                _tails_of(computed), replacing=ticker_table(spark, changed), revision=batch
+            )
+        finally:
+            computed.unpersist()
 
     return start_stream(_winning_closes(updates), output, revise, interval)
 
@@ -117,24 +200,35 @@ def start_forecast_errors(
 ) -> StreamingQuery:
     """Score a stored ``(ticker, ds, yhat)`` forecast into ``forecast_errors_table``.
 
-    Each day's current error is kept in ``daily_errors``; it is null without a forecast or a close.
+    ``ticker_errors`` keeps each ticker's scored days in one row, which the forecast's length
+    bounds. A batch reads those rows and the forecast for its own dates, but no earlier bar.
     """
-    schema = "ticker string, trade_date date, error double"
-    daily = KeyedTable(updates.sparkSession, join_path(output, "daily_errors"), schema, BAR_KEY)
-    table = forecast_errors_table(updates.sparkSession, output)
-    expected = forecast.select("ticker", F.col("ds").alias("trade_date"), "yhat")
+    spark, error = updates.sparkSession, F.col("error")
+    feed, table = _feed_table(spark, output), forecast_errors_table(spark, output)
+    scored = _per_ticker(
+        spark, output, "ticker_errors", "days array<struct<trade_date: date, error: double>>"
+    )
 
     def revise(winners: DataFrame, batch: int) -> None:
-        paired = winners.join(expected, list(BAR_KEY), "left")
-        errors = paired.withColumn("error", F.col("yhat") - finite("close_price"))
-        touched, error = tickers_in(daily.upsert(errors, revision=batch)), F.col("error")
-        scored = for_tickers(daily.read(), touched).where(error.isNotNull())
-        accuracy = scored.groupBy("ticker").agg(
+        changed = feed.upsert(winners, revision=batch)
+        touched = ticker_table(spark, changed)
+        dates = changed.agg(F.min("trade_date"), F.max("trade_date")).first()
+        expected = forecast.where(F.col("ds").between(*dates)).selectExpr(
+            "ticker", "ds AS trade_date", "yhat"
+        )
+        fresh = changed.join(expected, list(BAR_KEY)).withColumn(
+            "error", F.col("yhat") - finite("close_price")
+        )
+        known = for_tickers(scored.read(), touched).select("ticker", F.inline("days"))
+        days = F.sort_array(F.collect_list(F.struct("trade_date", "error"))).alias("days")
+        merged = overlay_bars(known, fresh).where(error.isNotNull()).groupBy("ticker").agg(days)
+        stored = scored.upsert(merged, replacing=touched, revision=batch)
+        accuracy = stored.select("ticker", F.inline("days")).groupBy("ticker").agg(
             F.count("*").alias("scored_days"),
             F.avg(error).alias("bias"),
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
         )
-        table.upsert(accuracy, replacing=ticker_table(table.spark, touched), revision=batch)
+        table.upsert(accuracy, replacing=touched, revision=batch)
 
     return start_stream(_winning_closes(updates), output, revise, interval)

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickframe.errors import OccupiedOutputError
 from tickframe.session import SHUFFLE_WIDTH_SETTING, task_count
-from tickframe.sources.folders import join_path
+from tickframe.sources.folders import join_path, read_note, write_note
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,14 +30,24 @@ def start_stream(
     State is committed as those rows are read, so ``apply_batch`` must read them all; an inner join
     may not. State is kept off the heap in RocksDB unless the session has chosen a state store.
     """
+    spark, checkpoint = stream.sparkSession, join_path(output, "_checkpoint")
+    owner, identity = join_path(output, "_stream"), join_path(checkpoint, "metadata")
+    # A new checkpoint numbers its batches from 0 again, and the tables would take them for replays.
+    if read_note(spark, owner) not in ("", read_note(spark, identity)):
+        raise OccupiedOutputError(f"The checkpoint of {output} was reset; use a new output folder.")
+
+    def claim_and_apply(rows: DataFrame, batch: int) -> None:
+        if batch == 0:
+            write_note(spark, owner, read_note(spark, identity))
+        apply_batch(rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", join_path(output, "_checkpoint"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(apply_batch)
+        .foreachBatch(claim_and_apply)
     )
-    spark = stream.sparkSession
     defaults = {**_STATE_SETTINGS, SHUFFLE_WIDTH_SETTING: str(task_count(spark))}
     unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings as it starts, so they can be put back at once.
