@@ -1,5 +1,8 @@
 """Build the feature panel, and keep it and the bar history up to date."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,17 @@ from tickframe.operators.bars import (
     Tickers,
     distinct_bars,
     for_tickers,
+    period_start,
+    recent_bars,
     select_bars,
     ticker_table,
     tickers_in,
 )
 from tickframe.operators.features import PANEL_VALUES, feature_panel
+from tickframe.operators.fusion import join_score_table
+from tickframe.operators.news import MARKET_TOPICS, english_articles
 from tickframe.operators.quality import rows_per_ticker
+from tickframe.operators.scoring import Classifier, topic_columns, topic_sentiment
 from tickframe.operators.updates import (
     first_changes,
     from_first_change,
@@ -23,15 +31,17 @@ from tickframe.operators.updates import (
     winning_versions,
 )
 from tickframe.sources.csv_tables import write_csv_table
-from tickframe.sources.folders import join_path
+from tickframe.sources.folders import join_path, read_note, write_note
 from tickframe.sources.keyed_table import KeyedTable
-from tickframe.sources.named_files import write_per_ticker
+from tickframe.sources.named_files import has_file_name, write_per_ticker
 from tickframe.sources.reports import write_report
-from tickframe.sources.tables import BAR_SCHEMA
+from tickframe.sources.tables import BAR_SCHEMA, save_table
 
 PANEL_FILES, PANEL_SUFFIX = "panel_files", "_historical.csv"
 COMBINED_PANEL = "panel_combined"
 
+_FIRST_DAY = "_first_day"
+
 
 def panel_table(spark: SparkSession, output: str) -> KeyedTable:
     values = ", ".join(f"{name} double" for name in PANEL_VALUES)
@@ -51,32 +61,50 @@ def _require_table(table: KeyedTable, what: str) -> KeyedTable:
     return table
 
 
-def store_panel(bars: DataFrame, tickers: Tickers, output: str) -> DataFrame:
-    """Build the tickers' panel from their whole history and make it the saved ``panel``."""
+def _store_panel(bars: DataFrame, output: str, first_day: date | None) -> DataFrame:
     table = panel_table(bars.sparkSession, output)
-    table.replace(feature_panel(select_bars(bars, tickers)))
+    write_note(bars.sparkSession, join_path(table.path, _FIRST_DAY), str(first_day or ""))
+    table.replace(feature_panel(bars))
     return table.read()
 
 
-def publish_panel(panel: DataFrame, output: str) -> None:
-    """Write a panel as CSV: one file per ticker in ``panel_files``, and ``panel_combined``."""
-    write_per_ticker(panel, join_path(output, PANEL_FILES), PANEL_SUFFIX)
+def _publish(panel: DataFrame, output: str, changed: Tickers | None = None) -> None:
+    """Write ``panel_combined``, and the ``panel_files`` of the changed tickers, by default all."""
+    write_per_ticker(
+        for_tickers(panel, changed),
+        join_path(output, PANEL_FILES),
+        PANEL_SUFFIX,
+        manifest=join_path(output, "written_panel_files"),
+        covered=None if changed is None else ticker_table(panel.sparkSession, changed),
+    )
     write_csv_table(panel, join_path(output, COMBINED_PANEL))
 
 
-def prepare_panel(bars: DataFrame, tickers: Tickers, output: str) -> DataFrame:
-    """Store and publish the tickers' panel.
-
-    The report ``panel_rows`` gives each requested ticker's rows before and after cleaning. A ticker
-    without bars has the status ``no_data`` there and does not hold up the others.
-    """
+def _row_counts(tickers: Tickers, bars: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each requested ticker's rows before and after cleaning, and its ``status``."""
     requested = ticker_table(bars.sparkSession, tickers)
-    panel = store_panel(bars, tickers, output)
-    publish_panel(panel, output)
     before, after = F.col("rows_before"), F.col("rows_after")
     status = F.when(before == 0, "no_data").when(after == 0, "too_short").otherwise("ok")
-    counts = rows_per_ticker(requested, rows_before=distinct_bars(bars), rows_after=panel)
-    counts = counts.withColumns({"rows_removed": before - after, "status": status})
+    counts = rows_per_ticker(requested, rows_before=bars, rows_after=panel)
+    return counts.withColumns({"rows_removed": before - after, "status": status})
+
+
+def prepare_panel(
+    bars: DataFrame, tickers: Tickers, output: str, months: int | None = None
+) -> DataFrame:
+    """Store and publish the tickers' panel, from their whole history or the last ``months``.
+
+    The report ``panel_rows`` gives each requested ticker's rows before and after cleaning. A ticker
+    without bars has the status ``no_data`` there, and one that cannot name a file ``no_file_name``;
+    neither holds up the others.
+    """
+    first_day = None if months is None else period_start(bars, months).first()[0]
+    selected = select_bars(bars, tickers, first_day)
+    panel = _store_panel(selected, output, first_day)
+    _publish(panel, output)
+    unnameable = (F.col("status") == "ok") & ~has_file_name(PANEL_SUFFIX)
+    status = F.when(unnameable, "no_file_name").otherwise(F.col("status"))
+    counts = _row_counts(tickers, selected, panel).withColumn("status", status)
     write_report(counts, output, "panel_rows")
     return panel
 
@@ -85,17 +113,43 @@ def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output:
     """Bring the saved ``panel`` in line with ``bars``, the history with ``updates`` merged in.
 
     Only updated tickers are computed again, and only their rows from the earliest updated day on
-    are written, as one set of inserts, updates and deletes. The result equals a full rebuild.
+    are written, as one set of inserts, updates and deletes. Their CSV files and the combined one
+    follow. All equal a full rebuild from the day on which the panel's period began.
     """
     table = _require_table(panel_table(bars.sparkSession, output), "the panel")
+    first_day = read_note(bars.sparkSession, join_path(table.path, _FIRST_DAY))
     changes = for_tickers(first_changes(updates), tickers)
-    rebuilt = feature_panel(select_bars(bars, tickers_in(changes)))
-    table.upsert(
-        from_first_change(rebuilt, changes), replacing=from_first_change(table.read(), changes)
-    )
+    changed = tickers_in(changes)
+    selected = select_bars(bars, changed, date.fromisoformat(first_day) if first_day else None)
+    rebuilt = from_first_change(feature_panel(selected), changes)
+    table.upsert(rebuilt, replacing=from_first_change(table.read(), changes))
+    _publish(table.read(), output, changed)
     return table.read()
 
 
+def topic_news_panel(
+    bars: DataFrame,
+    articles: DataFrame,
+    tickers: Tickers,
+    classifier: Classifier,
+    output: str,
+    months: int | None = None,
+    topics: Sequence[str] = MARKET_TOPICS,
+) -> DataFrame:
+    """Save ``topic_panel``: the tickers' panel beside each day's news scores for every topic.
+
+    The panel is built from the whole history or the last ``months`` alone. ``topic_panel_rows``
+    reports each ticker, those without data included.
+    """
+    selected = select_bars(bars if months is None else recent_bars(bars, months), tickers)
+    scores = topic_columns(topic_sentiment(english_articles(articles), classifier, topics), topics)
+    scores = save_table(scores, join_path(output, "topic_scores"))
+    joined = join_score_table(feature_panel(selected), scores, "published_date")
+    panel = save_table(joined, join_path(output, "topic_panel"))
+    write_report(_row_counts(tickers, selected, panel), output, "topic_panel_rows")
+    return panel
+
+
 def _without_nan(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: nan_to_null(name) for name in BAR_VALUES})
 

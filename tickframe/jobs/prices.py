@@ -4,17 +4,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators.bars import Tickers, adjust_prices, for_tickers, select_bars, ticker_table
+from tickframe.errors import MissingInputError
+from tickframe.operators.bars import (
+    Tickers,
+    adjust_prices,
+    few_tickers,
+    for_tickers,
+    select_bars,
+    ticker_table,
+)
 from tickframe.operators.indicators import trend_indicators
-from tickframe.sources import flat_files, price_files
-from tickframe.sources.folders import exists, join_path
+from tickframe.sources import any_files, flat_files, price_files
+from tickframe.sources.folders import exists, has_entries, join_path
 from tickframe.sources.line_files import read_lines
-from tickframe.sources.named_files import tickers_in_manifest, tickers_with_files, write_per_ticker
+from tickframe.sources.named_files import (
+    has_file_name,
+    tickers_in_manifest,
+    tickers_with_files,
+    write_per_ticker,
+)
 from tickframe.sources.reports import write_report
 from tickframe.sources.tables import save_table
 
 PRICE_FILES = "price_files"
 EXPORTED_FILES = "exported_files"
+UNNAMEABLE = "tickers_without_file_name"
 INDICATOR_FILES, INDICATOR_SUFFIX = "indicator_files", "_stock_with_indicators.csv"
 
 
@@ -23,22 +37,24 @@ def export_price_files(
 ) -> DataFrame:
     """Write each ticker's adjusted bars from ``start`` up to ``end`` as a file in ``price_files``.
 
-    A rerun replaces the files of the tickers it exports. Files of other tickers are never removed:
-    they are reported as ``stale_price_files`` and are absent from ``exported_tickers``. Returns the
-    exported bars, incomplete ones included, as read back from the files.
+    A rerun replaces the requested tickers' files; one that has no bars now keeps just its header.
+    Files of other tickers stay as they are, and are reported as ``other_price_files``. Tickers that
+    get no bars are reported as ``tickers_without_data`` or ``tickers_without_file_name``. Returns
+    the exported bars, incomplete ones included, as read back from the files.
     """
     spark, folder = bars.sparkSession, join_path(output, PRICE_FILES)
     is_rerun = exists(spark, folder)
     requested = ticker_table(spark, tickers)
     adjusted = adjust_prices(select_bars(bars, tickers, start, end))
-    price_files.write_price_files(adjusted, folder, join_path(output, EXPORTED_FILES))
-    exported = exported_tickers(spark, output)
-    write_report(requested.join(exported, "ticker", "left_anti"), output, "tickers_without_data")
+    price_files.write_price_files(adjusted, folder, join_path(output, EXPORTED_FILES), requested)
+    exported, nameable = exported_tickers(spark, output), has_file_name(price_files.SUFFIX)
+    write_report(requested.where(nameable).subtract(exported), output, "tickers_without_data")
+    write_report(requested.where(~nameable), output, UNNAMEABLE, warn=True)
     read_back = price_files.read_exported_bars(spark, folder)
     if not is_rerun:
         return read_back
     present = tickers_with_files(spark, folder, price_files.SUFFIX)
-    write_report(present.join(exported, "ticker", "left_anti"), output, "stale_price_files")
+    write_report(present.subtract(requested), output, "other_price_files")
     return for_tickers(read_back, exported)
 
 
@@ -47,12 +63,16 @@ def exported_tickers(spark: SparkSession, output: str) -> DataFrame:
     return tickers_in_manifest(spark, join_path(output, EXPORTED_FILES), price_files.SUFFIX)
 
 
+def _tally(spark: SparkSession, folder: str, tickers: Tickers | None) -> DataFrame:
+    lines = read_lines(spark, folder, price_files.SUFFIX, few_tickers(tickers))
+    return for_tickers(price_files.tally_price_lines(lines), tickers)
+
+
 def tally_price_files(
     spark: SparkSession, folder: str, output: str, tickers: Tickers | None = None
 ) -> DataFrame:
     """Parse a folder of price files once, store the tally, and report ``rows_loaded``."""
-    tally = price_files.tally_price_lines(read_lines(spark, folder, price_files.SUFFIX))
-    tally = save_table(for_tickers(tally, tickers), join_path(output, "price_file_tally"))
+    tally = save_table(_tally(spark, folder, tickers), join_path(output, "price_file_tally"))
     write_report(price_files.load_counts(tally), output, "rows_loaded")
     return tally
 
@@ -77,11 +97,35 @@ def load_flat_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return flat_files.flat_bars(tally)
 
 
+def import_price_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The bars of one price file, or of a folder of them, whatever their names and layouts.
+
+    Reports ``rows_imported`` for each file, and the skipped ``files_without_close``.
+    """
+    if not has_entries(spark, path):
+        raise MissingInputError(f"There is no price file at {path}.")
+    tally = save_table(
+        any_files.tally_lines(read_lines(spark, path)), join_path(output, "import_tally")
+    )
+    counts = any_files.rows_per_file(tally)
+    write_report(counts.drop("has_close"), output, "rows_imported")
+    write_report(counts.where("NOT has_close").select("file_name"), output, "files_without_close")
+    return any_files.imported_bars(tally)
+
+
 def trend_indicator_report(
     spark: SparkSession, folder: str, output: str, tickers: Tickers | None = None
 ) -> DataFrame:
     """Add the trend indicators to a folder of price files and write one CSV for each ticker."""
-    bars = for_tickers(price_files.read_price_files(spark, folder), tickers)
+    bars = price_files.price_bars(_tally(spark, folder, tickers))
     report = save_table(trend_indicators(bars), join_path(output, "trend_indicators"))
-    write_per_ticker(report, join_path(output, INDICATOR_FILES), INDICATOR_SUFFIX)
+    write_per_ticker(
+        report,
+        join_path(output, INDICATOR_FILES),
+        INDICATOR_SUFFIX,
+        manifest=join_path(output, "written_indicator_files"),
+        covered=None if tickers is None else ticker_table(spark, tickers),
+    )
+    unnameable = ticker_table(spark, report).where(~has_file_name(INDICATOR_SUFFIX))
+    write_report(unnameable, output, UNNAMEABLE, warn=True)
     return report

@@ -35,6 +35,12 @@ def tickers_in(rows: DataFrame, list_up_to: int = 200) -> Tickers:
     return [row["ticker"] for row in first] if len(first) <= list_up_to else table
 
 
+def few_tickers(tickers: Tickers | None) -> list[str] | None:
+    """A request as a list for filtering a scan, or ``None`` if it is for all or very many."""
+    tickers = tickers_in(tickers) if isinstance(tickers, DataFrame) else tickers
+    return None if tickers is None or isinstance(tickers, DataFrame) else _as_list(tickers)
+
+
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """One row per ticker and day; rows that share both are copies left by retried downloads.
 
@@ -96,10 +102,14 @@ def select_bars(
     return for_tickers(distinct_bars(bars), tickers)
 
 
+def period_start(bars: DataFrame, months: int) -> DataFrame:
+    """One row with the day that lies ``months`` before the table's newest date."""
+    return bars.agg(F.add_months(F.max("trade_date"), -months))
+
+
 def recent_bars(bars: DataFrame, months: int) -> DataFrame:
-    """The bars dated at most ``months`` before the table's newest date."""
-    first_day = bars.agg(F.add_months(F.max("trade_date"), -months)).scalar()
-    return bars.where(F.col("trade_date") >= first_day)
+    """The bars from ``period_start`` on."""
+    return bars.where(F.col("trade_date") >= period_start(bars, months).scalar())
 
 
 def adjust_prices(bars: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Headlines are reduced to one row per ticker and day before they meet the bars, so a burst of news
 never reaches a join and bars are neither lost nor multiplied. The two joins that do multiply rows,
-``join_each_headline`` and ``join_scores_by_date``, say so.
+``join_each_headline`` and ``join_score_table``, say so.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY, PRICES_AND_VOLUME, SENTIMENT_CLASSES
-from tickframe.functions.numeric import is_finite, nan_to_null
+from tickframe.functions.numeric import is_finite
 from tickframe.functions.series import carried, later, row_return
 from tickframe.operators.bars import finite_prices
 from tickframe.operators.cleaning import drop_incomplete, fill_constant
@@ -26,10 +26,13 @@ OPENING_SCORE = 0.5
 _SMALLEST_SPREAD = 1e-9
 
 
+def _with_totals(series: DataFrame, days: DataFrame) -> DataFrame:
+    return series.join(days, list(BAR_KEY), "left").na.fill(0, ["headlines", "score_total"])
+
+
 def _with_day_totals(series: DataFrame, headlines: DataFrame) -> DataFrame:
     """Add the count and ``score_total`` of the ticker's scored headlines of that day."""
-    joined = series.join(daily_net_scores(headlines), list(BAR_KEY), "left")
-    return joined.na.fill(0, ["headlines", "score_total"])
+    return _with_totals(series, daily_net_scores(headlines))
 
 
 def _day_score() -> Column:
@@ -59,8 +62,13 @@ def join_sentiment_prior(series: DataFrame, headlines: DataFrame) -> DataFrame:
 
 def join_sentiment_net(series: DataFrame, headlines: DataFrame, default: float = 0.0) -> DataFrame:
     """Add the day's count of scored headlines and their mean net score, else ``default``."""
+    return join_daily_scores(series, daily_net_scores(headlines), default)
+
+
+def join_daily_scores(series: DataFrame, days: DataFrame, default: float = 0.0) -> DataFrame:
+    """``join_sentiment_net`` for headlines that are already reduced to ``daily_net_scores``."""
     sentiment = mean_score("score_total", "headlines", default).alias("sentiment")
-    return _with_day_totals(series, headlines).select(*series.columns, "headlines", sentiment)
+    return _with_totals(series, days).select(*series.columns, "headlines", sentiment)
 
 
 def join_sentiment_carry(series: DataFrame, headlines: DataFrame) -> DataFrame:
@@ -99,16 +107,21 @@ def join_each_headline(series: DataFrame, headlines: DataFrame) -> DataFrame:
     return join_one_to_many(series, each, BAR_KEY, "headline_id").na.fill(0.0, ["sentiment"])
 
 
+def join_score_table(rows: DataFrame, scores: DataFrame, day: str = "score_date") -> DataFrame:
+    """One row per bar and row of ``scores`` on its date, whatever the ticker; other bars stay.
+
+    All other columns of ``scores`` come along. Those with ``sentiment`` in their name get
+    ``CLASS_PRIOR`` where they are missing.
+    """
+    joined = join_lookup(rows, scores.withColumnRenamed(day, "trade_date"), ["trade_date"], "left")
+    filled = fill_constant(joined, CLASS_PRIOR, name_contains="sentiment")
+    return filled.select(*rows.columns, *scores.drop(day).columns)
+
+
 def join_scores_by_date(bars: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per bar and score of its date, whatever the ticker; ``CLASS_PRIOR`` if missing."""
-    dated = scores.select(
-        F.col("score_date").alias("trade_date"), F.lit(True).alias("matched"), "sentiment"
-    )
-    return join_lookup(bars, dated, ["trade_date"], "left").select(
-        *bars.columns,
-        F.col("matched").isNotNull().alias("matched"),
-        F.coalesce(nan_to_null("sentiment"), F.lit(CLASS_PRIOR)).alias("sentiment"),
-    )
+    """``join_score_table`` for just ``sentiment``, telling whether a bar ``matched`` any score."""
+    marked = scores.select("score_date", F.lit(True).alias("matched"), "sentiment")
+    return join_score_table(bars, marked).withColumn("matched", F.col("matched").isNotNull())
 
 
 def join_market_wide_news(series: DataFrame, headlines: DataFrame) -> DataFrame:

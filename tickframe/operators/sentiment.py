@@ -46,6 +46,20 @@ def daily_net_scores(headlines: DataFrame) -> DataFrame:
     )
 
 
+def news_days(headlines: DataFrame) -> DataFrame:
+    """``daily_net_scores`` with ``published``, which counts the unscored headlines too."""
+    return (
+        headlines.select("headline_id", "ticker", "published_date", net_score().alias("sentiment"))
+        .distinct()
+        .groupBy("ticker", F.col("published_date").alias("trade_date"))
+        .agg(
+            F.count("*").alias("published"),
+            F.count("sentiment").alias("headlines"),
+            F.sum("sentiment").alias("score_total"),
+        )
+    )
+
+
 def daily_sentiment(headlines: DataFrame) -> DataFrame:
     """Per ticker and calendar day, the headline counts, mean probabilities and mean net score."""
     return (

@@ -9,10 +9,12 @@ from tickframe.models.classifiers import WordWeights
 from tickframe.operators.sentiment import with_published_date
 from tickframe.sources.folders import scratch_folder
 from tickframe.sources.line_files import write_lines
-from tickframe.sources.tables import read_table, stream_table
+from tickframe.sources.price_files import price_bars, tally_price_lines
+from tickframe.sources.tables import materialize, read_table, stream_table
 
 EXPORT_START, EXPORT_END = date(2024, 7, 16), date(2025, 7, 16)
 RUN_DATE = date(2025, 8, 29)
+PERIOD_MONTHS = 24
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,12 @@ def classifier(spark: SparkSession, data_dir: str) -> WordWeights:
     return WordWeights(read_table(spark, data_dir, "token_weights"), labels=SENTIMENT_CLASSES)
 
 
+def file_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete bars of the archived price files, parsed from their lines and stored."""
+    tally = tally_price_lines(read_table(spark, data_dir, "price_file_lines"))
+    return materialize(price_bars(tally), "file-bars")
+
+
 def _unpack(spark: SparkSession, data_dir: str, archive: str) -> str:
     folder = scratch_folder(spark, archive)
     write_lines(read_table(spark, data_dir, archive), folder)

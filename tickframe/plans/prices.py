@@ -43,6 +43,16 @@ def load_flat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.load_flat_files(spark, folder, scratch_folder(spark, "load")).drop("complete")
 
 
+def import_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived file of either folder, read by its content instead of its name."""
+    imported = []
+    for name, unpack in (("price", inputs.price_folder), ("flat", inputs.flat_folder)):
+        folder, output = unpack(spark, data_dir), scratch_folder(spark, "import")
+        rows = prices.import_price_files(spark, folder, output)
+        imported.append(bars.tag_rows(rows, folder=name).select("folder", *rows.columns))
+    return bars.stack(imported)
+
+
 def stack_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted stored bars and both kinds of price file in one table, tagged by ``source``."""
     sources = {
@@ -55,7 +65,7 @@ def stack_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist's last two years of bars, adjusted for splits and dividends."""
-    recent = bars.recent_bars(inputs.bars(spark, data_dir), months=24)
+    recent = bars.recent_bars(inputs.bars(spark, data_dir), inputs.PERIOD_MONTHS)
     return bars.adjust_prices(bars.select_bars(recent, inputs.watchlist(spark, data_dir)))
 
 
@@ -99,6 +109,18 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.prepare_panel(history, tickers, scratch_folder(spark, "panel"))
 
 
+def topic_news_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist's panel of the last two years, beside each day's market-wide news scores."""
+    return panel.topic_news_panel(
+        inputs.bars(spark, data_dir),
+        inputs.articles(spark, data_dir),
+        inputs.watchlist(spark, data_dir),
+        inputs.classifier(spark, data_dir),
+        scratch_folder(spark, "panel"),
+        inputs.PERIOD_MONTHS,
+    )
+
+
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging in the feed's new and corrected bars."""
     output = scratch_folder(spark, "history")
@@ -110,6 +132,6 @@ def refresh_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved feature panel after a refresh for the feed's new and corrected bars."""
     history, tickers = inputs.bars(spark, data_dir), inputs.watchlist(spark, data_dir)
     updates, output = read_table(spark, data_dir, "bar_updates"), scratch_folder(spark, "panel")
-    panel.store_panel(history, tickers, output)
+    panel.prepare_panel(history, tickers, output)
     merged = overlay_bars(history, winning_versions(updates))
     return panel.refresh_panel(merged, updates, tickers, output)

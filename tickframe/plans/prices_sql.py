@@ -10,6 +10,7 @@ from tickframe.plans.inputs_sql import (
     finite,
     rolling,
 )
+from tickframe.plans.news_sql import TOPIC_NEWS_SENTIMENT
 
 _VALUES = ("open_price", "high_price", "low_price", "close_price", "adj_close", "volume")
 _PRICES_WITHOUT_NAN = "if(isnan(COLUMNS('_price|adj_close')), NULL, COLUMNS('_price|adj_close'))"
@@ -126,6 +127,40 @@ QUALIFY line_no = max(line_no) OVER (PARTITION BY ticker, trade_date)
 
 LOAD_FLAT_FILES = f"SELECT * EXCLUDE (headings) FROM ({FLAT_BARS_WITH_HEADINGS})"
 
+_EVERY_LINE = """
+SELECT *, [trim(field, ' ') FOR field IN string_split(line_text, ',')] AS f,
+       max(f) FILTER (line_no = 1) OVER file AS line_1,
+       max(f) FILTER (line_no = 2) OVER file AS line_2
+FROM (SELECT 'price' AS folder, * FROM price_file_lines
+      UNION ALL SELECT 'flat', * FROM flat_file_lines)
+WINDOW file AS (PARTITION BY folder, file_name)
+"""
+
+
+def _under(heading: str) -> str:
+    return f"f[1 + list_position(line_1[2:], '{heading}')]"
+
+
+IMPORT_PRICE_FILES = f"""
+WITH three AS (
+    SELECT folder, file_name, 'three_header' AS layout, nullif(line_2[2], '') AS ticker,
+           {_date("f[1]")} AS trade_date, {_number("f[5]")} AS open_price,
+           {_number("f[3]")} AS high_price, {_number("f[4]")} AS low_price,
+           {_number("f[2]")} AS close_price, {_whole_number("f[6]")} AS volume, line_no
+    FROM ({_EVERY_LINE}) WHERE line_2[1] = 'Ticker' AND line_no > 3 AND len(f) = 6),
+one AS (
+    SELECT folder, file_name, 'one_header', NULL, {_date("f[1]", _CLOCK)},
+           {", ".join(_number(_under(heading)) for heading in ("Open", "High", "Low", "Close"))},
+           {_whole_number(_under("Volume"))}, line_no
+    FROM ({_EVERY_LINE})
+    WHERE line_2[1] IS DISTINCT FROM 'Ticker' AND line_no > 1 AND len(f) = len(line_1)
+      AND list_contains(line_1[2:], 'Close'))
+SELECT * EXCLUDE (line_no)
+FROM (FROM three WHERE COLUMNS('_price|volume') IS NOT NULL UNION ALL FROM one)
+WHERE trade_date IS NOT NULL
+QUALIFY line_no = max(line_no) OVER (PARTITION BY folder, file_name, trade_date)
+"""
+
 STACK_PRICE_SOURCES = f"""
 SELECT *, 'stored' AS source FROM ({_adjusted(BARS, tickers="daily_bars")})
 UNION ALL BY NAME
@@ -139,11 +174,12 @@ SELECT ticker, trade_date, close_price, high_price, low_price, open_price, volum
 FROM ({_adjusted(BARS)}) WHERE trade_date >= '2024-07-16' AND trade_date < '2025-07-16'
 """
 
-ADJUST_PRICES = f"""
-SELECT * FROM ({_adjusted(BARS)})
-WHERE trade_date >= (SELECT max(trade_date) - INTERVAL 2 YEAR FROM daily_bars)
+_RECENT_BARS = f"""
+{BARS} WHERE trade_date >= (SELECT max(trade_date) - INTERVAL 2 YEAR FROM daily_bars)
 """
 
+ADJUST_PRICES = _adjusted(_RECENT_BARS)
+
 VALIDATE_SERIES = """
 WITH stored AS (
     SELECT *, count(*) OVER (PARTITION BY ticker, trade_date) AS copies FROM daily_bars)
@@ -213,6 +249,18 @@ PREPARE_PANEL = _panel(BARS)
 
 REFRESH_PANEL = _panel(MERGED_BARS)
 
+_TOPIC_COLUMNS = ", ".join(
+    f"""coalesce(max(sentiment) FILTER (term = '{stem.replace("_", " ")}'), 0.33) {stem}_sentiment,
+        max(article_count) FILTER (term = '{stem.replace("_", " ")}') {stem}_articles"""
+    for stem in ("stock_market", "economy", "finance", "earnings")
+)
+
+TOPIC_NEWS_PANEL = f"""
+SELECT p.*, {_TOPIC_COLUMNS}
+FROM ({_panel(_RECENT_BARS)}) p LEFT JOIN ({TOPIC_NEWS_SENTIMENT}) ON published_date = trade_date
+GROUP BY ALL
+"""
+
 UPSERT_BARS = f"""
 SELECT ticker, trade_date, {_PRICES_WITHOUT_NAN}, volume,
        CASE WHEN update_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated'

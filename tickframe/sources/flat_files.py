@@ -27,10 +27,11 @@ FIELDS = {
 }
 
 
-def _with_layout(lines: DataFrame) -> DataFrame:
+def with_layout(lines: DataFrame) -> DataFrame:
     """Add each file's ``field_count`` and ``position`` of each value column, null if it is absent.
 
-    The layout is joined on stretches of lines, so a very long file is spread over many tasks.
+    ``second_fields`` are the first two fields of its second line. The layout is joined on stretches
+    of lines, so a very long file is spread over many tasks.
     """
     stretch = ["file_name", "stretch"]
     lines = lines.withColumn("stretch", F.floor(F.col("line_no") / LINES_PER_FILE))
@@ -39,15 +40,18 @@ def _with_layout(lines: DataFrame) -> DataFrame:
         (F.nullif(F.array_position("headings", heading), F.lit(0)) - 1).cast("int").alias(name)
         for name, (heading, _) in FIELDS.items()
     ]
+    opening = {"header": 1, "second_line": 2}
+    texts = {name: F.when(F.col("line_no") == n, F.col("line_text")) for name, n in opening.items()}
     layouts = (
         lines.groupBy(*stretch)
-        .agg(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header"))
-        .withColumn("header", F.max("header").over(Window.partitionBy("file_name")))
+        .agg(*(F.max(text).alias(name) for name, text in texts.items()))
+        .withColumns({name: F.max(name).over(Window.partitionBy("file_name")) for name in opening})
         .withColumn("headings", headings)
         .select(
             *stretch,
             F.size("headings").alias("field_count"),
             F.struct(*positions).alias("position"),
+            F.slice(split_fields("second_line"), 1, 2).alias("second_fields"),
         )
     )
     return lines.join(layouts, stretch, "left")
@@ -65,7 +69,7 @@ def tally_flat_lines(lines: DataFrame) -> DataFrame:
     values = {name: parse(field("fields", position[name])) for name, (_, parse) in FIELDS.items()}
     complete = all_of(position[name].isNull() | F.col(name).isNotNull() for name in FIELDS)
     return (
-        _with_layout(lines)
+        with_layout(lines)
         .withColumn("fields", split_fields("line_text"))
         .withColumns({"trade_date": day, **values})
         .groupBy("file_name", "trade_date")

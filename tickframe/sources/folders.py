@@ -43,6 +43,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"Cannot find {what} at {path}. Run the job that writes it first.")
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with anything in it."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located) and len(file_system.listStatus(located)) > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a small folder; none if it does not exist."""
     file_system, located = _locate(spark, folder)

@@ -5,12 +5,14 @@ followed by continuations named ``NAME.from-line-N``, which the readers put back
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tickframe.sources.folders import require_path
+from tickframe.errors import MissingInputError
+from tickframe.sources.folders import has_entries, require_path
 from tickframe.sources.named_files import escape_name, scanned_name, write_named_files
 from tickframe.sources.tables import file_stream
 
@@ -98,10 +100,24 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The numbered lines of the files in ``folder`` whose names end in ``suffix``."""
+def read_lines(
+    spark: SparkSession, folder: str, suffix: str = "", stems: Sequence[str] | None = None
+) -> DataFrame:
+    """The numbered lines of a file, or of the files in a folder, whose names end in ``suffix``.
+
+    With ``stems``, only files named ``STEM<suffix>`` are opened. An empty folder has no lines, but
+    one that holds only other names is a mistake.
+    """
     require_path(spark, folder, f"the *{suffix} files")
-    return number_lines(_scan(spark.read, folder, suffix))
+    scanned = _scan(spark.read, folder, suffix)
+    if scanned.isEmpty() and has_entries(spark, folder):
+        raise MissingInputError(
+            f"{folder} holds no *{suffix} file with any lines, only other files."
+        )
+    if stems is not None:
+        name = scanned_name(F.substring_index("stored_name", _CONTINUATION, 1))
+        scanned = scanned.where(name.isin([stem + suffix for stem in stems]))
+    return number_lines(scanned)
 
 
 def stream_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

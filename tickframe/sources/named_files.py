@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import ColumnOrName, as_column
 from tickframe.session import task_count
-from tickframe.sources.folders import arrow_uri, make_folder, overwriting, require_path
+from tickframe.sources.folders import arrow_uri, exists, make_folder, overwriting, require_path
+from tickframe.sources.tables import small_table
 
 # Characters that are not safe in a path, because they separate or, in a file stream, match names.
 _UNSAFE_CHARACTERS = "%/:\\*?[]{}\0\r\n"
 # Spark takes names that begin with these for hidden.
 _HIDING_CHARACTERS = "._"
+# The limit of local file systems and of HDFS.
+_LONGEST_NAME_BYTES = 255
+_NAME_SCHEMA = "stored_name string"
 
 
 def escape_name(name: ColumnOrName) -> Column:
@@ -105,7 +109,7 @@ def write_named_files(
         .withColumns({**values, "ends_file": next_row.isNull()})
         .sortWithinPartitions("stored_name", order_by)
         .select("stored_name", *values, "ends_file")
-        .mapInArrow(write_partition, "stored_name string")
+        .mapInArrow(write_partition, _NAME_SCHEMA)
     )
     if manifest:
         overwriting(names, manifest).parquet(manifest)
@@ -113,28 +117,73 @@ def write_named_files(
         names.write.format("noop").mode("append").save()
 
 
+def _stored_name(suffix: str) -> Column:
+    return F.concat(escape_name("ticker"), F.lit(suffix)).alias("stored_name")
+
+
+def has_file_name(suffix: str) -> Column:
+    """Whether a ``ticker`` can name a file: it must be neither empty nor too long."""
+    return (F.col("ticker") != "") & (F.octet_length(_stored_name(suffix)) <= _LONGEST_NAME_BYTES)
+
+
+def _listed_names(spark: SparkSession, path: str) -> DataFrame:
+    if not exists(spark, path):
+        return small_table(spark, _NAME_SCHEMA)
+    return spark.read.schema(_NAME_SCHEMA).parquet(path)
+
+
+def _rewrite_without_rows(names: DataFrame, folder: str, header: Callable[[str], str]) -> None:
+    uri = arrow_uri(names.sparkSession, folder)
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name in batch["stored_name"].to_pylist():
+                if file_system.get_file_info(f"{root}/{name}").is_file:
+                    _publish(file_system, root, name, [header(name)])
+            yield batch
+
+    names.mapInArrow(rewrite, _NAME_SCHEMA).write.format("noop").mode("append").save()
+
+
 def write_per_ticker(
     series: DataFrame,
     folder: str,
     suffix: str,
     header: Callable[[str], str] | None = None,
     manifest: str | None = None,
+    covered: DataFrame | None = None,
 ) -> None:
     """Write one CSV file ``TICKER<suffix>`` of each ticker's dates and numbers, in date order.
 
     ``header`` turns a file's name into its header lines; the default is one line of column names.
+    Tickers that fail ``has_file_name`` are left out, for the caller to report.
+
+    The table at ``manifest`` lists the files written. With it a rerun leaves no outdated rows:
+    where a ``covered`` ticker, by default any, has lost all its rows, the file that an earlier run
+    wrote for it is replaced by a bare header. No file is ever removed.
     """
-    columns = [name for name in series.columns if name != "ticker"]
-    named = series.withColumn("stored_name", F.concat(escape_name("ticker"), F.lit(suffix)))
+    spark, columns = series.sparkSession, [name for name in series.columns if name != "ticker"]
     header = header or (lambda name: ",".join(columns) + "\n")
+    earlier = f"{manifest}_earlier"
+    is_rerun = manifest and (exists(spark, manifest) or exists(spark, earlier))
+    if is_rerun:
+        unnoted = _listed_names(spark, manifest).subtract(_listed_names(spark, earlier))
+        unnoted.write.mode("append").parquet(earlier)
+    named = series.where(has_file_name(suffix)).select("*", _stored_name(suffix))
     write_named_files(named, folder, "trade_date", columns, header, manifest)
+    if is_rerun:
+        outdated = _listed_names(spark, earlier).subtract(_listed_names(spark, manifest))
+        if covered is not None:
+            outdated = outdated.intersect(covered.select(_stored_name(suffix)))
+        _rewrite_without_rows(outdated, folder, header)
 
 
 def tickers_in_manifest(spark: SparkSession, manifest: str, suffix: str) -> DataFrame:
-    """The tickers whose files one call of ``write_per_ticker`` wrote."""
+    """The tickers whose rows one call of ``write_per_ticker`` wrote."""
     require_path(spark, manifest, f"the list of *{suffix} files")
-    names = spark.read.schema("stored_name string").parquet(manifest)
-    return names.select(ticker_of(unescape_name("stored_name"), suffix).alias("ticker"))
+    ticker = ticker_of(unescape_name("stored_name"), suffix).alias("ticker")
+    return _listed_names(spark, manifest).select(ticker)
 
 
 def ticker_of(file_name: ColumnOrName, suffix: str) -> Column:

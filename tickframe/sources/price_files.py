@@ -36,14 +36,14 @@ _FIELD_SCHEMA = (
 )
 SCHEMA = f"ticker string, {_FIELD_SCHEMA}"
 
-_HEADER_LINES = HEADER.count("\n")
+HEADER_LINES = HEADER.count("\n")
 _VALUES = tuple(FIELDS)[1:]
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """The lines of price files with ticker, typed fields and ``fault``, null for a valid line."""
     fault = (
-        F.when(F.col("line_no") <= _HEADER_LINES, "header")
+        F.when(F.col("line_no") <= HEADER_LINES, "header")
         .when(F.trim("line_text") == "", "blank")
         .when(F.size("fields") != len(FIELDS), "field_count")
         .when(F.col("trade_date").isNull(), "bad_date")
@@ -76,7 +76,7 @@ def tally_price_lines(lines: DataFrame) -> DataFrame:
             F.max("valid_date").alias("trade_date"),
             *(F.max_by(name, "line_no").alias(name) for name in _VALUES),
             F.max("line_no").alias("line_no"),
-            F.count_if(F.col("line_no") > _HEADER_LINES).alias("data_lines"),
+            F.count_if(F.col("line_no") > HEADER_LINES).alias("data_lines"),
         )
     )
 
@@ -117,7 +117,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
     repeated = F.col("line_no") < F.greatest("last_nearby", "last_overall")
     return (
-        parsed_after(_HEADER_LINES)
+        parsed_after(HEADER_LINES)
         .withColumn("last_nearby", last_valid_line.over(Window.partitionBy(*stretch)))
         .join(across, stretch, "left")
         .withColumn("reason", F.coalesce("fault", F.when(repeated, "repeated_date")))
@@ -131,13 +131,15 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return price_bars(tally_price_lines(read_lines(spark, folder, SUFFIX)))
 
 
-def write_price_files(bars: DataFrame, folder: str, manifest: str | None = None) -> None:
-    """Write one price file per ticker, and list the files in ``manifest`` if that is a path."""
+def write_price_files(
+    bars: DataFrame, folder: str, manifest: str | None = None, covered: DataFrame | None = None
+) -> None:
+    """Write one price file per ticker; ``write_per_ticker`` explains the last two arguments."""
 
     def header(name: str) -> str:
         return HEADER.format(" ".join(unquote(name.removesuffix(SUFFIX)).splitlines()))
 
-    write_per_ticker(bars.select("ticker", *FIELDS), folder, SUFFIX, header, manifest)
+    write_per_ticker(bars.select("ticker", *FIELDS), folder, SUFFIX, header, manifest, covered)
 
 
 def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:

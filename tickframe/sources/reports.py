@@ -19,9 +19,10 @@ def report_path(output: str, name: str) -> str:
     return join_path(output, "reports", name)
 
 
-def write_report(rows: DataFrame, output: str, name: str) -> None:
-    """Overwrite the report ``name`` of the job that writes to ``output``."""
+def write_report(rows: DataFrame, output: str, name: str, warn: bool = False) -> None:
+    """Overwrite a job's report ``name``. With ``warn``, having any row is logged as a warning."""
     path = report_path(output, name)
     written = Observation()
     write_csv_table(rows.observe(written, F.count(F.lit(1)).alias("rows")), path)
-    log.info("Report %s has %d rows: %s", name, written.get["rows"], path)
+    level = logging.WARNING if warn and written.get["rows"] else logging.INFO
+    log.log(level, "Report %s has %d rows: %s", name, written.get["rows"], path)
