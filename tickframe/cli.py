@@ -13,14 +13,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.columns import SENTIMENT_CLASSES
 from tickframe.errors import InputError
-from tickframe.jobs import forests, full_run, networks, news, panel, prices, training_sets, trends
+from tickframe.jobs import (
+    current_forecasts,
+    forests,
+    full_run,
+    networks,
+    news,
+    panel,
+    prices,
+    training_sets,
+    trends,
+)
 from tickframe.models.additive import FORECAST_DAYS
 from tickframe.models.classifiers import WordWeights, onnx_classifier
 from tickframe.models.forest import ForestSettings
 from tickframe.models.sequence import SequenceSettings
 from tickframe.operators.bars import Tickers
 from tickframe.operators.datasets import BARS_AHEAD
+from tickframe.operators.news import MARKET_TOPICS
 from tickframe.operators.scoring import Classifier
+from tickframe.operators.updates import overlay_bars, winning_versions
 from tickframe.plans import inputs
 from tickframe.session import build_session
 from tickframe.sources import price_files
@@ -28,6 +40,7 @@ from tickframe.sources.folders import join_path
 from tickframe.sources.line_files import read_lines
 from tickframe.sources.sentiment_files import read_scored_headlines
 from tickframe.sources.tables import has_table, read_table, save_table, stream_table
+from tickframe.streaming import forests as forest_streams
 from tickframe.streaming import news as news_streams
 from tickframe.streaming import prices as price_streams
 
@@ -40,9 +53,13 @@ _OPTIONS = {
     "scores": {"required": True, "help": "CSV of daily market scores"},
     "news": {"required": True, "help": "scored headlines: a CSV table or a table folder"},
     "forecast": {"required": True, "help": "output folder of the additive job"},
+    "forests": {"required": True, "help": "output folder of the forest-train job"},
     "tickers": {"nargs": "+", "help": "default: the watchlist, or every price file"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first day"},
     "end": {"required": True, "type": date.fromisoformat, "help": "day after the last"},
+    "months": {"type": int, "help": "use only the last so many months; default: all history"},
+    "topics": {"nargs": "+", "default": MARKET_TOPICS, "help": "market-wide search terms"},
+    "path": {"required": True, "help": "a price file of any name, or a folder of them"},
     "run-date": {"type": date.fromisoformat, "help": "last day of news; default: today"},
     "most-relevant": {"type": int, "help": "score only this many articles per ticker"},
     "bars-ahead": {"type": int, "default": BARS_AHEAD},
@@ -126,6 +143,13 @@ def load_prices(run: _Run) -> DataFrame:
     return run.file_bars()
 
 
+@_job("path")
+def import_prices(run: _Run) -> DataFrame:
+    """Parse price files of any name, telling their layout from their content."""
+    bars = prices.import_price_files(run.spark, run.options.path, run.output)
+    return save_table(bars, join_path(run.output, "imported_bars"))
+
+
 @_job("prices")
 def quarantine(run: _Run) -> DataFrame:
     """List the lines of price files that loading drops."""
@@ -140,11 +164,20 @@ def indicators(run: _Run) -> DataFrame:
     return prices.trend_indicator_report(run.spark, options.prices, run.output, options.tickers)
 
 
-@_job("data", "tickers")
+@_job("data", "tickers", "months")
 def prepare_panel(run: _Run) -> DataFrame:
     """Store the bar history, then build and publish its feature panel."""
     history = panel.store_bars(run.table("daily_bars"), run.output)
-    return panel.prepare_panel(history, run.tickers(), run.output)
+    return panel.prepare_panel(history, run.tickers(), run.output, run.options.months)
+
+
+@_job("data", "tickers", "months", "topics", *_CLASSIFIER_OPTIONS)
+def topic_panel(run: _Run) -> DataFrame:
+    """Build the feature panel beside each day's news scores for some topics."""
+    tables, options = map(run.table, ("daily_bars", "articles")), run.options
+    return panel.topic_news_panel(
+        *tables, run.tickers(), run.classifier(), run.output, options.months, options.topics
+    )
 
 
 @_job("data", "tickers")
@@ -221,10 +254,10 @@ def sequence(run: _Run) -> DataFrame:
     )
 
 
-@_job("news", "prices")
+@_job("news", "prices", "tickers")
 def sequence_predict(run: _Run) -> DataFrame:
     """Forecast the next close with the saved networks."""
-    forecast = networks.predict_next_closes(run.options.prices, run.headlines(), run.output)
+    forecast = networks.predict_next_closes(run.file_bars(), run.headlines(), run.output)
     return save_table(forecast, join_path(run.output, "next_closes"))
 
 
@@ -237,6 +270,16 @@ def additive(run: _Run) -> DataFrame:
     )
 
 
+@_job("data")
+def refresh_forecasts(run: _Run) -> DataFrame:
+    """Store the history's forecasts if there are none, then refit what the feed has changed."""
+    history, updates = run.table("daily_bars"), run.table("bar_updates")
+    if not current_forecasts.forecast_table(run.spark, run.output).exists():
+        current_forecasts.store_forecasts(history, run.output)
+    merged = overlay_bars(history, winning_versions(updates))
+    return current_forecasts.refresh_forecasts(merged, updates, run.output)
+
+
 @_job("data", "tickers", "start", "end", "run-date", "days", *_CLASSIFIER_OPTIONS, SequenceSettings)
 def run_all(run: _Run) -> DataFrame:
     """Export, score, train and forecast as one restartable chain."""
@@ -279,6 +322,13 @@ def watch_forecast(run: _Run) -> StreamingQuery:
     return price_streams.start_forecast_errors(forecast, feed, run.output, run.options.interval)
 
 
+@_job("data", "forests", "interval")
+def watch_forests(run: _Run) -> StreamingQuery:
+    """Predict from saved forests as bars arrive."""
+    saved, feed = forests.saved_forests(run.spark, run.options.forests), run.stream("bar_updates")
+    return forest_streams.start_forest_predictions(saved, feed, run.output, run.options.interval)
+
+
 @_job("data", "tickers", "interval", *_CLASSIFIER_OPTIONS)
 def watch_news(run: _Run) -> StreamingQuery:
     """Match and score articles as they arrive."""

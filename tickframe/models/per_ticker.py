@@ -85,6 +85,12 @@ def succeeded(results: DataFrame) -> DataFrame:
     return results.where(F.col("failure").isNull()).drop("failure")
 
 
+def failures(results: DataFrame, *details: str) -> DataFrame:
+    """The tickers whose fit failed, with any ``details`` columns and the ``reason``."""
+    failed = results.where(F.col("failure").isNotNull())
+    return failed.select("ticker", *details, F.col("failure").alias("reason"))
+
+
 def skipped_tickers(expected: DataFrame, results: DataFrame) -> DataFrame:
     """The rows of ``expected``, one per ticker, that got no result, with the ``reason``."""
     outcomes = results.select("ticker", "failure", F.lit(True).alias("tried")).distinct()

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.jobs import forests, full_run, networks, prices, trends
-from tickframe.models import additive, comparison, forest, linear, pooled_forest, sequence
+from tickframe.jobs import current_forecasts, fits, forests, full_run, networks, trends
+from tickframe.models import additive, linear, pooled_forest, sequence
 from tickframe.operators import metrics
 from tickframe.operators.bars import adjusted_close_series, close_series
-from tickframe.operators.datasets import INDICATOR_FEATURES, bars_with_sentiment
+from tickframe.operators.datasets import INDICATOR_FEATURES
 from tickframe.operators.splits import in_split
+from tickframe.operators.updates import overlay_bars, winning_versions
 from tickframe.plans import inputs
 from tickframe.plans.training_sets import engineered_training_set
 from tickframe.sources.folders import scratch_folder
-from tickframe.sources.price_files import read_price_files
+from tickframe.sources.tables import read_table
 
 # The shortest series whose first 80% has a row of its own for each of the 25 slope changes.
 _MIN_SEGMENTED_BARS = 33
@@ -47,15 +48,14 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next five closes, from a forest that was saved and loaded again."""
-    output = scratch_folder(spark, "forest")
-    series = prices.load_price_files(spark, inputs.price_folder(spark, data_dir), output)
+    series, output = inputs.file_bars(spark, data_dir), scratch_folder(spark, "forest")
     forests.train_forests(series, output)
     return forests.forecast_with_saved_forests(series, output)
 
 
 def forest_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's tree depth, chosen on validation rows that precede its test period."""
-    return forest.tune_depth(read_price_files(spark, inputs.price_folder(spark, data_dir)))
+    return forests.tune_depth(inputs.file_bars(spark, data_dir), scratch_folder(spark, "forest"))
 
 
 def forest_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +78,16 @@ def sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's training and validation loss by epoch, to spot failure or overfitting."""
-    folder, headlines = inputs.price_folder(spark, data_dir), inputs.headlines(spark, data_dir)
-    trained = networks.train_networks(folder, headlines, scratch_folder(spark, "networks"))
+    series, headlines = inputs.file_bars(spark, data_dir), inputs.headlines(spark, data_dir)
+    trained = networks.train_networks(series, headlines, scratch_folder(spark, "networks"))
     return sequence.training_history(trained)
 
 
 def sequence_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next close in price units, from a network that was saved and loaded again."""
-    folder, headlines = inputs.price_folder(spark, data_dir), inputs.headlines(spark, data_dir)
-    output = scratch_folder(spark, "networks")
-    networks.train_networks(folder, headlines, output)
-    return networks.predict_next_closes(folder, headlines, output)
+    series, output = inputs.file_bars(spark, data_dir), scratch_folder(spark, "networks")
+    networks.train_networks(series, inputs.headlines(spark, data_dir), output)
+    return networks.predict_next_closes(series, None, output)
 
 
 def sequence_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +105,15 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.additive_forecast(spark, folder, scratch_folder(spark, "additive"))
 
 
+def refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved 30-day forecasts after the feed's new and corrected bars, and how each moved."""
+    history, output = inputs.bars(spark, data_dir), scratch_folder(spark, "additive")
+    updates = read_table(spark, data_dir, "bar_updates")
+    current_forecasts.store_forecasts(history, output)
+    merged = overlay_bars(history, winning_versions(updates))
+    return current_forecasts.refresh_forecasts(merged, updates, output)
+
+
 def additive_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's history and forecast split into trend, weekly and yearly terms."""
     series, output = close_series(inputs.bars(spark, data_dir)), scratch_folder(spark, "additive")
@@ -115,20 +123,21 @@ def additive_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additive_trend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ticker's trend turned, and by how much."""
-    series = close_series(inputs.bars(spark, data_dir))
-    models = additive.fit_additive(series, additive.TREND_ONLY, min_bars=_MIN_SEGMENTED_BARS)
+    series, output = close_series(inputs.bars(spark, data_dir)), scratch_folder(spark, "additive")
+    models = trends.train_additive(series, output, additive.TREND_ONLY, _MIN_SEGMENTED_BARS)
     return additive.trend_segments(models)
 
 
 def additive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last 30 days beside the forecast made without them."""
-    return additive.backtest(close_series(inputs.bars(spark, data_dir)))
+    series = close_series(inputs.bars(spark, data_dir))
+    return trends.backtest_additive(series, scratch_folder(spark, "additive"))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest, network and additive model on the same held-out days of each price file."""
-    series = read_price_files(spark, inputs.price_folder(spark, data_dir))
-    return comparison.compare_models(bars_with_sentiment(series, inputs.headlines(spark, data_dir)))
+    series, headlines = inputs.file_bars(spark, data_dir), inputs.headlines(spark, data_dir)
+    return fits.model_comparison(series, headlines, scratch_folder(spark, "comparison"))
 
 
 def full_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
