@@ -1,5 +1,6 @@
 """Builders and comparisons shared by the tests."""
 
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -83,6 +84,26 @@ def session_settings(spark, settings: dict):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def measured_work(spark):
+    """Afterwards holds the ``rows_read`` from files, and the ``bytes_shuffled``, in the block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def marker_stage() -> int:
+        spark.sql("SELECT 1").rdd.count()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    work, first = Counter(), marker_stage()
+    yield work
+    # Spark soon forgets the stages that it skipped.
+    known = filter(
+        spark.sparkContext.statusTracker().getStageInfo, range(first + 1, marker_stage())
+    )
+    for stage in map(context.statusStore().lastStageAttempt, known):
+        work.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

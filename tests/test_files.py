@@ -16,6 +16,7 @@ from tests.support import bars, day, price_folder, report, rows, session_setting
 from tickframe.errors import MissingColumnError, MissingInputError, OccupiedOutputError
 from tickframe.functions.parsing import parse_date, parse_number, parse_whole_number
 from tickframe.jobs import prices, training_sets
+from tickframe.operators.sentiment import daily_sentiment
 from tickframe.sources import named_files, price_files
 from tickframe.sources.csv_tables import read_csv_table, write_csv_table
 from tickframe.sources.flat_files import read_flat_files
@@ -134,12 +135,43 @@ def test_exported_files_have_the_three_header_format(spark, output):
     assert report(spark, output, "tickers_without_data") == [("BBB",)]
 
 
-def test_a_second_export_replaces_its_files_and_reports_the_others(spark, output):
-    history = bars(spark, AAA=[1, 2, 3], BBB=[1])
-    prices.export_price_files(history, ["AAA", "BBB"], day(0), day(9), output)
-    again = prices.export_price_files(history, ["AAA", "BBB"], day(2), day(9), output)
+def test_after_a_narrower_export_only_bars_in_range_are_loaded(spark, output):
+    history, folder = bars(spark, AAA=[1, 2, 3], BBB=[1], CCC=[1]), Path(output, "price_files")
+    prices.export_price_files(history, ["AAA", "BBB", "CCC"], day(0), day(9), output)
+    (foreign := folder / "MINE_stock_prices.csv").write_text(DIRTY_FILE)
+    again = prices.export_price_files(history, ["AAA", "BBB", "MINE"], day(2), day(9), output)
     assert rows(again.select("ticker", "close_price")) == [("AAA", 3.0)]
-    assert report(spark, output, "stale_price_files") == [("BBB",)]
+    assert report(spark, output, "other_price_files") == [("CCC",)]
+    assert "2024-01-01" in (folder / "CCC_stock_prices.csv").read_text()
+
+    prices.export_price_files(history, ["CCC"], day(2), day(9), output)
+    loaded = prices.load_price_files(spark, str(folder), output).where("ticker != 'MINE'")
+    assert rows(loaded.select("ticker", "close_price")) == [("AAA", 3.0)]
+    assert foreign.read_text() == DIRTY_FILE
+
+
+def test_tickers_that_cannot_name_a_file_are_reported_and_stop_nothing(spark, output):
+    series = dict.fromkeys(["AAA", "", "L" * 250], [1])
+    exported = prices.export_price_files(bars(spark, **series), [*series], day(0), day(9), output)
+    assert rows(exported.select("ticker")) == [("AAA",)]
+    assert report(spark, output, prices.UNNAMEABLE) == [("L" * 250,), (None,)]
+
+
+def test_one_file_of_any_name_is_imported_by_its_content(spark, tmp_path, output):
+    (folder := tmp_path / "downloads").mkdir()
+    with pytest.raises(MissingInputError, match="no price file"):
+        prices.import_price_files(spark, str(folder), output)
+    (folder / "latest.txt").write_text(DIRTY_FILE)
+    (folder / "volumes").write_text("Date,Volume\n2024-01-01,1\n")
+    alone = prices.import_price_files(spark, str(folder / "latest.txt"), output)
+    assert [row[:4] for row in rows(alone)] == [
+        ("latest.txt", "three_header", "AAA", day(n)) for n in (1, 7)
+    ]
+    prices.import_price_files(spark, str(folder), output)
+    assert [row[-1] for row in report(spark, output, "rows_imported")] == ["2", "0"]
+    assert report(spark, output, "files_without_close") == [("volumes",)]
+    with pytest.raises(MissingInputError, match=r"holds no \*_stock_prices.csv"):
+        prices.load_price_files(spark, str(folder), output)
 
 
 def test_flat_files_without_a_close_are_reported(spark, tmp_path, output):
@@ -195,6 +227,14 @@ def test_scored_headlines_are_found_by_heading_and_need_no_ids(spark, tmp_path):
         read_scored_headlines(spark, str(path))
 
 
+def test_equal_headlines_without_ids_each_count_and_an_empty_ticker_stays(spark, tmp_path):
+    path = tmp_path / "scored.csv"
+    path.write_text("headline,neg,neu,pos,ticker,date\n" + "Up,0,0,1,,2024-01-02\n" * 2)
+    for merge_equal, count in ((False, 2), (True, 1)):
+        daily = daily_sentiment(read_scored_headlines(spark, str(path), merge_equal))
+        assert rows(daily.select("ticker", "headlines")) == [("", count)]
+
+
 @pytest.mark.parametrize("write", [write_csv_table, save_table])
 def test_a_table_replaces_a_table_but_never_other_files(spark, tmp_path, write):
     for _ in range(2):

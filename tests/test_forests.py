@@ -85,15 +85,39 @@ def test_saved_forests_forecast_like_fresh_ones(spark, output):
     assert rows(coming) == [(1, 197, 10.0), (2, 197, 14.0), (3, 197, 11.0)]
 
 
-def test_depth_is_chosen_without_the_test_period(spark):
+def test_depth_is_chosen_without_the_test_period(spark, output):
     history = CYCLE * 25
     series = bars(spark, AAA=history, CHANGED=history[:-45] + [999] * 45, SHORT=range(7))
-    tuned = forest.tune_depth(series, depths=(1, 12, 20))
+    tuned = forests.tune_depth(series, output, depths=(1, 12, 20))
     original = tuned.where("ticker = 'AAA'").drop("ticker")
     assert rows(original) == rows(tuned.where("ticker <> 'AAA'").drop("ticker"))
     assert rows(original.where("chosen")) == [(12, 176, 20, 0.0, 0.0, True)]
 
 
+def test_latest_forecasts_are_near_the_close_and_deeper_trees_fit_better(spark, sample_dir):
+    latest = forecasts.forest_latest_forecast(spark, sample_dir).where(
+        "train_rows >= 95"
+    ).toPandas()
+    assert (latest["predicted"] / latest["close_price"]).between(0.85, 1.15).mean() >= 0.5
+    tuned = forecasts.forest_depth_tuning(spark, sample_dir).where("fit_rows >= 100").toPandas()
+    errors = tuned.pivot(index="ticker", columns="max_depth", values="fit_mse")
+    assert (errors[12] < errors[3]).mean() >= 0.5
+
+
+def test_a_forest_that_fails_is_reported_and_the_others_go_on(spark, output, monkeypatch):
+    def grow(bars, settings, grow=forest._grow):
+        if bars["ticker"].iloc[0] == "BAD":
+            raise ValueError("planted")
+        return grow(bars, settings)
+
+    monkeypatch.setattr(forest, "_grow", grow)
+    series = bars(spark, AAA=CYCLE * 2, BAD=CYCLE * 2)
+    forests.train_forests(series, output)
+    assert rows(forests.tune_depth(series, output).select("ticker")) == [("AAA",)] * 3
+    for name in ("forests_failures", "depth_errors_failures"):
+        assert report(spark, output, name) == [("BAD", "planted")]
+
+
 def test_the_pooled_forest_predicts_in_price_units_and_can_be_loaded(spark, tiny_dir, output):
     history = inputs.bars(spark, tiny_dir)
     predictions = forests.pooled_forest_forecast(history, output)

@@ -1,22 +1,31 @@
 """Recurrent networks: the arithmetic against brute force, and the jobs on held-out rows."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, bars, headlines, price_folder, report, rows, sql_frame
+from tests.support import (
+    assert_same_rows,
+    bars,
+    headlines,
+    price_folder,
+    report,
+    rows,
+    session_settings,
+    sql_frame,
+)
 from tickframe.errors import EmptyInputError, MissingInputError
-from tickframe.jobs import networks
+from tickframe.jobs import fits, networks
 from tickframe.models import pooled_sequence, sequence
-from tickframe.models.comparison import compare_models
 from tickframe.models.kernels.lstm import Network
+from tickframe.models.pooled_sequence import PooledSettings
 from tickframe.models.sequence import SequenceSettings
 from tickframe.operators.datasets import bars_with_sentiment
 from tickframe.plans import forecasts, prices_sql, training_sets_sql
+from tickframe.sources.price_files import read_price_files
 
 WAVE = 50 + 10 * np.sin(np.arange(251) * 2 * np.pi / 20)
 SMALL = SequenceSettings(length=10, units=8, epochs=30, learning_rate=0.01, dropout=0.1)
+SMALL_POOLED = PooledSettings(length=10, units=8, epochs=2, copies=3, averagings=2)
 
 
 def joined(spark, **series):
@@ -80,7 +89,8 @@ def test_the_standard_network_learns_a_wave_and_is_usable_after_saving(spark, tm
     assert [row[1:4] for row in history] == [(epoch, 158, 18) for epoch in range(1, 51)]
     assert history[-1].loss < history[0].loss / 10 and history[-1].val_loss < history[0].val_loss
 
-    [forecast] = networks.predict_next_closes(folder, news, output).collect()
+    loaded = read_price_files(spark, folder)
+    [forecast] = networks.predict_next_closes(loaded, news, output).collect()
     assert forecast.last_close == WAVE[249]
     assert forecast.predicted_close == pytest.approx(WAVE[250], abs=1.5)
     assert {row[0] for row in report(spark, output, "tickers_not_predicted")} == reasons.keys()
@@ -97,6 +107,19 @@ def test_networks_beat_the_mean_label_on_generated_prices(spark, tiny_dir):
         assert np.sum((test["predicted"] - held_out) ** 2) < np.sum((train.mean() - held_out) ** 2)
 
 
+def test_training_halves_the_loss_and_the_next_close_is_near_the_last(spark, tiny_dir):
+    history = forecasts.sequence_training_history(spark, tiny_dir).where("fit_samples >= 100")
+    loss = history.toPandas().pivot(index="ticker", columns="epoch", values="loss")
+    assert (loss[50] < loss[1] / 2).mean() >= 0.5
+    closes = forecasts.sequence_next_close(spark, tiny_dir).toPandas()
+    assert (closes["predicted_close"] / closes["last_close"]).between(0.85, 1.15).mean() >= 0.5
+
+
+def test_the_best_model_is_within_reach_of_the_unchanged_close(spark, tiny_dir):
+    best = forecasts.model_comparison(spark, tiny_dir).where("best AND test_rows >= 34").toPandas()
+    assert (best["rmse"] < 5 * best["naive_rmse"]).mean() >= 0.5
+
+
 def test_validation_and_test_rows_are_never_trained_on(spark):
     changed = np.concatenate([WAVE[:80], WAVE[80:100][::-1]])
     steps = sequence.sequence_steps(joined(spark, AAA=WAVE[:100], BBB=changed), SMALL)
@@ -107,9 +130,9 @@ def test_validation_and_test_rows_are_never_trained_on(spark):
 def test_unusable_input_is_named(spark, tmp_path, output):
     folder = price_folder(spark, tmp_path, AAA=[None])
     with pytest.raises(EmptyInputError, match="joined with sentiment"):
-        networks.train_networks(folder, headlines(spark), output)
+        networks.sequence_forecast(folder, headlines(spark), output)
     with pytest.raises(MissingInputError, match="saved networks"):
-        networks.predict_next_closes(folder, headlines(spark), output)
+        networks.predict_next_closes(bars(spark), headlines(spark), output)
 
 
 def test_the_pooled_network_is_accurate_on_every_test_window(spark, sample_dir):
@@ -123,7 +146,7 @@ def test_the_pooled_network_is_accurate_on_every_test_window(spark, sample_dir):
 
 
 def test_the_pooled_network_serves_tickers_it_could_not_fit_and_can_be_loaded(spark, output):
-    series, settings = {"AAA": WAVE, "NEW": WAVE[5:16]}, replace(SMALL, epochs=2)
+    series, settings = {"AAA": WAVE, "NEW": WAVE[5:16]}, SMALL_POOLED
     history = bars(spark, **series)
     result = networks.pooled_sequence_forecast(history, headlines(spark), output, settings)
     assert dict(rows(result.groupBy("ticker").count())) == {"AAA": 49, "NEW": 1}
@@ -135,9 +158,38 @@ def test_the_pooled_network_serves_tickers_it_could_not_fit_and_can_be_loaded(sp
     assert scaling.count() == 2
 
 
-def test_models_are_compared_on_the_same_closes(spark):
-    series = joined(spark, LINE=range(100, 200), WAVE=WAVE, SHORT=range(12))
-    result = compare_models(series, sequence_settings=SMALL).toPandas()
+def test_the_pooled_network_sees_every_sample_and_is_the_same_on_any_cluster(
+    spark, output, monkeypatch
+):
+    monkeypatch.setattr(pooled_sequence, "_PORTION_ROWS", 100)
+    history, results = bars(spark, **{f"T{i}": WAVE[i : i + 110] for i in range(30)}), []
+    for width, batch_rows in (("4", "10000"), ("200", "37")):
+        cluster = {
+            "spark.sql.shuffle.partitions": width,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+        }
+        with session_settings(spark, cluster):
+            trained = networks.pooled_sequence_forecast(
+                history, headlines(spark), output, SMALL_POOLED
+            )
+            results.append(trained.toArrow())
+        assert networks.load_pooled_network(spark, output)[0].samples_seen == 2 * 30 * 72
+    assert_same_rows(*results)
+
+
+def test_models_are_compared_on_the_same_closes_and_a_failed_one_keeps_its_row(spark, output):
+    series = {
+        "LINE": range(100, 200), "WAVE": WAVE, "SHORT": range(12), "WILD": [1e308, -1e308] * 20
+    }
+    result = fits.model_comparison(
+        bars(spark, **series), headlines(spark), output, SMALL
+    ).toPandas()
+    wild = result.query("ticker == 'WILD'").set_index("model")
+    assert len(wild) == 3 and wild["best"].sum() == 1 and np.isnan(wild["rmse"]["sequence"])
+    assert ("WILD", "sequence") in [
+        row[:2] for row in report(spark, output, "compared_models_failures")
+    ]
+    result = result.query("ticker != 'WILD'")
     assert len(result) == 6 and (result["mae"] <= result["rmse"] + 1e-12).all()
     best = result[result["best"]].set_index("ticker")
     assert best.loc["LINE", ["model", "test_rows", "naive_rmse"]].tolist() == ["additive", 18, 1]

@@ -8,18 +8,34 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
+    bars,
     closes,
     day,
+    headlines,
+    measured_work,
     physical_plan,
+    price_folder,
     rows,
     run_sql,
     session_settings,
 )
 from tickframe.functions.series import row_number
+from tickframe.columns import SENTIMENT_CLASSES
+from tickframe.jobs import networks, panel
+from tickframe.jobs.prices import tally_price_files
+from tickframe.models.classifiers import WordWeights
 from tickframe.models.per_ticker import fit_each_ticker
+from tickframe.models.sequence import SequenceSettings
 from tickframe.operators import skew
-from tickframe.operators.bars import for_tickers, select_bars, tickers_in
-from tickframe.operators.news import english_articles
+from tickframe.operators.bars import complete_series, for_tickers, select_bars, tickers_in
+from tickframe.operators.news import (
+    english_articles,
+    rank_headlines,
+    search_headlines,
+    ticker_mentions,
+)
+from tickframe.operators.quality import validate_series
+from tickframe.operators.scoring import score_mentions
 from tickframe.plans import (
     forecasts,
     fusion,
@@ -30,6 +46,7 @@ from tickframe.plans import (
     news_sql,
     prices,
 )
+from tickframe.sources.tables import SCHEMAS, materialize, small_table
 
 NO_BROADCAST = {
     skew.BROADCAST_LIMIT_SETTING: "0",
@@ -145,3 +162,48 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
         assert "GreaterThanOrEqual(published_at," in physical_plan(recent)
         joined = physical_plan(fusion.join_sentiment_net(spark, tiny_dir))
         assert "headline:string" not in joined and "volume" not in joined
+
+
+def test_a_request_for_one_ticker_reads_only_that_ticker(spark, tmp_path, output):
+    series = {"AAA": range(1, 61), "BIG": range(1, 5001)}
+
+    def stored_by_ticker(table):
+        return materialize(table.repartitionById(2, F.expr("int(ticker = 'AAA')")), "sorted")
+
+    history = stored_by_ticker(bars(spark, **series))
+    archive = stored_by_ticker(headlines(spark, *[("AAA", 1, 0.5), ("BIG", 1, 0.5)] * 5000))
+    folder = price_folder(spark, tmp_path / "prices", **series)
+    with measured_work(spark) as work:
+        panel.prepare_panel(history, ["AAA"], output)
+        validate_series(history, ["AAA"]).collect()
+        tally_price_files(spark, folder, output, ["AAA"])
+    assert 60 < work["rows_read"] < 1000
+
+    with measured_work(spark) as work:
+        own_bars = complete_series(for_tickers(history, ["AAA"]))
+        networks.train_networks(own_bars, archive, output, SequenceSettings(units=2, epochs=1))
+        networks.predict_next_closes(own_bars, None, output).collect()
+    # The ticker's own 5,000 headlines are read once, and the other's never.
+    assert 5000 < work["rows_read"] < 7000
+
+
+@pytest.mark.parametrize("cluster", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_shuffled_bytes_grow_in_proportion_to_a_title(spark, cluster):
+    weights = small_table(spark, SCHEMAS["token_weights"], [("abc", 0.0, 0.0, 1.0)])
+    classifier = WordWeights(weights, SENTIMENT_CLASSES, max_tokens=None)
+
+    def bytes_shuffled(mentions: int) -> int:
+        words = f"transform(sequence(1, {mentions}), i -> concat('ABC ', md5(string(i))))"
+        english = spark.range(1).selectExpr(
+            "id AS article_id",
+            f"array_join({words}, ' ') AS headline",
+            "date'2025-07-01' AS published_date",
+            "'' AS description",
+        )
+        with session_settings(spark, cluster), measured_work(spark) as work:
+            assert search_headlines(english, ["ABC"]).collect()[0].title_mentions == mentions
+            rank_headlines(english, ["ABC"]).collect()
+            score_mentions(ticker_mentions(english, ["ABC"]), classifier).collect()
+        return work["bytes_shuffled"]
+
+    assert bytes_shuffled(2000) < 4.5 * bytes_shuffled(500) < 3_000_000

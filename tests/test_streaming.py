@@ -11,12 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, day, rows, run_sql, session_settings
+from tests.support import assert_same_rows, day, measured_work, rows, run_sql, session_settings
+from tickframe.errors import OccupiedOutputError
+from tickframe.jobs.forests import train_forests
+from tickframe.models.forest import ForestSettings, predict_with_forests
+from tickframe.operators.bars import close_series, complete_rows, complete_series
+from tickframe.operators.indicators import technical_indicators
+from tickframe.operators.updates import winning_versions
 from tickframe.plans import forecasts, inputs, streams_sql
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.line_files import write_lines
-from tickframe.sources.tables import SCHEMAS, read_table, small_table, stream_table
-from tickframe.streaming import news, prices
+from tickframe.sources.tables import SCHEMAS, materialize, read_table, small_table, stream_table
+from tickframe.streaming import forests, news, prices
 
 DELIVERIES = 3
 
@@ -52,6 +58,9 @@ class Feeds:
         forecast = forecasts.linear_trend_forecast(self.spark, self.data_dir).where("is_future")
         return prices.start_forecast_errors(forecast, self._updates(), self.output)
 
+    def forest_predictions(self, saved):
+        return forests.start_forest_predictions(saved, self._updates(), self.output)
+
     def news_scoring(self):
         return news.start_news_scoring(
             stream_table(self.spark, str(self.folder), "articles"),
@@ -176,3 +185,64 @@ def test_a_withdrawn_close_takes_its_ticker_out_of_the_error_table(
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         assert errors_after(10, 7.0) == [("AAA", 1, -2.0, 2.0, 2.0)] * forecast_days
         assert errors_after(20, None) == []
+
+
+@pytest.mark.parametrize("name", ["latest_bars", "indicators", "forecast_errors"])
+def test_one_more_day_for_many_tickers_reads_little_of_what_is_stored(
+    spark, tmp_path, output, name
+):
+    tickers, days = 250, 300
+    feed = spark.range(tickers * (days + 1)).selectExpr(
+        "id AS update_id",
+        f"concat('T', id % {tickers}) AS ticker",
+        f"date'{day(0)}' + int(id / {tickers}) AS trade_date",
+        "100 + sin(id * id) AS close_price",
+        "timestamp_ntz'2025-01-01' AS fetched_at",
+    )
+    forecast = feed.selectExpr("ticker", "trade_date AS ds", "100d AS yhat")
+    forecast = materialize(forecast.where(forecast.ds > day(days - 10)), "forecast")
+    stored = {"latest_bars": [], "indicators": [feed.limit(0)], "forecast_errors": [forecast]}[name]
+
+    def deliver(part) -> int:
+        part.write.mode("append").parquet(str(tmp_path / "bar_updates.parquet"))
+        updates = stream_table(spark, str(tmp_path), "bar_updates")
+        with measured_work(spark) as work:
+            getattr(prices, f"start_{name}")(*stored, updates, output).awaitTermination()
+        return work["rows_read"]
+
+    assert deliver(feed.where(feed.trade_date < day(days))) > tickers * days
+    assert deliver(feed.where(feed.trade_date == day(days))) < tickers * days / 8
+    result = getattr(prices, f"{name}_table")(spark, output).read()
+    if name == "indicators":
+        assert_same_rows(result, technical_indicators(close_series(feed)))
+    else:
+        assert {row[1] for row in result.collect()} == {10 if stored else day(days)}
+
+
+def test_a_stream_whose_checkpoint_was_reset_refuses_to_start(spark, tiny_dir, output):
+    feed = stream_table(spark, tiny_dir, "bar_updates")
+    prices.start_latest_bars(feed, output).awaitTermination()
+    shutil.copytree(
+        output, moved := f"{output} moved", ignore=shutil.ignore_patterns("_checkpoint")
+    )
+    with pytest.raises(OccupiedOutputError, match="was reset"):
+        prices.start_latest_bars(feed, moved)
+
+
+def test_served_forests_predict_each_winning_bar_as_a_batch_would(
+    spark, awkward_dir, tmp_path, output, monkeypatch
+):
+    history = complete_series(inputs.bars(spark, awkward_dir))
+    saved = train_forests(history, output, settings=ForestSettings(trees=5))
+    feeds = Feeds(spark, awkward_dir, tmp_path, output)
+    run_with_a_crash(monkeypatch, feeds.deliver, lambda: feeds.forest_predictions(saved))
+
+    served = forests.forest_predictions_table(spark, output).read()
+    winners = winning_versions(read_table(spark, awkward_dir, "bar_updates"))
+    assert_same_rows(
+        *(one.select("ticker", "trade_date", "update_id") for one in (served, winners))
+    )
+    both = served.where("status = 'ok'"), predict_with_forests(complete_rows(winners), saved)
+    assert_same_rows(*(one.select("ticker", "trade_date", "predicted") for one in both))
+    without = served.where("status = 'no_model'").select("ticker", "train_rows").distinct()
+    assert rows(without) == [("LEN2", 0), ("NEW", 0)]

@@ -8,7 +8,7 @@ from tests.support import closes, column, day, price_folder, report, rows, sql_f
 from tickframe.jobs import trends
 from tickframe.models import additive
 from tickframe.models.linear import fit_least_squares
-from tickframe.plans import forecasts, inputs_sql
+from tickframe.plans import forecasts, inputs_sql, prices_sql
 
 
 def planted(t):
@@ -96,7 +96,8 @@ def test_trend_segments_are_optimal_by_their_duality_gap(spark, request, tables)
 def test_held_out_closes_do_not_reach_the_backtested_model(spark):
     known = list(planted(np.arange(100)))
     series = closes(spark, AAA=known + [1] * 30, BBB=known + [900] * 30, SHORT=range(31))
-    result = additive.backtest(series).select("ticker", "days_ahead", "naive", "yhat")
+    models = additive.fit_additive(additive.without_last_days(series))
+    result = additive.backtest(series, models).select("ticker", "days_ahead", "naive", "yhat")
     first = rows(result.where("ticker = 'AAA'").drop("ticker"))
     assert first == rows(result.where("ticker <> 'AAA'").drop("ticker"))
     expected = [(ahead, known[-1], planted(99 + ahead)) for ahead in range(1, 31)]
@@ -145,3 +146,22 @@ def test_the_ablation_equals_least_squares_on_one_machine(spark, request, tables
             error = table[:, 1:end] @ weights - table[:, 0]
             expected = (len(table), np.mean(error**2), np.mean(np.abs(error)))
             assert result[model, split] == pytest.approx(expected, rel=1e-9)
+
+
+def test_the_first_weekday_of_a_forecast_is_near_the_last_close(spark, sample_dir):
+    loaded = sql_frame(sample_dir, prices_sql.LOAD_PRICE_FILES).sort_values("trade_date")
+    last = loaded.groupby("ticker")["close_price"].agg(["last", "size"]).query("size >= 100")[
+        "last"
+    ]
+    weekdays = forecasts.additive_forecast(spark, sample_dir).where("weekday(ds) < 5").toPandas()
+    first = weekdays.sort_values("ds").groupby("ticker")["yhat"].first()
+    assert (first[last.index] / last).between(0.85, 1.15).mean() >= 0.5
+
+
+def test_a_trend_that_fails_is_reported_and_the_others_go_on(spark, output, caplog):
+    series = closes(spark, AAA=range(40), WILD=[1.7e308, -1.7e308] + [1] * 30)
+    assert rows(trends.backtest_additive(series, output).select("ticker")) == [("AAA",)] * 30
+    trends.train_additive(additive.without_last_days(series), output)
+    for name in ("backtest_coefficients_failures", "additive_coefficients_failures"):
+        assert report(spark, output, name) == [("WILD", "The closes are too large to be fitted.")]
+        assert name in caplog.text

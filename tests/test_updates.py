@@ -4,15 +4,20 @@ import os
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bars, report, rows, run_sql
+from tests.support import assert_same_rows, bars, day, report, rows, run_sql
 from tickframe.errors import MissingInputError
-from tickframe.jobs import panel
+from tickframe.jobs import current_forecasts, panel
+from tickframe.models import additive
+from tickframe.operators.bars import close_series
 from tickframe.plans import inputs, prices_sql
+from tickframe.sources import keyed_table
 from tickframe.sources.csv_tables import read_csv_table
+from tickframe.sources.folders import write_note
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.tables import read_table
 
@@ -46,6 +51,18 @@ def test_a_replayed_revision_is_applied_once(table, pairs):
     assert rows(table.read()) == [("a", 2)]
 
 
+def test_the_live_folders_are_found_without_a_listing(table, pairs, monkeypatch):
+    table = replace(table, compact_after=1)
+    monkeypatch.delattr(keyed_table, "list_names")
+    for value in range(3):
+        table.upsert(pairs(a=value))
+    # A writer that is stopped while noting its snapshot leaves the note empty.
+    write_note(table.spark, f"{table.path}/_newest_snapshot", "")
+    assert rows(table.read()) == [("a", 2)]
+    with pytest.raises(MissingInputError, match="lacks revisions 3 to 4"):
+        table.upsert(pairs(a=9), revision=5)
+
+
 def test_a_version_column_outranks_the_order_of_writing(table, pairs):
     table = replace(table, version="value")
     table.replace(pairs(a=5, b=5))
@@ -67,7 +84,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table, pairs):
 def test_updates_in_any_order_give_the_same_history_and_panel(spark, awkward_dir, output):
     history, tickers = inputs.bars(spark, awkward_dir), inputs.watchlist(spark, awkward_dir)
     updates = read_table(spark, awkward_dir, "bar_updates")
-    panel.store_panel(panel.store_bars(history, output), tickers, output)
+    panel.prepare_panel(panel.store_bars(history, output), tickers, output)
     newest = F.col("fetched_at") >= "2025-08-03"
     for batch in (updates.where(newest), updates.where(~newest), updates.where(~newest)):
         merged = panel.upsert_bars(batch, output)
@@ -77,6 +94,42 @@ def test_updates_in_any_order_give_the_same_history_and_panel(spark, awkward_dir
     present = {ticker for (ticker,) in rows(refreshed.select("ticker").distinct())}
     assert "LEN49" in present and "LEN52" not in present
 
+    panel.prepare_panel(merged, tickers, rebuilt := f"{output} rebuilt")
+    combined = read_csv_table(spark, f"{output}/{panel.COMBINED_PANEL}", refreshed.schema)
+    assert_same_rows(combined, refreshed)
+    files, expected = (
+        {path.name: pd.read_csv(path) for path in Path(folder, panel.PANEL_FILES).iterdir()}
+        for folder in (output, rebuilt)
+    )
+    for name, content in expected.items():
+        pd.testing.assert_frame_equal(files.pop(name), content, rtol=1e-9)
+    assert "LEN52_historical.csv" in files and all(left.empty for left in files.values())
+
+
+def test_a_panel_for_a_period_ignores_earlier_bars_also_when_refreshed(spark, output):
+    history = bars(spark, **dict.fromkeys(["AAA", "L" * 250], range(1, 201)))
+    prepared = rows(panel.prepare_panel(history, history, output, months=2))
+    assert min(row[1] for row in prepared) == day(199 - 61 + 49)
+    assert [row[-1] for row in report(spark, output, "panel_rows")] == ["ok", "no_file_name"]
+    assert rows(panel.refresh_panel(history, history, history, output)) == prepared
+
+
+def test_a_refresh_fits_only_changed_series_and_equals_a_fresh_fit(spark, output):
+    before = {"KEPT": range(30), "LONGER": range(30), "GONE": [1, 2], "NEW": [1]}
+    after = bars(spark, **before | {"LONGER": [*range(30), 45], "GONE": [1, None], "NEW": [1, 3]})
+    first = rows(current_forecasts.store_forecasts(bars(spark, **before), output))
+    refreshed = current_forecasts.refresh_forecasts(after, after, output)
+    assert rows(
+        spark.read.parquet(f"{output}/latest_fits").select("ticker")
+    ) == [("LONGER",), ("NEW",)]
+    assert report(spark, output, "tickers_without_forecast") == [("GONE", "too_short")]
+    fresh = additive.forecast(additive.fit_additive(close_series(after)))
+    assert_same_rows(refreshed.select(*fresh.columns), fresh)
+    refreshed, earlier = rows(refreshed), {row[:2]: row[-1] for row in first}
+    assert {row[2:4] for row in refreshed} == {("kept", 30), ("refitted", 31), ("new", 2)}
+    assert all(row[4] == earlier.get(row[:2]) for row in refreshed)
+    assert rows(current_forecasts.refresh_forecasts(after, after, output)) == refreshed
+
 
 def test_updates_need_a_stored_history(spark, awkward_dir, output):
     with pytest.raises(MissingInputError, match="bar history"):
