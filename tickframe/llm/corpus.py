@@ -15,13 +15,28 @@ PAGE_SCHEMA = "page_id bigint, url string, html string"
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark's batches of thousands of rows suit short values. Of whole texts they take hundreds of
+# megabytes per task, or gigabytes where long texts lie together.
+_BATCHES_FOR_TEXT = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3500k",
+}
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    for setting, value in _BATCHES_FOR_TEXT.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name))
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(table_path(spark, data_dir, "documents"))
+    """The folder's ``documents``. A session that has chosen no batch sizes gets some for text."""
+    return _read(spark, data_dir, "documents", DOCUMENT_SCHEMA)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(PAGE_SCHEMA).parquet(table_path(spark, data_dir, "pages"))
+    """The folder's ``pages``, with the same batch sizes as ``read_documents``."""
+    return _read(spark, data_dir, "pages", PAGE_SCHEMA)
 
 
 def or_empty(text: str) -> Column:

@@ -92,7 +92,6 @@ def write_deduplicated(
         "WARC-Refers-To-Date": F.col("original.date"),
         "WARC-Truncated": F.when(is_revisit, "length"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "payload_digest"),
-        "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2("block", 256)),
         "Page-ID": F.col("page_id"),
         "Content-Type": F.when(is_http, "application/http; msgtype=response"),
     }
