@@ -74,18 +74,23 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Cut a string or binary column into stretches of whole values, of about a megabyte each."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a string or binary column into stretches of whole values, of about ``size`` bytes."""
     starts = offsets_of(pc.binary_length(column).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(column)]))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    text: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """Apply a function from an array of texts, without nulls, to an array with a value for each."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slices, result_type)(text)
 

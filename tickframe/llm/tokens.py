@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Sequence
 from contextlib import suppress
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tickframe.llm.arrays import map_texts
+from tickframe.llm.arrays import binary_column, flat_bytes, map_texts, offsets_of
 from tickframe.llm.corpus import readable
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -23,9 +24,13 @@ ID_BYTES = 4
 
 # How byte-level BPE tokenizers split a text before merging.
 _BYTE_LEVEL_SPLIT = r"(?:'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# The bytes with which, in UTF-8, no white space character begins.
+_OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The more text is taken at a time, the more of its words are repeats.
+_SLICE_BYTES = 8 * 2**20
 
 
-def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+def _byte_level_ranks(definition: dict) -> dict[bytes, int]:
     """The vocabulary as merge ranks, if the tokenizer is a plain byte-level BPE; otherwise none."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = [
@@ -35,7 +40,7 @@ def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
-        return None
+        return {}
     # Printable bytes stand for themselves, and the others for the code points from 256 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(printable))
@@ -43,15 +48,33 @@ def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
     if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():
-        return None
+        return {}
     return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in (*byte_of, *merged)}
 
 
+def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before every space that opens a word, where a byte-level BPE always cuts them too.
+
+    Also returns the offsets of each text's parts.
+    """
+    data, offsets = flat_bytes(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _id_lists(encoded: Sequence[np.ndarray]) -> pa.ListArray:
+    ids = np.concatenate([np.empty(0, ID_TYPE), *encoded])
+    return pa.ListArray.from_arrays(offsets_of([len(one) for one in encoded]), ids)
+
+
 class Encoder:
     """Gives the ids of the ``tokenizers`` library, with no special tokens added and nothing cut.
 
-    For a plain byte-level BPE, ``tiktoken`` applies the same merges about ten times faster, and so
-    takes every text that it can. The file is read once and sent to the executors.
+    For a plain byte-level BPE, ``tiktoken`` applies the same merges about ten times faster, and
+    only to the distinct words of a batch. The file is read once and sent to the executors.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -65,7 +88,8 @@ class Encoder:
             file.name, pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._largest_id = max(tokenizer.get_vocab().values())
+        self._token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.uint16)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         # Both have the size of the vocabulary.
         self._general, self._fast = map(spark.sparkContext.broadcast, (tokenizer, fast))
 
@@ -76,24 +100,49 @@ class Encoder:
                 return self._fast.value.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.value.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """What ``encode`` gives for each text."""
+        joined = flat_bytes(texts)[0].tobytes()
+        if self._fast.value and not any(token.encode() in joined for token in self._added):
+            with suppress(ValueError):
+                return self._encode_distinct_words(texts)
+        return _id_lists([self.encode(text) for text in texts.to_pylist()])
+
+    def _encode_distinct_words(self, texts: pa.Array) -> pa.ListArray:
+        words, offsets = _spaced_words(texts)
+        codes, is_first = words.indices.to_numpy(), np.zeros(len(words.dictionary), bool)
+        is_first[codes[offsets[offsets < len(codes)]]] = True
+        # All but the texts' first words bring their space along, so one call keeps them apart.
+        data, bounds = flat_bytes(words.dictionary.filter(~is_first))
+        ids = self._fast.value.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        firsts = [
+            self.encode(word.decode()) for word in words.dictionary.filter(is_first).to_pylist()
+        ]
+        known = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), _id_lists(firsts)])
+        places = np.where(is_first, len(bounds) - 1 + np.cumsum(is_first), np.cumsum(~is_first)) - 1
+        spelled = known.take(places[codes])
+        return pa.ListArray.from_arrays(spelled.offsets.take(offsets), spelled.values)
+
     def count(self, text: str) -> Column:
         """The number of ids in a text column; 0 for null."""
 
         def counts(texts: pa.Array) -> pa.Array:
-            return pa.array([len(self.encode(one)) for one in texts.to_pylist()], pa.int64())
+            return self.encode_all(texts).value_lengths().cast(pa.int64())
 
-        return map_texts(counts, "long", readable(text))
+        return map_texts(counts, "long", readable(text), _SLICE_BYTES)
 
     def narrowest_type(self, end_id: int) -> str:
         """The smallest of the two usual id types that holds the vocabulary and ``end_id``."""
-        return "<u2" if max(self._largest_id, end_id) < 2**16 else ID_TYPE
+        return "<u2" if max(len(self._token_bytes) - 1, end_id) < 2**16 else ID_TYPE
 
     def ids(self, text: str, end_id: int, id_type: str = ID_TYPE) -> Column:
         """The ids of a text column, none for null, followed by ``end_id``, as ``id_type`` bytes."""
-        end = np.array(end_id, id_type).tobytes()
 
         def encoded(texts: pa.Array) -> pa.Array:
-            ids = (self.encode(one).astype(id_type) for one in texts.to_pylist())
-            return pa.array([one.tobytes() + end for one in ids], pa.binary())
+            lists = self.encode_all(texts)
+            offsets = lists.offsets.to_numpy()
+            ids = np.insert(lists.values.to_numpy().astype(id_type), offsets[1:], end_id)
+            return binary_column(ids, (offsets + np.arange(len(offsets))) * ids.itemsize)
 
-        return map_texts(encoded, "binary", readable(text))
+        return map_texts(encoded, "binary", readable(text), _SLICE_BYTES)
