@@ -139,9 +139,8 @@ def _series_to_repair(
     fills_windows = F.get("closes.trade_date", LONGEST_WINDOW - 2) < F.col("first_change")
     suffices = (F.col("closes").isNotNull() & F.col("resume").isNull()) | fills_windows
     resumed = changes.where(suffices)
-    recent = overlay_bars(
-        resumed.select("ticker", F.inline("closes")), for_tickers(changed, resumed)
-    )
+    saved = resumed.select("ticker", F.inline("closes"))
+    recent = overlay_bars(saved, for_tickers(changed, resumed))
     whole = _stored_closes(feed, changes.where(~suffices.eqNullSafe(True)), history)
     starts = changes.select(
         "ticker", "first_change", F.when(suffices, F.col("resume")).alias("resume")
@@ -168,9 +167,8 @@ def start_indicators(
     are read only for a ticker's first update, and for a correction from before its last ten bars.
     """
     spark, closes = updates.sparkSession, history.select(*BAR_KEY, "close_price")
-    feed, tails, table = (
-        one(spark, output) for one in (_feed_table, _tail_table, indicators_table)
-    )
+    feed, tails = _feed_table(spark, output), _tail_table(spark, output)
+    table = indicators_table(spark, output)
 
     def revise(winners: DataFrame, batch: int) -> None:
         changed = feed.upsert(winners, revision=batch)
@@ -205,25 +203,22 @@ def start_forecast_errors(
     """
     spark, error = updates.sparkSession, F.col("error")
     feed, table = _feed_table(spark, output), forecast_errors_table(spark, output)
-    scored = _per_ticker(
-        spark, output, "ticker_errors", "days array<struct<trade_date: date, error: double>>"
-    )
+    columns = "days array<struct<trade_date: date, error: double>>"
+    scored = _per_ticker(spark, output, "ticker_errors", columns)
+    expected = forecast.select("ticker", F.col("ds").alias("trade_date"), "yhat")
 
     def revise(winners: DataFrame, batch: int) -> None:
         changed = feed.upsert(winners, revision=batch)
         touched = ticker_table(spark, changed)
         dates = changed.agg(F.min("trade_date"), F.max("trade_date")).first()
-        expected = forecast.where(F.col("ds").between(*dates)).selectExpr(
-            "ticker", "ds AS trade_date", "yhat"
-        )
-        fresh = changed.join(expected, list(BAR_KEY)).withColumn(
-            "error", F.col("yhat") - finite("close_price")
-        )
+        paired = changed.join(expected.where(F.col("trade_date").between(*dates)), list(BAR_KEY))
+        fresh = paired.withColumn("error", F.col("yhat") - finite("close_price"))
         known = for_tickers(scored.read(), touched).select("ticker", F.inline("days"))
         days = F.sort_array(F.collect_list(F.struct("trade_date", "error"))).alias("days")
         merged = overlay_bars(known, fresh).where(error.isNotNull()).groupBy("ticker").agg(days)
         stored = scored.upsert(merged, replacing=touched, revision=batch)
-        accuracy = stored.select("ticker", F.inline("days")).groupBy("ticker").agg(
+        errors = stored.select("ticker", F.inline("days"))
+        accuracy = errors.groupBy("ticker").agg(
             F.count("*").alias("scored_days"),
             F.avg(error).alias("bias"),
             F.avg(F.abs(error)).alias("mae"),
