@@ -125,4 +125,5 @@ def test_one_document_of_each_class_stays_and_long_texts_are_compared_whole(spar
     start, long = prose(20, 60_000), prose(20, 60_000) + prose(21, 60_000)
     table = [*ROWS, (500, long), (501, edited(long, 900, 0)), (502, start + prose(22, 60_000))]
     docs, staying = documents(spark, table), {*classes.values(), 500, 502}
-    assert rows(drop_near_duplicates(docs)) == [row for row in rows(docs) if row[0] in staying]
+    expected = [row for row in rows(docs.distinct()) if row[0] in staying]
+    assert rows(drop_near_duplicates(docs)) == expected

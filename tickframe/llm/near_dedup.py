@@ -6,7 +6,7 @@
    empties the buckets that stem from boilerplate.
 3. Texts are aligned within a few of their buckets, which already connects most of a large class.
 4. Every bucket that still holds different classes is searched in full, in tiles of bounded size,
-   less the tiles that lie within its largest class.
+   less the tiles that lie within its largest class. Buckets around one class are searched as one.
 
 A tile returns a spanning forest, never its pairs, and links go through connected components.
 """
@@ -27,7 +27,6 @@ from tickframe.llm.arrays import SLICE_BYTES, map_texts, opens_run, slices, whol
 from tickframe.llm.components import connected_components
 from tickframe.llm.corpus import broadcast_if_small, filter_by_id, join_spread, long_id, readable
 from tickframe.llm.order_minhash import order_sketches, sequences_of, shingles
-from tickframe.operators.skew import top_per_group
 from tickframe.session import task_count
 from tickframe.sources.tables import materialize
 
@@ -93,20 +92,29 @@ def _candidates(sketched: DataFrame, min_shared: int) -> DataFrame:
     return materialize(candidates, "candidates")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's weight and ``main`` class."""
-    classes = members.groupBy("bucket", "class_id").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
-    )
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """A stored table of the buckets with several classes, the heaviest of which is ``main_id``."""
+    classes = members.groupBy("bucket", "class_id").agg(F.sum("weight").alias("weight"))
     buckets = classes.groupBy("bucket").agg(
-        F.sum("weight").alias("bucket_weight"),
-        F.max(F.struct("weight", "class_id")).alias("main"),
-        F.bit_xor("roll").alias("roll"),
+        F.max(F.struct("weight", "class_id"))["class_id"].alias("main_id"),
+        F.max("weight").alias("main_weight"),
+        (F.sum("weight") - F.max("weight")).alias("other_weight"),
     )
-    # Of buckets with the very same members, one is enough.
-    mixed = top_per_group(buckets.where("main.weight < bucket_weight"), ["roll"], ["bucket"], 1)
-    mixed = materialize(mixed.drop("roll", "place"), "mixed-buckets")
-    return join_spread(members, mixed, ["bucket"], "doc_id")
+    return materialize(buckets.where("other_weight > 0"), "mixed-buckets")
+
+
+def _pooled(members: DataFrame, chunk_words: int) -> DataFrame:
+    """Unite mixed buckets that have the same main class, whose texts then travel less often.
+
+    A pool has about one chunk of other members, so that it needs no more tiles than its buckets.
+    """
+    mixed = _mixed_buckets(members)
+    pools = mixed.groupBy("main_id").agg(F.ceil(F.sum("other_weight") / chunk_words).alias("pools"))
+    pool = F.xxhash64("main_id", F.pmod("bucket", "pools")).alias("pool")
+    placed = join_spread(mixed, materialize(pools, "pool-counts"), ["main_id"], "bucket")
+    placed = materialize(placed.select("bucket", pool), "pools")
+    pooled = join_spread(members, placed, ["bucket"], "doc_id").drop("bucket").distinct()
+    return materialize(pooled.withColumnRenamed("pool", "bucket"), "pool-members")
 
 
 def _chunk_among(count: Column) -> Column:
@@ -115,24 +123,22 @@ def _chunk_among(count: Column) -> Column:
 
 def _own_chunk(chunk_words: int) -> Column:
     """A member's tiles if only each chunk of its bucket is searched."""
-    chunk = _chunk_among(F.ceil(F.col("bucket_weight") / chunk_words))
+    chunk = _chunk_among(F.ceil(F.expr("main_weight + other_weight") / chunk_words))
     return F.array(F.xxhash64("bucket", chunk))
 
 
 def _chunk_pairs(chunk_words: int) -> Column:
     """A member's tiles if it is to meet every member of another class in its bucket."""
-    main_chunks = F.ceil(F.col("main.weight") / chunk_words)
-    other_chunks = F.ceil((F.col("bucket_weight") - F.col("main.weight")) / chunk_words)
-    in_main = F.col("class_id") == F.col("main.class_id")
-    own = F.when(in_main, other_chunks + _chunk_among(main_chunks)).otherwise(
-        _chunk_among(other_chunks)
-    )
-    reach = F.when(in_main, other_chunks).otherwise(other_chunks + main_chunks)
+    mains, others = (F.ceil(F.col(name) / chunk_words) for name in ("main_weight", "other_weight"))
+    in_main = F.col("class_id") == F.col("main_id")
+    own = F.when(in_main, others + _chunk_among(mains)).otherwise(_chunk_among(others))
+    reach = F.when(in_main, others).otherwise(others + mains)
     partners = F.array_remove(F.sequence(F.lit(0), reach - 1), own)
     tiles = F.transform(
         partners, lambda to: F.xxhash64("bucket", F.least(own, to), F.greatest(own, to))
     )
-    return F.when(F.col("bucket_weight") > 2 * chunk_words, tiles).otherwise(F.array("bucket"))
+    fits_one_tile = F.expr("main_weight + other_weight") <= 2 * chunk_words
+    return F.when(fits_one_tile, F.array("bucket")).otherwise(tiles)
 
 
 def _search(
@@ -153,7 +159,8 @@ def _search(
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["high", "low"])
 
     tile = F.explode(tiling(settings.chunk_words)).alias("tile")
-    seats = materialize(_in_mixed_buckets(members).select("doc_id", "class_id", tile), "tiles")
+    members = join_spread(members, _mixed_buckets(members), ["bucket"], "doc_id")
+    seats = materialize(members.select("doc_id", "class_id", tile), "tiles")
     seated = texts.join(broadcast_if_small(seats), "doc_id").select("tile", "class_id", "text")
     tiles = seated.repartition(task_count(texts.sparkSession), "tile").sortWithinPartitions("tile")
     links = materialize(tiles.mapInArrow(align, "high long, low long"), "links")
@@ -190,7 +197,8 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
     candidates = candidates.withColumn("class_id", F.col("doc_id"))
     early = _search(members(candidates, few), texts, _own_chunk, settings)
     candidates = materialize(_merged(candidates, early), "candidates")
-    late = _search(members(candidates, F.col("buckets")), texts, _chunk_pairs, settings)
+    pooled = _pooled(members(candidates, F.col("buckets")), settings.chunk_words)
+    late = _search(pooled, texts, _chunk_pairs, settings)
 
     classes = _merged(_merged(sketched.selectExpr("doc_id", "first_id AS class_id"), early), late)
     classes = classes.unionByName(docs.select(long_id()).where("doc_id IS NULL"), True)
@@ -198,6 +206,12 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
-    """The whole rows that ``near_duplicates`` keeps. Rows that share an id stay if one does."""
-    verdicts = near_duplicates(docs, settings).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return filter_by_id(docs, materialize(verdicts.where("NOT kept"), "near-copies"), "anti")
+    """The whole rows that ``near_duplicates`` keeps.
+
+    Rows that share an id stay if one of them does, but only once for each text.
+    """
+    per_id = near_duplicates(docs, settings).groupBy("doc_id")
+    verdicts = per_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    listed = materialize(verdicts.where("NOT kept OR rows > 1"), "near-copies")
+    repeated = filter_by_id(docs, listed.where("kept"), "semi").dropDuplicates(["doc_id", "text"])
+    return filter_by_id(docs, listed, "anti").union(repeated)
