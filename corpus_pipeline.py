@@ -18,7 +18,6 @@ from tickframe.llm.plans import standard_weights
 from tickframe.llm.quality import drop_low_quality
 from tickframe.session import build_session
 from tickframe.sources.folders import join_path, scratch_folder
-from tickframe.sources.tables import save_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,18 +57,20 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the ``STAGES`` to the folder's ``documents``, and return the packed pieces.
 
-    Each stage's table is written under its name in ``output``, by default a scratch folder.
+    Each stage's table is written under its name in ``output``, by default a scratch folder. No
+    earlier table is overwritten.
     """
     output = output or scratch_folder(spark, "corpus-pipeline")
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, data_dir), join_path(output, name))
+        stage(spark, docs, data_dir).write.parquet(join_path(output, name))
+        docs = spark.read.parquet(join_path(output, name))
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    parser.add_argument("--output", required=True, help="new folder for the stages' tables")
     arguments = parser.parse_args()
     run(build_session(), arguments.data, arguments.output)
