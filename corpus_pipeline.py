@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.llm.corpus import read_documents
+from tickframe.llm.corpus import read_documents, use_text_batches
 from tickframe.llm.exact_dedup import drop_exact_duplicates
 from tickframe.llm.mixing import mix_sources
 from tickframe.llm.near_dedup import drop_near_duplicates
@@ -22,26 +22,31 @@ from tickframe.sources.folders import join_path, scratch_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the weighed votes of the quality rules reject."""
+    use_text_batches(spark)
     return drop_low_quality(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A to Z, keep that with the largest id."""
+    use_text_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of nearly equal texts, keep that with the smallest id."""
+    use_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut or repeat each source to its budget. A repeated document keeps its id."""
+    use_text_batches(spark)
     return mix_sources(docs, standard_weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the mix, and cut it into pieces of sequences that each have its proportions."""
+    use_text_batches(spark)
     return pack_mixture(docs)
 
 

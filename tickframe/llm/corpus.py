@@ -23,20 +23,22 @@ _BATCHES_FOR_TEXT = {
 }
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+def use_text_batches(spark: SparkSession) -> None:
+    """Give the session batch sizes that suit whole texts, unless it has chosen its own."""
     for setting, value in _BATCHES_FOR_TEXT.items():
         spark.conf.set(setting, spark.conf.get(setting, value))
-    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``documents``. A session that has chosen no batch sizes gets some for text."""
-    return _read(spark, data_dir, "documents", DOCUMENT_SCHEMA)
+    """The folder's ``documents``, in a session that will ``use_text_batches``."""
+    use_text_batches(spark)
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(table_path(spark, data_dir, "documents"))
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``pages``, with the same batch sizes as ``read_documents``."""
-    return _read(spark, data_dir, "pages", PAGE_SCHEMA)
+    """The folder's ``pages``, in a session that will ``use_text_batches``."""
+    use_text_batches(spark)
+    return spark.read.schema(PAGE_SCHEMA).parquet(table_path(spark, data_dir, "pages"))
 
 
 def or_empty(text: str) -> Column:
