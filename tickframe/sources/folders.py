@@ -57,6 +57,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def require_replaceable(spark: SparkSession, folder: str, own_names: str = _TABLE_FILES) -> None:
     """Raise ``OccupiedOutputError`` if ``folder`` holds a name outside the pattern ``own_names``.
 
