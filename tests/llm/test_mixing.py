@@ -10,6 +10,7 @@ from tests.support import rows, session_settings
 from tickframe.llm.mixing import mix_sources, plan_mixture, source_targets
 from tickframe.llm.plans import standard_weights
 from tickframe.llm.prefix_sums import random_key
+from tickframe.llm.tokens import Encoder
 
 # By code point, as the weights are dealt; UTF-16 would put the emoji before the ligature.
 SOURCES = ["", "Web", "books", "hot", "ﬁ", "🙂", None]
@@ -88,3 +89,17 @@ def test_the_mix_holds_the_planned_words_in_whole_rows_but_one_per_source(spark)
         cuts[row.source] += row != originals[row.doc_id]
         assert originals[row.doc_id].text.startswith(row.text) and row.n_chars == len(row.text)
     assert not any(planned.values()) and max(cuts.values()) == 1
+
+
+def test_with_an_encoder_the_budgets_count_tokens(spark):
+    docs, encoder = documents(spark, ROWS), Encoder(spark)
+    weights = {"hot": 1, "books": 1, "ﬁ": 2}
+    total = sum(len(encoder.encode(text or "")) for _, text, _ in ROWS)
+    planned, mixed, texts = Counter(), Counter(), {doc_id: text for doc_id, text, _ in ROWS}
+    for row in plan_mixture(docs, weights, 0.5, encoder=encoder).collect():
+        planned[row.source] += row.taken
+    for row in mix_sources(docs, weights, 0.5, encoder=encoder).collect():
+        mixed[row.source] += len(encoder.encode(row.text))
+        assert texts[row.doc_id].startswith(row.text)
+    assert mixed == +planned
+    assert mixed == pytest.approx({one: total * n / 8 for one, n in weights.items()}, abs=1)

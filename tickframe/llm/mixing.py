@@ -1,8 +1,8 @@
-"""Mix the sources of a corpus to target weights, exactly to the word.
+"""Mix the sources of a corpus to target weights, exactly to the word or token.
 
 Each source's documents are lined up by a hash-random key. Distributed prefix sums tell every
-document how many words stand before it, and the line is cut at the source's budget. A source that
-is smaller than its budget is first taken whole, for as many epochs as fit.
+document how much stands before it, and the line is cut at the source's budget. A source that is
+smaller than its budget is first taken whole, for as many epochs as fit.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.corpus import WORD, boxed, long_id, or_empty
 from tickframe.llm.prefix_sums import Source, queue_by_source, random_key
+from tickframe.llm.tokens import Encoder
 from tickframe.sources.tables import materialize, small_table
 
 MAX_EPOCHS = 3
@@ -42,8 +43,9 @@ def source_targets(
     return targets
 
 
-def _queue_columns(seed: int) -> list[Column]:
-    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
+def _queue_columns(seed: int, encoder: Encoder | None) -> list[Column]:
+    count = encoder.count("text") if encoder else F.regexp_count(or_empty("text"), F.lit(WORD))
+    size = count.cast("long").alias("size")
     return [long_id(), F.col("source").cast("string").alias("source"), random_key(seed), size]
 
 
@@ -74,18 +76,20 @@ def plan_mixture(
     share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Tell how many words the mix takes from each row of ``doc_id``, ``text`` and ``source``.
 
     Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target`` (see
     ``source_targets``), ``taken`` with repeats counted, and ``source``. A source's ``taken`` add up
     to within one word of its target, and do not depend on the order or partitioning of the rows.
+    With an ``encoder``, all of these count its tokens instead of words.
 
     Null and empty texts have size 0 and are not taken. A long text may be the one that is cut. The
     null source is a source of its own. Rows with a null id and repeated rows are documents like any
     other, and equal rows stand side by side. No rows give no rows.
     """
-    sized = materialize(docs.select(*_queue_columns(seed)), "document-sizes")
+    sized = materialize(docs.select(*_queue_columns(seed, encoder)), "document-sizes")
     taken = (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken")
     planned = _with_takes(sized, weights, share, max_epochs)
     return planned.select("doc_id", "size", "source_size", "target", taken, "source")
@@ -102,18 +106,21 @@ def mix_sources(
     share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Carry out ``plan_mixture``: each whole row, id included, once for every time it is taken.
 
-    At most one row of each source has its text cut, after the budget's last word. Its ``n_chars``,
-    if there is such a column, is counted again.
+    At most one row of each source has its text cut, after the budget's last word or token; a
+    character of several tokens stays whole. Its ``n_chars``, if there is one, is counted again.
     """
-    planned = _with_takes(boxed(docs, *_queue_columns(seed)), weights, share, max_epochs)
+    planned = _with_takes(boxed(docs, *_queue_columns(seed, encoder)), weights, share, max_epochs)
     whole = F.array_repeat("size", F.col("epochs").cast("int"))
-    takes = planned.withColumn("words", F.explode(F.array_append(whole, F.col("extra"))))
-    text = _first_words(F.col("row.text"), F.col("words"))
+    takes = planned.withColumn("taken", F.explode(F.array_append(whole, F.col("extra"))))
+    is_cut = F.col("taken") < F.col("size")
+    first = encoder.first_tokens if encoder else _first_words
+    text = first(F.when(is_cut, F.col("row.text")), F.col("taken"))
     cut = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row"))
-    return takes.where(F.col("words") > 0).select(F.inline(F.array(row)))
+    row = F.when(is_cut, cut).otherwise(F.col("row"))
+    return takes.where(F.col("taken") > 0).select(F.inline(F.array(row)))

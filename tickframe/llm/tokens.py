@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickframe.llm.arrays import binary_column, flat_bytes, map_texts, offsets_of
@@ -132,6 +133,19 @@ class Encoder:
 
         return map_texts(counts, "long", readable(text), _SLICE_BYTES)
 
+    def first_tokens(self, text: Column, count: Column) -> Column:
+        """A text up to the character in which its token number ``count`` ends; null stays null."""
+
+        def cut(one: str, tokens: int) -> str:
+            encoded = self._general.value.encode(one, add_special_tokens=False)
+            return one[: encoded.token_to_chars(tokens - 1)[1]]
+
+        def cut_all(texts: pa.Array, counts: pa.Array) -> pa.Array:
+            pairs = zip(texts.to_pylist(), counts.to_pylist())
+            return pa.array([one and cut(one, tokens) for one, tokens in pairs], pa.string())
+
+        return F.arrow_udf(cut_all, "string")(F.make_valid_utf8(text), count)
+
     def narrowest_type(self, end_id: int) -> str:
         """The smallest of the two usual id types that holds the vocabulary and ``end_id``."""
         return "<u2" if max(len(self._token_bytes) - 1, end_id) < 2**16 else ID_TYPE
