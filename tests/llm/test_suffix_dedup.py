@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import AS_ON_A_CLUSTER, documents, in_any_order, prose, run_sql
 from tests.support import physical_plan, rows, session_settings
 from tickframe.llm import plans
-from tickframe.llm.suffix_dedup import remove_repeated_passages
+from tickframe.llm.suffix_dedup import drop_repeated_passages, remove_repeated_passages
 from tickframe.llm.suffix_sorting import COVER, PERIOD, SuffixSorter
 
 PASSAGE, LONG = prose(0, 60), prose(1, 30_000)
@@ -95,3 +96,19 @@ def test_the_plan_equals_brute_force_and_shuffles_the_texts_once(spark, tiny_dir
         for doc_id, size, spans, kept in brute_force(zip(*table.values()), 50)
     )
     assert physical_plan(result).count("ReusedExchange") == 2
+
+
+def test_whole_rows_lose_their_repeated_passages_but_no_part_of_a_character(spark):
+    passage = prose(90, 40)
+    # "é" and "©" end in the same byte, and "ñ" and "ö" begin with the same one.
+    texts = [f"é{passage}ñ", f"©{passage}ö", passage, None, "", "short"]
+    left = [texts[0], "©ö", "", None, "", "short"]
+
+    def table(values):
+        docs = documents(spark, [*enumerate(values), (1, values[1]), (None, values[2])])
+        return docs.withColumns({"n_chars": F.length("text"), "tags": F.array("source")})
+
+    cleaned = drop_repeated_passages(table(texts))
+    assert cleaned.dtypes == table(texts).dtypes
+    assert in_any_order(cleaned.collect()) == in_any_order(table(left).collect())
+    assert drop_repeated_passages(documents(spark, [])).collect() == []

@@ -23,10 +23,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickframe.llm.anchors import anchored_runs, window_hashes
 from tickframe.llm.arrays import binary_column, flat_bytes, offsets_of, opens_run, spread_out
-from tickframe.llm.corpus import long_id, or_empty
+from tickframe.llm.corpus import boxed, long_id, or_empty
 from tickframe.llm.suffix_sorting import SuffixSorter
 from tickframe.session import task_count
 
@@ -105,6 +106,13 @@ class _Block:
         self.doc_ids = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
         self.data, self.offsets = flat_bytes(self.rows["text"].combine_chunks())
 
+    def to_character_border(self, positions: np.ndarray, step: int) -> np.ndarray:
+        """Move the positions that lie inside a UTF-8 character forwards (1) or backwards (-1)."""
+        for _ in range(3):
+            continues = self.data.take(positions, mode="clip") & 0xC0 == 0x80
+            positions = positions + step * (continues & ~np.isin(positions, self.offsets))
+        return positions
+
 
 @dataclass(frozen=True)
 class _Steps:
@@ -113,6 +121,7 @@ class _Steps:
     min_bytes: int
     shards: int
     hot_runs: int
+    whole_characters: bool
 
     def _runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's runs and their sorted keys: the anchor's shard, then 32 more bits of it."""
@@ -217,6 +226,8 @@ class _Steps:
         texts = np.searchsorted(block.offsets, starts, "right") - 1
         opens = opens_run(texts) | (starts > np.roll(reach, 1))
         texts, starts, ends = texts[opens], starts[opens], reach[np.roll(opens, -1)]
+        if self.whole_characters:
+            starts, ends = block.to_character_border(starts, 1), block.to_character_border(ends, -1)
 
         edges = np.column_stack([starts, ends]).ravel()
         stretches = np.diff(edges, prepend=0, append=len(block.data))
@@ -231,6 +242,7 @@ class _Steps:
                 "n_bytes": np.diff(block.offsets),
                 "spans": pa.ListArray.from_arrays(bounds, spans),
                 "kept": kept,
+                **{name: block.rows[name] for name in block.rows.column_names if name == "row"},
             }
         )
 
@@ -251,13 +263,39 @@ def remove_repeated_passages(
     Null counts as empty, and a long text is searched whole. A null id ranks last. Repeats within
     one document stay, and so do those between rows with the same id. No rows give no rows.
     """
+    texts = docs.select(long_id(), or_empty("text").cast("binary").alias("text"))
+    return _without_repeats(texts, min_bytes, block_bytes, hot_runs, whole_characters=False)
+
+
+def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """The whole rows, with what ``remove_repeated_passages`` finds cut out of their ``text``.
+
+    A character that is only partly repeated stays. No row is dropped: a copy's text becomes empty,
+    and null stays null. ``n_chars``, if there is such a column, is counted again.
+    """
+    # The row travels without its text, of which it only remembers whether it was null.
+    blank = F.col("row").withField("text", F.substring("row.text", 1, 0))
+    texts = boxed(docs, long_id(), or_empty("text").cast("binary").alias("text"))
+    found = _without_repeats(
+        texts.withColumn("row", blank), min_bytes, BLOCK_BYTES, HOT_RUNS, whole_characters=True
+    )
+    text = F.concat("row.text", F.col("kept").cast("string"))
+    rows = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    if "n_chars" not in docs.columns:
+        return rows
+    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def _without_repeats(
+    texts: DataFrame, min_bytes: int, block_bytes: int, hot_runs: int, whole_characters: bool
+) -> DataFrame:
+    """Run the four steps on ``doc_id`` and the bytes of ``text``, passing on any column ``row``."""
     if min_bytes < 16:
         raise ValueError("Passages must be at least 16 bytes long.")
-    texts = docs.select(long_id(), or_empty("text").cast("binary").alias("text"))
     needed = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    tasks = task_count(docs.sparkSession)
+    tasks = task_count(texts.sparkSession)
     # Pieces overlap, so where much is repeated they add up to more than the corpus.
-    steps = _Steps(min_bytes, max(2 * needed, tasks), hot_runs)
+    steps = _Steps(min_bytes, max(2 * needed, tasks), hot_runs, whole_characters)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(needed, tasks)))
     # Spark shuffles the texts once, and the three steps that need them read that shuffle.
     blocks = texts.withColumn("block", block).groupBy("block")
@@ -269,6 +307,7 @@ def remove_repeated_passages(
         lambda rows, answers: steps.send_pieces(rows, answers), f"{mail}, data binary"
     )
     spans = pieces.groupBy("receiver").applyInArrow(lambda rows: steps.match_pieces(rows), mail)
+    result = StructType([*StructType.fromDDL(RESULT_SCHEMA), *texts.drop("doc_id", "text").schema])
     return blocks.cogroup(spans.groupBy("receiver")).applyInArrow(
-        lambda rows, marks: steps.remove_spans(rows, marks), RESULT_SCHEMA
+        lambda rows, marks: steps.remove_spans(rows, marks), result
     )
