@@ -9,6 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.errors import OccupiedOutputError
 from tickframe.llm.corpus import read_documents, use_text_batches
 from tickframe.llm.exact_dedup import drop_exact_duplicates
 from tickframe.llm.mixing import mix_sources
@@ -17,7 +18,7 @@ from tickframe.llm.packing import pack_mixture
 from tickframe.llm.plans import standard_weights
 from tickframe.llm.quality import drop_low_quality
 from tickframe.session import build_session
-from tickframe.sources.folders import join_path, scratch_folder
+from tickframe.sources.folders import exists, has_entries, join_path, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,17 +60,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the ``STAGES`` to the folder's ``documents``, and return the packed pieces.
 
     Each stage's table is written under its name in ``output``, by default a scratch folder. No
-    earlier table is overwritten.
+    earlier table is overwritten. To ``resume`` a stopped run on the same documents is to take its
+    leading complete tables as they are.
     """
     output = output or scratch_folder(spark, "corpus-pipeline")
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(join_path(output, name))
-        docs = spark.read.parquet(join_path(output, name))
+        folder = join_path(output, name)
+        resume = resume and exists(spark, join_path(folder, "_SUCCESS"))
+        if not resume:
+            if has_entries(spark, folder):
+                raise OccupiedOutputError(f"Will not write to {folder}: it is not empty.")
+            # Appending accepts the empty folder that a failed write leaves behind.
+            stage(spark, docs, data_dir).write.parquet(folder, mode="append")
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -77,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the stages' tables")
+    parser.add_argument("--resume", action="store_true", help="go on after the complete stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.resume)
