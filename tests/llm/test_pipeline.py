@@ -1,7 +1,9 @@
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, words_of
+from tickframe.errors import OccupiedOutputError
 from tickframe.llm.corpus import DOCUMENT_SCHEMA
 from tickframe.llm.exact_dedup import exact_duplicates
 from tickframe.llm.mixing import plan_mixture
@@ -57,6 +59,24 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert not any(run_on(spark, tmp_path, []).values())
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def run(*conditions: str, resume: bool):
+        stages = [
+            (f"stage_{place}", lambda spark, docs, _, keep=keep: docs.where(keep))
+            for place, keep in enumerate(conditions)
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages", resume)
+
+    spark.range(0, 4, 1, 1).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    failing = "if(doc_id < 3, true, raise_error('stopped'))"
+    with pytest.raises(PySparkException, match="stopped"):
+        run("doc_id > 0", failing, resume=False)
+    with pytest.raises(OccupiedOutputError, match="stage_0"):
+        run("doc_id > 0", "doc_id < 3", resume=False)
+    assert sorted(row.doc_id for row in run(failing, "doc_id < 3", resume=True).collect()) == [1, 2]
+
+
 @pytest.mark.parametrize(
     "report",
     [
