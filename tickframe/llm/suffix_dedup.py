@@ -267,7 +267,9 @@ def remove_repeated_passages(
     return _without_repeats(texts, min_bytes, block_bytes, hot_runs, whole_characters=False)
 
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The whole rows, with what ``remove_repeated_passages`` finds cut out of their ``text``.
 
     A character that is only partly repeated stays. No row is dropped: a copy's text becomes empty,
@@ -277,7 +279,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     blank = F.col("row").withField("text", F.substring("row.text", 1, 0))
     texts = boxed(docs, long_id(), or_empty("text").cast("binary").alias("text"))
     found = _without_repeats(
-        texts.withColumn("row", blank), min_bytes, BLOCK_BYTES, HOT_RUNS, whole_characters=True
+        texts.withColumn("row", blank), min_bytes, block_bytes, HOT_RUNS, whole_characters=True
     )
     text = F.concat("row.text", F.col("kept").cast("string"))
     rows = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
