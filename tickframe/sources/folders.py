@@ -3,6 +3,8 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,6 +13,8 @@ from tickframe.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "tickframe.scratchScope"
+
 # What Spark's writers leave in a folder, whether they finish or not.
 _TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*}"
 
@@ -123,9 +127,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """Make a new, empty folder inside the shared one.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    """
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
     return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, as soon as it ends.
+
+    A chain of steps then needs room for the intermediate tables of one step, not of all. Whatever
+    is wanted afterwards must be written elsewhere before the block ends.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, label)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, located = _locate(spark, folder)
+        file_system.delete(located, True)
