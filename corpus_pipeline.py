@@ -18,7 +18,7 @@ from tickframe.llm.packing import pack_mixture
 from tickframe.llm.plans import standard_weights
 from tickframe.llm.quality import drop_low_quality
 from tickframe.session import build_session
-from tickframe.sources.folders import exists, has_entries, join_path, scratch_folder
+from tickframe.sources.folders import exists, has_entries, join_path, scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def run(
 
     Each stage's table is written under its name in ``output``, by default a scratch folder. No
     earlier table is overwritten. To ``resume`` a stopped run on the same documents is to take its
-    leading complete tables as they are.
+    leading complete tables as they are. A stage's intermediate tables go once its own is stored.
     """
     output = output or scratch_folder(spark, "corpus-pipeline")
     docs = read_documents(spark, data_dir)
@@ -77,8 +77,9 @@ def run(
         if not resume:
             if has_entries(spark, folder):
                 raise OccupiedOutputError(f"Will not write to {folder}: it is not empty.")
-            # Appending accepts the empty folder that a failed write leaves behind.
-            stage(spark, docs, data_dir).write.parquet(folder, mode="append")
+            with scratch_scope(spark, name):
+                # Appending accepts the empty folder that a failed write leaves behind.
+                stage(spark, docs, data_dir).write.parquet(folder, mode="append")
         docs = spark.read.parquet(folder)
     return docs
 
