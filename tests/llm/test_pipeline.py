@@ -12,6 +12,7 @@ from tickframe.llm.quality import score_quality
 from tickframe.llm.suffix_dedup import remove_repeated_passages
 from tickframe.llm.token_counts import length_histogram
 from tickframe.llm.tokens import Encoder
+from tickframe.sources.folders import list_names, shared_folder
 from tickframe.sources.tables import small_table
 
 
@@ -20,7 +21,9 @@ def run_on(spark, folder, table) -> dict:
     rows = [(doc_id, text, None, source, None) for doc_id, text, source in table]
     docs = small_table(spark, DOCUMENT_SCHEMA, rows)
     docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    scratch = list_names(spark, shared_folder(spark))
     corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
+    assert list_names(spark, shared_folder(spark)) == scratch
     stages = {
         name: spark.read.parquet(f"{folder}/stages/{name}") for name, _ in corpus_pipeline.STAGES
     }
