@@ -104,6 +104,22 @@ def test_sketches_notice_order_and_repetition():
     np.testing.assert_allclose(agreement, [0.8**3, 2 * 0.5**3, (1 / 3) ** 3], atol=0.035)
 
 
+def test_fewer_equal_sketches_are_asked_at_a_lower_similarity():
+    assert [NearSettings(level).min_shared for level in (0.7, 0.8, 1.0)] == [3, 9, 48]
+    with pytest.raises(ValueError, match="more sketches"):
+        NearSettings(0.5)
+
+
+def test_pairs_right_at_a_low_threshold_are_found(spark):
+    # Of 104 words, the first 54 hold exactly half of the shingles.
+    texts = [prose(seed, 104).split() for seed in range(60)]
+    table = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    table += [(100 + i, " ".join(words[: 54 - i % 2])) for i, words in enumerate(texts)]
+    found = near_duplicates(documents(spark, table), NearSettings(0.5, sketches=128))
+    dropped = rows(found.where("NOT kept").drop("kept"))
+    assert dropped == [(100 + i, i) for i in range(0, 60, 2)]
+
+
 def test_components_of_paths_and_stars_that_span_many_portions(spark):
     path = random.Random(0).sample(range(100, 160), 60)
     links = [*zip(path, path[1:]), *((i, i + 1) for i in range(40))]

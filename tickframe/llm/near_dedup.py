@@ -14,7 +14,8 @@ A tile returns a spanning forest, never its pairs, and links go through connecte
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise, takewhile
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -38,21 +39,41 @@ _LEAST_WEIGHT = 500
 class NearSettings:
     """``similarity`` is defined in ``alignment``; the other settings govern the search.
 
-    A sketch is shared with a probability of about ``similarity ** picks``. With the defaults, a
-    pair right at the threshold is missed about once in a million. A tile has two chunks of texts,
-    each of about ``chunk_words``.
+    A pair right at the threshold is missed with a probability of about ``miss_rate`` at most, and
+    settings that cannot keep to it are refused. A tile has two chunks of texts, each of about
+    ``chunk_words``.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     sketches: int = 48
     picks: int = 3
-    min_shared: int = 9
+    miss_rate: float = 1e-6
     chunk_words: int = 1_000_000
 
     def __post_init__(self):
-        if not (0 < self.similarity <= 1 and 1 <= self.min_shared <= self.sketches):
-            raise ValueError("The similarity lies in (0, 1], and min_shared in [1, sketches].")
+        if not (0 < self.similarity <= 1 and 0 < self.miss_rate < 1):
+            raise ValueError("The similarity lies in (0, 1], and the miss rate in (0, 1).")
+        if self.min_shared < 1:
+            raise ValueError("So low a similarity needs more sketches or fewer picks.")
+
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as the decimal that was meant, so that a pair right at it is linked."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
+    @property
+    def min_shared(self) -> int:
+        """The most equal sketches that can be asked of candidates within the ``miss_rate``.
+
+        Each sketch is shared with a probability of about ``similarity ** picks``.
+        """
+        shared = self.threshold**self.picks
+        exactly = (
+            comb(self.sketches, count) * shared**count * (1 - shared) ** (self.sketches - count)
+            for count in range(self.sketches)
+        )
+        return len(list(takewhile(lambda missed: missed <= self.miss_rate, accumulate(exactly))))
 
 
 def _sketched(texts: DataFrame, settings: NearSettings) -> DataFrame:
@@ -145,7 +166,7 @@ def _search(
     members: DataFrame, texts: DataFrame, tiling: Callable[[int], Column], settings: NearSettings
 ) -> DataFrame:
     """Align the members of each tile, and return the components of the classes that they link."""
-    similarity = Fraction(settings.similarity).limit_denominator(10**6)
+    similarity = settings.threshold
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile", SLICE_BYTES):
