@@ -63,6 +63,13 @@ def boxed(docs: DataFrame, *working: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *working)
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, if there is such a column, in line with a ``text`` that has changed."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is measured to fit. Otherwise joins shuffle it."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored

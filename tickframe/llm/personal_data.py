@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import map_texts
-from tickframe.llm.corpus import readable
+from tickframe.llm.corpus import readable, recounted
 from tickframe.llm.deobfuscation import Deobfuscator
 
 KINDS = ("email", "ip", "card", "phone")
@@ -110,7 +110,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each identifier in ``text`` by its kind, as in ``[EMAIL]``; null stays null.
 
-    Overlapping spans get one mask, named after the first. All other columns stay as they are.
+    Overlapping spans get one mask, named after the first. ``n_chars``, if there is such a column,
+    is counted again, and all others stay as they are.
     """
     find = _finder()
 
@@ -126,4 +127,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         return pa.array([mask(one) for one in texts.to_pylist()], pa.string())
 
     text = F.when(F.col("text").isNotNull(), map_texts(masked, "string", readable("text")))
-    return docs.withColumn("text", text)
+    return recounted(docs.withColumn("text", text))

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from tickframe.llm.anchors import anchored_runs, window_hashes
 from tickframe.llm.arrays import binary_column, flat_bytes, offsets_of, opens_run, spread_out
-from tickframe.llm.corpus import boxed, long_id, or_empty
+from tickframe.llm.corpus import boxed, long_id, or_empty, recounted
 from tickframe.llm.suffix_sorting import SuffixSorter
 from tickframe.session import task_count
 
@@ -282,10 +282,8 @@ def drop_repeated_passages(
         texts.withColumn("row", blank), min_bytes, block_bytes, HOT_RUNS, whole_characters=True
     )
     text = F.concat("row.text", F.col("kept").cast("string"))
-    rows = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    if "n_chars" not in docs.columns:
-        return rows
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rows = found.select(F.col("row").withField("text", text).alias("row"))
+    return recounted(rows.select("row.*"))
 
 
 def _without_repeats(
