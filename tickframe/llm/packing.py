@@ -35,47 +35,63 @@ PIECE_SCHEMA = (
     "sequence_id long, offset long, ids binary"
 )
 
-# Credit is counted in whole multiples of 2 ** -31 tokens, so no rounding error builds up.
+# Credit is counted in whole multiples of 2 ** -31 slots, so no rounding error builds up.
 _CREDIT_BITS = 31
-_TOKEN = 1 << _CREDIT_BITS
+_SLOT = 1 << _CREDIT_BITS
 
 
 class DeficitRoundRobin:
     """The schedule: one round fills one sequence.
 
     In its turn a queue is credited with its share of the room that is still free: its weight over
-    that of the queues yet to be served, itself included. It sends the whole tokens of its deficit,
-    which starts at half a token, and carries the fraction to the next round. The last queue fills
+    that of the queues yet to be served, itself included. It sends the whole slots of its deficit,
+    which starts at half a slot, and carries the fraction to the next round. The last queue fills
     the sequence. Queues take turns in the order in which they run dry, and the room of one that
     has goes to the others.
+
+    Room and credit are counted in slots of ``grain`` tokens. Only a queue's last slot may be short.
     """
 
-    def __init__(self, sizes: Mapping[Source, int], weights: Mapping[Source, float], length: int):
+    def __init__(
+        self,
+        sizes: Mapping[Source, int],
+        weights: Mapping[Source, float],
+        length: int,
+        grain: int = 1,
+    ):
         if length < 1 or not all(weights.get(source, 0) > 0 for source in sizes):
             raise ValueError("The sequence length and every source's weight must be positive.")
+        if grain < 1 or length % grain:
+            raise ValueError("The grain must be a positive divisor of the sequence length.")
         weights = {source: Fraction(weights[source]) for source in sizes}
-        self.length = length
-        self.total = sum(sizes.values())
-        self.sources = sorted(sizes, key=lambda one: (sizes[one] / weights[one], sizes[one]))
+        slots = {source: (size + grain - 1) // grain for source, size in sizes.items()}
+        self.grain = grain
+        self.length = length // grain
+        self.total = sum(slots.values())
+        self.sources = sorted(slots, key=lambda one: (slots[one] / weights[one], slots[one]))
+        self.tokens = np.array([sizes[source] for source in self.sources], np.int64)
         self.turns = []
-        tokens, weight = self.total, sum(weights.values())
+        waiting, weight = self.total, sum(weights.values())
         for source in self.sources:
-            tokens -= sizes[source]
-            self.turns.append((round(_TOKEN * weights[source] / weight), sizes[source], tokens))
+            waiting -= slots[source]
+            self.turns.append((round(_SLOT * weights[source] / weight), slots[source], waiting))
             weight -= weights[source]
 
     def progress(self, queues: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens sent in so many rounds: by each given queue, and by all queues ahead of it."""
         filled = np.minimum(rounds * self.length, self.total)
-        room, own = filled.copy(), np.zeros_like(filled)
+        room, own, unused = filled.copy(), np.zeros_like(filled), np.zeros_like(filled)
         for queue, (share, size, waiting) in enumerate(self.turns[: queues.max(initial=0) + 1]):
             # All its credit so far is room * share, multiplied in halves to stay within 64 bits.
-            low_credit = (room & (_TOKEN - 1)) * share + _TOKEN // 2
+            low_credit = (room & (_SLOT - 1)) * share + _SLOT // 2
             sent = (room >> _CREDIT_BITS) * share + (low_credit >> _CREDIT_BITS)
             sent = np.minimum(np.maximum(sent, room - waiting), size)
             np.copyto(own, sent, where=queues == queue)
             np.subtract(room, sent, out=room, where=queues > queue)
-        return own, filled - room
+            if spare := size * self.grain - self.tokens[queue]:
+                unused += spare * ((sent == size) & (queues > queue))
+        ahead = (filled - room) * self.grain - unused
+        return np.minimum(own * self.grain, self.tokens[queues]), ahead
 
     def round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The round, from 0, in which each queue sends the token at the given place."""
@@ -125,6 +141,7 @@ def pack_mixture(
     end_id: int = 0,
     tokenizer_path: str | None = None,
     seed: int = 0,
+    grain: int = 1,
 ) -> DataFrame:
     """Place every token of the rows of ``doc_id``, ``text`` and ``source`` in exactly one sequence.
 
@@ -134,7 +151,9 @@ def pack_mixture(
 
     By default a source weighs as much as it has tokens, so every sequence mirrors the corpus. Other
     ``weights`` hold until a source runs dry. Pieces are about as long as a source's share of a
-    sequence, so merge small sources into broader ones to keep longer passages together.
+    sequence, which among many sources leaves little context. With a larger ``grain`` a source saves
+    up its deficit until it can send that many tokens in a row. Proportions then hold over several
+    sequences instead of in each, and every source's end leaves less than one grain empty.
 
     A null or empty text is ``end_id`` alone, and a long one spans many sequences. The null source
     is a source of its own. Rows with a null id and repeated rows are all packed; ``source`` and
@@ -146,7 +165,7 @@ def pack_mixture(
     encoded = docs.select(long_id(), source.alias("source"), random_key(seed), ids.alias("ids"))
     size = (F.octet_length("ids") / np.dtype(stored_type).itemsize).cast("long")
     queued, sizes = queue_by_source(materialize(encoded.withColumn("size", size), "ids", "zstd"))
-    schedule = DeficitRoundRobin(sizes, sizes if weights is None else weights, length)
+    schedule = DeficitRoundRobin(sizes, sizes if weights is None else weights, length, grain)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
