@@ -60,6 +60,18 @@ def pages(spark, rows) -> DataFrame:
     return with_clashing_columns(table.coalesce(3))
 
 
+def foreign_record(kind: str, number: int, block: bytes, digest: str) -> bytes:
+    """A made-up archive record as another crawler might write it."""
+    header = (
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:old:{number}>\r\n"
+        f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\n"
+        f"WARC-Target-URI: http://example.org/{number}\r\n"
+        f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n"
+    )
+    return header.encode() + block + b"\r\n\r\n"
+
+
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 

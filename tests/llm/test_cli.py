@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import prose
+from tests.llm.corpus import foreign_record, prose
 from tickframe.llm.cli import main
 from tickframe.llm.warc_files import read_records
 
@@ -54,6 +54,23 @@ def test_pages_are_labelled_and_archived(spark, store, run, tmp_path):
     assert sorted(row.fields["warc-type"] for row in records) == ["response", "response", "revisit"]
 
 
+def test_archives_are_rewritten_and_unresolved_revisits_listed(spark, run, tmp_path):
+    head, body = b"HTTP/1.1 200 OK\r\n\r\n", prose(0, 50).encode()
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "old.warc").write_bytes(
+        foreign_record("response", 1, head + body, "A")
+        + foreign_record("response", 2, head + body, "A")
+        + foreign_record("revisit", 3, head, "A")
+        + foreign_record("revisit", 4, head, "B")
+    )
+    folder = run("rewrite-archives", "crawl")
+    records = read_records(spark, str(folder / "archives")).collect()
+    payloads = {row.fields["warc-target-uri"][-1]: row.payload for row in records}
+    assert payloads == {"1": body, "2": b"", "3": b""}
+    unresolved = pq.read_table(folder / "unresolved_revisits")
+    assert unresolved["url"].to_pylist() == ["http://example.org/4"]
+
+
 def test_a_missing_input_or_a_taken_output_stops_with_a_message(store, run, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("drop-near-copies", "absent")

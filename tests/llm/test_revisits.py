@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from tests.llm.corpus import AS_ON_A_CLUSTER, in_any_order, pages, prose, run_sql
+from tests.llm.corpus import AS_ON_A_CLUSTER, foreign_record, in_any_order, pages, prose, run_sql
 from tests.support import assert_same_rows, rows, session_settings
 from tickframe.errors import OccupiedOutputError
 from tickframe.llm import plans, plans_sql
@@ -58,17 +58,6 @@ def gzip_members(folder):
             rest = member.unused_data
 
 
-def foreign_record(kind: str, number: int, block: bytes, digest: str) -> bytes:
-    """A made-up record as another crawler might write it."""
-    return (
-        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:old:{number}>\r\n"
-        f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\n"
-        f"WARC-Target-URI: http://example.org/{number}\r\n"
-        f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http\r\n"
-        f"Content-Length: {len(block)}\r\n\r\n"
-    ).encode() + block + b"\r\n\r\n"
-
-
 @pytest.mark.parametrize("cluster", [{}, AS_ON_A_CLUSTER])
 def test_every_page_comes_back_from_the_archives(spark, output, cluster):
     with session_settings(spark, cluster):

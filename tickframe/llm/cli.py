@@ -1,4 +1,4 @@
-"""Run one corpus operator from a Parquet table into a new folder.
+"""Run one corpus operator from a Parquet table, or from web archives, into a new folder.
 
 Jobs that write documents keep the input's columns, so they can follow each other in any order.
 """
@@ -26,7 +26,8 @@ from tickframe.llm import (
 from tickframe.llm.corpus import use_text_batches
 from tickframe.llm.tokens import Encoder
 from tickframe.session import build_session
-from tickframe.sources.folders import exists, join_path, require_path
+from tickframe.sources.folders import exists, join_path, require_path, scratch_scope
+from tickframe.sources.tables import materialize
 
 
 def filter_quality(docs: DataFrame, options: Namespace) -> None:
@@ -41,7 +42,8 @@ def drop_copies(docs: DataFrame, options: Namespace) -> None:
 
 def drop_near_copies(docs: DataFrame, options: Namespace) -> None:
     """Keep one document of each class of nearly equal texts."""
-    near_dedup.drop_near_duplicates(docs).write.parquet(options.output)
+    settings = near_dedup.NearSettings(options.similarity, sketches=options.sketches)
+    near_dedup.drop_near_duplicates(docs, settings).write.parquet(options.output)
 
 
 def drop_passages(docs: DataFrame, options: Namespace) -> None:
@@ -66,6 +68,15 @@ def archive(pages: DataFrame, options: Namespace) -> None:
     revisits.write_deduplicated(revisits.page_captures(pages, datetime.now(UTC)), options.output)
 
 
+def rewrite_archives(captures: DataFrame, options: Namespace) -> None:
+    """Deduplicate the responses and revisits of WARC files, and list revisits with no response."""
+    captures = materialize(captures, "captures", "zstd")
+    resolved = captures.where("payload IS NOT NULL")
+    revisits.write_deduplicated(resolved, join_path(options.output, "archives"))
+    unresolved = captures.where("payload IS NULL").drop("payload")
+    unresolved.write.parquet(join_path(options.output, "unresolved_revisits"))
+
+
 def count_tokens(docs: DataFrame, options: Namespace) -> None:
     """Write the histogram of encoded lengths, and what each context limit would cut off."""
     histogram = token_counts.length_histogram(docs, options.tokenizer)
@@ -86,7 +97,7 @@ def mix(docs: DataFrame, options: Namespace) -> None:
 def pack(docs: DataFrame, options: Namespace) -> None:
     """Encode documents into training sequences that each mirror the mix of sources."""
     pieces = packing.pack_mixture(
-        docs, None, options.length, options.end_id, options.tokenizer, options.seed
+        docs, None, options.length, options.end_id, options.tokenizer, options.seed, options.grain
     )
     packing.assemble_sequences(pieces, options.length, options.end_id).write.parquet(options.output)
 
@@ -96,38 +107,51 @@ def source_weight(argument: str) -> tuple[str, float]:
     return source, float(weight)
 
 
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    require_path(spark, path, "the input table")
+    return spark.read.parquet(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tickframe.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(job: Callable[[DataFrame, Namespace], None], columns: str = "doc_id and text"):
+    def add(
+        job: Callable[[DataFrame, Namespace], None],
+        source: str = "Parquet table with doc_id and text",
+        read: Callable[[SparkSession, str], DataFrame] = _read_table,
+    ):
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--input", required=True, help=f"Parquet table with {columns}")
+        command.add_argument("--input", required=True, help=source)
         command.add_argument("--output", required=True, help="folder that does not exist yet")
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, read=read)
         return command.add_argument
 
     add(filter_quality)("--min-quality", type=float, default=0.5, help="least probability to keep")
     add(drop_copies)
-    add(drop_near_copies)
+    option, near = add(drop_near_copies), near_dedup.NearSettings()
+    option("--similarity", type=float, default=near.similarity, help="least similarity of copies")
+    option("--sketches", type=int, default=near.sketches, help="a lower similarity needs more")
     option = add(drop_passages)
     option("--min-bytes", type=int, default=suffix_dedup.MIN_BYTES, help="shortest passage to cut")
     add(mask)
-    option = add(identify_languages, "page_id, url and html")
+    option = add(identify_languages, "Parquet table with page_id, url and html")
     option("--labelled", required=True, help="Parquet table with text and lang to learn from")
-    add(archive, "page_id, url and html")
+    add(archive, "Parquet table with page_id, url and html")
+    add(rewrite_archives, "folder of *.warc and *.warc.gz files", revisits.read_captures)
 
-    counting = add(count_tokens, "text")
+    counting = add(count_tokens, "Parquet table with text")
     counting("--limits", type=int, nargs="+", default=[1024, 4096, 32768], help="context limits")
-    mixed = add(mix, "doc_id, text and source")
+    mixed = add(mix, "Parquet table with doc_id, text and source")
     mixed("--weights", type=source_weight, nargs="+", required=True, metavar="SOURCE=WEIGHT")
     mixed("--unit", choices=["tokens", "words"], default="tokens", help="what the budgets count")
     mixed("--share", type=float, default=1.0, help="size of the mix over that of the input")
     mixed("--max-epochs", type=int, default=mixing.MAX_EPOCHS, help="most uses of a document")
-    packed = add(pack, "doc_id, text and source")
+    packed = add(pack, "Parquet table with doc_id, text and source")
     packed("--length", type=int, default=packing.SEQUENCE_LENGTH, help="tokens in a sequence")
     packed("--end-id", type=int, default=0, help="id that ends a document and pads a sequence")
+    packed("--grain", type=int, default=1, help="fewest tokens in a row from one source")
     for option in (counting, mixed, packed):
         option("--tokenizer", help="tokenizer.json; by default byte_bpe_50k.json in TOKENIZER_DIR")
     for option in (mixed, packed):
@@ -142,9 +166,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     use_text_batches(spark)
     try:
-        require_path(spark, options.input, "the input table")
         if exists(spark, options.output):
             raise OccupiedOutputError(f"Will not write to {options.output}: it already exists.")
-        options.job(spark.read.parquet(options.input), options)
+        with scratch_scope(spark, "corpus-job"):
+            options.job(options.read(spark, options.input), options)
     except (MissingInputError, OccupiedOutputError) as error:
         parser.exit(1, f"{error}\n")
