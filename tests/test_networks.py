@@ -1,7 +1,10 @@
 """Recurrent networks: the arithmetic against brute force, and the jobs on held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -15,17 +18,18 @@ from tests.support import (
 )
 from tickframe.errors import EmptyInputError, MissingInputError
 from tickframe.jobs import fits, networks
-from tickframe.models import pooled_sequence, sequence
+from tickframe.models import exact_sums, pooled_sequence, sequence
 from tickframe.models.kernels.lstm import Network
 from tickframe.models.pooled_sequence import PooledSettings
 from tickframe.models.sequence import SequenceSettings
 from tickframe.operators.datasets import bars_with_sentiment
 from tickframe.plans import forecasts, prices_sql, training_sets_sql
 from tickframe.sources.price_files import read_price_files
+from tickframe.sources.tables import materialize
 
 WAVE = 50 + 10 * np.sin(np.arange(251) * 2 * np.pi / 20)
 SMALL = SequenceSettings(length=10, units=8, epochs=30, learning_rate=0.01, dropout=0.1)
-SMALL_POOLED = PooledSettings(length=10, units=8, epochs=2, copies=3, averagings=2)
+SMALL_POOLED = PooledSettings(length=10, units=8, epochs=2, steps=3)
 
 
 def joined(spark, **series):
@@ -153,7 +157,8 @@ def test_the_pooled_network_serves_tickers_it_could_not_fit_and_can_be_loaded(sp
     assert [row[0] for row in report(spark, output, "pooled_validation_loss")] == ["1", "2"]
     model, scaling = networks.load_pooled_network(spark, output)
     steps = sequence.sequence_steps(joined(spark, **series), settings, min_fit_samples=0)
-    again = pooled_sequence.predict_split(pooled_sequence.deal_steps(steps), model, "test")
+    stretches = materialize(pooled_sequence.cut_stretches(steps, settings), "stretches")
+    again = pooled_sequence.predict_split(stretches, model, "test")
     assert_same_rows(again, result)
     assert scaling.count() == 2
 
@@ -161,20 +166,87 @@ def test_the_pooled_network_serves_tickers_it_could_not_fit_and_can_be_loaded(sp
 def test_the_pooled_network_sees_every_sample_and_is_the_same_on_any_cluster(
     spark, output, monkeypatch
 ):
-    monkeypatch.setattr(pooled_sequence, "_PORTION_ROWS", 100)
-    history, results = bars(spark, **{f"T{i}": WAVE[i : i + 110] for i in range(30)}), []
-    for width, batch_rows in (("4", "10000"), ("200", "37")):
+    monkeypatch.setattr(exact_sums, "FAN_IN", 4)
+    history = bars(spark, **{f"T{i}": WAVE[i : i + 110] for i in range(30)})
+    results, weights = [], set()
+    for width, batch_rows in ((4, "10000"), (200, "37")):
         cluster = {
-            "spark.sql.shuffle.partitions": width,
+            "spark.sql.shuffle.partitions": str(width),
             "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
         }
         with session_settings(spark, cluster):
             trained = networks.pooled_sequence_forecast(
-                history, headlines(spark), output, SMALL_POOLED
+                history, headlines(spark), output, replace(SMALL_POOLED, steps=2)
             )
-            results.append(trained.toArrow())
-        assert networks.load_pooled_network(spark, output)[0].samples_seen == 2 * 30 * 72
-    assert_same_rows(*results)
+            scored = trained.withColumn("task", F.spark_partition_id()).toArrow()
+        assert len(scored["task"].unique()) >= min(width, 12)
+        results.append(scored.drop_columns("task"))
+        model, _ = networks.load_pooled_network(spark, output)
+        assert model.samples_seen == 2 * 30 * 72
+        weights.add(model.weights)
+    assert len(weights) == 1
+    assert_same_rows(*results, tolerance=0)
+
+
+def test_a_step_over_many_tasks_has_the_gradient_of_one_large_batch(spark):
+    settings = replace(SMALL_POOLED, dropout=0.0, batch_size=4)
+    steps = sequence.sequence_steps(joined(spark, AAA=WAVE), settings)
+    stretches = materialize(pooled_sequence.cut_stretches(steps, settings), "stretches")
+    network = Network.initial(6, settings.units, np.random.default_rng(0))
+    model = pooled_sequence.PooledNetwork(settings.length, settings.units, network.to_bytes())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        dealt = pooled_sequence._dealt(stretches, "fit")
+        shares = [size for _, size in rows(dealt.groupBy(F.spark_partition_id()).count())]
+        samples, loss, gradient = pooled_sequence._mean_gradient(dealt, 172, model, settings)
+    assert len(shares) == 20 and max(shares) - min(shares) <= 1
+
+    features = np.array([row.features for row in steps.orderBy("trade_date").collect()], "f4")
+    windows = np.stack([features[start : start + 10].T for start in range(172)])
+    expected = network.gradient(windows, features[10:182, 0], 0.0, np.random.default_rng(0))
+    assert samples == 172 and loss / samples == pytest.approx(expected[0], rel=1e-5)
+    np.testing.assert_allclose(gradient, expected[1], atol=1e-6)
+
+
+def test_vector_sums_do_not_depend_on_the_partitions(spark, monkeypatch):
+    def terms(batches):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield np.array([np.sin(number) * 10.0 ** (number % 9 - 8), 1])
+
+    monkeypatch.setattr(exact_sums, "FAN_IN", 3)
+    totals = {
+        tuple(exact_sums.exact_sum(spark.range(500, numPartitions=parts), terms, parts, 500))
+        for parts in (1, 3, 11)
+    }
+    expected = sum(np.sin(number) * 10.0 ** (number % 9 - 8) for number in range(500))
+    assert list(totals) == [(pytest.approx(expected, abs=1e-12), 500)]
+    assert exact_sums.exact_sum(spark.range(0), terms, 1, 0) is None
+
+
+def test_the_pooled_network_learns_from_fit_samples_alone(spark):
+    def weights(closes) -> bytes:
+        steps = sequence.sequence_steps(joined(spark, AAA=closes), SMALL_POOLED)
+        stretches = materialize(pooled_sequence.cut_stretches(steps, SMALL_POOLED), "stretches")
+        return pooled_sequence.fit_pooled_network(stretches, SMALL_POOLED).weights
+
+    assert weights(WAVE[:100]) == weights(np.concatenate([WAVE[:74], WAVE[74:100][::-1]]))
+
+
+def test_the_pooled_next_close_is_what_the_test_predicted_for_that_day(spark, output):
+    tested = networks.pooled_sequence_forecast(
+        bars(spark, AAA=WAVE, SHORT=WAVE[:9]), headlines(spark), output, SMALL_POOLED
+    )
+    a_day_earlier = bars(spark, AAA=WAVE[:-1], SHORT=WAVE[:9], UNKNOWN=WAVE)
+    [row] = networks.predict_pooled_next_closes(a_day_earlier, headlines(spark), output).collect()
+    assert row.predicted_scaled == pytest.approx(max(tested.collect()).predicted, abs=1e-9)
+    assert row.last_close == WAVE[-2] and row.predicted_close == pytest.approx(WAVE[-1], abs=1)
+    assert report(spark, output, "tickers_not_predicted") == [("SHORT",), ("UNKNOWN",)]
+
+
+def test_a_market_without_fit_samples_is_scored_by_the_untrained_network(spark, output):
+    history = bars(spark, NEW=WAVE[:11])
+    result = networks.pooled_sequence_forecast(history, headlines(spark), output, SMALL_POOLED)
+    assert np.isfinite([row.predicted for row in result.collect()]).tolist() == [True]
+    assert report(spark, output, "pooled_validation_loss") == [(n, None, None) for n in "12"]
 
 
 def test_models_are_compared_on_the_same_closes_and_a_failed_one_keeps_its_row(spark, output):

@@ -27,6 +27,7 @@ from tickframe.jobs import (
 from tickframe.models.additive import FORECAST_DAYS
 from tickframe.models.classifiers import WordWeights, onnx_classifier
 from tickframe.models.forest import ForestSettings
+from tickframe.models.pooled_sequence import PooledSettings
 from tickframe.models.sequence import SequenceSettings
 from tickframe.operators.bars import Tickers
 from tickframe.operators.datasets import BARS_AHEAD
@@ -261,6 +262,20 @@ def sequence_predict(run: _Run) -> DataFrame:
     return save_table(forecast, join_path(run.output, "next_closes"))
 
 
+@_job("data", "news", PooledSettings)
+def pooled_sequence(run: _Run) -> DataFrame:
+    """Train, save and test one recurrent network for all tickers."""
+    bars, settings = run.table("daily_bars"), run.settings(PooledSettings)
+    predictions = networks.pooled_sequence_forecast(bars, run.headlines(), run.output, settings)
+    return save_table(predictions, join_path(run.output, "pooled_predictions"))
+
+
+@_job("data", "news")
+def pooled_predict(run: _Run) -> DataFrame:
+    """Forecast every ticker's next close with the saved pooled network."""
+    return networks.predict_pooled_next_closes(run.table("daily_bars"), run.headlines(), run.output)
+
+
 @_job("prices", "tickers", "days")
 def additive(run: _Run) -> DataFrame:
     """Forecast the coming days from trend and seasonality."""

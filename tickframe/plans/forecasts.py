@@ -99,6 +99,14 @@ def sequence_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_pooled_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's next close in price units, from the market's one saved network."""
+    history, headlines = inputs.bars(spark, data_dir), inputs.headlines(spark, data_dir)
+    output = scratch_folder(spark, "pooled-network")
+    networks.train_pooled_network(history, headlines, output)
+    return networks.predict_pooled_next_closes(history, headlines, output)
+
+
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 days after each price file, from its trend and seasonality."""
     folder = inputs.price_folder(spark, data_dir)
