@@ -24,6 +24,7 @@ from tickframe.jobs import (
     training_sets,
     trends,
 )
+from tickframe.jobs.bar_store import BAR_STORE, BarStore
 from tickframe.models.additive import FORECAST_DAYS
 from tickframe.models.classifiers import WordWeights, onnx_classifier
 from tickframe.models.forest import ForestSettings
@@ -55,6 +56,8 @@ _OPTIONS = {
     "news": {"required": True, "help": "scored headlines: a CSV table or a table folder"},
     "forecast": {"required": True, "help": "output folder of the additive job"},
     "forests": {"required": True, "help": "output folder of the forest-train job"},
+    "store": {"help": "output folder of the store-bars job, to read instead of daily_bars"},
+    "buckets": {"type": int, "help": "how many buckets of tickers; default: by the table's size"},
     "tickers": {"nargs": "+", "help": "default: the watchlist, or every price file"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first day"},
     "end": {"required": True, "type": date.fromisoformat, "help": "day after the last"},
@@ -70,6 +73,7 @@ _OPTIONS = {
     "labels": {"nargs": 3, "choices": SENTIMENT_CLASSES, "help": "the model's output order"},
     "interval": {"help": "keep running at this pace, such as '1 minute'; default: catch up, stop"},
 }
+_EXPORT_OPTIONS = ("data", "store", "tickers", "start", "end")
 _CLASSIFIER_OPTIONS = ("word-weights", "onnx-model", "labels")
 _PLAN_MODULES = ("prices", "indicators", "news", "fusion", "training_sets", "forecasts", "streams")
 
@@ -86,6 +90,15 @@ class _Run:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.options.data, name)
 
+    def store(self) -> BarStore:
+        return BarStore.open(self.spark, join_path(self.options.store, BAR_STORE))
+
+    def requested_bars(self) -> DataFrame:
+        """Bars that include those of the requested tickers and period."""
+        if self.options.store:
+            return self.store().select(self.tickers(), self.options.start, self.options.end)
+        return self.table("daily_bars")
+
     def headlines(self) -> DataFrame:
         if has_table(self.spark, self.options.news, "headline_scores"):
             return inputs.headlines(self.spark, self.options.news)
@@ -131,11 +144,19 @@ def _job(*options: str | type) -> Callable[[_Job], _Job]:
     return register
 
 
-@_job("data", "tickers", "start", "end")
+@_job("data", "buckets")
+def store_bars(run: _Run) -> DataFrame:
+    """Lay the bar history out by ticker and year, for jobs that take --store."""
+    root = join_path(run.output, BAR_STORE)
+    store = BarStore.write(run.table("daily_bars"), root, run.options.buckets)
+    return store.read_buckets(list(range(store.buckets.count)))
+
+
+@_job(*_EXPORT_OPTIONS)
 def export_prices(run: _Run) -> DataFrame:
     """Write one file of adjusted prices per ticker."""
     period = run.options.start, run.options.end
-    return prices.export_price_files(run.table("daily_bars"), run.tickers(), *period, run.output)
+    return prices.export_price_files(run.requested_bars(), run.tickers(), *period, run.output)
 
 
 @_job("prices", "tickers")
@@ -295,14 +316,14 @@ def refresh_forecasts(run: _Run) -> DataFrame:
     return current_forecasts.refresh_forecasts(merged, updates, run.output)
 
 
-@_job("data", "tickers", "start", "end", "run-date", "days", *_CLASSIFIER_OPTIONS, SequenceSettings)
+@_job(*_EXPORT_OPTIONS, "run-date", "days", *_CLASSIFIER_OPTIONS, SequenceSettings)
 def run_all(run: _Run) -> DataFrame:
     """Export, score, train and forecast as one restartable chain."""
     options = run.options
     settings = full_run.RunSettings(
         options.start, options.end, run.run_date(), options.days, run.settings(SequenceSettings)
     )
-    bars, articles = run.table("daily_bars"), run.table("articles")
+    bars, articles = run.requested_bars(), run.table("articles")
     return full_run.full_forecast_run(
         bars, articles, run.tickers(), run.classifier(), settings, run.output
     )
@@ -322,10 +343,11 @@ def watch_latest(run: _Run) -> StreamingQuery:
     return price_streams.start_latest_bars(feed, run.output, run.options.interval)
 
 
-@_job("data", "interval")
+@_job("data", "store", "interval")
 def watch_indicators(run: _Run) -> StreamingQuery:
     """Keep technical indicators current."""
-    history, feed = run.table("daily_bars"), run.stream("bar_updates")
+    history = run.store() if run.options.store else run.table("daily_bars")
+    feed = run.stream("bar_updates")
     return price_streams.start_indicators(history, feed, run.output, run.options.interval)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.columns import BAR_VALUES
 from tickframe.functions.numeric import finite
 from tickframe.jobs import panel, prices
+from tickframe.jobs.bar_store import BarStore
 from tickframe.operators import bars, cleaning, quality
 from tickframe.operators.updates import overlay_bars, winning_versions
 from tickframe.plans import inputs
@@ -69,6 +70,12 @@ def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.adjust_prices(bars.select_bars(recent, inputs.watchlist(spark, data_dir)))
 
 
+def select_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A year of the watchlist's bars, from a history stored by bucket of tickers and by year."""
+    store = BarStore.write(inputs.bars(spark, data_dir), scratch_folder(spark, "bar-store"))
+    return store.select(inputs.watchlist(spark, data_dir), inputs.EXPORT_START, inputs.EXPORT_END)
+
+
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each watchlist ticker's history is usable, and if not, why."""
     # The stored schema is under test here, so the declared one must not cover for it.

@@ -180,6 +180,11 @@ _RECENT_BARS = f"""
 
 ADJUST_PRICES = _adjusted(_RECENT_BARS)
 
+SELECT_STORED_BARS = f"""
+{BARS} WHERE ticker IN (SELECT ticker FROM watchlist)
+  AND trade_date >= '2024-07-16' AND trade_date < '2025-07-16'
+"""
+
 VALIDATE_SERIES = """
 WITH stored AS (
     SELECT *, count(*) OVER (PARTITION BY ticker, trade_date) AS copies FROM daily_bars)

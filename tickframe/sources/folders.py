@@ -3,9 +3,10 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickframe.errors import MissingInputError, OccupiedOutputError
@@ -15,8 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCOPE_PROPERTY = "tickframe.scratchScope"
 
-# What Spark's writers leave in a folder, whether they finish or not.
-_TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*}"
+# What Spark's writers leave in a folder, whether they finish or not, and what ``partitions`` adds.
+_TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*,bucket=*,month=*,_buckets}"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -36,6 +37,17 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return uri.replace("s3a://", "s3://", 1)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, for readers that would resolve it from somewhere else."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.isDirectory(located)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
@@ -53,12 +65,19 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located) and len(file_system.listStatus(located)) > 0
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a small folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside a folder of bounded size; none if it does not exist."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    paths = hadoop.FileUtil.stat2Paths(file_system.listStatus(located, hadoop.GlobFilter(pattern)))
+    if len(paths) == 0:
+        return []
+    # One string, "{path,path}", crosses over from the JVM far sooner than thousands of objects.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    separator = "," + join_path(paths[0].getParent().toString(), "")
+    return sorted(f",{listing[1:-1]}".split(separator)[1:])
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
@@ -81,7 +100,7 @@ def require_replaceable(spark: SparkSession, folder: str, own_names: str = _TABL
 def overwriting(frame: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces the table in ``folder``, provided that nothing else lies there."""
     require_replaceable(frame.sparkSession, folder)
-    return frame.write.mode("overwrite")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -99,6 +118,19 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_whole_file(file_system: FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
+    """Write under a hidden name and then rename, so that no reader ever sees half the file."""
+    hidden = f"{folder}/.{uuid.uuid4().hex}.writing"
+    stream = file_system.open_output_stream(hidden, compression=None)
+    try:
+        with stream:
+            stream.writelines(text.encode() for text in texts)
+    except Exception:
+        file_system.delete_file(hidden)
+        raise
+    file_system.move(hidden, f"{folder}/{name}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text saved by ``write_note``; empty if there is none."""
     file_system, located = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Streams over arriving price files and the feed of new and corrected bars."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.columns import BAR_KEY
 from tickframe.functions.numeric import finite, is_finite
 from tickframe.functions.series import earlier, later, row_return, whole_series
+from tickframe.jobs.bar_store import BarStore
 from tickframe.operators.bars import for_tickers, stack, ticker_table, tickers_in
 from tickframe.operators.indicators import (
     LONGEST_WINDOW,
@@ -15,16 +18,17 @@ from tickframe.operators.indicators import (
     continued_indicators,
 )
 from tickframe.operators.updates import first_changes, overlay_bars, winning_versions
+from tickframe.session import task_count
 from tickframe.sources import price_files
 from tickframe.sources.folders import join_path
+from tickframe.sources.generations import Generations
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.line_files import number_lines, stream_lines
+from tickframe.sources.partitions import LISTED_KEYS, HashBuckets
 from tickframe.streaming.runner import start_stream
 
 # A series' saved tail fills the longest window before each of its last ten bars.
 _TAIL_ROWS = LONGEST_WINDOW - 1 + 10
-# Up to so many tickers, whose whole series is needed, become a filter that skips Parquet pages.
-_LISTED_TICKERS = 2_000
 
 
 def _per_ticker(spark: SparkSession, output: str, name: str, columns: str) -> KeyedTable:
@@ -71,10 +75,16 @@ def start_price_files(
     return start_stream(stream_lines(spark, folder, price_files.SUFFIX), output, load, interval)
 
 
-def _feed_table(spark: SparkSession, output: str) -> KeyedTable:
-    """Every day's winning bar. A correction can withdraw any close, so older days stay needed."""
+def _feed_table(spark: SparkSession, output: str, buckets: HashBuckets) -> KeyedTable:
+    """Every day's winning bar. A correction can withdraw any close, so older days stay needed.
+
+    The table keeps the ``buckets`` with which it was first asked for.
+    """
     schema = "ticker string, trade_date date, update_id bigint, close_price double, volume bigint"
-    return KeyedTable(spark, join_path(output, "feed_bars"), schema, BAR_KEY)
+    path = join_path(output, "feed_bars")
+    if not (noted := HashBuckets.noted_in(spark, path)):
+        buckets.note_in(spark, path)
+    return KeyedTable(spark, path, schema, BAR_KEY, buckets=noted or buckets)
 
 
 def _winning_closes(updates: DataFrame) -> DataFrame:
@@ -82,12 +92,18 @@ def _winning_closes(updates: DataFrame) -> DataFrame:
     return winning_versions(updates, values=("close_price", "volume"))
 
 
-def _stored_closes(
-    feed: KeyedTable, tickers: DataFrame, history: DataFrame | None = None
-) -> DataFrame:
-    """The feed's bars of a few tickers, over any ``history``. Without tickers nothing is read."""
-    bars = feed.read() if history is None else overlay_bars(history, feed.read())
-    return for_tickers(bars, tickers_in(tickers, _LISTED_TICKERS))
+def _stored_closes(feed: KeyedTable, rows: DataFrame, history: BarStore | None = None) -> DataFrame:
+    """The feed's bars of some rows' tickers, over any ``history``.
+
+    Only the buckets of these tickers are read, however many they are, and without any, nothing.
+    """
+    tickers = tickers_in(rows, LISTED_KEYS)
+    wanted = ticker_table(feed.spark, tickers)
+    bars = feed.read(feed.buckets.touched_by(wanted))
+    if history is not None:
+        earlier_bars = history.read_buckets(history.buckets.touched_by(wanted))
+        bars = overlay_bars(earlier_bars.select(*BAR_KEY, "close_price"), bars)
+    return for_tickers(bars, tickers)
 
 
 def start_latest_bars(
@@ -96,10 +112,11 @@ def start_latest_bars(
     """Keep each ticker's newest finite close, and its return, in ``latest_bars_table``.
 
     A batch competes with the two days in the ticker's current row. Only if it withdraws one of
-    these closes is the ticker's earlier feed read.
+    these closes is the earlier feed of the ticker's bucket read.
     """
-    feed = _feed_table(updates.sparkSession, output)
-    table = latest_bars_table(updates.sparkSession, output)
+    spark = updates.sparkSession
+    feed = _feed_table(spark, output, HashBuckets.at_least("ticker", task_count(spark)))
+    table = latest_bars_table(spark, output)
 
     def revise(winners: DataFrame, batch: int) -> None:
         changed = feed.upsert(winners, revision=batch)
@@ -132,7 +149,7 @@ def _tail_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _series_to_repair(
-    changed: DataFrame, tails: DataFrame, feed: KeyedTable, history: DataFrame
+    changed: DataFrame, tails: DataFrame, feed: KeyedTable, history: BarStore
 ) -> DataFrame:
     """The changed tickers' closes: from the tail if it fills every window, else all of them."""
     changes = first_changes(changed).join(tails, "ticker", "left")
@@ -157,24 +174,37 @@ def _tails_of(computed: DataFrame) -> DataFrame:
     )
 
 
+def _as_store(history: DataFrame | BarStore, output: str) -> BarStore:
+    if isinstance(history, BarStore):
+        return history
+    spark, root = history.sparkSession, join_path(output, "history_closes")
+    if Generations(spark, root).published():
+        return BarStore.open(spark, root)
+    return BarStore.write(history.select(*BAR_KEY, "close_price"), root)
+
+
 def start_indicators(
-    history: DataFrame, updates: DataFrame, output: str, interval: str | None = None
+    history: DataFrame | BarStore, updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``indicators_table`` current from each ticker's earliest day in the feed on.
 
     A batch rewrites its tickers' rows from the first day it touches, so a corrected close repairs
     everything after it. It runs on from each series' saved tail. ``history`` and the earlier feed
     are read only for a ticker's first update, and for a correction from before its last ten bars.
+    All three are partitioned by ticker, and a batch opens just the buckets that it needs. A history
+    that is not a ``BarStore`` yet is laid out as one in ``output`` when the stream first starts.
     """
-    spark, closes = updates.sparkSession, history.select(*BAR_KEY, "close_price")
-    feed, tails = _feed_table(spark, output), _tail_table(spark, output)
+    spark, closes = updates.sparkSession, _as_store(history, output)
+    feed = _feed_table(spark, output, closes.buckets)
+    tails = replace(_tail_table(spark, output), buckets=feed.buckets)
     table = indicators_table(spark, output)
 
     def revise(winners: DataFrame, batch: int) -> None:
         changed = feed.upsert(winners, revision=batch)
         in_tail = F.when(later("trade_date", _TAIL_ROWS).isNull(), F.col("trade_date"))
+        saved_tails = tails.read(feed.buckets.touched_by(changed))
         series = (
-            _series_to_repair(changed, tails.read(), feed, closes)
+            _series_to_repair(changed, saved_tails, feed, closes)
             .withColumn("tail_start", in_tail)
             .withColumn("tail_start", F.min("tail_start").over(whole_series()))
             .withColumn("since", F.least("first_change", "tail_start"))
@@ -202,7 +232,8 @@ def start_forecast_errors(
     bounds. A batch reads those rows and the forecast for its own dates, but no earlier bar.
     """
     spark, error = updates.sparkSession, F.col("error")
-    feed, table = _feed_table(spark, output), forecast_errors_table(spark, output)
+    feed = _feed_table(spark, output, HashBuckets("ticker", 1))
+    table = forecast_errors_table(spark, output)
     columns = "days array<struct<trade_date: date, error: double>>"
     scored = _per_ticker(spark, output, "ticker_errors", columns)
     expected = forecast.select("ticker", F.col("ds").alias("trade_date"), "yhat")
