@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tickframe.sources.generations import published_folder
 from tickframe.sources.price_files import write_price_files
 from tickframe.sources.reports import report_path
 from tickframe.sources.sentiment_files import HEADLINE_SCHEMA
@@ -53,6 +55,11 @@ def price_folder(spark, folder, **series) -> str:
     return str(folder)
 
 
+def published(spark, *root) -> Path:
+    """The generation in which a job's per-ticker files lie."""
+    return Path(published_folder(spark, str(Path(*root))))
+
+
 def column(frame: DataFrame, name: str, by=("ticker", "trade_date")) -> list:
     return [row[name] for row in frame.orderBy(*by).collect()]
 

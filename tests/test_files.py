@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.awkward_market import TEXTS
-from tests.support import bars, day, price_folder, report, rows, session_settings
+from tests.support import bars, day, price_folder, published, report, rows, session_settings
 from tickframe.errors import MissingColumnError, MissingInputError, OccupiedOutputError
 from tickframe.functions.parsing import parse_date, parse_number, parse_whole_number
 from tickframe.jobs import prices, training_sets
@@ -123,7 +123,7 @@ def test_exported_files_have_the_three_header_format(spark, output):
     history = bars(spark, AAA=[1, 0.1 + 0.2, None, 4], BBB=[1], OTHER=[1, 2])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         prices.export_price_files(history, ["AAA", "BBB", "AAA"], day(1), day(3), output)
-    folder = Path(output, "price_files")
+    folder = published(spark, output, "price_files")
     assert os.listdir(folder) == ["AAA_stock_prices.csv"]
     assert (folder / "AAA_stock_prices.csv").read_text().splitlines() == [
         "Price,Close,High,Low,Open,Volume",
@@ -142,10 +142,16 @@ def test_after_a_narrower_export_only_bars_in_range_are_loaded(spark, output):
     again = prices.export_price_files(history, ["AAA", "BBB", "MINE"], day(2), day(9), output)
     assert rows(again.select("ticker", "close_price")) == [("AAA", 3.0)]
     assert report(spark, output, "other_price_files") == [("CCC",)]
-    assert "2024-01-01" in (folder / "CCC_stock_prices.csv").read_text()
+    assert "2024-01-01" in (published(spark, folder) / "CCC_stock_prices.csv").read_text()
+    assert sorted(name[:3] for name in os.listdir(published(spark, folder))) == ["AAA", "CCC"]
+    assert report(spark, output, "price_file_changes") == [
+        ("AAA", "changed", "3", "1"),
+        ("BBB", "removed", "1", "0"),
+        ("CCC", "unchanged", "1", "1"),
+    ]
 
     prices.export_price_files(history, ["CCC"], day(2), day(9), output)
-    loaded = prices.load_price_files(spark, str(folder), output).where("ticker != 'MINE'")
+    loaded = prices.load_price_files(spark, str(folder), output)
     assert rows(loaded.select("ticker", "close_price")) == [("AAA", 3.0)]
     assert foreign.read_text() == DIRTY_FILE
 
@@ -185,7 +191,7 @@ def test_flat_files_without_a_close_are_reported(spark, tmp_path, output):
 def test_indicator_files_are_headed_and_in_date_order(spark, tmp_path, output):
     folder = price_folder(spark, tmp_path / "prices", AAA=range(1, 13), BBB=[1])
     prices.trend_indicator_report(spark, folder, output, tickers=["AAA"])
-    [path] = Path(output, "indicator_files").iterdir()
+    [path] = published(spark, output, "indicator_files").iterdir()
     header, *lines = path.read_text().splitlines()
     assert path.name == "AAA_stock_with_indicators.csv"
     assert header.startswith("trade_date,close_price") and header.endswith("ema_50,rsi")

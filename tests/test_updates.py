@@ -3,14 +3,22 @@
 import os
 import shutil
 from dataclasses import replace
-from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bars, day, measured_work, report, rows, run_sql
+from tests.support import (
+    assert_same_rows,
+    bars,
+    day,
+    measured_work,
+    published,
+    report,
+    rows,
+    run_sql,
+)
 from tickframe.errors import MissingInputError
 from tickframe.jobs import current_forecasts, panel
 from tickframe.models import additive
@@ -138,12 +146,12 @@ def test_updates_in_any_order_give_the_same_history_and_panel(spark, awkward_dir
     combined = read_csv_table(spark, f"{output}/{panel.COMBINED_PANEL}", refreshed.schema)
     assert_same_rows(combined, refreshed)
     files, expected = (
-        {path.name: pd.read_csv(path) for path in Path(folder, panel.PANEL_FILES).iterdir()}
-        for folder in (output, rebuilt)
+        {one.name: pd.read_csv(one) for one in published(spark, run, panel.PANEL_FILES).iterdir()}
+        for run in (output, rebuilt)
     )
     for name, content in expected.items():
         pd.testing.assert_frame_equal(files.pop(name), content, rtol=1e-9)
-    assert "LEN52_historical.csv" in files and all(left.empty for left in files.values())
+    assert "LEN52_historical.csv" not in expected and not files
 
 
 def test_a_panel_for_a_period_ignores_earlier_bars_also_when_refreshed(spark, output):
@@ -182,7 +190,7 @@ def test_preparing_the_panel_twice_leaves_the_same_files_and_report(spark, outpu
         prepared = panel.prepare_panel(history, ["AAA", "SHORT", "NONE"], output)
     combined = read_csv_table(spark, f"{output}/{panel.COMBINED_PANEL}", prepared.schema)
     assert rows(combined) == rows(prepared)
-    folder = Path(output, panel.PANEL_FILES)
+    folder = published(spark, output, panel.PANEL_FILES)
     assert os.listdir(folder) == ["AAA_historical.csv"]
     assert len((folder / "AAA_historical.csv").read_text().splitlines()) == 1 + 3
     assert report(spark, output, "panel_rows") == [

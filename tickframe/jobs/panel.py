@@ -33,9 +33,10 @@ from tickframe.operators.updates import (
 from tickframe.sources.csv_tables import write_csv_table
 from tickframe.sources.folders import join_path, read_note, write_note
 from tickframe.sources.keyed_table import KeyedTable
-from tickframe.sources.named_files import has_file_name, write_per_ticker
+from tickframe.sources.named_files import has_file_name
 from tickframe.sources.reports import write_report
 from tickframe.sources.tables import BAR_SCHEMA, save_table
+from tickframe.sources.ticker_files import TickerFiles
 
 PANEL_FILES, PANEL_SUFFIX = "panel_files", "_historical.csv"
 COMBINED_PANEL = "panel_combined"
@@ -70,13 +71,10 @@ def _store_panel(bars: DataFrame, output: str, first_day: date | None) -> DataFr
 
 def _publish(panel: DataFrame, output: str, changed: Tickers | None = None) -> None:
     """Write ``panel_combined``, and the ``panel_files`` of the changed tickers, by default all."""
-    write_per_ticker(
-        for_tickers(panel, changed),
-        join_path(output, PANEL_FILES),
-        PANEL_SUFFIX,
-        manifest=join_path(output, "written_panel_files"),
-        covered=None if changed is None else ticker_table(panel.sparkSession, changed),
-    )
+    spark = panel.sparkSession
+    files = TickerFiles(spark, join_path(output, PANEL_FILES), PANEL_SUFFIX)
+    covered = None if changed is None else ticker_table(spark, changed)
+    files.publish(for_tickers(panel, changed), covered=covered)
     write_csv_table(panel, join_path(output, COMBINED_PANEL))
 
 

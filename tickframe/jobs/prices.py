@@ -15,52 +15,52 @@ from tickframe.operators.bars import (
 )
 from tickframe.operators.indicators import trend_indicators
 from tickframe.sources import any_files, flat_files, price_files
-from tickframe.sources.folders import exists, has_entries, join_path
+from tickframe.sources.folders import has_entries, join_path
 from tickframe.sources.line_files import read_lines
-from tickframe.sources.named_files import (
-    has_file_name,
-    tickers_in_manifest,
-    tickers_with_files,
-    write_per_ticker,
-)
+from tickframe.sources.named_files import has_file_name
 from tickframe.sources.reports import write_report
 from tickframe.sources.tables import save_table
+from tickframe.sources.ticker_files import TickerFiles
 
 PRICE_FILES = "price_files"
-EXPORTED_FILES = "exported_files"
 UNNAMEABLE = "tickers_without_file_name"
 INDICATOR_FILES, INDICATOR_SUFFIX = "indicator_files", "_stock_with_indicators.csv"
 
 
+def exported_files(spark: SparkSession, output: str) -> TickerFiles:
+    return TickerFiles(spark, join_path(output, PRICE_FILES), price_files.SUFFIX)
+
+
 def export_price_files(
     bars: DataFrame, tickers: Tickers, start: date, end: date, output: str
 ) -> DataFrame:
-    """Write each ticker's adjusted bars from ``start`` up to ``end`` as a file in ``price_files``.
+    """Publish each ticker's adjusted bars from ``start`` up to ``end`` as a file in ``price_files``.
 
-    A rerun replaces the requested tickers' files; one that has no bars now keeps just its header.
-    Files of other tickers stay as they are, and are reported as ``other_price_files``. Tickers that
-    get no bars are reported as ``tickers_without_data`` or ``tickers_without_file_name``. Returns
-    the exported bars, incomplete ones included, as read back from the files.
+    A rerun replaces the requested tickers' files, and one that has no bars now has no file. Other
+    tickers keep theirs, and are reported as ``other_price_files``; ``price_file_changes`` compares
+    all with the run before. Tickers that get no bars are reported as ``tickers_without_data`` or
+    ``tickers_without_file_name``. Returns the exported bars, incomplete ones included, as read back
+    from the files.
     """
-    spark, folder = bars.sparkSession, join_path(output, PRICE_FILES)
-    is_rerun = exists(spark, folder)
-    requested = ticker_table(spark, tickers)
+    spark, files = bars.sparkSession, exported_files(bars.sparkSession, output)
+    requested, earlier = ticker_table(spark, tickers), files.generations.published()
     adjusted = adjust_prices(select_bars(bars, tickers, start, end))
-    price_files.write_price_files(adjusted, folder, join_path(output, EXPORTED_FILES), requested)
+    price_files.publish_price_files(adjusted, files.root, requested)
     exported, nameable = exported_tickers(spark, output), has_file_name(price_files.SUFFIX)
     write_report(requested.where(nameable).subtract(exported), output, "tickers_without_data")
     write_report(requested.where(~nameable), output, UNNAMEABLE, warn=True)
-    read_back = price_files.read_exported_bars(spark, folder)
-    if not is_rerun:
+    read_back = price_files.read_exported_bars(spark, files.root)
+    if not earlier:
         return read_back
-    present = tickers_with_files(spark, folder, price_files.SUFFIX)
-    write_report(present.subtract(requested), output, "other_price_files")
+    carried = files.manifest().where("origin = 'carried'").select("ticker")
+    write_report(carried, output, "other_price_files")
+    write_report(files.changes_since(earlier[-1]), output, "price_file_changes")
     return for_tickers(read_back, exported)
 
 
 def exported_tickers(spark: SparkSession, output: str) -> DataFrame:
     """The tickers whose files the latest export wrote."""
-    return tickers_in_manifest(spark, join_path(output, EXPORTED_FILES), price_files.SUFFIX)
+    return exported_files(spark, output).manifest().where("origin = 'written'").select("ticker")
 
 
 def _tally(spark: SparkSession, folder: str, tickers: Tickers | None) -> DataFrame:
@@ -116,16 +116,11 @@ def import_price_files(spark: SparkSession, path: str, output: str) -> DataFrame
 def trend_indicator_report(
     spark: SparkSession, folder: str, output: str, tickers: Tickers | None = None
 ) -> DataFrame:
-    """Add the trend indicators to a folder of price files and write one CSV for each ticker."""
+    """Add the trend indicators to a folder of price files and publish one CSV for each ticker."""
     bars = price_files.price_bars(_tally(spark, folder, tickers))
     report = save_table(trend_indicators(bars), join_path(output, "trend_indicators"))
-    write_per_ticker(
-        report,
-        join_path(output, INDICATOR_FILES),
-        INDICATOR_SUFFIX,
-        manifest=join_path(output, "written_indicator_files"),
-        covered=None if tickers is None else ticker_table(spark, tickers),
-    )
+    files = TickerFiles(spark, join_path(output, INDICATOR_FILES), INDICATOR_SUFFIX)
+    files.publish(report, covered=None if tickers is None else ticker_table(spark, tickers))
     unnameable = ticker_table(spark, report).where(~has_file_name(INDICATOR_SUFFIX))
     write_report(unnameable, output, UNNAMEABLE, warn=True)
     return report

@@ -26,6 +26,18 @@ def export_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exported files the feed's corrections add or change: all that a mirror must fetch."""
+    history, output = inputs.bars(spark, data_dir), scratch_folder(spark, "export")
+    request = inputs.watchlist(spark, data_dir), inputs.EXPORT_START, inputs.EXPORT_END, output
+    files = prices.exported_files(spark, output)
+    prices.export_price_files(history, *request)
+    mirrored = files.folder()
+    corrections = winning_versions(read_table(spark, data_dir, "bar_updates"))
+    prices.export_price_files(overlay_bars(history, corrections), *request)
+    return files.changes_since(mirrored)
+
+
 def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, complete bars in the downloaded price files."""
     folder = inputs.price_folder(spark, data_dir)

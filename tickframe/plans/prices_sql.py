@@ -169,9 +169,26 @@ UNION ALL BY NAME
 SELECT *, 'flat_file' AS source FROM ({LOAD_FLAT_FILES})
 """
 
-EXPORT_PRICE_FILES = f"""
-SELECT ticker, trade_date, close_price, high_price, low_price, open_price, volume
-FROM ({_adjusted(BARS)}) WHERE trade_date >= '2024-07-16' AND trade_date < '2025-07-16'
+
+def _exported(bars: str) -> str:
+    return f"""
+    SELECT ticker, trade_date, close_price, high_price, low_price, open_price, volume
+    FROM ({_adjusted(bars)}) WHERE trade_date >= '2024-07-16' AND trade_date < '2025-07-16'
+    """
+
+
+EXPORT_PRICE_FILES = _exported(BARS)
+
+_FILE_CONTENT = "ticker, count(*) AS bars, list(bar::VARCHAR ORDER BY trade_date) AS lines"
+
+PRICE_FILE_CHANGES = f"""
+WITH earlier AS (SELECT {_FILE_CONTENT} FROM ({EXPORT_PRICE_FILES}) bar GROUP BY ticker),
+later AS (SELECT {_FILE_CONTENT} FROM ({_exported(MERGED_BARS)}) bar GROUP BY ticker)
+SELECT ticker,
+       CASE WHEN earlier.bars IS NULL THEN 'added' WHEN later.bars IS NULL THEN 'removed'
+            WHEN earlier.lines = later.lines THEN 'unchanged' ELSE 'changed' END AS change,
+       coalesce(earlier.bars, 0) AS rows_before, coalesce(later.bars, 0) AS rows_after
+FROM earlier FULL JOIN later USING (ticker)
 """
 
 _RECENT_BARS = f"""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickframe.errors import MissingInputError
 from tickframe.sources.folders import has_entries, require_path
+from tickframe.sources.generations import published_folder
 from tickframe.sources.named_files import escape_name, scanned_name, write_named_files
 from tickframe.sources.tables import file_stream
 
@@ -106,8 +107,10 @@ def read_lines(
     """The numbered lines of a file, or of the files in a folder, whose names end in ``suffix``.
 
     With ``stems``, only files named ``STEM<suffix>`` are opened. An empty folder has no lines, but
-    one that holds only other names is a mistake.
+    one that holds only other names is a mistake. Of a folder with generations, the published one is
+    read.
     """
+    folder = published_folder(spark, folder)
     require_path(spark, folder, f"the *{suffix} files")
     scanned = _scan(spark.read, folder, suffix)
     if scanned.isEmpty() and has_entries(spark, folder):
@@ -121,6 +124,10 @@ def read_lines(
 
 
 def stream_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The lines of arriving files. Pass each micro-batch to ``number_lines``."""
+    """The lines of arriving files. Pass each micro-batch to ``number_lines``.
+
+    Of a folder with generations, the one that is published when the stream starts is watched.
+    """
+    folder = published_folder(spark, folder)
     require_path(spark, folder, f"the folder for *{suffix} files")
     return _scan(file_stream(spark), folder, suffix)

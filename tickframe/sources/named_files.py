@@ -6,21 +6,20 @@ never sees half a file, and a retried task replaces a file with the same content
 folder are left alone.
 """
 
-import uuid
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import ColumnOrName, as_column
 from tickframe.session import task_count
-from tickframe.sources.folders import arrow_uri, exists, make_folder, overwriting, require_path
-from tickframe.sources.tables import small_table
+from tickframe.sources.folders import arrow_uri, make_folder, overwriting, write_whole_file
 
 # Characters that are not safe in a path, because they separate or, in a file stream, match names.
 _UNSAFE_CHARACTERS = "%/:\\*?[]{}\0\r\n"
@@ -28,7 +27,8 @@ _UNSAFE_CHARACTERS = "%/:\\*?[]{}\0\r\n"
 _HIDING_CHARACTERS = "._"
 # The limit of local file systems and of HDFS.
 _LONGEST_NAME_BYTES = 255
-_NAME_SCHEMA = "stored_name string"
+
+MANIFEST_SCHEMA = "stored_name string, data_lines bigint, sha256 string"
 
 
 def escape_name(name: ColumnOrName) -> Column:
@@ -65,16 +65,22 @@ def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]
         raise EOFError("The rows ended in the middle of a file.")
 
 
-def _publish(file_system: FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
-    hidden = f"{folder}/.{uuid.uuid4().hex}.writing"
-    stream = file_system.open_output_stream(hidden, compression=None)
-    try:
-        with stream:
-            stream.writelines(text.encode() for text in texts)
-    except Exception:
-        file_system.delete_file(hidden)
-        raise
-    file_system.move(hidden, f"{folder}/{name}")
+def _write_file(
+    file_system: FileSystem, folder: str, name: str, header: str, chunks: Iterable[str]
+) -> dict:
+    """Write one file, and return its row of the manifest."""
+    digest, line_counts = hashlib.sha256(), []
+
+    def texts() -> Iterator[str]:
+        yield header
+        digest.update(header.encode())
+        for chunk in chunks:
+            yield chunk
+            digest.update(chunk.encode())
+            line_counts.append(chunk.count("\n"))
+
+    write_whole_file(file_system, folder, name, texts())
+    return {"stored_name": name, "data_lines": sum(line_counts), "sha256": digest.hexdigest()}
 
 
 def write_named_files(
@@ -88,7 +94,7 @@ def write_named_files(
     """Write one file for each ``stored_name`` in ``rows``: ``header(name)``, then a line per row.
 
     A line is the ``fields`` joined by commas, unquoted, with numbers in full precision and nulls
-    empty. If ``manifest`` is a path, the table there is overwritten with the names written.
+    empty. If ``manifest`` is a path, the table there is overwritten with a row for each file.
     """
     spark = rows.sparkSession
     make_folder(spark, folder)
@@ -96,11 +102,12 @@ def write_named_files(
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        written = []
-        for name, chunks in groupby(_text_chunks(batches), key=itemgetter(0)):
-            _publish(file_system, root, name, chain([header(name)], map(itemgetter(1), chunks)))
-            written.append(name)
-        yield pa.record_batch({"stored_name": pa.array(written, pa.string())})
+        written = [
+            _write_file(file_system, root, name, header(name), map(itemgetter(1), chunks))
+            for name, chunks in groupby(_text_chunks(batches), key=itemgetter(0))
+        ]
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
 
     values = {f"field_{i}": as_column(field) for i, field in enumerate(fields)}
     next_row = F.lead("stored_name").over(Window.partitionBy("stored_name").orderBy(order_by))
@@ -109,7 +116,7 @@ def write_named_files(
         .withColumns({**values, "ends_file": next_row.isNull()})
         .sortWithinPartitions("stored_name", order_by)
         .select("stored_name", *values, "ends_file")
-        .mapInArrow(write_partition, _NAME_SCHEMA)
+        .mapInArrow(write_partition, MANIFEST_SCHEMA)
     )
     if manifest:
         overwriting(names, manifest).parquet(manifest)
@@ -126,64 +133,22 @@ def has_file_name(suffix: str) -> Column:
     return (F.col("ticker") != "") & (F.octet_length(_stored_name(suffix)) <= _LONGEST_NAME_BYTES)
 
 
-def _listed_names(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        return small_table(spark, _NAME_SCHEMA)
-    return spark.read.schema(_NAME_SCHEMA).parquet(path)
-
-
-def _rewrite_without_rows(names: DataFrame, folder: str, header: Callable[[str], str]) -> None:
-    uri = arrow_uri(names.sparkSession, folder)
-
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name in batch["stored_name"].to_pylist():
-                if file_system.get_file_info(f"{root}/{name}").is_file:
-                    _publish(file_system, root, name, [header(name)])
-            yield batch
-
-    names.mapInArrow(rewrite, _NAME_SCHEMA).write.format("noop").mode("append").save()
-
-
 def write_per_ticker(
     series: DataFrame,
     folder: str,
     suffix: str,
     header: Callable[[str], str] | None = None,
     manifest: str | None = None,
-    covered: DataFrame | None = None,
 ) -> None:
     """Write one CSV file ``TICKER<suffix>`` of each ticker's dates and numbers, in date order.
 
     ``header`` turns a file's name into its header lines; the default is one line of column names.
     Tickers that fail ``has_file_name`` are left out, for the caller to report.
-
-    The table at ``manifest`` lists the files written. With it a rerun leaves no outdated rows:
-    where a ``covered`` ticker, by default any, has lost all its rows, the file that an earlier run
-    wrote for it is replaced by a bare header. No file is ever removed.
     """
-    spark, columns = series.sparkSession, [name for name in series.columns if name != "ticker"]
+    columns = [name for name in series.columns if name != "ticker"]
     header = header or (lambda name: ",".join(columns) + "\n")
-    earlier = f"{manifest}_earlier"
-    is_rerun = manifest and (exists(spark, manifest) or exists(spark, earlier))
-    if is_rerun:
-        unnoted = _listed_names(spark, manifest).subtract(_listed_names(spark, earlier))
-        unnoted.write.mode("append").parquet(earlier)
     named = series.where(has_file_name(suffix)).select("*", _stored_name(suffix))
     write_named_files(named, folder, "trade_date", columns, header, manifest)
-    if is_rerun:
-        outdated = _listed_names(spark, earlier).subtract(_listed_names(spark, manifest))
-        if covered is not None:
-            outdated = outdated.intersect(covered.select(_stored_name(suffix)))
-        _rewrite_without_rows(outdated, folder, header)
-
-
-def tickers_in_manifest(spark: SparkSession, manifest: str, suffix: str) -> DataFrame:
-    """The tickers whose rows one call of ``write_per_ticker`` wrote."""
-    require_path(spark, manifest, f"the list of *{suffix} files")
-    ticker = ticker_of(unescape_name("stored_name"), suffix).alias("ticker")
-    return _listed_names(spark, manifest).select(ticker)
 
 
 def ticker_of(file_name: ColumnOrName, suffix: str) -> Column:
@@ -197,10 +162,3 @@ def scanned_name(name: ColumnOrName) -> Column:
     """The original of a file name as a scan reports it: escaped once more, as part of a URI."""
     name = as_column(name)
     return F.when(name.contains("%"), unescape_name(unescape_name(name))).otherwise(name)
-
-
-def tickers_with_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The tickers that have a file ``TICKER<suffix>``, from a listing alone."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"?*{suffix}").load(folder)
-    names = files.select(scanned_name("_metadata.file_name").alias("file_name"))
-    return names.select(ticker_of("file_name", suffix).alias("ticker"))

@@ -15,8 +15,10 @@ from tickframe.functions.parsing import (
     split_fields,
 )
 from tickframe.sources.folders import require_path
+from tickframe.sources.generations import published_folder
 from tickframe.sources.line_files import LINES_PER_FILE, read_lines
 from tickframe.sources.named_files import scanned_name, ticker_of, write_per_ticker
+from tickframe.sources.ticker_files import TickerFiles
 
 SUFFIX = "_stock_prices.csv"
 
@@ -131,24 +133,28 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return price_bars(tally_price_lines(read_lines(spark, folder, SUFFIX)))
 
 
-def write_price_files(
-    bars: DataFrame, folder: str, manifest: str | None = None, covered: DataFrame | None = None
-) -> None:
-    """Write one price file per ticker; ``write_per_ticker`` explains the last two arguments."""
+def _header(name: str) -> str:
+    return HEADER.format(" ".join(unquote(name.removesuffix(SUFFIX)).splitlines()))
 
-    def header(name: str) -> str:
-        return HEADER.format(" ".join(unquote(name.removesuffix(SUFFIX)).splitlines()))
 
-    write_per_ticker(bars.select("ticker", *FIELDS), folder, SUFFIX, header, manifest, covered)
+def write_price_files(bars: DataFrame, folder: str) -> None:
+    """Write one price file per ticker straight into a folder, such as one that a stream watches."""
+    write_per_ticker(bars.select("ticker", *FIELDS), folder, SUFFIX, _header)
+
+
+def publish_price_files(bars: DataFrame, root: str, covered: DataFrame | None = None) -> None:
+    """Publish one price file per ticker as a new generation; see ``TickerFiles.publish``."""
+    files = TickerFiles(bars.sparkSession, root, SUFFIX)
+    files.publish(bars.select("ticker", *FIELDS), _header, covered)
 
 
 def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bar in files from ``write_price_files``, empty fields as nulls.
+    """Every bar in files that this module wrote or published, empty fields as nulls.
 
     Such files hold no junk and no repeats, so this is a plain CSV scan without a shuffle.
     """
     require_path(spark, folder, "the exported price files")
     reader = spark.read.schema(_FIELD_SCHEMA).option("pathGlobFilter", f"?*{SUFFIX}")
-    rows = reader.csv(folder).where(F.col("trade_date").isNotNull())
+    rows = reader.csv(published_folder(spark, folder)).where(F.col("trade_date").isNotNull())
     named = rows.withColumn("file_name", scanned_name("_metadata.file_name"))
     return named.select(ticker_of("file_name", SUFFIX).alias("ticker"), *FIELDS)
