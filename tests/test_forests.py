@@ -85,6 +85,17 @@ def test_saved_forests_forecast_like_fresh_ones(spark, output):
     assert rows(coming) == [(1, 197, 10.0), (2, 197, 14.0), (3, 197, 11.0)]
 
 
+def test_saved_forests_need_no_catalog_and_outlive_their_retraining(spark, output):
+    series = complete_series(bars(spark, AAA=CYCLE * 2))
+    first = forests.train_forests(series, output, horizon=1)
+    # A new session starts without this entry.
+    spark.sql(f"DROP TABLE {first.name}")
+    reopened = forests.saved_forests(spark, output)
+    assert forests.train_forests(series.limit(0), output).read().count() == 0
+    assert forests.forecast_with_saved_forests(series, output).count() == 0
+    assert rows(reopened.for_rows(series).select("ticker", "horizon")) == [("AAA", 1)]
+
+
 def test_depth_is_chosen_without_the_test_period(spark, output):
     history = CYCLE * 25
     series = bars(spark, AAA=history, CHANGED=history[:-45] + [999] * 45, SHORT=range(7))

@@ -10,17 +10,30 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.support import assert_same_rows, day, measured_work, rows, run_sql, session_settings
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    bars,
+    day,
+    measured_work,
+    rows,
+    run_sql,
+    session_settings,
+)
+from tickframe.columns import BAR_VALUES
 from tickframe.errors import OccupiedOutputError
 from tickframe.jobs.forests import train_forests
 from tickframe.models.forest import ForestSettings, predict_with_forests
-from tickframe.operators.bars import close_series, complete_rows, complete_series
+from tickframe.models.kernels import trees
+from tickframe.models.model_table import ModelTable
+from tickframe.operators.bars import close_series, complete_rows, complete_series, tag_rows
 from tickframe.operators.indicators import technical_indicators
 from tickframe.operators.updates import winning_versions
 from tickframe.plans import forecasts, inputs, streams_sql
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.line_files import write_lines
+from tickframe.sources.partitions import HashBuckets
 from tickframe.sources.tables import SCHEMAS, materialize, read_table, small_table, stream_table
 from tickframe.streaming import forests, news, prices
 
@@ -242,7 +255,38 @@ def test_served_forests_predict_each_winning_bar_as_a_batch_would(
     assert_same_rows(
         *(one.select("ticker", "trade_date", "update_id") for one in (served, winners))
     )
-    both = served.where("status = 'ok'"), predict_with_forests(complete_rows(winners), saved)
+    both = served.where("status = 'ok'"), predict_with_forests(complete_rows(winners), saved.read())
     assert_same_rows(*(one.select("ticker", "trade_date", "predicted") for one in both))
     without = served.where("status = 'no_model'").select("ticker", "train_rows").distinct()
     assert rows(without) == [("LEN2", 0), ("NEW", 0)]
+
+
+@pytest.mark.parametrize("wanted", [1, 220], ids=["listed tickers", "many tickers"])
+def test_a_batch_opens_only_its_buckets_of_forests_and_shuffles_none(
+    spark, tmp_path, output, wanted
+):
+    # Padded copies of one small forest stand in for a market's large ones.
+    trained = train_forests(bars(spark, T=range(20)), output, settings=ForestSettings(trees=2))
+    padding = np.random.default_rng(0).bytes(trees.NODE.itemsize * 2000)
+    tickers = spark.range(1000).selectExpr("concat('T', id) AS ticker", "id AS update_id")
+    copied = trained.read().drop("ticker", "failure").first().asDict()
+    copied |= {"nodes": copied["nodes"] + padding, "failure": F.lit(None).cast("string")}
+    buckets = HashBuckets("ticker", 4)
+    models = tag_rows(tickers.select("ticker").repartition(4, "ticker"), **copied)
+    saved = ModelTable.write(models, str(tmp_path / "forests"), buckets)
+    values = dict.fromkeys(BAR_VALUES, 5.0) | {"volume": 2**40, "trade_date": day(0)}
+    updates = tag_rows(tickers.where(buckets.number() == 3).limit(wanted), **values)
+    updates.write.parquet(str(tmp_path / "bar_updates.parquet"))
+
+    cluster = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "6"}
+    with session_settings(spark, cluster), measured_work(spark) as work:
+        feed = stream_table(spark, str(tmp_path), "bar_updates")
+        forests.start_forest_predictions(saved, feed, output).awaitTermination()
+    served = forests.forest_predictions_table(spark, output).read()
+    assert rows(served.groupBy("status").count()) == [("ok", wanted)]
+    assert work["bytes_shuffled"] < wanted * len(padding) / 10
+    with session_settings(spark, cluster):
+        needed = saved.for_rows(served.cache())
+        with measured_work(spark) as work:
+            assert needed.count() == wanted
+    assert work["rows_read"] < 300

@@ -257,7 +257,8 @@ def forest(run: _Run) -> DataFrame:
 def forest_train(run: _Run) -> DataFrame:
     """Train and save a random forest per price file."""
     horizon, settings = run.options.bars_ahead, run.settings(ForestSettings)
-    return forests.train_forests(run.file_bars(), run.output, horizon, settings).drop("nodes")
+    saved = forests.train_forests(run.file_bars(), run.output, horizon, settings)
+    return saved.read().drop("nodes")
 
 
 @_job("prices", "tickers")

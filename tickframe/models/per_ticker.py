@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 from tickframe.session import task_count
 
 
-def spread_tickers(rows: DataFrame) -> DataFrame:
-    """Deal tickers over the whole cluster, however few bytes they are."""
-    return rows.repartition(task_count(rows.sparkSession), "ticker")
+def spread_tickers(rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Deal tickers over the whole cluster, however few bytes they are, or into so many buckets.
+
+    Rows that already lie in those buckets are not moved.
+    """
+    return rows.repartition(buckets or task_count(rows.sparkSession), "ticker")
 
 
 def reuse_freed_memory() -> None:
@@ -29,7 +32,11 @@ def reuse_freed_memory() -> None:
 
 
 def fit_each_ticker(
-    rows: DataFrame, fit: Callable[[pd.DataFrame], pd.DataFrame], schema: str, waves: int = 1
+    rows: DataFrame,
+    fit: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    waves: int = 1,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Call ``fit`` on each ticker's rows in date order; its result has the columns of ``schema``.
 
@@ -37,7 +44,8 @@ def fit_each_ticker(
     others: it gets a single row with the reason in ``failure``.
 
     A fit costs in proportion to its rows, so tickers are dealt in ranges of equal row counts. More
-    ``waves`` of tasks shorten the wait for the last one, and lose less when an executor does.
+    ``waves`` of tasks shorten the wait for the last one, and lose less when an executor does. With
+    ``buckets``, each task fits one bucket of a ``ModelTable`` instead.
     """
     result = StructType.fromDDL(f"ticker string, {schema}, failure string")
     columns = result.fieldNames()
@@ -52,7 +60,10 @@ def fit_each_ticker(
             return pd.DataFrame([failed])
         return fitted if fitted.empty else fitted.assign(ticker=ticker, failure=None)[columns]
 
-    dealt = rows.repartitionByRange(waves * task_count(rows.sparkSession), "ticker")
+    if buckets:
+        dealt = spread_tickers(rows, buckets)
+    else:
+        dealt = rows.repartitionByRange(waves * task_count(rows.sparkSession), "ticker")
     return dealt.groupBy("ticker").applyInPandas(guarded, result)
 
 
@@ -61,11 +72,13 @@ def apply_each_model(
     models: DataFrame,
     apply: Callable[[pd.DataFrame, pd.Series], pd.DataFrame],
     schema: StructType,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Call ``apply`` on each ticker's rows in date order and its one row of ``models``.
 
     Grouping both sides sends a model to its task once, where a join would copy it onto every row.
-    Tickers missing on either side give nothing.
+    Tickers missing on either side give nothing. If the models come from a ``ModelTable`` with so
+    many ``buckets``, only the rows are shuffled.
     """
 
     def paired(series: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
@@ -75,8 +88,8 @@ def apply_each_model(
         return applied[schema.fieldNames()]
 
     # The new name keeps the two keys apart when rows and models descend from the same table.
-    keyed_models = spread_tickers(models).withColumnRenamed("ticker", "model_ticker")
-    groups = spread_tickers(rows).groupBy("ticker").cogroup(keyed_models.groupBy("model_ticker"))
+    keyed = spread_tickers(models, buckets).withColumnRenamed("ticker", "model_ticker")
+    groups = spread_tickers(rows, buckets).groupBy("ticker").cogroup(keyed.groupBy("model_ticker"))
     return groups.applyInPandas(paired, schema)
 
 
