@@ -25,6 +25,7 @@ from tickframe.jobs import (
     trends,
 )
 from tickframe.jobs.bar_store import BAR_STORE, BarStore
+from tickframe.jobs.news_index import NEWS_INDEX, NewsIndex
 from tickframe.models.additive import FORECAST_DAYS
 from tickframe.models.classifiers import WordWeights, onnx_classifier
 from tickframe.models.forest import ForestSettings
@@ -61,6 +62,9 @@ _OPTIONS = {
     "tickers": {"nargs": "+", "help": "default: the watchlist, or every price file"},
     "start": {"required": True, "type": date.fromisoformat, "help": "first day"},
     "end": {"required": True, "type": date.fromisoformat, "help": "day after the last"},
+    "since": {"type": date.fromisoformat, "help": "first day; default: no limit"},
+    "through": {"type": date.fromisoformat, "help": "last day; default: no limit"},
+    "compact": {"type": int, "metavar": "KEEP", "help": "then merge the loads after the first KEEP"},
     "months": {"type": int, "help": "use only the last so many months; default: all history"},
     "topics": {"nargs": "+", "default": MARKET_TOPICS, "help": "market-wide search terms"},
     "path": {"required": True, "help": "a price file of any name, or a folder of them"},
@@ -223,6 +227,24 @@ def score_news(run: _Run) -> DataFrame:
     )
 
 
+@_job("data", "compact")
+def index_news(run: _Run) -> DataFrame:
+    """Add the articles that are not indexed yet to the index from terms to articles."""
+    index = NewsIndex(run.spark, join_path(run.output, NEWS_INDEX))
+    index.add(run.table("articles"))
+    if run.options.compact is not None:
+        index.compact(run.options.compact)
+    return index.postings()
+
+
+@_job("data", "tickers", "since", "through")
+def search_news(run: _Run) -> DataFrame:
+    """Look tickers up in the saved index."""
+    index = NewsIndex(run.spark, join_path(run.output, NEWS_INDEX))
+    found = index.search(run.tickers(), run.options.since, run.options.through)
+    return save_table(found, join_path(run.output, "found_headlines"))
+
+
 @_job("news")
 def train_classifier(run: _Run) -> DataFrame:
     """Learn a light headline classifier from the scored archive."""

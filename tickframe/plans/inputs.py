@@ -15,6 +15,8 @@ from tickframe.sources.tables import materialize, read_table, stream_table
 EXPORT_START, EXPORT_END = date(2024, 7, 16), date(2025, 7, 16)
 RUN_DATE = date(2025, 8, 29)
 PERIOD_MONTHS = 24
+# What arrived before this day is a store's first load, and the rest is added to it.
+SECOND_LOAD = date(2025, 7, 16)
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickframe.columns import SENTIMENT_CLASSES
 from tickframe.functions.text import words
 from tickframe.jobs import news as news_jobs
+from tickframe.jobs.news_index import NewsIndex
 from tickframe.models.classifiers import MAX_TOKENS
 from tickframe.operators import news, scoring, sentiment, sketches
 from tickframe.plans import inputs
@@ -40,6 +41,26 @@ def search_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.search_headlines(english, inputs.watchlist(spark, data_dir))
 
 
+def _news_index(spark: SparkSession, data_dir: str) -> NewsIndex:
+    index = NewsIndex(spark, scratch_folder(spark, "news-index"))
+    articles = inputs.articles(spark, data_dir)
+    is_early = F.col("received_at") < F.lit(inputs.SECOND_LOAD).cast("timestamp_ntz")
+    index.add(articles.where(is_early))
+    index.add(articles.where(~is_early))
+    return index
+
+
+def index_news_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved index from terms to English articles, built in one load and extended by another."""
+    return _news_index(spark, data_dir).postings()
+
+
+def search_news_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist's recent articles, looked up in the saved index instead of the archive."""
+    period = news.lookback_start(inputs.RUN_DATE), inputs.RUN_DATE
+    return _news_index(spark, data_dir).search(inputs.watchlist(spark, data_dir), *period)
+
+
 def rank_headlines_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watchlist ticker's hundred most relevant English articles."""
     english = news.english_articles(inputs.articles(spark, data_dir))

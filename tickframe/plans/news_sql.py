@@ -34,6 +34,21 @@ JOIN texts USING (article_id)
 GROUP BY ALL
 """
 
+INDEX_NEWS_ARCHIVE = f"""
+WITH texts AS ({_SYMBOLS}),
+runs AS (
+    SELECT article_id, published_date, unnest(in_title) AS term, true AS titled FROM texts
+    UNION ALL
+    SELECT article_id, published_date, unnest(in_description), false FROM texts)
+SELECT term, article_id, published_date, count(*) FILTER (titled)::INT AS title_mentions,
+       count(*) FILTER (NOT titled)::INT AS description_mentions
+FROM runs GROUP BY ALL
+"""
+
+SEARCH_NEWS_INDEX = f"""
+SELECT * FROM ({SEARCH_HEADLINES}) WHERE published_date BETWEEN '2025-06-15' AND '2025-08-29'
+"""
+
 RANK_HEADLINES_BY_RELEVANCE = f"""
 WITH lengths AS (
     SELECT article_id,
