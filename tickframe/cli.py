@@ -26,13 +26,15 @@ from tickframe.jobs import (
 )
 from tickframe.jobs.bar_store import BAR_STORE, BarStore
 from tickframe.jobs.news_index import NEWS_INDEX, NewsIndex
+from tickframe.jobs.sentiment_totals import SENTIMENT_TOTALS, SentimentTotals
 from tickframe.models.additive import FORECAST_DAYS
 from tickframe.models.classifiers import WordWeights, onnx_classifier
 from tickframe.models.forest import ForestSettings
 from tickframe.models.pooled_sequence import PooledSettings
 from tickframe.models.sequence import SequenceSettings
-from tickframe.operators.bars import Tickers
+from tickframe.operators.bars import Tickers, stored_closes
 from tickframe.operators.datasets import BARS_AHEAD
+from tickframe.operators.fusion import join_daily_totals
 from tickframe.operators.news import MARKET_TOPICS
 from tickframe.operators.scoring import Classifier
 from tickframe.operators.updates import overlay_bars, winning_versions
@@ -251,6 +253,24 @@ def train_classifier(run: _Run) -> DataFrame:
     return news.train_headline_classifier(run.headlines(), run.output)
 
 
+@_job("news", "compact")
+def add_sentiment(run: _Run) -> DataFrame:
+    """Add a delivery of scored headlines to the stored daily totals."""
+    totals = SentimentTotals(run.spark, join_path(run.output, SENTIMENT_TOTALS))
+    totals.add(run.headlines())
+    if run.options.compact is not None:
+        totals.compact(run.options.compact)
+    return totals.read()
+
+
+@_job("data")
+def join_sentiment(run: _Run) -> DataFrame:
+    """Attach the stored daily totals to the bars, without reading a headline."""
+    totals = SentimentTotals(run.spark, join_path(run.output, SENTIMENT_TOTALS))
+    joined = join_daily_totals(stored_closes(run.table("daily_bars")), totals.read())
+    return save_table(joined, join_path(run.output, "joined_sentiment"))
+
+
 @_job("prices", "scores")
 def fuse(run: _Run) -> DataFrame:
     """Join flat price files with market scores and add lags."""

@@ -16,7 +16,14 @@ from tickframe.functions.series import carried, later, row_return
 from tickframe.operators.bars import finite_prices
 from tickframe.operators.cleaning import drop_incomplete, fill_constant
 from tickframe.operators.features import with_lags
-from tickframe.operators.sentiment import daily_net_scores, daily_sentiment, mean_score, net_score
+from tickframe.operators.sentiment import (
+    daily_means,
+    daily_net_scores,
+    daily_sentiment,
+    mean_score,
+    net_score,
+    net_totals,
+)
 from tickframe.operators.skew import join_lookup, join_one_to_many
 
 # What stands in for missing news: a class probability, and a carried score before its first value.
@@ -50,7 +57,12 @@ def _carry_score(series: DataFrame, score: Column) -> DataFrame:
 
 def join_sentiment_prior(series: DataFrame, headlines: DataFrame) -> DataFrame:
     """Add the day's headline count and mean class probabilities, or ``CLASS_PRIOR`` without any."""
-    daily = daily_sentiment(headlines).select(
+    return join_daily_priors(series, daily_sentiment(headlines))
+
+
+def join_daily_priors(series: DataFrame, days: DataFrame) -> DataFrame:
+    """``join_sentiment_prior`` for headlines that are already reduced to ``daily_sentiment``."""
+    daily = days.select(
         "ticker",
         F.col("published_date").alias("trade_date"),
         "headlines",
@@ -76,8 +88,24 @@ def join_sentiment_carry(series: DataFrame, headlines: DataFrame) -> DataFrame:
 
     News on a day without a bar is not used; ``join_next_session`` keeps it.
     """
-    carrying = _carry_score(_with_day_totals(series, headlines), _day_score())
-    return carrying.drop("headlines", "score_total")
+    return join_daily_carry(series, daily_net_scores(headlines))
+
+
+def join_daily_carry(series: DataFrame, days: DataFrame) -> DataFrame:
+    """``join_sentiment_carry`` for headlines that are already reduced to ``daily_net_scores``."""
+    return _carry_score(_with_totals(series, days), _day_score()).drop("headlines", "score_total")
+
+
+def join_daily_totals(series: DataFrame, totals: DataFrame) -> DataFrame:
+    """All three fill rules at once, from stored ``day_totals`` instead of the headlines.
+
+    Beside the columns of ``join_sentiment_prior`` stand those of ``join_sentiment_net``, its count
+    as ``scored``, and those of ``join_sentiment_carry``, its score as ``carried_sentiment``.
+    """
+    net = join_daily_scores(series, net_totals(totals)).withColumnRenamed("headlines", "scored")
+    both = join_daily_priors(net, daily_means(totals)).withColumnRenamed("sentiment", "day_score")
+    carrying = _carry_score(both, F.when(F.col("scored") > 0, F.col("day_score")))
+    return carrying.withColumnsRenamed({"sentiment": "carried_sentiment", "day_score": "sentiment"})
 
 
 def join_market_score_carry(series: DataFrame, scores: DataFrame) -> DataFrame:

@@ -12,6 +12,15 @@ from tickframe.functions.dates import calendar_day
 from tickframe.functions.numeric import ColumnOrName, all_present, finite, is_finite
 from tickframe.operators.skew import top_per_group
 
+DAY_KEY = ("ticker", "published_date")
+HEADLINE_KEY = (*DAY_KEY, "headline_id")
+
+# A day's headlines, and for each score how many of them have it and what it adds up to.
+_SCORES = (*SENTIMENT_CLASSES, "sentiment")
+TOTALS_SCHEMA = "ticker string, published_date date, headlines bigint, " + ", ".join(
+    f"{name}_count bigint, {name}_total double" for name in _SCORES
+)
+
 
 def with_published_date(news: DataFrame) -> DataFrame:
     """Replace the ``published_at`` timestamp by its day, ``published_date``."""
@@ -60,19 +69,47 @@ def news_days(headlines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_scores(headlines: DataFrame) -> DataFrame:
+    """Each headline's key and class probabilities, without its redelivered copies."""
+    return headlines.select(*HEADLINE_KEY, *SENTIMENT_CLASSES).distinct()
+
+
+def day_totals(distinct: DataFrame) -> DataFrame:
+    """Sum up ``distinct_scores`` per ticker and calendar day, into rows of ``TOTALS_SCHEMA``."""
+    scores = dict(zip(_SCORES, [*map(finite, SENTIMENT_CLASSES), net_score()]))
+    measures = (
+        aggregate(score).alias(f"{name}_{measure}")
+        for name, score in scores.items()
+        for measure, aggregate in (("count", F.count), ("total", F.sum))
+    )
+    return distinct.groupBy(*DAY_KEY).agg(F.count("*").alias("headlines"), *measures)
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Merge the ``day_totals`` of separate sets of headlines."""
+    measures = totals.drop(*DAY_KEY).columns
+    return totals.groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def daily_means(totals: DataFrame) -> DataFrame:
+    """``daily_sentiment`` from ``day_totals``."""
+    means = (F.try_divide(f"{name}_total", f"{name}_count").alias(name) for name in _SCORES)
+    return totals.select(*DAY_KEY, "headlines", F.col("sentiment_count").alias("scored"), *means)
+
+
+def net_totals(totals: DataFrame) -> DataFrame:
+    """``daily_net_scores`` from ``day_totals``."""
+    return totals.where(F.col("sentiment_count") > 0).select(
+        "ticker",
+        F.col("published_date").alias("trade_date"),
+        F.col("sentiment_count").alias("headlines"),
+        F.col("sentiment_total").alias("score_total"),
+    )
+
+
 def daily_sentiment(headlines: DataFrame) -> DataFrame:
     """Per ticker and calendar day, the headline counts, mean probabilities and mean net score."""
-    return (
-        headlines.select("headline_id", "ticker", "published_date", *SENTIMENT_CLASSES)
-        .distinct()
-        .groupBy("ticker", "published_date")
-        .agg(
-            F.count("*").alias("headlines"),
-            F.count(net_score()).alias("scored"),
-            *(F.avg(finite(name)).alias(name) for name in SENTIMENT_CLASSES),
-            F.avg(net_score()).alias("sentiment"),
-        )
-    )
+    return daily_means(day_totals(distinct_scores(headlines)))
 
 
 def extreme_headlines(headlines: DataFrame, count: int = 5) -> DataFrame:

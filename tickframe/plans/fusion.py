@@ -1,9 +1,11 @@
 """Prices joined with news."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
 from tickframe.jobs import training_sets
+from tickframe.jobs.sentiment_totals import SentimentTotals
 from tickframe.operators import fusion
 from tickframe.operators.bars import close_series, distinct_bars, finite_prices, stored_closes
 from tickframe.operators.features import with_spreads
@@ -44,6 +46,18 @@ def join_sentiment_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.join_sentiment_carry(series, inputs.headlines(spark, data_dir))
 
 
+def join_stored_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar under all three fill rules, from daily totals that a later delivery has updated."""
+    headlines, arrival = inputs.headlines(spark, data_dir), F.col("headline_id")
+    # Ids rise with arrival, so the second delivery also holds the late news of earlier days.
+    recent = headlines.where(F.col("published_date") >= inputs.SECOND_LOAD)
+    second_delivery = recent.agg(F.min(arrival)).first()[0] or 0
+    totals = SentimentTotals(spark, scratch_folder(spark, "sentiment-totals"))
+    totals.add(headlines.where(arrival < second_delivery))
+    totals.add(headlines.where(arrival >= second_delivery))
+    return fusion.join_daily_totals(stored_closes(inputs.bars(spark, data_dir)), totals.read())
+
+
 def join_each_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar paired with each of its day's headlines; bars without news stay."""
     series = with_spreads(finite_prices(distinct_bars(inputs.bars(spark, data_dir))))

@@ -62,6 +62,15 @@ ASOF LEFT JOIN (SELECT * FROM ({DAY_SCORES}) SEMI JOIN daily_bars USING (ticker,
   ON s.ticker = b.ticker AND s.trade_date <= b.trade_date
 """
 
+JOIN_STORED_SENTIMENT = f"""
+SELECT ticker, trade_date, net.close_price, net.headlines AS scored, net.sentiment,
+       classes.* EXCLUDE (ticker, trade_date, close_price),
+       carry.sentiment AS carried_sentiment, score_date
+FROM ({JOIN_SENTIMENT_NET}) net
+JOIN ({JOIN_SENTIMENT_PRIOR}) classes USING (ticker, trade_date)
+JOIN ({JOIN_SENTIMENT_CARRY}) carry USING (ticker, trade_date)
+"""
+
 JOIN_EACH_HEADLINE = f"""
 SELECT b.ticker, trade_date, headline_id, headline, {finite("close_price")} AS close_price,
        {finite("close_price")} - {finite("open_price")} AS price_change,
