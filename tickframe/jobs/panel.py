@@ -30,7 +30,7 @@ from tickframe.operators.updates import (
     superseding_versions,
     winning_versions,
 )
-from tickframe.sources.csv_tables import write_csv_table
+from tickframe.sources.csv_tables import read_csv_table, refresh_csv_series, write_csv_series
 from tickframe.sources.folders import join_path, read_note, write_note
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.named_files import has_file_name
@@ -69,13 +69,14 @@ def _store_panel(bars: DataFrame, output: str, first_day: date | None) -> DataFr
     return table.read()
 
 
-def _publish(panel: DataFrame, output: str, changed: Tickers | None = None) -> None:
-    """Write ``panel_combined``, and the ``panel_files`` of the changed tickers, by default all."""
-    spark = panel.sparkSession
-    files = TickerFiles(spark, join_path(output, PANEL_FILES), PANEL_SUFFIX)
-    covered = None if changed is None else ticker_table(spark, changed)
-    files.publish(for_tickers(panel, changed), covered=covered)
-    write_csv_table(panel, join_path(output, COMBINED_PANEL))
+def _panel_files(spark: SparkSession, output: str) -> TickerFiles:
+    return TickerFiles(spark, join_path(output, PANEL_FILES), PANEL_SUFFIX)
+
+
+def read_combined_panel(spark: SparkSession, output: str) -> DataFrame:
+    """The panel as it stands in the CSV table ``panel_combined``."""
+    path, schema = join_path(output, COMBINED_PANEL), panel_table(spark, output).schema
+    return read_csv_table(spark, path, schema, "the combined panel")
 
 
 def _row_counts(tickers: Tickers, bars: DataFrame, panel: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def prepare_panel(
     first_day = None if months is None else period_start(bars, months).first()[0]
     selected = select_bars(bars, tickers, first_day)
     panel = _store_panel(selected, output, first_day)
-    _publish(panel, output)
+    _panel_files(bars.sparkSession, output).publish(panel)
+    write_csv_series(panel, join_path(output, COMBINED_PANEL))
     unnameable = (F.col("status") == "ok") & ~has_file_name(PANEL_SUFFIX)
     status = F.when(unnameable, "no_file_name").otherwise(F.col("status"))
     counts = _row_counts(tickers, selected, panel).withColumn("status", status)
@@ -111,8 +113,9 @@ def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output:
     """Bring the saved ``panel`` in line with ``bars``, the history with ``updates`` merged in.
 
     Only updated tickers are computed again, and only their rows from the earliest updated day on
-    are written, as one set of inserts, updates and deletes. Their CSV files and the combined one
-    follow. All equal a full rebuild from the day on which the panel's period began.
+    are written, as one set of inserts, updates and deletes. Their CSV files follow, and so do their
+    partitions of the combined table. All equal a full rebuild from the day on which the panel's
+    period began.
     """
     table = _require_table(panel_table(bars.sparkSession, output), "the panel")
     first_day = read_note(bars.sparkSession, join_path(table.path, _FIRST_DAY))
@@ -121,8 +124,10 @@ def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output:
     selected = select_bars(bars, changed, date.fromisoformat(first_day) if first_day else None)
     rebuilt = from_first_change(feature_panel(selected), changes)
     table.upsert(rebuilt, replacing=from_first_change(table.read(), changes))
-    _publish(table.read(), output, changed)
-    return table.read()
+    panel, covered = table.read(), ticker_table(table.spark, changed)
+    _panel_files(table.spark, output).publish(for_tickers(panel, changed), covered=covered)
+    refresh_csv_series(panel, join_path(output, COMBINED_PANEL), changes)
+    return panel
 
 
 def topic_news_panel(

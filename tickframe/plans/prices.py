@@ -147,10 +147,21 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.upsert_bars(read_table(spark, data_dir, "bar_updates"), output).drop("fetched_at")
 
 
-def refresh_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved feature panel after a refresh for the feed's new and corrected bars."""
+def _refreshed_panel(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     history, tickers = inputs.bars(spark, data_dir), inputs.watchlist(spark, data_dir)
-    updates, output = read_table(spark, data_dir, "bar_updates"), scratch_folder(spark, "panel")
+    updates = read_table(spark, data_dir, "bar_updates")
     panel.prepare_panel(history, tickers, output)
     merged = overlay_bars(history, winning_versions(updates))
     return panel.refresh_panel(merged, updates, tickers, output)
+
+
+def refresh_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved feature panel after a refresh for the feed's new and corrected bars."""
+    return _refreshed_panel(spark, data_dir, scratch_folder(spark, "panel"))
+
+
+def refresh_combined_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined CSV panel, read back after a refresh has overwritten the touched partitions."""
+    output = scratch_folder(spark, "panel")
+    _refreshed_panel(spark, data_dir, output)
+    return panel.read_combined_panel(spark, output)

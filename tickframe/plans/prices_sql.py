@@ -271,6 +271,8 @@ PREPARE_PANEL = _panel(BARS)
 
 REFRESH_PANEL = _panel(MERGED_BARS)
 
+REFRESH_COMBINED_PANEL = REFRESH_PANEL
+
 _TOPIC_COLUMNS = ", ".join(
     f"""coalesce(max(sentiment) FILTER (term = '{stem.replace("_", " ")}'), 0.33) {stem}_sentiment,
         max(article_count) FILTER (term = '{stem.replace("_", " ")}') {stem}_articles"""

@@ -1,11 +1,16 @@
 """Headed CSV tables that give any text back character for character."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickframe.sources.folders import overwriting, require_path
+from tickframe.columns import BAR_KEY
+from tickframe.sources.folders import join_path, list_names, overwriting, require_path
+from tickframe.sources.partitions import BUCKET, MONTH, HashBuckets, arranged, month_of
+from tickframe.sources.tables import small_table
 
 _DIALECT = {
     "header": True,
@@ -18,12 +23,74 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept small.
 ROWS_PER_FILE = 1_000_000
+# With a few years of history, a bucket's month is then about one such file.
+_ROWS_PER_BUCKET = 30_000_000
+
+
+def _csv_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    return overwriting(frame, path).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def write_csv_table(frame: DataFrame, path: str) -> None:
     """Overwrite the table at ``path`` with one headed file per task."""
-    writer = overwriting(frame, path).option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(path)
+    _csv_writer(frame, path).csv(path)
+
+
+def _in_partitions(series: DataFrame, buckets: HashBuckets) -> DataFrame:
+    return series.select("*", month_of("trade_date"), buckets.number())
+
+
+def _partition_writer(placed: DataFrame, path: str) -> DataFrameWriter:
+    return _csv_writer(arranged(placed, [MONTH, BUCKET], BAR_KEY), path).partitionBy(MONTH, BUCKET)
+
+
+def write_csv_series(series: DataFrame, path: str, buckets: HashBuckets | None = None) -> None:
+    """Overwrite a table of dated rows, with a folder for each month and bucket of tickers.
+
+    Every file is headed and has all of the columns, in order of ticker and date.
+    """
+    buckets = buckets or HashBuckets.at_least("ticker", series.count() // _ROWS_PER_BUCKET)
+    _partition_writer(_in_partitions(series, buckets), path).csv(path)
+    buckets.note_in(series.sparkSession, path)
+
+
+def _stored_partitions(spark: SparkSession, path: str, since: date) -> Iterator[tuple[date, int]]:
+    for folder in list_names(spark, path, f"{MONTH}=*"):
+        if (month := date.fromisoformat(folder.partition("=")[2])) >= since:
+            for name in list_names(spark, join_path(path, folder), f"{BUCKET}=*"):
+                yield month, int(name.partition("=")[2])
+
+
+def refresh_csv_series(series: DataFrame, path: str, changes: DataFrame) -> None:
+    """Bring a table of ``write_csv_series`` in line with ``series``, by dynamic partition overwrite.
+
+    ``changes`` has each changed ``ticker`` with the day of its ``first_change``. Only its bucket is
+    rewritten, from that month on. What is rewritten follows from ``changes`` alone, so a refresh
+    that was stopped is simply run again. A table that was never finished is written whole.
+    """
+    spark = series.sparkSession
+    if not (buckets := HashBuckets.noted_in(spark, path)):
+        write_csv_series(series, path)
+        return
+    # The list, and so the broadcast, has at most one row per bucket.
+    since = dict(changes.groupBy(buckets.number()).agg(F.min(month_of("first_change"))).collect())
+    if not since:
+        return
+    earliest = min(since.values())
+    starts = small_table(spark, f"{BUCKET} int, since date", list(since.items()))
+    touched = (
+        _in_partitions(series.where(F.col("trade_date") >= earliest), buckets)
+        .join(F.broadcast(starts), BUCKET)
+        .where(F.col(MONTH) >= F.col("since"))
+        .drop("since")
+    )
+    _partition_writer(touched, path).option("partitionOverwriteMode", "dynamic").csv(path)
+    # Dynamic overwrite passes over a partition that has lost all its rows.
+    filled = set(map(tuple, touched.select(MONTH, BUCKET).distinct().collect()))
+    for month, bucket in set(_stored_partitions(spark, path, earliest)) - filled:
+        if month >= since.get(bucket, date.max):
+            emptied = join_path(path, f"{MONTH}={month}", f"{BUCKET}={bucket}")
+            write_csv_table(series.limit(0), emptied)
 
 
 def read_csv_table(
@@ -31,11 +98,11 @@ def read_csv_table(
 ) -> DataFrame:
     """Read a headed file or folder whose header names the schema's columns in order.
 
-    Empty and unreadable fields come back as null.
+    Empty and unreadable fields come back as null. Partition folders add no columns.
     """
     require_path(spark, path, what)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path)
+    return reader.option("recursiveFileLookup", True).csv(path)
 
 
 def read_csv_by_heading(
