@@ -54,6 +54,11 @@ def _macd_averages() -> dict[str, Smoothing]:
     return {**_close_averages((MACD_FAST, MACD_SLOW)), "signal_line": signal}
 
 
+def smoothed_averages() -> dict[str, Smoothing]:
+    """The exponential averages behind ``TECHNICAL_INDICATORS``."""
+    return {**_macd_averages(), **_wilder_averages(RSI_ROWS)}
+
+
 def _strength_index(gain: Column, loss: Column) -> Column:
     return 100 * F.try_divide(gain, gain + loss)
 
@@ -159,7 +164,7 @@ def _with_rolling_indicators(series: DataFrame) -> DataFrame:
 
 
 def _with_smoothed_indicators(series: DataFrame, resume: str | None = None) -> DataFrame:
-    averages = {**_macd_averages(), **_wilder_averages(RSI_ROWS)}
+    averages = smoothed_averages()
     return (
         with_gain_and_loss(series)
         .transform(with_smoothing, averages, resume)
@@ -169,9 +174,12 @@ def _with_smoothed_indicators(series: DataFrame, resume: str | None = None) -> D
     )
 
 
-def technical_indicators(series: DataFrame) -> DataFrame:
-    """Add ``TECHNICAL_INDICATORS``. Here ``rsi`` is Wilder's and ``macd`` is the histogram."""
-    both = _with_smoothed_indicators(_with_rolling_indicators(series))
+def technical_indicators(series: DataFrame, resume: str | None = None) -> DataFrame:
+    """Add ``TECHNICAL_INDICATORS``. Here ``rsi`` is Wilder's and ``macd`` is the histogram.
+
+    ``with_smoothing`` explains ``resume``. For series beyond one task, see ``long_series``.
+    """
+    both = _with_smoothed_indicators(_with_rolling_indicators(series), resume)
     return both.select(*series.columns, *TECHNICAL_INDICATORS)
 
 

@@ -4,13 +4,17 @@ News is skewed: one ticker, one day or one redelivered row can be a large part o
 step here drops copies and sums inside each task before it shuffles.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.columns import SENTIMENT_CLASSES
 from tickframe.functions.dates import calendar_day
 from tickframe.functions.numeric import ColumnOrName, all_present, finite, is_finite
+from tickframe.operators import long_series
 from tickframe.operators.skew import top_per_group
+from tickframe.operators.smoothing import Smoothing
 
 DAY_KEY = ("ticker", "published_date")
 HEADLINE_KEY = (*DAY_KEY, "headline_id")
@@ -125,3 +129,18 @@ def extreme_headlines(headlines: DataFrame, count: int = 5) -> DataFrame:
     return ranked.select(
         "ticker", "side", "place", "headline_id", "headline", "published_date", "sentiment"
     )
+
+
+def headline_mood(headlines: DataFrame, spans: Sequence[int] = (10, 50)) -> DataFrame:
+    """Each scored headline with ``mood_N``: its ticker's net scores so far, smoothed over N of them.
+
+    Headlines count in order of ``published_at``, then of id. No calendar bounds a ticker's
+    headlines, so they are smoothed as a long series, in blocks.
+    """
+    scored = headlines.withColumn("sentiment", net_score()).where(F.col("sentiment").isNotNull())
+    moment = F.struct("published_at", "headline_id").alias("trade_date")
+    averages = {f"mood_{span}": Smoothing("sentiment", span) for span in spans}
+    series = scored.select("ticker", moment, "sentiment").distinct()
+    return long_series.with_smoothing(series, averages).select(
+        "ticker", "trade_date.*", F.col("row_no").alias("headline_no"), "sentiment", *averages
+    )

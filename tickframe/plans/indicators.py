@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.columns import BAR_KEY
 from tickframe.jobs import prices
-from tickframe.operators import features, indicators, market, signals, sketches
+from tickframe.operators import features, indicators, long_series, market, signals, sketches
 from tickframe.operators.bars import adjusted_close_series, close_series, distinct_bars, for_tickers
 from tickframe.plans import inputs
 from tickframe.sources.folders import scratch_folder
 
+_TRADING_YEAR = 252
+
 
 def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, return, spreads and volatility of every stored bar, before cleaning."""
@@ -27,6 +29,12 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.technical_indicators(close_series(inputs.bars(spark, data_dir)))
 
 
+def blockwise_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The technical indicators by a parallel scan, each trading year of a series on its own."""
+    series = close_series(inputs.bars(spark, data_dir))
+    return long_series.technical_indicators(series, _TRADING_YEAR)
+
+
 def rsi_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple and the smoothed relative strength index side by side."""
     return indicators.rsi_variants(close_series(inputs.bars(spark, data_dir)))

@@ -73,6 +73,8 @@ FROM ({_with_strength(LOAD_PRICE_FILES)}) {WINDOWS}
 
 TECHNICAL_INDICATORS = indicators_of(CLOSE_SERIES)
 
+BLOCKWISE_INDICATORS = TECHNICAL_INDICATORS
+
 RSI_VARIANTS = f"""
 SELECT ticker, trade_date, gain, loss, rsi_simple, rsi_wilder FROM ({_with_strength(CLOSE_SERIES)})
 """

@@ -12,6 +12,7 @@ from tickframe.operators import news, scoring, sentiment, sketches
 from tickframe.plans import inputs
 from tickframe.sources.folders import scratch_folder
 from tickframe.sources.sentiment_files import read_scored_headlines, write_scored_headlines
+from tickframe.sources.tables import read_table
 
 
 def _score_recent_news(spark: SparkSession, data_dir: str, most_relevant: int | None) -> DataFrame:
@@ -97,6 +98,11 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.daily_sentiment(inputs.headlines(spark, data_dir))
 
 
+def headline_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored headline with its ticker's mood, smoothed over 10 and 50 headlines."""
+    return sentiment.headline_mood(read_table(spark, data_dir, "headline_scores"))
+
+
 def extreme_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's five most positive and five most negative headlines."""
     return sentiment.extreme_headlines(inputs.headlines(spark, data_dir))

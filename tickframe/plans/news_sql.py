@@ -1,6 +1,6 @@
 """The exact results of ``tickframe.plans.news`` in SQL."""
 
-from tickframe.plans.inputs_sql import HEADLINES, NET_SCORES, finite
+from tickframe.plans.inputs_sql import HEADLINES, NET_SCORES, finite, smoothed
 
 
 def _runs(text: str, alphabet: str) -> str:
@@ -130,6 +130,13 @@ FROM (SELECT ticker, published_date, {finite("COLUMNS(['neg', 'neu', 'pos'])")}
 GROUP BY ticker, published_date
 """
 
+HEADLINE_MOOD = f"""
+SELECT ticker, published_at, headline_id, count(*) OVER so_far AS headline_no, score AS sentiment,
+       {smoothed("score", "2 / 11")} AS mood_10, {smoothed("score", "2 / 51")} AS mood_50
+FROM ({NET_SCORES})
+WINDOW so_far AS (PARTITION BY ticker ORDER BY published_at, headline_id ROWS UNBOUNDED PRECEDING)
+"""
+
 EXTREME_HEADLINES = f"""
 SELECT ticker, if(score > 0, 'positive', 'negative') AS side,
        row_number() OVER (
