@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, bars, price_folder, report, rows, sql_frame
+from tests.support import assert_same_rows, bars, closes, price_folder, report, rows, sql_frame
 from tickframe.jobs import forests
 from tickframe.models import forest
 from tickframe.models.kernels import trees
 from tickframe.models.pooled_forest import feature_importance, predict_prices
 from tickframe.operators.bars import complete_series
 from tickframe.operators.datasets import BAR_FEATURES, labelled_bars, scale_labelled
+from tickframe.operators.trading import hold_on_predicted_rises
 from tickframe.plans import forecasts, inputs, prices_sql, training_sets_sql
 
 CYCLE = [10, 14, 11, 19, 12, 17, 13, 18, 15, 16]
@@ -75,6 +76,36 @@ def test_forests_beat_the_mean_target_on_most_tickers(spark, sample_dir):
     assert np.mean(wins) > 0.5
 
 
+def test_trading_values_equal_a_plain_loop(spark):
+    prices = [4.0, 5.0, 2.0, 0.0, 3.0, -1.0, 2.0, 6.0, 3.0, 4.0]
+    series = closes(spark, AAA=prices, OTHER=prices[::-1])
+    forecast = series.selectExpr("ticker", "trade_date", "5d + day(trade_date) % 2 AS predicted")
+    traded = hold_on_predicted_rises(series, forecast).where("ticker = 'AAA'")
+    hold = strategy = peak = 1.0
+    moves = zip(prices, [*prices[1:], 0])
+    for row, (close, following) in zip(sorted(traded.collect()), moves, strict=True):
+        growth = following / close if min(close, following) > 0 else 1.0
+        invested = 0 < close < row.predicted
+        hold, strategy = hold * growth, strategy * (growth if invested else 1)
+        peak = max(peak, strategy)
+        assert row[4:] == pytest.approx((invested, growth - 1, hold, strategy, 1 - strategy / peak))
+
+
+def test_a_backtest_starts_once_its_training_targets_are_known(spark, tmp_path, output):
+    history = CYCLE * 10 + CYCLE[:5]
+    folder = price_folder(
+        spark, tmp_path / "prices", AAA=history, LATER=history[:-8] + [99] * 8, SHORT=range(1, 26)
+    )
+    traded = forests.trading_backtest(spark, folder, output).toPandas().sort_values("trade_date")
+    own, other = (traded[traded["ticker"] == name] for name in ("AAA", "LATER"))
+    assert own["close_price"].tolist() == history[84:100]
+    assert own["invested"].tolist() == [history[i + 5] > history[i] for i in range(84, 100)]
+    assert own["invested"].tolist()[:13] == other["invested"].tolist()[:13]
+    outcome = [float(value) for value in report(spark, output, "trading_outcomes")[0][1:3]]
+    assert outcome == pytest.approx([own["strategy_value"].iloc[-1], history[100] / history[84]])
+    assert report(spark, output, "tickers_without_backtest") == [("SHORT", "25", "0")]
+
+
 def test_saved_forests_forecast_like_fresh_ones(spark, output):
     noise = np.random.default_rng(0).uniform(1, 2, 40)
     series = complete_series(bars(spark, AAA=CYCLE * 20, NOISE=noise, SHORT=range(3)))

@@ -295,6 +295,15 @@ def forest(run: _Run) -> DataFrame:
     )
 
 
+@_job("prices", "tickers", "bars-ahead", ForestSettings)
+def forest_backtest(run: _Run) -> DataFrame:
+    """Test whether holding a ticker while its forest predicts a rise beats always holding it."""
+    options, settings = run.options, run.settings(ForestSettings)
+    return forests.trading_backtest(
+        run.spark, options.prices, run.output, options.bars_ahead, settings, options.tickers
+    )
+
+
 @_job("prices", "tickers", "bars-ahead", ForestSettings)
 def forest_train(run: _Run) -> DataFrame:
     """Train and save a random forest per price file."""

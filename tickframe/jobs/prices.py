@@ -22,7 +22,7 @@ from tickframe.sources.reports import write_report
 from tickframe.sources.tables import save_table
 from tickframe.sources.ticker_files import TickerFiles
 
-PRICE_FILES = "price_files"
+PRICE_FILES, FILE_TALLY = "price_files", "price_file_tally"
 UNNAMEABLE = "tickers_without_file_name"
 INDICATOR_FILES, INDICATOR_SUFFIX = "indicator_files", "_stock_with_indicators.csv"
 
@@ -72,7 +72,7 @@ def tally_price_files(
     spark: SparkSession, folder: str, output: str, tickers: Tickers | None = None
 ) -> DataFrame:
     """Parse a folder of price files once, store the tally, and report ``rows_loaded``."""
-    tally = save_table(_tally(spark, folder, tickers), join_path(output, "price_file_tally"))
+    tally = save_table(_tally(spark, folder, tickers), join_path(output, FILE_TALLY))
     write_report(price_files.load_counts(tally), output, "rows_loaded")
     return tally
 

@@ -46,6 +46,12 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forests.forest_forecast(spark, folder, scratch_folder(spark, "forest"))
 
 
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding each ticker only while its forest predicts a rise, against always holding it."""
+    folder = inputs.price_folder(spark, data_dir)
+    return forests.trading_backtest(spark, folder, scratch_folder(spark, "forest"))
+
+
 def forest_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next five closes, from a forest that was saved and loaded again."""
     series, output = inputs.file_bars(spark, data_dir), scratch_folder(spark, "forest")
