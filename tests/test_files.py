@@ -156,6 +156,18 @@ def test_after_a_narrower_export_only_bars_in_range_are_loaded(spark, output):
     assert foreign.read_text() == DIRTY_FILE
 
 
+def test_an_audit_finds_lost_days_and_an_outdated_adjustment(spark, tmp_path, output):
+    folder = price_folder(spark, tmp_path / "prices", AAA=[None, 4, None, 8, 5, 6, 7], FILE=[1])
+    history = bars(spark, AAA=[1, 2, 3, 4, 5, None, 7, 8, 9], STORED=[1, 1])
+    assert rows(prices.reconcile_price_files(folder, history.union(history), output)) == [
+        ("AAA", 5, 8, 4, 1, 1, 1, 2, 1.0, 1.5, 2.0),
+        ("FILE", 1, 0, 0, 1, 0, 0, 0, None, None, None),
+        ("STORED", 0, 2, 0, 0, 0, 0, 2, None, None, None),
+    ]
+    with pytest.raises(MissingInputError, match="nowhere"):
+        prices.reconcile_price_files(str(tmp_path / "nowhere"), history, output)
+
+
 def test_tickers_that_cannot_name_a_file_are_reported_and_stop_nothing(spark, output):
     series = dict.fromkeys(["AAA", "", "L" * 250], [1])
     exported = prices.export_price_files(bars(spark, **series), [*series], day(0), day(9), output)

@@ -178,6 +178,12 @@ def import_prices(run: _Run) -> DataFrame:
     return save_table(bars, join_path(run.output, "imported_bars"))
 
 
+@_job("prices", "data")
+def reconcile_prices(run: _Run) -> DataFrame:
+    """Audit price files against the stored history for lost days and outdated adjustments."""
+    return prices.reconcile_price_files(run.options.prices, run.table("daily_bars"), run.output)
+
+
 @_job("prices")
 def quarantine(run: _Run) -> DataFrame:
     """List the lines of price files that loading drops."""

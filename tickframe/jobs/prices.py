@@ -14,6 +14,7 @@ from tickframe.operators.bars import (
     ticker_table,
 )
 from tickframe.operators.indicators import trend_indicators
+from tickframe.operators.quality import reconcile_closes
 from tickframe.sources import any_files, flat_files, price_files
 from tickframe.sources.folders import has_entries, join_path
 from tickframe.sources.line_files import read_lines
@@ -84,6 +85,12 @@ def load_price_files(
     return price_files.price_bars(tally_price_files(spark, folder, output, tickers))
 
 
+def reconcile_price_files(folder: str, history: DataFrame, output: str) -> DataFrame:
+    """Audit a folder of price files against the provider's history, as ``price_file_audit``."""
+    file_bars = price_files.read_price_files(history.sparkSession, folder)
+    return save_table(reconcile_closes(file_bars, history), join_path(output, "price_file_audit"))
+
+
 def quarantine_price_lines(lines: DataFrame, output: str) -> DataFrame:
     """Keep every line that loading drops, with its reason, in the table ``rejected_lines``."""
     return save_table(price_files.rejected_lines(lines), join_path(output, "rejected_lines"))

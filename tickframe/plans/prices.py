@@ -44,6 +44,12 @@ def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.load_price_files(spark, folder, scratch_folder(spark, "load"))
 
 
+def reconcile_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's price file against the stored history: lost days and outdated adjustments."""
+    history, folder = inputs.bars(spark, data_dir), inputs.price_folder(spark, data_dir)
+    return prices.reconcile_price_files(folder, history, scratch_folder(spark, "audit"))
+
+
 def price_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the price files that loading drops, with the reason."""
     lines = read_table(spark, data_dir, "price_file_lines")

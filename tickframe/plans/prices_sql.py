@@ -101,6 +101,26 @@ SELECT ticker, trade_date, close_price, high_price, low_price, open_price, volum
 FROM ({_PRICE_LINES}) WHERE reason IS NULL
 """
 
+RECONCILE_PRICE_FILES = f"""
+WITH files AS (SELECT ticker, trade_date, close_price FROM ({LOAD_PRICE_FILES})),
+kept AS (SELECT ticker, trade_date, adj_close FROM ({BARS}) WHERE isfinite(adj_close)),
+spans AS (SELECT ticker, min(trade_date) AS head, max(trade_date) AS tail FROM files GROUP BY ALL),
+days AS (
+    SELECT *, if(close_price > 0 AND adj_close > 0, close_price / adj_close, NULL) AS ratio,
+           CASE WHEN adj_close IS NULL THEN 'file_only' WHEN close_price IS NOT NULL THEN 'shared'
+                WHEN trade_date < head THEN 'older' WHEN trade_date < tail THEN 'missing'
+                ELSE 'newer' END AS kind
+    FROM files FULL JOIN kept USING (ticker, trade_date) LEFT JOIN spans USING (ticker))
+SELECT ticker, count(close_price) AS file_bars, count(adj_close) AS stored_bars,
+       count(*) FILTER (kind = 'shared') AS shared_days,
+       count(*) FILTER (kind = 'file_only') AS file_only_days,
+       count(*) FILTER (kind = 'older') AS older_days,
+       count(*) FILTER (kind = 'missing') AS missing_days,
+       count(*) FILTER (kind = 'newer') AS newer_days,
+       min(ratio) AS min_ratio, median(ratio) AS median_ratio, max(ratio) AS max_ratio
+FROM days GROUP BY ticker
+"""
+
 PRICE_LINE_REJECTS = f"""
 SELECT file_name, line_no, line_text, reason FROM ({_PRICE_LINES}) WHERE reason IS NOT NULL
 """
