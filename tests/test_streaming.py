@@ -265,12 +265,12 @@ def test_served_forests_predict_each_winning_bar_as_a_batch_would(
 def test_a_batch_opens_only_its_buckets_of_forests_and_shuffles_none(
     spark, tmp_path, output, wanted
 ):
-    # Padded copies of one small forest stand in for a market's large ones.
-    trained = train_forests(bars(spark, T=range(20)), output, settings=ForestSettings(trees=2))
-    padding = np.random.default_rng(0).bytes(trees.NODE.itemsize * 2000)
+    # Copies of one forest stand in for those of a market.
+    history = bars(spark, T=np.random.default_rng(0).uniform(1, 9, 200))
+    trained = train_forests(history, output, settings=ForestSettings(trees=10))
     tickers = spark.range(1000).selectExpr("concat('T', id) AS ticker", "id AS update_id")
-    copied = trained.read().drop("ticker", "failure").first().asDict()
-    copied |= {"nodes": copied["nodes"] + padding, "failure": F.lit(None).cast("string")}
+    copied = trained.read().drop("ticker").first().asDict()
+    copied["failure"] = F.lit(None).cast("string")
     buckets = HashBuckets("ticker", 4)
     models = tag_rows(tickers.select("ticker").repartition(4, "ticker"), **copied)
     saved = ModelTable.write(models, str(tmp_path / "forests"), buckets)
@@ -284,7 +284,7 @@ def test_a_batch_opens_only_its_buckets_of_forests_and_shuffles_none(
         forests.start_forest_predictions(saved, feed, output).awaitTermination()
     served = forests.forest_predictions_table(spark, output).read()
     assert rows(served.groupBy("status").count()) == [("ok", wanted)]
-    assert work["bytes_shuffled"] < wanted * len(padding) / 10
+    assert work["bytes_shuffled"] < wanted * len(copied["nodes"]) / 10
     with session_settings(spark, cluster):
         needed = saved.for_rows(served.cache())
         with measured_work(spark) as work:

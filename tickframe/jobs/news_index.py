@@ -88,7 +88,7 @@ class NewsIndex:
             postings = postings.where(F.col("published_date") >= start)
         if end is not None:
             postings = postings.where(F.col("published_date") <= end)
-        hits = materialize(join_lookup(postings, wanted, ["term"]), "index-hits")
+        hits = materialize(join_lookup(postings.drop("published_date"), wanted, ["term"]), "hits")
         titles = self._matching(loads, _TITLES, hits.select("article_id"))
         return hits.join(titles, "article_id").select("ticker", *titles.columns, *MENTION_COUNTS)
 
