@@ -46,7 +46,7 @@ def test_a_new_day_reads_its_own_headlines_and_a_late_one_the_keys_of_its_day(sp
         F.col("id").alias("headline_id"),
         F.expr("concat('T', id % 7)").alias("ticker"),
         F.date_add(F.lit(day(0)), F.expr("int(id / 2000)")).alias("published_date"),
-        *(F.abs(F.sin(F.col("id") + i)).alias(name) for i, name in enumerate(("neg", "neu", "pos"))),
+        *(F.expr(f"abs(sin(id + {i})) AS {name}") for i, name in enumerate(("neg", "neu", "pos"))),
     )
     is_new, is_late = F.col("published_date") == day(90), F.col("headline_id") == 30_001
     totals.add(archive.where(~is_new & ~is_late))

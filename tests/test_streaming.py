@@ -25,7 +25,6 @@ from tickframe.columns import BAR_VALUES
 from tickframe.errors import OccupiedOutputError
 from tickframe.jobs.forests import train_forests
 from tickframe.models.forest import ForestSettings, predict_with_forests
-from tickframe.models.kernels import trees
 from tickframe.models.model_table import ModelTable
 from tickframe.operators.bars import close_series, complete_rows, complete_series, tag_rows
 from tickframe.operators.indicators import technical_indicators

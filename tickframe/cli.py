@@ -66,7 +66,7 @@ _OPTIONS = {
     "end": {"required": True, "type": date.fromisoformat, "help": "day after the last"},
     "since": {"type": date.fromisoformat, "help": "first day; default: no limit"},
     "through": {"type": date.fromisoformat, "help": "last day; default: no limit"},
-    "compact": {"type": int, "metavar": "KEEP", "help": "then merge the loads after the first KEEP"},
+    "compact": {"type": int, "metavar": "KEEP", "help": "then merge all but the first KEEP loads"},
     "months": {"type": int, "help": "use only the last so many months; default: all history"},
     "topics": {"nargs": "+", "default": MARKET_TOPICS, "help": "market-wide search terms"},
     "path": {"required": True, "help": "a price file of any name, or a folder of them"},

@@ -81,7 +81,7 @@ class NewsIndex:
     def search(
         self, tickers: Tickers, start: date | None = None, end: date | None = None
     ) -> DataFrame:
-        """What ``search_headlines`` finds in the articles published from ``start`` through ``end``."""
+        """What ``search_headlines`` finds in articles published from ``start`` through ``end``."""
         loads, wanted = self._required(), ticker_terms(self.spark, tickers)
         postings = self._matching(loads, _POSTINGS, wanted.select("term"))
         if start is not None:

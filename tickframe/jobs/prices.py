@@ -35,7 +35,7 @@ def exported_files(spark: SparkSession, output: str) -> TickerFiles:
 def export_price_files(
     bars: DataFrame, tickers: Tickers, start: date, end: date, output: str
 ) -> DataFrame:
-    """Publish each ticker's adjusted bars from ``start`` up to ``end`` as a file in ``price_files``.
+    """Publish ``price_files``: each ticker's adjusted bars from ``start`` up to ``end``.
 
     A rerun replaces the requested tickers' files, and one that has no bars now has no file. Other
     tickers keep theirs, and are reported as ``other_price_files``; ``price_file_changes`` compares

@@ -69,7 +69,7 @@ class SentimentTotals:
         return added
 
     def compact(self, keep: int = 0) -> None:
-        """Merge the loads after the first ``keep`` into one, so that later work opens fewer files."""
+        """Merge the loads after the first ``keep`` into one, so that readers open fewer files."""
         loads = self._required()
         if len(merged := loads[keep:]) > 1:
             totals = add_totals(self._whole(merged, _TOTALS))

@@ -41,7 +41,8 @@ def _with_positions(series: DataFrame) -> DataFrame:
     rows, of_ticker = F.count("*"), Window.partitionBy("ticker")
     before = F.sum(rows).over(of_ticker.orderBy("key_range")) - rows
     shifts = stored.groupBy("ticker", "key_range").agg(
-        (before - F.min("position")).alias("shift"), F.sum(rows).over(of_ticker).alias("series_rows")
+        (before - F.min("position")).alias("shift"),
+        F.sum(rows).over(of_ticker).alias("series_rows"),
     )
     joined = stored.join(shifts, ["ticker", "key_range"])
     return joined.select(*series.columns, F.expr("position + shift AS position"), "series_rows")
@@ -84,7 +85,7 @@ def _by_blocks(
     """Run a series operator on blocks, each posing as a ticker with its averages in ``resume``.
 
     A block also holds the first ``overlap`` rows of the next, and gives their results, since it has
-    their past. ``with_sources`` adds the columns that the averages take in, if the series lacks any.
+    their past. ``with_sources`` adds any columns that the averages take in and the series lacks.
     """
     if block_rows < (least := max(overlap, *(one.first_row for one in averages.values()))):
         raise ValueError(f"A block needs at least {least} rows, not {block_rows}.")
@@ -125,7 +126,7 @@ def _by_blocks(
 def with_smoothing(
     series: DataFrame, averages: Mapping[str, Smoothing], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``smoothing.with_smoothing``, with no more than a block of any series in one window."""
+    """``smoothing.with_smoothing``, with at most a block of any series in one window."""
 
     def smooth(blocks: DataFrame) -> DataFrame:
         return smoothing.with_smoothing(blocks, averages, "resume")
@@ -134,7 +135,7 @@ def with_smoothing(
 
 
 def technical_indicators(series: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``indicators.technical_indicators``, with no more than a block of any series in one window."""
+    """``indicators.technical_indicators``, with at most a block of any series in one window."""
     return _by_blocks(
         series,
         lambda blocks: indicators.technical_indicators(blocks, "resume"),

@@ -132,7 +132,7 @@ def extreme_headlines(headlines: DataFrame, count: int = 5) -> DataFrame:
 
 
 def headline_mood(headlines: DataFrame, spans: Sequence[int] = (10, 50)) -> DataFrame:
-    """Each scored headline with ``mood_N``: its ticker's net scores so far, smoothed over N of them.
+    """Each scored headline with ``mood_N``: its ticker's net scores so far, smoothed with span N.
 
     Headlines count in order of ``published_at``, then of id. No calendar bounds a ticker's
     headlines, so they are smoothed as a long series, in blocks.

@@ -62,7 +62,7 @@ def _stored_partitions(spark: SparkSession, path: str, since: date) -> Iterator[
 
 
 def refresh_csv_series(series: DataFrame, path: str, changes: DataFrame) -> None:
-    """Bring a table of ``write_csv_series`` in line with ``series``, by dynamic partition overwrite.
+    """Make a table of ``write_csv_series`` equal to ``series``, by dynamic partition overwrite.
 
     ``changes`` has each changed ``ticker`` with the day of its ``first_change``. Only its bucket is
     rewritten, from that month on. What is rewritten follows from ``changes`` alone, so a refresh

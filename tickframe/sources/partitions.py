@@ -22,7 +22,7 @@ MAX_BUCKETS = 2**16
 LISTED_KEYS = 2_000
 
 _LAYOUT_NOTE = "_buckets"
-_PAGE_ROWS = 2_000
+_PAGE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
