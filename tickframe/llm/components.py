@@ -13,16 +13,22 @@ from tickframe.sources.tables import materialize
 PORTION_BYTES = 16 * 2**20
 
 
-def _stars(links: pa.Table) -> pa.RecordBatch:
-    """Point every node of some links at the least node that these links connect it to."""
-    nodes, ends = np.unique([links["node"], links["parent"]], return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of so many nodes, the least node that the links connect it to."""
+    root = np.arange(nodes)
     while (root[left] != root[right]).any():
         pair = root[left], root[right]
         np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Point every node of some links at the least node that these links connect it to."""
+    nodes, ends = np.unique([links["node"], links["parent"]], return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = least_connected(len(nodes), left, right)
     at_home = np.bincount(left, minlength=len(nodes)) > 0
     stars = pa.record_batch({"node": nodes, "parent": nodes[root], "at_home": at_home})
     return stars.filter(nodes != nodes[root])
