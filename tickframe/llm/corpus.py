@@ -11,6 +11,7 @@ from tickframe.sources.tables import table_path
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGE_SCHEMA = "page_id bigint, url string, html string"
+CONVERSATION_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +42,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).parquet(table_path(spark, data_dir, "pages"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``conversations``, one row per turn."""
+    path = table_path(spark, data_dir, "conversations")
+    return spark.read.schema(CONVERSATION_SCHEMA).parquet(path)
+
+
 def or_empty(text: str) -> Column:
     """A text column in which null counts as empty."""
     return F.coalesce(F.col(text), F.lit(""))
