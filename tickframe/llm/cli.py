@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.errors import MissingInputError, OccupiedOutputError
 from tickframe.llm import (
+    conversations,
     exact_dedup,
     language_id,
     mixing,
@@ -20,6 +21,8 @@ from tickframe.llm import (
     personal_data,
     quality,
     revisits,
+    simhash,
+    spelling,
     suffix_dedup,
     token_counts,
 )
@@ -102,6 +105,25 @@ def pack(docs: DataFrame, options: Namespace) -> None:
     packing.assemble_sequences(pieces, options.length, options.end_id).write.parquet(options.output)
 
 
+def fingerprint(docs: DataFrame, options: Namespace) -> None:
+    """Write each document's SimHash, with its class and links within a Hamming radius."""
+    simhash.fingerprint_documents(docs, options.radius).write.parquet(options.output)
+
+
+def group_spellings(docs: DataFrame, options: Namespace) -> None:
+    """Write each frequent word with the far more frequent spelling that it belongs to."""
+    limits = options.min_length, options.min_count, options.min_ratio
+    words = spelling.word_runs(docs, options.letters)
+    spelling.spelling_variants(words, *limits).write.parquet(options.output)
+
+
+def repair_conversations(turns: DataFrame, options: Namespace) -> None:
+    """Make roles alternate with the cheapest edits, and write the turns and a report."""
+    segments = conversations.repair_conversations(turns)
+    conversations.repaired_turns(segments).write.parquet(join_path(options.output, "turns"))
+    conversations.repair_report(segments).write.parquet(join_path(options.output, "report"))
+
+
 def source_weight(argument: str) -> tuple[str, float]:
     source, weight = argument.rsplit("=", 1)
     return source, float(weight)
@@ -140,6 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--labelled", required=True, help="Parquet table with text and lang to learn from")
     add(archive, "Parquet table with page_id, url and html")
     add(rewrite_archives, "folder of *.warc and *.warc.gz files", revisits.read_captures)
+    option = add(fingerprint)
+    option("--radius", type=int, default=simhash.RADIUS, help="most differing bits of a link")
+    option = add(group_spellings)
+    option("--letters", default=spelling.LETTERS, help="pattern of a word")
+    option("--min-length", type=int, default=spelling.MIN_LENGTH, help="shortest word")
+    option("--min-count", type=int, default=spelling.MIN_COUNT, help="fewest occurrences")
+    option("--min-ratio", type=float, default=spelling.MIN_RATIO, help="a form's lead in count")
+    add(repair_conversations, "Parquet table with conv_id, turn, role and text")
 
     counting = add(count_tokens, "Parquet table with text")
     counting("--limits", type=int, nargs="+", default=[1024, 4096, 32768], help="context limits")
