@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import AS_ON_A_CLUSTER, documents, in_any_order, prose, words_of
 from tests.support import rows, session_settings
-from tickframe.llm.mixing import mix_sources, plan_mixture, source_targets
-from tickframe.llm.plans import standard_weights
+from tickframe.llm.mixing import mix_sources, plan_mixture, source_targets, whole_budgets
+from tickframe.llm.plans import source_mixture, standard_weights
 from tickframe.llm.prefix_sums import random_key
 from tickframe.llm.tokens import Encoder
 
@@ -103,3 +103,18 @@ def test_with_an_encoder_the_budgets_count_tokens(spark):
         assert texts[row.doc_id].startswith(row.text)
     assert mixed == +planned
     assert mixed == pytest.approx({one: total * n / 8 for one, n in weights.items()}, abs=1)
+
+
+@given(st.lists(st.fractions(0, 50, max_denominator=4)))
+def test_every_budget_is_within_one_of_its_target_and_so_is_their_sum(targets):
+    budgets = whole_budgets(targets)
+    assert all(abs(budget - target) < 1 for budget, target in zip(budgets, targets, strict=True))
+    assert abs(sum(budgets) - sum(targets)) <= 0.5
+
+
+def test_a_capped_source_between_two_halves_gets_no_fourth_epoch(spark, tmp_path):
+    docs = documents(spark, [(0, "a " * 500, "a"), (1, "b " * 11, "b"), (2, "c " * 500, "c")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    planned = source_mixture(spark, str(tmp_path)).where("doc_id = 1").first()
+    assert planned.target == planned.taken == 33
+    assert mix_sources(docs, standard_weights).where("doc_id = 1").count() == 3

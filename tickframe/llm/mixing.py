@@ -5,9 +5,10 @@ document how much stands before it, and the line is cut at the source's budget.
 smaller than its budget is first taken whole, for as many epochs as fit.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
+from math import floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ def source_targets(
     return targets
 
 
+def whole_budgets(targets: Iterable[Fraction]) -> list[int]:
+    """Round targets so that they add up as before. Each goes to a neighbour, and a whole one stays.
+
+    Halves of the running total always round up; rounding them to even would move whole targets.
+    """
+    totals = (floor(total + Fraction(1, 2)) for total in accumulate(targets, initial=0))
+    return [end - start for start, end in pairwise(totals)]
+
+
 def _queue_columns(seed: int, encoder: Encoder | None) -> list[Column]:
     count = encoder.count("text") if encoder else F.regexp_count(or_empty("text"), F.lit(WORD))
     size = count.cast("long").alias("size")
@@ -54,14 +64,12 @@ def _with_takes(rows: DataFrame, weights: Weights, share: float, max_epochs: int
     queued, sizes = queue_by_source(rows)
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = source_targets(sizes, weights, share, max_epochs)
-    # Rounding the running total makes the budgets add up as the targets do.
-    bounds = pairwise(map(round, accumulate(targets.values(), initial=0)))
     budgets = small_table(
         rows.sparkSession,
         "budget_source string, source_size long, target double, epochs long, cut long",
         [
-            (source, size, float(targets[source]), *divmod(end - start, max(size, 1)))
-            for (source, size), (start, end) in zip(sizes.items(), bounds)
+            (source, size, float(targets[source]), *divmod(budget, max(size, 1)))
+            for (source, size), budget in zip(sizes.items(), whole_budgets(targets.values()))
         ],
     )
     # The broadcast has at most MAX_SOURCES rows.
