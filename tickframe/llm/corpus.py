@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.side_tables import look_up_by_file
 from tickframe.operators.skew import fits_broadcast
 from tickframe.session import task_count
 from tickframe.sources.tables import table_path
@@ -83,11 +84,28 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def filter_by_id(docs: DataFrame, stored_ids: DataFrame, how: str) -> DataFrame:
-    """The rows whose ``doc_id`` is (``"semi"``) or is not (``"anti"``) listed; null finds null."""
-    listed = broadcast_if_small(stored_ids.select(F.col("doc_id").alias("listed_id")))
+    """The rows whose ``doc_id`` is (``"semi"``) or is not (``"anti"``) listed; null finds null.
+
+    A list that is measured to fit is broadcast, and a larger one becomes a side table. Only rows
+    that do not come from files are ever shuffled.
+    """
+    listed = stored_ids.select(F.col("doc_id").alias("listed_id"))
+    if fits_broadcast(listed):
+        listed = F.broadcast(listed)
+    elif (entry := look_up_by_file(docs, stored_ids.select("doc_id"), "doc_id")) is not None:
+        return docs.where(entry.isNotNull() if how == "semi" else entry.isNull())
     return docs.join(listed, docs["doc_id"].eqNullSafe(listed["listed_id"]), how)
 
 
+def attach_by_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Left join of wide rows to a stored table of unique keys, in the ways of ``filter_by_id``."""
+    if fits_broadcast(per_key):
+        per_key = F.broadcast(per_key)
+    elif (entry := look_up_by_file(rows, per_key, key)) is not None:
+        return rows.withColumns({name: entry[name] for name in per_key.drop(key).columns})
+    return rows.join(per_key, key, "left")
+
+
 def join_spread(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

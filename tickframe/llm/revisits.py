@@ -2,7 +2,7 @@
 
 Only headers are shuffled, by payload digest and after each task has reduced its own, to choose the
 original of every payload and to join the revisits to it. The payloads themselves go from the scan
-straight into the archives, unless the revisits are too many to broadcast.
+straight into the archives, however many revisits there are.
 
 A capture has a ``page_id``, a ``url``, a ``date`` in ISO form, an ``http_head`` and a ``payload``.
 """
@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import broadcast_if_small, join_spread, long_id, or_empty
+from tickframe.llm.corpus import attach_by_key, broadcast_if_small, join_spread, long_id, or_empty
 from tickframe.llm.warc_files import read_records, warc_record, write_records
 from tickframe.sources.tables import materialize
 
@@ -76,7 +76,7 @@ def write_deduplicated(
     shared = materialize(_originals(headers).where("copies > 1").drop("copies"), "shared-payloads")
     resolved = join_spread(headers, shared, ["payload_digest"], "record_id")
     revisits = resolved.where("record_id != original.record_id").select("record_id", "original")
-    revisits = broadcast_if_small(materialize(revisits.distinct(), "revisits"))
+    revisits = materialize(revisits.distinct(), "revisits")
 
     is_revisit = F.col("original").isNotNull()
     block = F.when(is_revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
@@ -95,7 +95,7 @@ def write_deduplicated(
         "Page-ID": F.col("page_id"),
         "Content-Type": F.when(is_http, "application/http; msgtype=response"),
     }
-    blocks = captures.join(revisits, "record_id", "left").withColumn("block", block)
+    blocks = attach_by_key(captures, revisits, "record_id").withColumn("block", block)
     write_records(blocks.select(warc_record(fields, F.col("block")).alias("record")), folder)
 
 
