@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import pages
+from tests.llm.corpus import AS_ON_A_CLUSTER, pages
+from tests.support import session_settings
 from tickframe.llm.corpus import read_documents
 from tickframe.llm.language_id import UNDETERMINED, fit_text_model, identify_languages
 from tickframe.sources.tables import small_table
@@ -9,6 +11,7 @@ from tickframe.sources.tables import small_table
 ENGLISH = "The weather is fine today, and we would like to walk with the children. " * 3
 GERMAN = "Das Wetter ist heute schön, und wir möchten mit den Kindern spazieren gehen. " * 3
 FRENCH = "Il fait beau aujourd'hui, et nous aimerions nous promener avec les enfants. " * 3
+RUSSIAN = "Сегодня хорошая погода, и мы хотели бы погулять с детьми. " * 3
 LABELLED_SCHEMA = "text string, lang string"
 
 # A made-up crawl, mostly in English, with one German host and one French domain.
@@ -38,7 +41,7 @@ def model(spark):
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, model):
-    assert model.languages == ["de", "en", "fr"]
+    assert model.languages == ["de", "en", "fr", UNDETERMINED]
     table = [(i, url, html) for i, (_, url, html) in enumerate(CASES)]
     table += [(None, "http://twice.com/", GERMAN)] * 2
     found = identify_languages(pages(spark, CRAWL + table), model).collect()
@@ -79,3 +82,44 @@ def test_hosts_improve_held_out_accuracy_on_very_short_texts(spark, sample_dir):
     accuracy = found[["lang", "text_lang"]].eq(found.truth, axis=0).groupby(found.short).mean()
     assert accuracy.text_lang[False] > 0.98 and accuracy.lang[False] > 0.99
     assert accuracy.lang[True] > 0.97 > accuracy.text_lang[True]
+
+
+def test_references_are_decoded_and_an_unknown_script_is_undetermined(spark):
+    escaped = RUSSIAN.encode("ascii", "xmlcharrefreplace").decode()
+    crawl = [(0, "http://a.ru/", f"<html lang=ru>{RUSSIAN}"), (1, None, f"we would like {escaped}")]
+    crawl = pages(spark, [*crawl, (2, None, f"{ENGLISH} &#{'9' * 5000}; &#xD800; &nothing; &")])
+    for text, code, russian in ((GERMAN, "de", UNDETERMINED), (RUSSIAN, "ru", "ru")):
+        labelled = [(ENGLISH * 100, "en"), (text * 100, code)]
+        known = fit_text_model(small_table(spark, LABELLED_SCHEMA, labelled))
+        found = sorted(identify_languages(crawl, known).collect())
+        assert [row.lang for row in found] == [russian, russian, "en"]
+
+
+def test_posteriors_equal_bayes_rule_by_hand_and_ties_go_to_the_first_language(spark):
+    twins = [(ENGLISH, "en"), (ENGLISH, "aa"), (GERMAN, "de")]
+    model = fit_text_model(small_table(spark, LABELLED_SCHEMA, twins))
+    hosts = ["a.x.org", "a.x.org", "b.x.org", "y.org", "z.net", "z.net"]
+    texts, declared = ["we", "", "ist", "die", "t", "the"], [None, "de", "de", None, "de", None]
+    markup = [f"<html lang={code or ''}>{text}" for code, text in zip(declared, texts)]
+    crawl = [(i, f"http://{host}/", html) for i, (host, html) in enumerate(zip(hosts, markup))]
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        found = sorted(identify_languages(pages(spark, crawl), model).collect())
+
+    def shares(weights):
+        return weights / weights.sum(-1, keepdims=True)
+
+    plain = small_table(spark, "text string", list(zip(texts)))
+    likelihoods = np.exp([row[0] for row in plain.select(model.log_likelihoods("text")).collect()])
+    votes = shares(likelihoods) * np.array([[text != ""] for text in texts])
+    declarations = 5 * shares(1 + 29 * np.eye(4))
+    declarations[:, 1] += votes[[code == "de" for code in declared]].sum(0)
+    for page, host in enumerate(hosts):
+        groups = [[one.split(".")[-n:] == host.split(".")[-n:] for one in hosts] for n in (1, 2, 9)]
+        totals, prior = [*(votes[one].sum(0) for one in groups), votes[page]], votes.sum(0) + 5 / 4
+        for outer, inner in zip(totals, totals[1:]):
+            prior = outer - inner + 5 * shares(prior)
+        chances = shares(declarations)[:, 1] if declared[page] else 1
+        posterior = shares(likelihoods[page] * chances * prior).round(9)
+        assert found[page].lang == model.languages[posterior.argmax()]
+        assert found[page].confidence == pytest.approx(posterior.max())
+    assert found[-1].lang == "aa"

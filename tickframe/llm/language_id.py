@@ -9,9 +9,11 @@ the suffix's towards the whole crawl, tilted to the language of the suffix's cou
 outweighs everything else; a short or empty one is decided by its surroundings.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
 from itertools import pairwise
 
 import numpy as np
@@ -67,7 +69,8 @@ _SMOOTHING_PAGES = 5.0
 _TRIGRAM_SMOOTHING = 0.1
 
 _LEVELS = ("suffix", "domain", "host")
-_NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w{1,10};"
+_NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
+_REFERENCE = re.compile(r"&#?\w{1,32};?")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -84,10 +87,13 @@ class TextModel:
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, text: Column) -> Column:
-        """An array with the log-likelihood of the whole text under each language."""
+        """An array with the log-likelihood of the whole text under each language.
+
+        Character references, such as ``&auml;`` and ``&#228;``, count as what they stand for.
+        """
 
         def score(texts: pa.Array) -> pa.Array:
-            trigrams, offsets = _trigrams(texts)
+            trigrams, offsets = _trigrams(_decoded(texts))
             owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
             sums = [
                 np.bincount(owners, row[trigrams], len(texts)) for row in self.log_probabilities
@@ -99,6 +105,15 @@ class TextModel:
         return map_texts(score, "array<double>", text)
 
 
+def _decoded(texts: pa.Array) -> pa.Array:
+    escaped = pc.match_substring(texts, "&")
+    plain = [
+        _REFERENCE.sub(lambda reference: unescape(reference[0]), text)
+        for text in texts.filter(escaped).to_pylist()
+    ]
+    return pc.replace_with_mask(texts, escaped, pa.array(plain, texts.type))
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed trigram around each byte of a letter, and the offsets of each text's trigrams."""
     letters = np.arange(256, dtype=np.uint32)
@@ -127,14 +142,16 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     """Count the trigrams of every whole ``text`` under its ``lang``, a code such as ``en``.
 
     Rows with a null or empty language or text teach nothing, and repeated rows count each time.
-    Without any usable row the model has one language, ``UNDETERMINED``.
+    Every model also has ``UNDETERMINED``, under which all trigrams are equally likely. That wins
+    for a text that is unlike all the languages learnt, such as one in another script. A language
+    needs some ten kilobytes of text before it rules out trigrams that it has not seen.
     """
     code = F.regexp_extract(F.lower("lang"), "[a-z]+", 0).alias("code")
     texts = labelled.select(code, readable("text").alias("text")).where("code != '' AND text != ''")
     codes = texts.select("code").distinct().take(MAX_LANGUAGES + 1)
     if len(codes) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-    languages = sorted(row.code for row in codes) or [UNDETERMINED]
+    languages = sorted({UNDETERMINED, *(row.code for row in codes)})
 
     numbered = texts.withColumn("language", F.array_position(F.lit(languages), F.col("code")) - 1)
     partial = numbered.drop("code").mapInArrow(_count_trigrams, "cell long, count long")
@@ -229,7 +246,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     Null or empty markup has neither text nor declaration, and long pages are read whole. A null or
     unreadable address gets the prior of the whole crawl. A declared language that the model lacks
     is reported but not used. Ties go to the first language in the alphabet. The id is only passed
-    on, null or not. Repeated rows each count, and get equal results. No rows give no rows.
+    on, null or not. Repeated rows each count, and get equal results. Other columns, whatever their
+    names, are ignored. No rows give no rows.
     """
     languages = F.lit(list(model.languages))
     declared = F.coalesce(F.array_position(languages, F.col("declared_lang")), F.lit(0))
