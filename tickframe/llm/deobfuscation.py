@@ -25,6 +25,7 @@ _DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
 _AT = r"(?: ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ )"
 _DOMAIN = rf"(?:[a-z0-9-]++(?:\.|{_DOT})(?=[a-z0-9]))++[a-z]{{2,}}+(?![\w@-])"
 _HANDLE_END = re.compile(r"[a-z](?:[0-9]|[._][a-z0-9])[\w.]*\Z", re.ASCII | re.IGNORECASE)
+# How far before a plain " at " a user name is looked for: the longest that RFC 5321 allows.
 _MAX_HANDLE = 64
 
 

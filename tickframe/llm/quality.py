@@ -6,6 +6,7 @@ documents (Dawid and Skene, 1979). A document is then kept by its posterior prob
 good, so one unreliable rule cannot reject it the way it would if all rules had to pass.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from tickframe.llm.corpus import boxed
 from tickframe.llm.text_measures import MEASURES, text_measures
 from tickframe.sources.tables import materialize
 
+log = logging.getLogger(__name__)
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # Documents with fewer words, or with a greater percentage in repeated windows, are never kept.
@@ -125,7 +128,8 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
         odds = prior + (votes == GOOD) @ if_good + (votes == BAD) @ if_bad
         previous, belief = belief, 1 / (1 + np.exp(-odds))
         if np.abs(belief - previous).max(initial=0) < _TOLERANCE:
-            break
+            return model
+    log.warning("The rules' accuracies had not settled after %d steps.", _MAX_STEPS)
     return model
 
 

@@ -3,8 +3,8 @@
 A difference cover is a set of residues such that any two positions, moved on by the same distance
 of less than one period, both land on it. The suffixes at those residues are ranked beforehand. Two
 suffixes that agree for a whole period are then ordered by two such ranks, however much longer they
-agree. So any bucket of suffixes can be sorted on its own, and memory holds only the text, the
-sample's ranks and one bucket.
+agree. So any bucket of suffixes can be sorted on its own. Memory holds the text, the sample's
+ranks, about 17 bytes for each suffix to find its bucket, and the sort keys of one bucket at a time.
 """
 
 from collections.abc import Iterator
