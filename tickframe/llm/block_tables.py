@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import SLICE_BYTES, whole_groups
 from tickframe.llm.components import connected_components, least_connected
-from tickframe.llm.corpus import join_spread
+from tickframe.llm.corpus import boxed, join_spread, long_id
 from tickframe.session import task_count
 from tickframe.sources.tables import materialize
 
@@ -30,9 +30,10 @@ RADIUS, MAX_RADIUS = 3, 7
 BUCKET_SIZE = 512
 
 _FIRST_SPLITS = 2
+_IS_COMPARED = "doc_id IS NOT NULL AND fingerprint IS NOT NULL"
 
-# From a portion's fingerprints, their copies and the two ends of its links, to rows of a result.
-_Reducer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+# From a portion's entries, with their ``fingerprint``, and the two ends of its links to a result.
+_Reducer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def _splits(radius: int) -> list[tuple[int, int]]:
@@ -54,10 +55,11 @@ def _split(entries: DataFrame, radius: int, width: int, free: int) -> DataFrame:
         (F.col("table") * (radius + 1) + F.col("block")).alias("table"),
         value.alias("permuted"),
         "copies",
+        "first_id",
     )
 
 
-def _links(entries: pa.Table, radius: int, depth: int) -> tuple[np.ndarray, ...]:
+def _links(entries: pa.Table, radius: int, depth: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """The arguments of a ``_Reducer``, for whole buckets of tables split ``depth`` times."""
     buckets, tables = entries["bucket"].to_numpy(), entries["table"].to_numpy().astype(np.uint64)
     values = entries["permuted"].to_numpy().astype(np.uint64)
@@ -79,13 +81,14 @@ def _links(entries: pa.Table, radius: int, depth: int) -> tuple[np.ndarray, ...]
         differing = values[left] ^ values[right]
         agrees = np.array([differing >> free - i * width & mask == 0 for i in range(radius + 1)])
         belongs &= agrees.any(0) & (agrees.argmax(0) == block[left])
-    return values.view(np.int64), entries["copies"].to_numpy(), left[belongs], right[belongs]
+    restored = entries.append_column("fingerprint", [values.view(np.int64)])
+    return restored, left[belongs], right[belongs]
 
 
 def _search(
     distinct: DataFrame, radius: int, bucket_size: int, reducer: _Reducer, schema: str
 ) -> DataFrame:
-    """Reduce every link among stored rows of ``fingerprint`` and ``copies``, exactly once."""
+    """Reduce every link among the rows of ``_distinct``, exactly once."""
     if not 1 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius lies between 1 and {MAX_RADIUS}, not at {radius}.")
 
@@ -98,7 +101,7 @@ def _search(
         return dealt.select("*", bucket).sortWithinPartitions("bucket").mapInArrow(compare, schema)
 
     results, splits = [], _splits(radius)
-    entries = distinct.selectExpr("0L AS table", "fingerprint AS permuted", "copies")
+    entries = distinct.selectExpr("0L AS table", "fingerprint AS permuted", "copies", "first_id")
     for depth, (width, free) in enumerate(splits, 1):
         entries = _split(entries, radius, width, free)
         if depth < _FIRST_SPLITS:
@@ -115,8 +118,8 @@ def _search(
 
 
 def _distinct(prints: DataFrame) -> DataFrame:
-    counted = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint")
-    counted = counted.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    counted = prints.where(_IS_COMPARED).groupBy("fingerprint")
+    counted = counted.agg(F.count("*").alias("copies"), F.min(long_id()).alias("first_id"))
     return materialize(counted, "distinct-fingerprints")
 
 
@@ -125,23 +128,29 @@ def near_fingerprints(
 ) -> DataFrame:
     """Every two different values of ``fingerprint`` within the radius: ``low``, ``high``, ``bits``.
 
-    ``prints``, rows of ``doc_id`` and ``fingerprint``, tells which documents each stands for. Null
-    fingerprints have no partner, repeated ones count once, and no rows give no rows.
+    ``prints``, rows of ``doc_id`` and ``fingerprint``, tells which documents each stands for. A
+    row with a null in either is left out, repeated rows count once, and no rows give no rows.
     """
 
-    def pairs(values, copies, left, right) -> pa.RecordBatch:
+    def pairs(entries: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        values = entries["fingerprint"].to_numpy()
         return pa.record_batch(list(np.sort([values[left], values[right]], 0)), ["low", "high"])
 
     found = _search(_distinct(prints), radius, bucket_size, pairs, "low long, high long")
     return found.withColumn("bits", F.expr("bit_count(low ^ high)"))
 
 
-def _degrees_and_stars(values, copies, left, right) -> pa.RecordBatch:
+def _degrees_and_stars(entries: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """One row per linked entry, however many links it has: their count, and a common ``hub``."""
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-    degrees = np.bincount(ends, copies[partners], len(values)).astype(np.int64)
-    hubs = values[least_connected(len(values), left, right)]
-    return pa.record_batch({"fingerprint": values, "hub": hubs, "n": degrees}).filter(degrees > 0)
+    ids, copies = entries["first_id"].to_numpy(), entries["copies"].to_numpy()
+    stars = {
+        "fingerprint": entries["fingerprint"].to_numpy(),
+        "node": ids,
+        "hub": ids[least_connected(len(ids), left, right)],
+        "n": np.bincount(ends, copies[partners], len(ids)).astype(np.int64),
+    }
+    return pa.record_batch(stars).filter(stars["n"] > 0)
 
 
 def hamming_classes(
@@ -153,27 +162,23 @@ def hamming_classes(
     links connect, and is named by its least id. No pair leaves the task that finds it, and
     ``bucket_size`` changes only how the work is divided.
 
-    A null fingerprint has a null class and no links. A null id names no class. Repeated rows are
-    linked to each other. Other columns stay, unless they have one of the two new names. No rows
-    give no rows.
+    A row with a null id or fingerprint is not compared: it has a null class and no links. Repeated
+    rows are linked to each other. Other columns stay, unless they have one of the two new names. No
+    rows give no rows.
     """
-    distinct, schema = _distinct(prints), "fingerprint long, hub long, n long"
+    distinct, schema = _distinct(prints), "fingerprint long, node long, hub long, n long"
     stars = materialize(_search(distinct, radius, bucket_size, _degrees_and_stars, schema), "stars")
-    roots = connected_components(stars.select("fingerprint", "hub"))
-    degrees = stars.groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    equals = distinct.where("copies > 1").selectExpr("fingerprint", "first_id", "copies - 1")
     linked = (
-        distinct.join(degrees, "fingerprint", "left")
-        .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .where("copies > 1 OR n > 0")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
+        stars.drop("hub")
+        .union(equals)
+        .groupBy("fingerprint", "node")
+        .agg(F.sum("n").alias("n"))
+        .join(connected_components(stars.select("node", "hub")), "node", "left")
+        .selectExpr("fingerprint", "coalesce(root, node) AS root", "n")
     )
-    linked = materialize(linked, "linked-fingerprints")
-    names = materialize(linked.groupBy("root").agg(F.min("first_id").alias("least_id")), "classes")
-    named = materialize(join_spread(linked, names, ["root"], "fingerprint"), "classes")
-
-    rows = prints.select(F.struct("*").alias("row"), "doc_id", "fingerprint")
-    alone = F.when(F.col("fingerprint").isNotNull(), F.col("doc_id"))
-    row = F.col("row").withField("class_id", F.coalesce("least_id", alone))
-    row = row.withField("n_links", F.expr("coalesce(copies - 1, 0) + coalesce(n, 0)"))
-    joined = join_spread(rows, named, ["fingerprint"], "doc_id", "left")
-    return joined.select(F.inline(F.array(row)))
+    compared = (f"if({_IS_COMPARED}, {name}, NULL) AS {name}" for name in ("doc_id", "fingerprint"))
+    rows = boxed(prints, *map(F.expr, compared))
+    joined = join_spread(rows, materialize(linked, "classes"), ["fingerprint"], "doc_id", "left")
+    row = F.col("row").withField("class_id", F.coalesce("root", "doc_id"))
+    return joined.select(F.inline(F.array(row.withField("n_links", F.coalesce("n", F.lit(0))))))

@@ -12,6 +12,8 @@ from tickframe.sources.tables import materialize
 
 PORTION_BYTES = 16 * 2**20
 
+_LINK_BYTES = 16
+
 
 def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of so many nodes, the least node that the links connect it to."""
@@ -52,21 +54,21 @@ def _is_settled(forest: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, portion_bytes: int = PORTION_BYTES) -> DataFrame:
-    """From links of two ids, a stored table of each ``node`` and the least id it is connected to.
+    """From stored links of two ids, a table of each ``node`` and the least id connected to it.
 
     That ``root`` has no row of its own. Each round brings together the links that leave a node,
     contracts them in memory, and lets every link skip one parent. Links are dealt by their larger
     end, so the root of a huge component is a hot key only in that skip, a join that Spark splits.
     Every round is stored in the shared folder.
     """
-    ends = links.columns
+    ends, portions = links.columns, links.count() * _LINK_BYTES // portion_bytes + 1
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    # A node with very many links keeps only one per portion before they are brought together.
-    links = materialize(_contract(links, portion_bytes), "links")
-    while True:
+    # A node with very many links keeps only one per portion before they are brought together. The
+    # fuller those portions are, the fewer rounds remain.
+    forest = links = materialize(_contract(links.coalesce(portions), portion_bytes), "links")
+    while not _is_settled(forest):
         forest = materialize(_contract(links.repartition("node"), portion_bytes), "links")
-        if _is_settled(forest):
-            return forest.select("node", F.col("parent").alias("root"))
         skips = forest.where("at_home").selectExpr("node AS parent", "parent AS grandparent")
         links = forest.join(skips, "parent", "left")
         links = links.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+    return forest.select("node", F.col("parent").alias("root"))
