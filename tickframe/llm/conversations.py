@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickframe.llm import repair_matrices as matrices
 from tickframe.llm.arrays import map_texts
 from tickframe.llm.corpus import join_spread, readable
-from tickframe.operators.bars import stack
+from tickframe.operators.bars import stack, tag_rows
 from tickframe.session import task_count
 from tickframe.sources.tables import materialize
 
@@ -47,12 +47,12 @@ def _weight() -> Column:
     return F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)).cast("long")
 
 
-def _segments(rows: DataFrame) -> DataFrame:
-    """One row per ``conversation`` and ``segment``: its ``rows`` in order, and their ``spelling``.
+def _segments(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per segment, which the ``key`` names: its ``rows`` in order, and their ``spelling``.
 
     A row stands for so many equal ``copies``. All but the first must go, and are spelt ``=``.
     """
-    key, fault = ("conversation", "segment"), F.col("fault")
+    fault = F.col("fault")
     same_words = Window.partitionBy(*key, "role", "text").orderBy("turn")
     last_sign = F.right(F.rtrim("text", F.lit(_SPACES)), F.lit(1))
     first_fault = (
@@ -209,12 +209,12 @@ def repair_conversations(turns: DataFrame, segment_bytes: int = SEGMENT_BYTES) -
     if not large.isEmpty():
         sized = join_spread(rows, large, ["conversation"], "turn", "left")
         cut = _cut(sized.where("size IS NOT NULL").drop("size"), segment_bytes)
-        segments = _with_borders(materialize(_segments(cut), "conversation-segments"))
-        parts.append(segments.withColumn("is_whole", F.lit(False)))
+        segments = materialize(_segments(cut, "conversation", "segment"), "conversation-segments")
+        parts.append(tag_rows(_with_borders(segments), is_whole=False))
         rows = sized.where("size IS NULL").drop("size")
-    segments = _segments(rows.selectExpr("*", "0L segment", "1L copies", "false seen_before"))
-    segments = segments.withColumn("borders", F.lit(f"{matrices.START}{matrices.FINISHED}"))
-    segments = stack([segments.withColumn("is_whole", F.lit(True)), *parts])
+    wholes = _segments(rows.selectExpr("*", "1L AS copies", "false AS seen_before"), "conversation")
+    wholes = tag_rows(wholes, borders=f"{matrices.START}{matrices.FINISHED}", is_whole=True)
+    segments = stack([wholes.withColumn("segment", F.lit(0).cast("long")), *parts])
     return materialize(_repaired(segments), "repaired-conversations")
 
 
