@@ -75,16 +75,16 @@ def start_price_files(
     return start_stream(stream_lines(spark, folder, price_files.SUFFIX), output, load, interval)
 
 
-def _feed_table(spark: SparkSession, output: str, buckets: HashBuckets) -> KeyedTable:
+def _feed_table(spark: SparkSession, output: str, buckets: HashBuckets | None = None) -> KeyedTable:
     """Every day's winning bar. A correction can withdraw any close, so older days stay needed.
 
     The table keeps the ``buckets`` with which it was first asked for.
     """
     schema = "ticker string, trade_date date, update_id bigint, close_price double, volume bigint"
     path = join_path(output, "feed_bars")
-    if not (noted := HashBuckets.noted_in(spark, path)):
+    if buckets and not HashBuckets.noted_in(spark, path):
         buckets.note_in(spark, path)
-    return KeyedTable(spark, path, schema, BAR_KEY, buckets=noted or buckets)
+    return KeyedTable(spark, path, schema, BAR_KEY, buckets=HashBuckets.noted_in(spark, path))
 
 
 def _winning_closes(updates: DataFrame) -> DataFrame:
@@ -232,8 +232,7 @@ def start_forecast_errors(
     bounds. A batch reads those rows and the forecast for its own dates, but no earlier bar.
     """
     spark, error = updates.sparkSession, F.col("error")
-    feed = _feed_table(spark, output, HashBuckets("ticker", 1))
-    table = forecast_errors_table(spark, output)
+    feed, table = _feed_table(spark, output), forecast_errors_table(spark, output)
     columns = "days array<struct<trade_date: date, error: double>>"
     scored = _per_ticker(spark, output, "ticker_errors", columns)
     expected = forecast.select("ticker", F.col("ds").alias("trade_date"), "yhat")
