@@ -195,9 +195,9 @@ def test_a_step_over_many_tasks_has_the_gradient_of_one_large_batch(spark):
     network = Network.initial(6, settings.units, np.random.default_rng(0))
     model = pooled_sequence.PooledNetwork(settings.length, settings.units, network.to_bytes())
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
-        dealt = pooled_sequence._dealt(stretches, "fit")
+        dealt = pooled_sequence._dealt(stretches, "fit", 20)
         shares = [size for _, size in rows(dealt.groupBy(F.spark_partition_id()).count())]
-        samples, loss, gradient = pooled_sequence._mean_gradient(dealt, 172, model, settings)
+        samples, loss, gradient = pooled_sequence._mean_gradient(dealt, 20, 172, model, settings)
     assert len(shares) == 20 and max(shares) - min(shares) <= 1
 
     features = np.array([row.features for row in steps.orderBy("trade_date").collect()], "f4")
