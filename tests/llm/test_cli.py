@@ -71,6 +71,18 @@ def test_archives_are_rewritten_and_unresolved_revisits_listed(spark, run, tmp_p
     assert unresolved["url"].to_pylist() == ["http://example.org/4"]
 
 
+def test_fingerprints_spellings_and_repairs_are_written(store, run):
+    store("docs", doc_id=[1, 2, 3], text=["colour " * 10, "Colour! " * 10, "colourr"])
+    prints = pq.read_table(run("fingerprint", "docs")).sort_by("doc_id")
+    assert prints["class_id"].to_pylist() == [1, 1, 3]
+    words = pq.read_table(run("group-spellings", "docs", "--min-count", "1"))
+    assert words["root"].to_pylist() == ["colour"] * 2
+    # A made-up chat.
+    store("chats", conv_id=["c", "c"], turn=[0, 1], role=["user"] * 2, text=["Hi?", "Hello."])
+    turns = pq.read_table(run("repair-conversations", "chats") / "turns").sort_by("turn")
+    assert turns["role"].to_pylist() == ["user", "assistant"]
+
+
 def test_a_missing_input_or_a_taken_output_stops_with_a_message(store, run, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("drop-near-copies", "absent")

@@ -91,7 +91,8 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
     send more texts to be compared but never change the result.
 
     A null text equals the empty one, and texts of any length are compared whole. A null id ranks
-    below all others. Repeated rows each count, and get equal results. No rows give no rows.
+    below all others. Repeated rows each count, and get equal results. Other columns, whatever their
+    names, are ignored. No rows give no rows.
     """
     prints = _fingerprinted(docs, fingerprint_bits)
     suspects = _suspects(prints, fingerprint_bits)

@@ -95,7 +95,8 @@ def plan_mixture(
 
     Null and empty texts have size 0 and are not taken. A long text may be the one that is cut. The
     null source is a source of its own. Rows with a null id and repeated rows are documents like any
-    other, and equal rows stand side by side. No rows give no rows.
+    other, and equal rows stand side by side. Other columns, whatever their names, are ignored. No
+    rows give no rows.
     """
     sized = materialize(docs.select(*_queue_columns(seed, encoder)), "document-sizes")
     taken = (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken")

@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
 
     A text with fewer words than a shingle matches only the same words, and null counts as empty.
     Long texts are sketched and aligned whole. A row with a null id is not compared: it has a null
-    class and is kept. Repeated rows get equal results. No rows give no rows.
+    class and is kept. Repeated rows get equal results. Other columns, whatever their names, are
+    ignored. No rows give no rows.
     """
     texts = docs.select(long_id(), readable("text").alias("text")).where("doc_id IS NOT NULL")
     sketched = _sketched(texts, settings)

@@ -157,7 +157,8 @@ def pack_mixture(
 
     A null or empty text is ``end_id`` alone, and a long one spans many sequences. The null source
     is a source of its own. Rows with a null id and repeated rows are all packed; ``source`` and
-    ``queue_start`` tell them apart. The order of the rows has no effect. No rows give no rows.
+    ``queue_start`` tell them apart. The order of the rows has no effect. Other columns, whatever
+    their names, are ignored. No rows give no rows.
     """
     encoder = Encoder(docs.sparkSession, tokenizer_path)
     stored_type = encoder.narrowest_type(end_id)

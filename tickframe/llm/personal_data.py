@@ -102,7 +102,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """For every row: ``doc_id`` and the ``personal_spans`` of its whole ``text``, as ``spans``.
 
     Null and empty texts have no spans. The id is only passed on, null or not, and repeated rows get
-    equal results. No rows give no rows.
+    equal results. Other columns, whatever their names, are ignored. No rows give no rows.
     """
     return docs.select("doc_id", personal_spans("text").alias("spans"))
 

@@ -150,7 +150,8 @@ def score_quality(
     names the rules that voted bad.
 
     Null and empty texts have no words, and so fail. Long texts are measured whole. The id is only
-    passed on, null or not. Repeated rows each count, and get equal results. No rows give no rows.
+    passed on, null or not. Repeated rows each count, and get equal results. Other columns, whatever
+    their names, are ignored. No rows give no rows.
     """
     measures = docs.select("doc_id", text_measures("text").alias("measures"))
     measured = materialize(measures.select("doc_id", "measures.*"), "text-measures")

@@ -261,7 +261,8 @@ def remove_repeated_passages(
     runs from which an anchor is spread, size the tasks and do not change the result.
 
     Null counts as empty, and a long text is searched whole. A null id ranks last. Repeats within
-    one document stay, and so do those between rows with the same id. No rows give no rows.
+    one document stay, and so do those between rows with the same id. Other columns, whatever their
+    names, are ignored. No rows give no rows.
     """
     texts = docs.select(long_id(), or_empty("text").cast("binary").alias("text"))
     return _without_repeats(texts, min_bytes, block_bytes, hot_runs, whole_characters=False)

@@ -56,7 +56,10 @@ def _excess(limit: Column) -> Column:
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: the ``docs_cut`` by it, ``tokens_cut`` and ``tokens_kept``."""
+    """For each ``context_limit``: the ``docs_cut`` by it, ``tokens_cut`` and ``tokens_kept``.
+
+    An empty histogram gives no rows.
+    """
     limit = F.col("context_limit")
     asked = histogram.withColumn(
         "context_limit", F.explode(F.lit(list(limits)).cast("array<long>"))
@@ -72,7 +75,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, levels: Sequence[float]) -> DataFrame:
-    """For each ``level`` from 0 to 1: the least ``n_tokens`` that so many documents fit in."""
+    """For each ``level`` from 0 to 1: the least ``n_tokens`` that so many documents fit in.
+
+    An empty histogram gives no rows.
+    """
     level = F.explode(F.array(*(F.lit(one).cast(_EXACT_LEVEL) for one in levels)))
     covered = F.col("total_docs") - F.col("docs_at_least") + F.col("n_docs")
     asked = histogram.withColumn("level", level)
