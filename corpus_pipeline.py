@@ -22,31 +22,52 @@ from tickframe.sources.folders import exists, has_entries, join_path, scratch_fo
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the weighed votes of the quality rules reject."""
+    """Drop the documents that the weighed votes of the quality rules reject.
+
+    Null and empty texts go, and long ones are judged whole. Repeated rows share their verdict. Null
+    ids and all other columns are passed on. No rows give no rows.
+    """
     use_text_batches(spark)
     return drop_low_quality(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep that with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep that with the largest id.
+
+    A null text equals the empty one, and long ones are compared whole. A null id ranks last, and of
+    repeated rows one stays. All other columns are passed on. No rows give no rows.
+    """
     use_text_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of nearly equal texts, keep that with the smallest id."""
+    """Of each class of nearly equal texts, keep that with the smallest id.
+
+    Null and empty texts form one class, and long ones are aligned whole. A row with a null id
+    stays, and so does one of repeated rows. All other columns are passed on. No rows give no rows.
+    """
     use_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut or repeat each source to its budget. A repeated document keeps its id."""
+    """Cut or repeat each source to its budget. A repeated document keeps its id.
+
+    Null and empty texts have no words and go; a long one may be the one that is cut. The null
+    source is a source, and rows with a null id or repeated rows are documents like any other. All
+    other columns are passed on. No rows give no rows.
+    """
     use_text_batches(spark)
     return mix_sources(docs, standard_weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the mix, and cut it into pieces of sequences that each have its proportions."""
+    """Encode the mix, and cut it into pieces of sequences that each have its proportions.
+
+    A null or empty text is the end token alone, and a long one spans many sequences. Rows with
+    nulls and repeated rows are all packed. Other columns are ignored. No rows give no rows.
+    """
     use_text_batches(spark)
     return pack_mixture(docs)
 
