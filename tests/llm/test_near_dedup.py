@@ -72,12 +72,18 @@ def classes() -> dict:
     sequences = {}
     for doc_id, text in ROWS[:-1]:
         words = words_of((text or "").lower())
-        sequences[doc_id] = [" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1))]
+        windows = [" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1))]
+        sequences[doc_id] = windows, words
 
-    def similar(pair) -> bool:
-        left, right = map(sequences.get, pair)
+    def reaches(left: list, right: list, tenths: int) -> bool:
         matches = common_subsequence(left, right) if set(left) & set(right) else 0
-        return 5 * matches >= 4 * (len(left) + len(right) - matches)
+        return 10 * matches >= tenths * (len(left) + len(right) - matches)
+
+    def similar(pair) -> bool:
+        (left, left_words), (right, right_words) = map(sequences.get, pair)
+        if not set(left) & set(right):
+            return False
+        return reaches(left, right, 8) or reaches(left_words, right_words, 9)
 
     return least_connected(sequences, filter(similar, combinations(sequences, 2))) | {None: None}
 
@@ -120,6 +126,16 @@ def test_pairs_right_at_a_low_threshold_are_found(spark):
     assert dropped == [(100 + i, i) for i in range(0, 60, 2)]
 
 
+def test_copies_with_a_twentieth_of_their_words_replaced_are_found(spark):
+    table = [(seed, prose(seed, 200)) for seed in range(100)]
+    for seed, text in table[:100]:
+        replaced = random.Random(seed).sample(range(200), 10 if seed < 80 else 20)
+        words = [f"new{at}" if at in replaced else word for at, word in enumerate(text.split())]
+        table.append((100 + seed, " ".join(words)))
+    dropped = rows(near_duplicates(documents(spark, table)).where("NOT kept").drop("kept"))
+    assert set(dropped) <= {(100 + seed, seed) for seed in range(80)} and len(dropped) >= 78
+
+
 def test_components_of_paths_and_stars_that_span_many_portions(spark):
     path = random.Random(0).sample(range(100, 160), 60)
     links = [*zip(path, path[1:]), *((i, i + 1) for i in range(40))]

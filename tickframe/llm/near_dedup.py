@@ -25,9 +25,17 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.alignment import spanning_links
 from tickframe.llm.arrays import SLICE_BYTES, map_texts, opens_run, slices, whole_groups
-from tickframe.llm.components import connected_components
-from tickframe.llm.corpus import broadcast_if_small, filter_by_id, join_spread, long_id, readable
+from tickframe.llm.components import connected_components, least_connected
+from tickframe.llm.corpus import (
+    boxed,
+    broadcast_if_small,
+    filter_by_id,
+    join_spread,
+    long_id,
+    readable,
+)
 from tickframe.llm.order_minhash import order_sketches, sequences_of, shingles
+from tickframe.operators.skew import top_per_group
 from tickframe.session import task_count
 from tickframe.sources.tables import materialize
 
@@ -35,13 +43,23 @@ from tickframe.sources.tables import materialize
 _LEAST_WEIGHT = 500
 
 
+def _as_meant(share: float) -> Fraction:
+    """A share as the decimal that was meant, so that a pair right at it is linked."""
+    return Fraction(share).limit_denominator(10**6)
+
+
 @dataclass(frozen=True)
 class NearSettings:
-    """``similarity`` is defined in ``alignment``; the other settings govern the search.
+    """Texts are linked if their shingles reach ``similarity``, or their words ``word_similarity``.
+
+    ``alignment`` defines both. The first allows for passages that were added or cut. The second,
+    which is never taken as lower, allows for scattered edits, each of which costs several shingles:
+    0.9 is one word in nineteen replaced.
 
-    A pair right at the threshold is missed with a probability of about ``miss_rate`` at most, and
-    settings that cannot keep to it are refused. A tile has two chunks of texts, each of about
-    ``chunk_words``.
+    The other settings govern the search. A pair right at the first threshold is missed with a
+    probability of about ``miss_rate`` at most, and settings that cannot keep to it are refused. One
+    right at the second, by words replaced at random, is missed with about ``edit_miss_rate``. A
+    tile has two chunks of texts, each of about ``chunk_words``.
     """
 
     similarity: float = 0.8
@@ -50,30 +68,43 @@ class NearSettings:
     picks: int = 3
     miss_rate: float = 1e-6
     chunk_words: int = 1_000_000
+    word_similarity: float = 0.9
+    edit_miss_rate: float = 0.01
 
     def __post_init__(self):
-        if not (0 < self.similarity <= 1 and 0 < self.miss_rate < 1):
-            raise ValueError("The similarity lies in (0, 1], and the miss rate in (0, 1).")
-        if self.min_shared < 1:
+        if not (0 < self.similarity <= 1 and 0 < self.word_similarity <= 1):
+            raise ValueError("A similarity lies in (0, 1].")
+        if not (0 < self.miss_rate < 1 and 0 < self.edit_miss_rate < 1):
+            raise ValueError("A miss rate lies in (0, 1).")
+        if min(self.min_shared, self.min_shared_after_edits) < 1:
             raise ValueError("So low a similarity needs more sketches or fewer picks.")
 
     @property
-    def threshold(self) -> Fraction:
-        """The similarity as the decimal that was meant, so that a pair right at it is linked."""
-        return Fraction(self.similarity).limit_denominator(10**6)
+    def thresholds(self) -> list[tuple[int, Fraction]]:
+        """For shingles and for words: their width, and the similarity that links two texts."""
+        by_words = max(self.similarity, self.word_similarity)
+        return [(self.shingle_words, _as_meant(self.similarity)), (1, _as_meant(by_words))]
 
     @property
     def min_shared(self) -> int:
-        """The most equal sketches that can be asked of candidates within the ``miss_rate``.
+        """The most equal sketches that can be asked of candidates within the ``miss_rate``."""
+        return self._equal_sketches(_as_meant(self.similarity), self.miss_rate)
 
-        Each sketch is shared with a probability of about ``similarity ** picks``.
-        """
-        shared = self.threshold**self.picks
+    @property
+    def min_shared_after_edits(self) -> int:
+        """The same for texts that are alike by their words, within the ``edit_miss_rate``."""
+        _, threshold = self.thresholds[-1]
+        intact = (2 * threshold / (1 + threshold)) ** self.shingle_words
+        return self._equal_sketches(intact / (2 - intact), self.edit_miss_rate)
+
+    def _equal_sketches(self, overlap: Fraction, miss_rate: float) -> int:
+        """Each sketch is shared with a probability of about the shingles' ``overlap ** picks``."""
+        shared = overlap**self.picks
         exactly = (
             comb(self.sketches, count) * shared**count * (1 - shared) ** (self.sketches - count)
             for count in range(self.sketches)
         )
-        return len(list(takewhile(lambda missed: missed <= self.miss_rate, accumulate(exactly))))
+        return len(list(takewhile(lambda missed: missed <= miss_rate, accumulate(exactly))))
 
 
 def _sketched(texts: DataFrame, settings: NearSettings) -> DataFrame:
@@ -162,22 +193,31 @@ def _chunk_pairs(chunk_words: int) -> Column:
     return F.when(fits_one_tile, F.array("bucket")).otherwise(tiles)
 
 
+def _tile_links(rows: pa.Table, settings: NearSettings) -> Iterator[pa.RecordBatch]:
+    """The links in whole tiles: by shingles, and then by words between the classes still apart."""
+    texts = rows["text"].chunk(0)
+    ids, classes = np.unique(rows["class_id"], return_inverse=True)
+    tiles = list(pairwise([*np.flatnonzero(opens_run(rows["tile"].to_numpy())), None]))
+    for width, threshold in settings.thresholds:
+        sequences, links = [], []
+        for part in slices(texts):
+            sequences += sequences_of(shingles(texts[part], width))
+        for start, end in tiles:
+            if np.ptp(classes[start:end]):
+                links += spanning_links(sequences[start:end], classes[start:end], threshold)
+        high, low = np.array(links, np.intp).reshape(-1, 2).T
+        classes = least_connected(len(ids), high, low)[classes]
+        yield pa.record_batch({"high": ids[high], "low": ids[low]})
+
+
 def _search(
     members: DataFrame, texts: DataFrame, tiling: Callable[[int], Column], settings: NearSettings
 ) -> DataFrame:
     """Align the members of each tile, and return the components of the classes that they link."""
-    similarity = settings.threshold
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile", SLICE_BYTES):
-            texts, classes = rows["text"].chunk(0), rows["class_id"].to_numpy()
-            sequences = []
-            for part in slices(texts):
-                sequences += sequences_of(shingles(texts[part], settings.shingle_words))
-            links = []
-            for start, end in pairwise([*np.flatnonzero(opens_run(rows["tile"].to_numpy())), None]):
-                links += spanning_links(sequences[start:end], classes[start:end], similarity)
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["high", "low"])
+            yield from _tile_links(rows, settings)
 
     tile = F.explode(tiling(settings.chunk_words)).alias("tile")
     members = join_spread(members, _mixed_buckets(members), ["bucket"], "doc_id")
@@ -198,7 +238,7 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """Give every row of ``doc_id`` and ``text`` its ``class_id``, and tell whether it is ``kept``.
 
-    Two texts are linked if their sequences of lower-cased word shingles reach the similarity. A
+    Two texts are linked if their lower-cased shingles or words are as alike as ``settings`` asks. A
     class is all that links connect; its id is its least ``doc_id``, and that document is kept.
 
     A text with fewer words than a shingle matches only the same words, and null counts as empty.
@@ -208,7 +248,7 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
     """
     texts = docs.select(long_id(), readable("text").alias("text")).where("doc_id IS NOT NULL")
     sketched = _sketched(texts, settings)
-    candidates = _candidates(sketched, settings.min_shared)
+    candidates = _candidates(sketched, min(settings.min_shared, settings.min_shared_after_edits))
     texts = materialize(filter_by_id(texts, candidates, "semi"), "candidate-texts")
 
     def members(classed: DataFrame, buckets: Column) -> DataFrame:
@@ -230,10 +270,12 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
 def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """The whole rows that ``near_duplicates`` keeps.
 
-    Rows that share an id stay if one of them does, but only once for each text.
+    Rows that share an id stay if one of them does, but only once for each text. If these differ
+    elsewhere, a hash of their content chooses, alike in every run.
     """
     per_id = near_duplicates(docs, settings).groupBy("doc_id")
     verdicts = per_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     listed = materialize(verdicts.where("NOT kept OR rows > 1"), "near-copies")
-    repeated = filter_by_id(docs, listed.where("kept"), "semi").dropDuplicates(["doc_id", "text"])
-    return filter_by_id(docs, listed, "anti").union(repeated)
+    repeated = boxed(filter_by_id(docs, listed.where("kept"), "semi"), "doc_id", "text")
+    once = top_per_group(repeated, ["doc_id", "text"], [F.xxhash64(F.to_json("row"))], 1)
+    return filter_by_id(docs, listed, "anti").union(once.select("row.*"))
