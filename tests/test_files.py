@@ -85,6 +85,13 @@ def test_long_files_keep_their_line_numbers_across_parts_and_splits(spark, tmp_p
         assert sorted(rows(read_lines(spark, str(tmp_path), ".txt"))) == lines
 
 
+def test_subfolders_are_passed_over_even_if_they_hold_a_partitioned_table(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "old", tmp_path / "out" / "table" / "bucket=1"):
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "a.txt").write_text(folder.name)
+    assert rows(read_lines(spark, f"{tmp_path}/", ".txt")) == [("a.txt", 1, tmp_path.name)]
+
+
 def test_a_date_repeated_far_apart_in_one_file_keeps_only_its_last_valid_line(spark):
     closes = {4: "1", 5: "2", 150_000: "3", 450_000: "4", 450_001: "5", 900_000: "junk"}
     table = [("A_stock_prices.csv", i, f"2024-01-01,{x},1,1,1,1") for i, x in closes.items()]

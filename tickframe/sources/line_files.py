@@ -7,12 +7,12 @@ followed by continuations named ``NAME.from-line-N``, which the readers put back
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickframe.errors import MissingInputError
-from tickframe.sources.folders import has_entries, require_path
+from tickframe.sources.folders import absolute_path, has_entries, require_path
 from tickframe.sources.generations import published_folder
 from tickframe.sources.named_files import escape_name, scanned_name, write_named_files
 from tickframe.sources.tables import file_stream
@@ -58,6 +58,21 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str)
     )
 
 
+def _scan_without_subfolders(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``_scan``, whatever lies deeper in the folder.
+
+    Spark would take a partitioned table down there for partitions of the folder itself. A recursive
+    lookup seeks no partitions, and a filter on the path then drops the deeper files unopened.
+    """
+
+    def depth(path: Column) -> Column:
+        return F.regexp_count(path, F.lit("/[^/]"))
+
+    own_depth = depth(F.lit(absolute_path(spark, folder)))
+    scanned = _scan(spark.read.option("recursiveFileLookup", True), folder, suffix)
+    return scanned.where(depth(F.col("_metadata.file_path")) <= own_depth + 1)
+
+
 def _smallest_split(spark: SparkSession) -> int:
     """The size in bytes up to which Spark always reads a file in one piece."""
 
@@ -112,7 +127,7 @@ def read_lines(
     """
     folder = published_folder(spark, folder)
     require_path(spark, folder, f"the *{suffix} files")
-    scanned = _scan(spark.read, folder, suffix)
+    scanned = _scan_without_subfolders(spark, folder, suffix)
     if scanned.isEmpty() and has_entries(spark, folder):
         raise MissingInputError(
             f"{folder} holds no *{suffix} file with any lines, only other files."
