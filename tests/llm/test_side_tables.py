@@ -45,10 +45,12 @@ def test_exact_copies_are_found_and_dropped_by_shuffling_only_the_suspects(spark
 
 
 def test_near_copies_are_dropped_without_shuffling_the_other_texts(spark):
-    docs = materialize(documents(spark, enumerate([*TEXTS[:196], TEXTS[0] + " end"])), "docs")
+    # Sketches are shuffled whatever a text's length, so few long texts show the difference best.
+    texts = [*(" ".join(TEXTS[i : i + 10]) for i in range(0, 190, 10)), prose(999, 99)]
+    docs = materialize(documents(spark, enumerate([*texts, texts[-1] + " end"])), "docs")
     with measured_work(spark) as work:
-        assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [*range(196)]
-    assert work["bytes_shuffled"] < 2 * A_TENTH_OF_THE_BYTES
+        assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [*range(20)]
+    assert work["bytes_shuffled"] < A_TENTH_OF_THE_BYTES
 
 
 def test_archives_are_written_without_shuffling_a_payload(spark, output):
