@@ -1,5 +1,5 @@
 """Batch entry points: they read inputs, write under an output folder and return what they wrote.
 
-Each job owns a few fixed names inside its output folder and overwrites only those, so any job can
-be run again after a stop. Reports go to ``reports/`` in the same folder.
+Each job owns a few fixed names inside its output folder and overwrites, or publishes anew, only
+those, so any job can be run again after a stop. Reports go to ``reports/`` in the same folder.
 """
