@@ -7,7 +7,6 @@ over all earlier partitions would have left them, and tokens are shuffled only o
 """
 
 from collections.abc import Iterator, Mapping
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.arrays import (
-    binary_column,
-    flat_bytes,
-    offsets_of,
-    opens_run,
-    slices,
-    spread_out,
-)
+from tickframe.llm.arrays import binary_column, flat_bytes, offsets_of, slices
 from tickframe.llm.corpus import long_id
 from tickframe.llm.prefix_sums import Source, queue_by_source, random_key
+from tickframe.llm.round_robin import DeficitRoundRobin
 from tickframe.llm.tokens import ID_BYTES, ID_TYPE, Encoder
 from tickframe.sources.tables import materialize
 
@@ -35,91 +28,13 @@ PIECE_SCHEMA = (
     "sequence_id long, offset long, ids binary"
 )
 
-# Credit is counted in whole multiples of 2 ** -31 slots, so no rounding error builds up.
-_CREDIT_BITS = 31
-_SLOT = 1 << _CREDIT_BITS
-
-
-class DeficitRoundRobin:
-    """The schedule: one round fills one sequence.
-
-    In its turn a queue is credited with its share of the room that is still free: its weight over
-    that of the queues yet to be served, itself included. It sends the whole slots of its deficit,
-    which starts at half a slot, and carries the fraction to the next round. The last queue fills
-    the sequence. Queues take turns in the order in which they run dry, and the room of one that
-    has goes to the others.
-
-    Room and credit are counted in slots of ``grain`` tokens. Only a queue's last slot may be short.
-    """
-
-    def __init__(
-        self,
-        sizes: Mapping[Source, int],
-        weights: Mapping[Source, float],
-        length: int,
-        grain: int = 1,
-    ):
-        if length < 1 or not all(weights.get(source, 0) > 0 for source in sizes):
-            raise ValueError("The sequence length and every source's weight must be positive.")
-        if grain < 1 or length % grain:
-            raise ValueError("The grain must be a positive divisor of the sequence length.")
-        weights = {source: Fraction(weights[source]) for source in sizes}
-        slots = {source: (size + grain - 1) // grain for source, size in sizes.items()}
-        self.grain = grain
-        self.length = length // grain
-        self.total = sum(slots.values())
-        self.sources = sorted(slots, key=lambda one: (slots[one] / weights[one], slots[one]))
-        self.tokens = np.array([sizes[source] for source in self.sources], np.int64)
-        self.turns = []
-        waiting, weight = self.total, sum(weights.values())
-        for source in self.sources:
-            waiting -= slots[source]
-            self.turns.append((round(_SLOT * weights[source] / weight), slots[source], waiting))
-            weight -= weights[source]
-
-    def progress(self, queues: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens sent in so many rounds: by each given queue, and by all queues ahead of it."""
-        filled = np.minimum(rounds * self.length, self.total)
-        room, own, unused = filled.copy(), np.zeros_like(filled), np.zeros_like(filled)
-        for queue, (share, size, waiting) in enumerate(self.turns[: queues.max(initial=0) + 1]):
-            # All its credit so far is room * share, multiplied in halves to stay within 64 bits.
-            low_credit = (room & (_SLOT - 1)) * share + _SLOT // 2
-            sent = (room >> _CREDIT_BITS) * share + (low_credit >> _CREDIT_BITS)
-            sent = np.minimum(np.maximum(sent, room - waiting), size)
-            np.copyto(own, sent, where=queues == queue)
-            np.subtract(room, sent, out=room, where=queues > queue)
-            if spare := size * self.grain - self.tokens[queue]:
-                unused += spare * ((sent == size) & (queues > queue))
-        ahead = (filled - room) * self.grain - unused
-        return np.minimum(own * self.grain, self.tokens[queues]), ahead
-
-    def round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The round, from 0, in which each queue sends the token at the given place."""
-        rounds = np.zeros(len(places), np.int64)
-        for bit in reversed(range((self.total // self.length).bit_length())):
-            later = rounds | (1 << bit)
-            rounds = np.where(self.progress(queues, later)[0] <= places, later, rounds)
-        return rounds
-
-    def rounds_serving(self, queues: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
-        """Pairs of a stretch of a queue and a round, among them all that send any of its tokens."""
-        first, last = (self.round_of(queues, places) for places in (starts, starts + sizes - 1))
-        stretch, step = spread_out(np.minimum(last - first + 1, sizes))
-        rounds = first[stretch] + step
-        # A queue that earns less than a token per round is followed token by token instead.
-        slow = (last - first >= sizes)[stretch]
-        rounds[slow] = self.round_of(queues[stretch[slow]], starts[stretch[slow]] + step[slow])
-        distinct = opens_run(stretch, rounds)
-        return stretch[distinct], rounds[distinct]
-
 
 def _cut(docs: pa.RecordBatch, schedule: DeficitRoundRobin, stored_type: str) -> pa.RecordBatch:
     """Cut queued documents wherever their queue's turn ends."""
     queues = pc.index_in(docs["source"], pa.array(schedule.sources, pa.string())).to_numpy()
     starts, sizes = docs["queue_start"].to_numpy(), docs["doc_tokens"].to_numpy()
     doc, rounds = schedule.rounds_serving(queues, starts, sizes)
-    turn_start, ahead_before = schedule.progress(queues[doc], rounds)
-    turn_end, ahead_after = schedule.progress(queues[doc], rounds + 1)
+    turn_start, turn_end, turn_offset = schedule.turns(queues[doc], rounds)
     begin = np.maximum(turn_start, starts[doc])
     lengths = np.minimum(turn_end, (starts + sizes)[doc]) - begin
     ids = flat_bytes(docs["ids"])[0].view(stored_type).astype(ID_TYPE)
@@ -128,7 +43,7 @@ def _cut(docs: pa.RecordBatch, schedule: DeficitRoundRobin, stored_type: str) ->
         "start": begin - starts[doc],
         "length": lengths,
         "sequence_id": rounds,
-        "offset": ahead_after - ahead_before + begin - turn_start,
+        "offset": turn_offset + begin - turn_start,
         "ids": binary_column(ids, offsets_of(lengths) * ID_BYTES),
     }
     return pa.record_batch(pieces).filter(lengths > 0)
