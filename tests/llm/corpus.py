@@ -5,6 +5,7 @@ import re
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +73,13 @@ def foreign_record(kind: str, number: int, block: bytes, digest: str) -> bytes:
     return header.encode() + block + b"\r\n\r\n"
 
 
+def by_stop(posted) -> dict[int, pa.Table]:
+    """Tables of parcels, regrouped as a shuffle would."""
+    parcels = pa.concat_tables(posted)
+    stops = parcels["stop"].unique().to_pylist()
+    return {stop: parcels.filter(pc.field("stop") == stop) for stop in stops}
+
+
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 

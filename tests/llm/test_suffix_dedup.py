@@ -1,16 +1,19 @@
 import math
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import AS_ON_A_CLUSTER, documents, in_any_order, prose, run_sql
+from tests.llm.corpus import AS_ON_A_CLUSTER, by_stop, documents, in_any_order, prose, run_sql
 from tests.support import physical_plan, rows, session_settings
-from tickframe.llm import plans
+from tickframe.llm import plans, suffix_dedup
+from tickframe.llm.parcels import Exchange, received
 from tickframe.llm.suffix_dedup import drop_repeated_passages, remove_repeated_passages
 from tickframe.llm.suffix_sorting import COVER, PERIOD, SuffixSorter
 
@@ -43,6 +46,10 @@ ROWS = [
     (211, ""),
     (212, "x" + "é" * 30),
     (213, "ĩ" + "é" * 29 + "è"),
+    # Repeats within a text, of which an earlier text has only a part.
+    (214, prose(5, 40)[30:140]),
+    (215, prose(5, 40) * 6),
+    (216, prose(5, 40) * 2),
 ]
 
 
@@ -71,15 +78,40 @@ def test_the_cover_has_every_difference():
 )
 def test_buckets_join_up_to_the_suffix_array_however_long_the_ties(repeats):
     text = b"".join(unit * times for unit, times in repeats)
-    buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), size=50)
+    buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.ones(len(text), bool), size=50)
     assert np.concatenate(list(buckets)).tolist() == sorted(
         range(len(text)), key=lambda i: text[i:]
     )
 
 
+def test_buckets_take_less_memory_than_the_suffix_array():
+    data = np.random.default_rng(0).integers(97, 123, 2**21, np.uint8)
+    sorter, chosen = SuffixSorter(data), np.ones(len(data), bool)
+    tracemalloc.start()
+    sizes = [len(bucket) for bucket in sorter.buckets(chosen, size=2**14)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) == len(data) and max(sizes) < 2**15 and peak < 3 * len(data)
+
+
+def test_long_runs_of_one_byte_do_not_gather_in_one_shard():
+    steps = suffix_dedup._Steps(50, Exchange(64), suffix_dedup.HOT_RUNS, whole_characters=False)
+    blocks = [pa.table({"doc_id": [i], "text": [b"=" * 200_000], "block": [i]}) for i in range(16)]
+    tallies = by_stop(map(steps.tally_anchors, blocks))
+    shared = by_stop(map(steps.find_shared, tallies.values()))
+    pieces = by_stop(steps.send_pieces(blocks[number], mail) for number, mail in shared.items())
+    counts = [len(received(mail, suffix_dedup._PIECE)[0]) for mail in pieces.values()]
+    assert sum(counts) > 16 * 200_000 // 65 and max(counts) < sum(counts) / 15
+
+
 @pytest.mark.parametrize(
     "length, sizes, cluster",
-    [(50, {}, {}), (50, {"block_bytes": 30_000, "hot_runs": 3}, AS_ON_A_CLUSTER), (17, {}, {})],
+    [
+        (50, {}, {}),
+        (50, {"block_bytes": 30_000, "hot_runs": 3}, AS_ON_A_CLUSTER),
+        (50, {"block_bytes": 6000, "fan_out": 7}, AS_ON_A_CLUSTER),
+        (17, {}, {}),
+    ],
 )
 def test_removal_equals_brute_force(spark, length, sizes, cluster):
     with session_settings(spark, cluster):
@@ -98,6 +130,13 @@ def test_the_plan_equals_brute_force_and_shuffles_the_texts_once(spark, tiny_dir
     assert physical_plan(result).count("ReusedExchange") == 2
 
 
+def test_partitions_follow_the_blocks_and_the_texts_are_still_shuffled_once(spark):
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        found = remove_repeated_passages(documents(spark, ROWS), block_bytes=6000)
+        assert len(found.collect()) == len(ROWS) and found.rdd.getNumPartitions() > 3
+        assert physical_plan(found).count("ReusedExchange") == 2
+
+
 def test_whole_rows_lose_their_repeated_passages_but_no_part_of_a_character(spark):
     passage = prose(90, 40)
     # "é" and "©" end in the same byte, and "ñ" and "ö" begin with the same one.

@@ -5,14 +5,15 @@ begin with the same window of ``min_bytes`` need to be neighbours, and those hav
 
 1. Documents are dealt into blocks. Anchors are counted across blocks, and a suffix whose anchor
    occurs in a single document, as most do, is known to match nothing.
-2. The other suffixes go to shards by their anchor, in short pieces of text. Equal pieces travel
-   once per block. The windows of a very frequent anchor are spread by their whole content instead.
+2. The other suffixes go to shards by their anchor, in short pieces of text. Of a block's equal
+   pieces only one goes there. The windows of a very frequent anchor are spread by their content.
 3. Each shard builds its suffix array blockwise with a difference cover. Neighbours with the same
    window form a group, in which all but the earliest document are marked.
 4. The marks return to their blocks and are cut out.
 
-Hashes only route; every match is one of bytes. Between the steps, NumPy records travel as one
-compressed parcel for each sender and receiver. The plan is deterministic, so lost work is redone.
+Hashes only route; every match is one of bytes. Between the steps, NumPy records travel in
+``parcels``, of which a block sends a bounded number. The plan is deterministic, so lost work is
+redone.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +28,15 @@ from pyspark.sql.types import StructType
 from tickframe.llm.anchors import anchored_runs, window_hashes
 from tickframe.llm.arrays import binary_column, flat_bytes, offsets_of, opens_run, spread_out
 from tickframe.llm.corpus import boxed, long_id, or_empty, recounted
+from tickframe.llm.parcels import (
+    FAN_OUT,
+    PARCEL_SCHEMA,
+    Exchange,
+    as_records,
+    received,
+    received_data,
+    receiver_of,
+)
 from tickframe.llm.suffix_sorting import SuffixSorter
 from tickframe.session import task_count
 
@@ -39,54 +48,17 @@ RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start:long,end:lo
 
 _PIECE_WINDOWS = 64
 _PIECES_AT_ONCE = 250_000
+_SHARDS_PER_TASK = 32
+_MAX_TASKS = 200_000
 _LAST_ID = np.iinfo(np.int64).max
 
 _TALLY = np.dtype([("print", "u4"), ("runs", "u4"), ("several_texts", "?")])
 _SHARED = np.dtype([("print", "u4"), ("hot", "?")])
-_PIECE = np.dtype([("doc_id", "i8"), ("start", "u4"), ("size", "u4"), ("state", "u1")])
-_SPAN = np.dtype([("start", "u4"), ("size", "u4")])
-# A piece brings its bytes along, or repeats the piece before it within the same document, or has
-# already met its equal in an earlier document.
-_NEW, _AGAIN, _COPIED = range(3)
-
-
-def _parcels(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array(
-        [compress(part.tobytes()) for part in np.split(values, firsts)[1:]], pa.binary()
-    )
-
-
-def _post(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One row for each receiver, with its records in their given order."""
-    order = np.argsort(receivers, kind="stable")
-    firsts = np.flatnonzero(opens_run(receivers[order]))
-    return pa.table(
-        {
-            "receiver": receivers[order[firsts]].astype(np.int64),
-            "sender": np.full(len(firsts), sender, np.int64),
-            "records": _parcels(records.take(order), firsts),
-        }
-    )
-
-
-def _unpack(
-    mail: pa.Table, kind: np.dtype, column: str = "records"
-) -> tuple[np.ndarray, list[int]]:
-    """The values in all parcels, and how many each had."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = [decompress(parcel) for parcel in mail[column].to_pylist()]
-    return np.frombuffer(b"".join(parts), kind), [len(part) // kind.itemsize for part in parts]
-
-
-def _received(mail: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in all parcels, and the sender of each."""
-    records, counts = _unpack(mail, kind)
-    return records, np.repeat(mail["sender"].to_numpy(), counts)
-
-
-def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    return np.asarray(np.rec.fromarrays(columns, kind))
+# A span is to be removed, unless it has an ``echo``: the distance to an equal piece of the same
+# document, whose fate it shares.
+_SPAN = np.dtype([("start", "u4"), ("size", "u4"), ("echo", "i4")])
+# Only a new piece brings its bytes along. Any other is already a span.
+_PIECE = np.dtype([*_SPAN.descr, ("doc_id", "i8"), ("is_new", "?")])
 
 
 def _earliest(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -119,10 +91,14 @@ class _Steps:
     """What a task does with one block or shard in each step."""
 
     min_bytes: int
-    shards: int
+    exchange: Exchange
     hot_runs: int
     whole_characters: bool
 
+    @property
+    def shards(self) -> int:
+        return self.exchange.addresses
+
     def _runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's runs and their sorted keys: the anchor's shard, then 32 more bits of it."""
         runs = anchored_runs(block.data, block.offsets, self.min_bytes)
@@ -134,20 +110,20 @@ class _Steps:
         runs, keys = self._runs(block := _Block(rows))
         firsts, texts = np.flatnonzero(opens_run(keys)), runs["text"]
         several = np.minimum.reduceat(texts, firsts) < np.maximum.reduceat(texts, firsts)
-        tallies = _records(_TALLY, keys[firsts], np.diff(firsts, append=len(keys)), several)
-        return _post(block.number, keys[firsts] >> 32, tallies)
+        tallies = as_records(_TALLY, keys[firsts], np.diff(firsts, append=len(keys)), several)
+        return self.exchange.post(block.number, keys[firsts] >> 32, tallies)
 
     def find_shared(self, mail: pa.Table) -> pa.Table:
-        tallies, blocks = _received(mail, _TALLY)
+        tallies, blocks = received(mail, _TALLY)
         _, anchors, in_blocks = np.unique(tallies["print"], return_inverse=True, return_counts=True)
         shared = tallies["several_texts"] | (in_blocks > 1)[anchors]
         hot = np.bincount(anchors, tallies["runs"])[anchors[shared]] > self.hot_runs
-        answers = _records(_SHARED, tallies["print"][shared], hot)
-        return _post(mail["receiver"][0].as_py(), blocks[shared], answers)
+        answers = as_records(_SHARED, tallies["print"][shared], hot)
+        return self.exchange.post(receiver_of(mail), blocks[shared], answers)
 
     def send_pieces(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
         runs, keys = self._runs(block := _Block(rows))
-        answers, shards = _received(mail, _SHARED)
+        answers, shards = received(mail, _SHARED)
         wanted = shards << 32 | answers["print"]
         firsts = np.searchsorted(keys, wanted)
         answer, place = spread_out(np.searchsorted(keys, wanted, "right") - firsts)
@@ -173,54 +149,65 @@ class _Steps:
         rows = np.lib.stride_tricks.sliding_window_view(np.pad(block.data, (0, width)), width)
         texts = binary_column(rows[starts][np.arange(width) < sizes[:, None]], offsets_of(sizes))
         distinct, numbers, first_ids = _earliest(texts, doc_ids)
-        # Pieces that are known to be copies need not meet, so they take the block's own way.
-        copied = doc_ids > first_ids[numbers]
-        shards = np.where(copied, block.number % self.shards, shards).astype(np.int64)
-        order = np.argsort(shards << 32 | numbers << 1 | copied)
-        shards, numbers, copied = shards[order], numbers[order], copied[order]
-        is_new = opens_run(numbers, copied) & ~copied
-        states = np.select([is_new, copied], [_NEW, _COPIED], _AGAIN)
-        pieces = _records(_PIECE, doc_ids[order], starts[order], sizes[order], states)
-        data, _ = flat_bytes(distinct.take(numbers[is_new]))
-        firsts = offsets_of(pieces["size"] * is_new)[np.flatnonzero(opens_run(shards))]
-        return _post(block.number, shards, pieces).append_column("data", _parcels(data, firsts))
+        earliest = np.flatnonzero(doc_ids == first_ids[numbers])
+        new = np.full(len(distinct), len(starts))
+        np.minimum.at(new, numbers[earliest], earliest)
+        is_new, echoes = new[numbers] == np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        echoes[earliest] = starts[new[numbers[earliest]]] - starts[earliest]
+        # Copies and echoes need not meet anything, so they take the block's own way.
+        shards = np.where(is_new, shards, block.number % self.shards)
+        pieces = as_records(_PIECE, starts, sizes, echoes, doc_ids * is_new, is_new)
+        data = binary_column(flat_bytes(texts.filter(is_new))[0], offsets_of(sizes * is_new))
+        return self.exchange.post(block.number, shards, pieces, data)
 
     def match_pieces(self, mail: pa.Table) -> pa.Table:
-        pieces, blocks = _received(mail, _PIECE)
-        is_new, (data, _) = pieces["state"] == _NEW, _unpack(mail, np.dtype("u1"), "data")
-        texts = binary_column(data, offsets_of(pieces["size"][is_new]))
-        distinct, numbers, first_ids = _earliest(texts, pieces["doc_id"][is_new])
-        leading = np.flatnonzero(pieces["state"] != _COPIED)
-        numbers = numbers[np.cumsum(is_new)[leading] - 1]
-        is_first = pieces["doc_id"][leading] == first_ids[numbers]
-        leading, numbers = leading[is_first], numbers[is_first]
+        pieces, blocks = received(mail, _PIECE)
+        new = np.flatnonzero(pieces["is_new"])
+        texts = binary_column(received_data(mail), offsets_of(pieces["size"][new]))
+        distinct, numbers, first_ids = _earliest(texts, pieces["doc_id"][new])
+        is_first = pieces["doc_id"][new] == first_ids[numbers]
+        leading, numbers = new[is_first], numbers[is_first]
 
         # Later copies of a piece go whole, and the first loses what the suffix array finds.
         owners, starts, sizes = self._repeated_spans(distinct, first_ids)
         bounds = np.searchsorted(owners, np.arange(len(distinct) + 1))
         piece, place = spread_out(np.diff(bounds)[numbers])
         found, piece = bounds[numbers[piece]] + place, leading[piece]
-        partial = _records(_SPAN, pieces["start"][piece] + starts[found], sizes[found])
-        whole = np.delete(_records(_SPAN, pieces["start"], pieces["size"]), leading)
+        partial = as_records(_SPAN, pieces["start"][piece] + starts[found], sizes[found], 0)
+        whole = np.delete(as_records(_SPAN, *(pieces[name] for name in _SPAN.names)), leading)
         receivers = np.concatenate([blocks[piece], np.delete(blocks, leading)])
-        return _post(mail["receiver"][0].as_py(), receivers, np.concatenate([partial, whole]))
+        return self.exchange.post(receiver_of(mail), receivers, np.concatenate([partial, whole]))
 
     def _repeated_spans(self, texts: pa.Array, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, start and size of each stretch of windows that a smaller id has too."""
         data, offsets = flat_bytes(texts)
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
-        text, place = spread_out(np.diff(offsets) - self.min_bytes + 1)
+        stretches = np.full((len(texts), 2), self.min_bytes - 1)
+        stretches[:, 0] = np.diff(offsets) - stretches[:, 1]
+        opens_window = np.repeat(np.tile([True, False], len(texts)), stretches.ravel())
         sorter, marked = SuffixSorter(data), np.zeros(len(data) + 1, bool)
-        for bucket in sorter.buckets(offsets[text] + place):
+        for bucket in sorter.buckets(opens_window):
             opens, ids = sorter.opens_prefix(bucket, self.min_bytes), doc_ids[owners[bucket]]
             least = np.minimum.reduceat(ids, np.flatnonzero(opens))
             marked[bucket[ids > least[np.cumsum(opens) - 1]]] = True
         starts, ends = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
         return owners[starts], starts - offsets[owners[starts]], ends - starts + self.min_bytes - 1
 
+    def _with_echoes(self, spans: np.ndarray) -> np.ndarray:
+        """The spans by their start, each echo replaced by those that begin in the equal piece."""
+        echoes, found = spans[spans["echo"] != 0], spans[spans["echo"] == 0]
+        found = found.take(np.argsort(found["start"]))
+        begin = echoes["start"].astype(np.int64) + echoes["echo"]
+        end = begin + echoes["size"] - self.min_bytes + 1
+        firsts, lasts = np.searchsorted(found["start"], [begin, end])
+        echo, place = spread_out(lasts - firsts)
+        echoed = found.take(firsts[echo] + place)
+        echoed["start"] = echoed["start"] - echoes["echo"][echo]
+        spans = np.concatenate([found, echoed])
+        return spans.take(np.argsort(spans["start"], kind="stable"))
+
     def remove_spans(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
-        block, (spans, _) = _Block(rows), _unpack(mail, _SPAN)
-        spans = spans.take(np.argsort(spans["start"]))
+        block, spans = _Block(rows), self._with_echoes(received(mail, _SPAN)[0])
         starts = spans["start"].astype(np.int64)
         reach = np.maximum.accumulate(starts + spans["size"])
         texts = np.searchsorted(block.offsets, starts, "right") - 1
@@ -252,20 +239,21 @@ def remove_repeated_passages(
     min_bytes: int = MIN_BYTES,
     block_bytes: int = BLOCK_BYTES,
     hot_runs: int = HOT_RUNS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that a smaller ``doc_id``'s ``text`` has too.
 
     Strings are judged on the input, in UTF-8, and never cross documents. Returns for every row
     ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (end exclusive) and the ``kept`` bytes,
-    which may break a character where a span ends. ``block_bytes`` and ``hot_runs``, the number of
-    runs from which an anchor is spread, size the tasks and do not change the result.
+    which may break a character where a span ends. ``block_bytes``, ``hot_runs`` (the number of runs
+    from which an anchor is spread) and the parcels' ``fan_out`` do not change the result.
 
     Null counts as empty, and a long text is searched whole. A null id ranks last. Repeats within
     one document stay, and so do those between rows with the same id. Other columns, whatever their
     names, are ignored. No rows give no rows.
     """
     texts = docs.select(long_id(), or_empty("text").cast("binary").alias("text"))
-    return _without_repeats(texts, min_bytes, block_bytes, hot_runs, whole_characters=False)
+    return _without_repeats(texts, min_bytes, block_bytes, hot_runs, fan_out)
 
 
 def drop_repeated_passages(
@@ -280,7 +268,7 @@ def drop_repeated_passages(
     blank = F.col("row").withField("text", F.substring("row.text", 1, 0))
     texts = boxed(docs, long_id(), or_empty("text").cast("binary").alias("text"))
     found = _without_repeats(
-        texts.withColumn("row", blank), min_bytes, block_bytes, HOT_RUNS, whole_characters=True
+        texts.withColumn("row", blank), min_bytes, block_bytes, whole_characters=True
     )
     text = F.concat("row.text", F.col("kept").cast("string"))
     rows = found.select(F.col("row").withField("text", text).alias("row"))
@@ -288,7 +276,12 @@ def drop_repeated_passages(
 
 
 def _without_repeats(
-    texts: DataFrame, min_bytes: int, block_bytes: int, hot_runs: int, whole_characters: bool
+    texts: DataFrame,
+    min_bytes: int,
+    block_bytes: int,
+    hot_runs: int = HOT_RUNS,
+    fan_out: int = FAN_OUT,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Run the four steps on ``doc_id`` and the bytes of ``text``, passing on any column ``row``."""
     if min_bytes < 16:
@@ -296,19 +289,21 @@ def _without_repeats(
     needed = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     tasks = task_count(texts.sparkSession)
     # Pieces overlap, so where much is repeated they add up to more than the corpus.
-    steps = _Steps(min_bytes, max(2 * needed, tasks), hot_runs, whole_characters)
+    shards = max(2 * needed, tasks)
+    exchange = Exchange(shards, fan_out, min(shards // _SHARDS_PER_TASK, _MAX_TASKS))
+    steps = _Steps(min_bytes, exchange, hot_runs, whole_characters)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(needed, tasks)))
     # Spark shuffles the texts once, and the three steps that need them read that shuffle.
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = exchange.grouped(texts.withColumn("block", block), "block")
 
-    mail = "receiver long, sender long, records binary"
-    tallies = blocks.applyInArrow(lambda rows: steps.tally_anchors(rows), mail).groupBy("receiver")
-    shared = tallies.applyInArrow(lambda rows: steps.find_shared(rows), mail).groupBy("receiver")
+    deliver = exchange.deliver
+    tallies = deliver(blocks.applyInArrow(lambda rows: steps.tally_anchors(rows), PARCEL_SCHEMA))
+    shared = deliver(tallies.applyInArrow(lambda mail: steps.find_shared(mail), PARCEL_SCHEMA))
     pieces = blocks.cogroup(shared).applyInArrow(
-        lambda rows, answers: steps.send_pieces(rows, answers), f"{mail}, data binary"
+        lambda rows, mail: steps.send_pieces(rows, mail), PARCEL_SCHEMA
     )
-    spans = pieces.groupBy("receiver").applyInArrow(lambda rows: steps.match_pieces(rows), mail)
+    spans = deliver(pieces).applyInArrow(lambda mail: steps.match_pieces(mail), PARCEL_SCHEMA)
     result = StructType([*StructType.fromDDL(RESULT_SCHEMA), *texts.drop("doc_id", "text").schema])
-    return blocks.cogroup(spans.groupBy("receiver")).applyInArrow(
-        lambda rows, marks: steps.remove_spans(rows, marks), result
+    return blocks.cogroup(deliver(spans)).applyInArrow(
+        lambda rows, mail: steps.remove_spans(rows, mail), result
     )

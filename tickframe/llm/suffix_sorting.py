@@ -4,7 +4,7 @@ A difference cover is a set of residues such that any two positions, moved on by
 of less than one period, both land on it. The suffixes at those residues are ranked beforehand. Two
 suffixes that agree for a whole period are then ordered by two such ranks, however much longer they
 agree. So any bucket of suffixes can be sorted on its own. Memory holds the text, the sample's
-ranks, about 17 bytes for each suffix to find its bucket, and the sort keys of one bucket at a time.
+ranks, each suffix's bucket number of a byte or two, and the sort keys of one bucket at a time.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,9 @@ PERIOD = 24
 COVER = (0, 1, 2, 3, 7, 15)
 BUCKET_SUFFIXES = 2**16
 
+_DRAWS_PER_BUCKET = 64
+_STRIDE = 2**16
+
 # For two residues, the least distance that takes both into the cover.
 _COVERED = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
 _STEPS = (_COVERED[:, None] & _COVERED[None, :]).argmax(axis=2)
@@ -92,17 +95,26 @@ class SuffixSorter:
             order.refine(np.sign(self._rank(tied + steps) - self._rank(pivots + steps)) + 1)
         return order.suffixes
 
-    def buckets(self, suffixes: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
-        """The suffix array of the given positions, in consecutive parts of about ``size``.
+    def _splitters(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """The first eight bytes of each bucket but the first, judged from a random sample."""
+        draws = self._size // size * _DRAWS_PER_BUCKET
+        drawn = np.random.default_rng(0).integers(max(self._size, 1), size=draws)
+        heads = np.sort(self._word(drawn[chosen[drawn]]))
+        return np.unique(heads[_DRAWS_PER_BUCKET::_DRAWS_PER_BUCKET])
+
+    def buckets(self, chosen: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
+        """The suffix array of the positions flagged as chosen, in parts of about ``size``.
 
         Suffixes that share eight bytes are never parted.
         """
-        heads = self._word(suffixes)
-        splitters = np.unique(np.sort(heads)[size::size])
-        numbers = np.searchsorted(splitters, heads, "right")
-        numbers = numbers.astype(np.min_scalar_type(len(splitters)))
-        for number in range(len(splitters) + 1):
-            yield self._sort(suffixes[numbers == number])
+        splitters = self._splitters(chosen, size)
+        # Buckets are numbered from 1, which leaves 0 for the positions that are in none.
+        numbers = np.zeros(self._size, np.min_scalar_type(len(splitters) + 1))
+        for base in range(0, self._size, _STRIDE):
+            suffixes = base + np.flatnonzero(chosen[base : base + _STRIDE])
+            numbers[suffixes] = np.searchsorted(splitters, self._word(suffixes), "right") + 1
+        for number in range(1, len(splitters) + 2):
+            yield self._sort(np.flatnonzero(numbers == number))
 
     def opens_prefix(self, bucket: np.ndarray, length: int) -> np.ndarray:
         """Whether each suffix differs from the one before in its first ``length`` bytes."""
