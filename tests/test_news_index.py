@@ -78,6 +78,7 @@ def test_a_search_and_a_later_load_read_little_of_a_large_index(spark, index):
     with measured_work(spark) as scan:
         expected = search_headlines(english_articles(archive), ["T77"]).toArrow()
     assert len(expected) == 3 and scan["bytes_shuffled"] < 5_000
+    assert scan["rows_read"] <= 100_000
     with measured_work(spark) as search:
         assert_same_rows(index.search(["T77"]), expected)
     # A page of postings, and one of titles for each article, out of half a million rows.
