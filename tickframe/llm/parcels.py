@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tickframe.llm.arrays import binary_column, flat_bytes, offsets_of, opens_run
 
-# Two digits reach 25 million receivers.
-FAN_OUT = 5000
+# From about so many receivers on, the small parcels of a sender of some megabytes cost more bytes
+# than a second shuffle. Two digits reach a billion receivers.
+FAN_OUT = 2**15
 
 PARCEL_SCHEMA = "stop long, letters binary, records binary, data binary"
 
