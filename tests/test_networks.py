@@ -17,7 +17,7 @@ from tests.support import (
     sql_frame,
 )
 from tickframe.errors import EmptyInputError, MissingInputError
-from tickframe.jobs import fits, networks
+from tickframe.jobs import fits, networks, pooled_network
 from tickframe.models import exact_sums, pooled_sequence, sequence
 from tickframe.models.kernels.lstm import Network
 from tickframe.models.pooled_sequence import PooledSettings
@@ -152,10 +152,10 @@ def test_the_pooled_network_is_accurate_on_every_test_window(spark, sample_dir):
 def test_the_pooled_network_serves_tickers_it_could_not_fit_and_can_be_loaded(spark, output):
     series, settings = {"AAA": WAVE, "NEW": WAVE[5:16]}, SMALL_POOLED
     history = bars(spark, **series)
-    result = networks.pooled_sequence_forecast(history, headlines(spark), output, settings)
+    result = pooled_network.pooled_sequence_forecast(history, headlines(spark), output, settings)
     assert dict(rows(result.groupBy("ticker").count())) == {"AAA": 49, "NEW": 1}
     assert [row[0] for row in report(spark, output, "pooled_validation_loss")] == ["1", "2"]
-    model, scaling = networks.load_pooled_network(spark, output)
+    model, scaling = pooled_network.load_pooled_network(spark, output)
     steps = sequence.sequence_steps(joined(spark, **series), settings, min_fit_samples=0)
     stretches = materialize(pooled_sequence.cut_stretches(steps, settings), "stretches")
     again = pooled_sequence.predict_split(stretches, model, "test")
@@ -175,13 +175,13 @@ def test_the_pooled_network_sees_every_sample_and_is_the_same_on_any_cluster(
             "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
         }
         with session_settings(spark, cluster):
-            trained = networks.pooled_sequence_forecast(
+            trained = pooled_network.pooled_sequence_forecast(
                 history, headlines(spark), output, replace(SMALL_POOLED, steps=2)
             )
             scored = trained.withColumn("task", F.spark_partition_id()).toArrow()
         assert len(scored["task"].unique()) >= min(width, 12)
         results.append(scored.drop_columns("task"))
-        model, _ = networks.load_pooled_network(spark, output)
+        model, _ = pooled_network.load_pooled_network(spark, output)
         assert model.samples_seen == 2 * 30 * 72
         weights.add(model.weights)
     assert len(weights) == 1
@@ -232,19 +232,20 @@ def test_the_pooled_network_learns_from_fit_samples_alone(spark):
 
 
 def test_the_pooled_next_close_is_what_the_test_predicted_for_that_day(spark, output):
-    tested = networks.pooled_sequence_forecast(
+    tested = pooled_network.pooled_sequence_forecast(
         bars(spark, AAA=WAVE, SHORT=WAVE[:9]), headlines(spark), output, SMALL_POOLED
     )
     a_day_earlier = bars(spark, AAA=WAVE[:-1], SHORT=WAVE[:9], UNKNOWN=WAVE)
-    [row] = networks.predict_pooled_next_closes(a_day_earlier, headlines(spark), output).collect()
+    served = pooled_network.predict_pooled_next_closes(a_day_earlier, headlines(spark), output)
+    [row] = served.collect()
     assert row.predicted_scaled == pytest.approx(max(tested.collect()).predicted, abs=1e-9)
     assert row.last_close == WAVE[-2] and row.predicted_close == pytest.approx(WAVE[-1], abs=1)
     assert report(spark, output, "tickers_not_predicted") == [("SHORT",), ("UNKNOWN",)]
 
 
 def test_a_market_without_fit_samples_is_scored_by_the_untrained_network(spark, output):
-    history = bars(spark, NEW=WAVE[:11])
-    result = networks.pooled_sequence_forecast(history, headlines(spark), output, SMALL_POOLED)
+    history, news = bars(spark, NEW=WAVE[:11]), headlines(spark)
+    result = pooled_network.pooled_sequence_forecast(history, news, output, SMALL_POOLED)
     assert np.isfinite([row.predicted for row in result.collect()]).tolist() == [True]
     assert report(spark, output, "pooled_validation_loss") == [(n, None, None) for n in "12"]
 

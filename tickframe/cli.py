@@ -20,6 +20,7 @@ from tickframe.jobs import (
     networks,
     news,
     panel,
+    pooled_network,
     prices,
     training_sets,
     trends,
@@ -30,7 +31,7 @@ from tickframe.jobs.sentiment_totals import SENTIMENT_TOTALS, SentimentTotals
 from tickframe.models.additive import FORECAST_DAYS
 from tickframe.models.classifiers import WordWeights, onnx_classifier
 from tickframe.models.forest import ForestSettings
-from tickframe.models.pooled_sequence import PooledSettings
+from tickframe.models.pooled_sequence import PooledSettings, RefreshSettings
 from tickframe.models.sequence import SequenceSettings
 from tickframe.operators.bars import Tickers, stored_closes
 from tickframe.operators.datasets import BARS_AHEAD
@@ -77,6 +78,8 @@ _OPTIONS = {
     "word-weights": {"help": "folder of a classifier saved by train-classifier"},
     "onnx-model": {"help": "folder with model.onnx and tokenizer.json; needs --labels"},
     "labels": {"nargs": 3, "choices": SENTIMENT_CLASSES, "help": "the model's output order"},
+    "resume": {"action": "store_true", "help": "go on after the last step of a stopped run"},
+    "with-feed": {"action": "store_true", "help": "lay bar_updates over the history first"},
     "interval": {"help": "keep running at this pace, such as '1 minute'; default: catch up, stop"},
 }
 _EXPORT_OPTIONS = ("data", "store", "tickers", "start", "end")
@@ -105,6 +108,10 @@ class _Run:
             return self.store().select(self.tickers(), self.options.start, self.options.end)
         return self.table("daily_bars")
 
+    def merged_bars(self) -> DataFrame:
+        """The history under the winning versions of the feed."""
+        return overlay_bars(self.table("daily_bars"), winning_versions(self.table("bar_updates")))
+
     def headlines(self) -> DataFrame:
         if has_table(self.spark, self.options.news, "headline_scores"):
             return inputs.headlines(self.spark, self.options.news)
@@ -341,18 +348,28 @@ def sequence_predict(run: _Run) -> DataFrame:
     return save_table(forecast, join_path(run.output, "next_closes"))
 
 
-@_job("data", "news", PooledSettings)
+@_job("data", "news", "resume", PooledSettings)
 def pooled_sequence(run: _Run) -> DataFrame:
     """Train, save and test one recurrent network for all tickers."""
     bars, settings = run.table("daily_bars"), run.settings(PooledSettings)
-    predictions = networks.pooled_sequence_forecast(bars, run.headlines(), run.output, settings)
+    predictions = pooled_network.pooled_sequence_forecast(
+        bars, run.headlines(), run.output, settings, run.options.resume
+    )
     return save_table(predictions, join_path(run.output, "pooled_predictions"))
 
 
-@_job("data", "news")
+@_job("data", "news", RefreshSettings)
+def pooled_refresh(run: _Run) -> DataFrame:
+    """Train the pooled network further on the newest bars, and publish it if it is better."""
+    bars, settings = run.merged_bars(), run.settings(RefreshSettings)
+    return pooled_network.refresh_pooled_network(bars, run.headlines(), run.output, settings)
+
+
+@_job("data", "news", "with-feed")
 def pooled_predict(run: _Run) -> DataFrame:
     """Forecast every ticker's next close with the saved pooled network."""
-    return networks.predict_pooled_next_closes(run.table("daily_bars"), run.headlines(), run.output)
+    bars = run.merged_bars() if run.options.with_feed else run.table("daily_bars")
+    return pooled_network.predict_pooled_next_closes(bars, run.headlines(), run.output)
 
 
 @_job("prices", "tickers", "days")

@@ -50,7 +50,7 @@ def split_fit_validation_test(
     series: DataFrame,
     test_share: float = TEST_SHARE,
     validation_share: float = VALIDATION_SHARE,
-    warm_up: int = 0,
+    warm_up: int | Column = 0,
     min_fit_rows: int = 0,
 ) -> DataFrame:
     """Mark each ticker's rows ``fit``, ``validation`` and ``test``, in that order of time.

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.jobs import current_forecasts, fits, forests, full_run, networks, trends
+from tickframe.jobs import (
+    current_forecasts,
+    fits,
+    forests,
+    full_run,
+    networks,
+    pooled_network,
+    trends,
+)
 from tickframe.models import additive, linear, pooled_forest, sequence
 from tickframe.operators import metrics
 from tickframe.operators.bars import adjusted_close_series, close_series
@@ -98,7 +106,7 @@ def sequence_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out next closes beside the predictions of one network for all tickers."""
-    return networks.pooled_sequence_forecast(
+    return pooled_network.pooled_sequence_forecast(
         inputs.bars(spark, data_dir),
         inputs.headlines(spark, data_dir),
         scratch_folder(spark, "pooled-network"),
@@ -109,8 +117,17 @@ def sequence_pooled_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next close in price units, from the market's one saved network."""
     history, headlines = inputs.bars(spark, data_dir), inputs.headlines(spark, data_dir)
     output = scratch_folder(spark, "pooled-network")
-    networks.train_pooled_network(history, headlines, output)
-    return networks.predict_pooled_next_closes(history, headlines, output)
+    pooled_network.train_pooled_network(history, headlines, output)
+    return pooled_network.predict_pooled_next_closes(history, headlines, output)
+
+
+def refresh_pooled_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest closes, as the market's network predicts them before and after more training."""
+    history, headlines = inputs.bars(spark, data_dir), inputs.headlines(spark, data_dir)
+    updates, output = read_table(spark, data_dir, "bar_updates"), scratch_folder(spark, "pooled")
+    pooled_network.train_pooled_network(history, headlines, output)
+    merged = overlay_bars(history, winning_versions(updates))
+    return pooled_network.refresh_pooled_network(merged, headlines, output)
 
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
