@@ -13,7 +13,12 @@ from tests.support import rows, session_settings
 from tickframe.llm.alignment import is_within, spanning_links
 from tickframe.llm.arrays import scrambled
 from tickframe.llm.components import connected_components
-from tickframe.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicates
+from tickframe.llm.near_dedup import (
+    NearSettings,
+    drop_near_duplicates,
+    near_duplicate_links,
+    near_duplicates,
+)
 from tickframe.llm.order_minhash import order_sketches, shingles
 
 
@@ -67,8 +72,8 @@ def least_connected(nodes, links) -> dict:
 
 
 @pytest.fixture(scope="module")
-def classes() -> dict:
-    """The classes of ``ROWS``, from all pairs."""
+def linked() -> set[tuple]:
+    """The linked pairs of ``ROWS``, from all pairs."""
     sequences = {}
     for doc_id, text in ROWS[:-1]:
         words = words_of((text or "").lower())
@@ -85,7 +90,12 @@ def classes() -> dict:
             return False
         return reaches(left, right, 8) or reaches(left_words, right_words, 9)
 
-    return least_connected(sequences, filter(similar, combinations(sequences, 2))) | {None: None}
+    return set(filter(similar, combinations(sorted(sequences), 2)))
+
+
+@pytest.fixture(scope="module")
+def classes(linked) -> dict:
+    return least_connected(dict(ROWS[:-1]), linked) | {None: None}
 
 
 @settings(deadline=None, max_examples=300)
@@ -146,9 +156,22 @@ def test_components_of_paths_and_stars_that_span_many_portions(spark):
     assert rows(found) == in_any_order(pair for pair in roots.items() if pair[0] != pair[1])
 
 
-def test_classes_equal_brute_force_when_buckets_are_cut_into_tiles(spark, classes):
+def test_the_evidence_is_true_links_that_connect_every_class(spark, linked, classes):
+    evidence = rows(near_duplicate_links(documents(spark, ROWS)))
+    assert set(evidence) <= linked and len(evidence) < 2 * len(ROWS)
+    assert least_connected(classes, evidence) == classes
+
+
+def test_no_documents_have_no_classes_and_no_links(spark):
+    assert near_duplicates(documents(spark, [])).isEmpty()
+    assert near_duplicate_links(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("crowd_chunks", [1000, 1], ids=["in full", "thinned"])
+def test_classes_equal_brute_force_when_buckets_are_cut_into_tiles(spark, classes, crowd_chunks):
+    small_tiles = NearSettings(chunk_words=1500, crowd_chunks=crowd_chunks)
     with session_settings(spark, AS_ON_A_CLUSTER):
-        found = rows(near_duplicates(documents(spark, ROWS), NearSettings(chunk_words=1500)))
+        found = rows(near_duplicates(documents(spark, ROWS), small_tiles))
     assert found == in_any_order((i, classes[i], classes[i] == i) for i, _ in ROWS)
     assert classes[230] == 211 and classes[402] == 400 != classes[401] and classes[409] == 408
 

@@ -62,7 +62,7 @@ def _parities(sequences: Sequence[np.ndarray]) -> np.ndarray:
 def spanning_links(
     sequences: Sequence[np.ndarray], classes: np.ndarray, similarity: Fraction
 ) -> Iterator[tuple[int, int]]:
-    """The fewest links between classes that connect all sequences of at least that similarity.
+    """The fewest pairs of indexes that connect the classes of all sequences of that similarity.
 
     A pair is aligned only if it is not yet connected and two lossless bounds leave it a chance.
     """
@@ -80,7 +80,7 @@ def spanning_links(
         while len(others):
             other, others = others[0], others[1:]
             if is_within(sequences[this], sequences[other], int(gaps[other])):
+                yield order[this], order[other]
                 low, high = sorted((roots[this], roots[other]))
-                yield high, low
                 roots[roots == high] = low
                 others = others[roots[others] != low]

@@ -49,6 +49,12 @@ def drop_near_copies(docs: DataFrame, options: Namespace) -> None:
     near_dedup.drop_near_duplicates(docs, settings).write.parquet(options.output)
 
 
+def link_near_copies(docs: DataFrame, options: Namespace) -> None:
+    """List pairs of nearly equal documents that together connect each class."""
+    settings = near_dedup.NearSettings(options.similarity, sketches=options.sketches)
+    near_dedup.near_duplicate_links(docs, settings).write.parquet(options.output)
+
+
 def drop_passages(docs: DataFrame, options: Namespace) -> None:
     """Cut out of each document the passages that one with a smaller id has too."""
     suffix_dedup.drop_repeated_passages(docs, options.min_bytes).write.parquet(options.output)
@@ -152,9 +158,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(filter_quality)("--min-quality", type=float, default=0.5, help="least probability to keep")
     add(drop_copies)
-    option, near = add(drop_near_copies), near_dedup.NearSettings()
-    option("--similarity", type=float, default=near.similarity, help="least similarity of copies")
-    option("--sketches", type=int, default=near.sketches, help="a lower similarity needs more")
+    near = near_dedup.NearSettings()
+    for option in map(add, (drop_near_copies, link_near_copies)):
+        option("--similarity", type=float, default=near.similarity, help="least for a near copy")
+        option("--sketches", type=int, default=near.sketches, help="a lower similarity needs more")
     option = add(drop_passages)
     option("--min-bytes", type=int, default=suffix_dedup.MIN_BYTES, help="shortest passage to cut")
     add(mask)

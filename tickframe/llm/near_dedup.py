@@ -7,6 +7,7 @@
 3. Texts are aligned within a few of their buckets, which already connects most of a large class.
 4. Every bucket that still holds different classes is searched in full, in tiles of bounded size,
    less the tiles that lie within its largest class. Buckets around one class are searched as one.
+   A bucket that would take very many tiles is first thinned out by ``crowds``, which loses no link.
 
 A tile returns a spanning forest, never its pairs, and links go through connected components.
 """
@@ -34,6 +35,7 @@ from tickframe.llm.corpus import (
     long_id,
     readable,
 )
+from tickframe.llm.crowds import Allowance, thinned
 from tickframe.llm.order_minhash import order_sketches, sequences_of, shingles
 from tickframe.operators.skew import top_per_group
 from tickframe.session import task_count
@@ -59,7 +61,8 @@ class NearSettings:
     The other settings govern the search. A pair right at the first threshold is missed with a
     probability of about ``miss_rate`` at most, and settings that cannot keep to it are refused. One
     right at the second, by words replaced at random, is missed with about ``edit_miss_rate``. A
-    tile has two chunks of texts, each of about ``chunk_words``.
+    tile has two chunks of texts, each of about ``chunk_words``. A bucket with more than
+    ``crowd_chunks`` of them beside its largest class is thinned out first.
     """
 
     similarity: float = 0.8
@@ -70,6 +73,7 @@ class NearSettings:
     chunk_words: int = 1_000_000
     word_similarity: float = 0.9
     edit_miss_rate: float = 0.01
+    crowd_chunks: int = 4
 
     def __post_init__(self):
         if not (0 < self.similarity <= 1 and 0 < self.word_similarity <= 1):
@@ -85,6 +89,12 @@ class NearSettings:
         by_words = max(self.similarity, self.word_similarity)
         return [(self.shingle_words, _as_meant(self.similarity)), (1, _as_meant(by_words))]
 
+    @property
+    def allowances(self) -> list[Allowance]:
+        """What a text can lose to a partner under each of the ``thresholds``."""
+        by_shingles, (_, by_words) = self.thresholds
+        return [Allowance.of_shingles(*by_shingles), Allowance.of_words(by_words)]
+
     @property
     def min_shared(self) -> int:
         """The most equal sketches that can be asked of candidates within the ``miss_rate``."""
@@ -155,12 +165,27 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(buckets.where("other_weight > 0"), "mixed-buckets")
 
 
-def _pooled(members: DataFrame, chunk_words: int) -> DataFrame:
+def _without_crowds(
+    members: DataFrame, texts: DataFrame, settings: NearSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The members once their crowded buckets are ``thinned``, and their ``_mixed_buckets``."""
+    mixed, chunk = _mixed_buckets(members), settings.chunk_words
+    crowded = mixed.where(F.col("other_weight") > settings.crowd_chunks * chunk)
+    if crowded.isEmpty():
+        return members, mixed
+    crowded = materialize(crowded.select("bucket", "main_id"), "crowded-buckets")
+    marked = join_spread(members, crowded, ["bucket"], "doc_id", "left")
+    crowd = materialize(marked.where("main_id IS NOT NULL").drop("main_id"), "crowd")
+    spread = thinned(crowd, texts, settings.allowances, chunk // _LEAST_WEIGHT, chunk)
+    members = marked.where("main_id IS NULL").drop("main_id").unionByName(spread)
+    return members, _mixed_buckets(members)
+
+
+def _pooled(members: DataFrame, mixed: DataFrame, chunk_words: int) -> DataFrame:
     """Unite mixed buckets that have the same main class, whose texts then travel less often.
 
     A pool has about one chunk of other members, so that it needs no more tiles than its buckets.
     """
-    mixed = _mixed_buckets(members)
     pools = mixed.groupBy("main_id").agg(F.ceil(F.sum("other_weight") / chunk_words).alias("pools"))
     pool = F.xxhash64("main_id", F.pmod("bucket", "pools")).alias("pool")
     placed = join_spread(mixed, materialize(pools, "pool-counts"), ["main_id"], "bucket")
@@ -204,16 +229,18 @@ def _tile_links(rows: pa.Table, settings: NearSettings) -> Iterator[pa.RecordBat
             sequences += sequences_of(shingles(texts[part], width))
         for start, end in tiles:
             if np.ptp(classes[start:end]):
-                links += spanning_links(sequences[start:end], classes[start:end], threshold)
-        high, low = np.array(links, np.intp).reshape(-1, 2).T
-        classes = least_connected(len(ids), high, low)[classes]
-        yield pa.record_batch({"high": ids[high], "low": ids[low]})
+                found = spanning_links(sequences[start:end], classes[start:end], threshold)
+                links += [(start + this, start + other) for this, other in found]
+        ends = np.array(links, np.intp).reshape(-1, 2).T
+        columns = [*np.sort(rows["doc_id"].to_numpy()[ends], 0), *ids[classes[ends]]]
+        classes = least_connected(len(ids), *classes[ends])[classes]
+        yield pa.record_batch(columns, ["low_id", "high_id", "one_class", "other_class"])
 
 
 def _search(
     members: DataFrame, texts: DataFrame, tiling: Callable[[int], Column], settings: NearSettings
 ) -> DataFrame:
-    """Align the members of each tile, and return the components of the classes that they link."""
+    """Align the members of each tile, and store the pairs of them that link two classes."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile", SLICE_BYTES):
@@ -222,10 +249,14 @@ def _search(
     tile = F.explode(tiling(settings.chunk_words)).alias("tile")
     members = join_spread(members, _mixed_buckets(members), ["bucket"], "doc_id")
     seats = materialize(members.select("doc_id", "class_id", tile), "tiles")
-    seated = texts.join(broadcast_if_small(seats), "doc_id").select("tile", "class_id", "text")
+    seated = texts.join(broadcast_if_small(seats), "doc_id")
     tiles = seated.repartition(task_count(texts.sparkSession), "tile").sortWithinPartitions("tile")
-    links = materialize(tiles.mapInArrow(align, "high long, low long"), "links")
-    return connected_components(links)
+    schema = "low_id long, high_id long, one_class long, other_class long"
+    return materialize(tiles.mapInArrow(align, schema), "links")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("one_class", "other_class"))
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -235,17 +266,8 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
 
 
-def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
-    """Give every row of ``doc_id`` and ``text`` its ``class_id``, and tell whether it is ``kept``.
-
-    Two texts are linked if their lower-cased shingles or words are as alike as ``settings`` asks. A
-    class is all that links connect; its id is its least ``doc_id``, and that document is kept.
-
-    A text with fewer words than a shingle matches only the same words, and null counts as empty.
-    Long texts are sketched and aligned whole. A row with a null id is not compared: it has a null
-    class and is kept. Repeated rows get equal results. Other columns, whatever their names, are
-    ignored. No rows give no rows.
-    """
+def _classes_and_links(docs: DataFrame, settings: NearSettings) -> tuple[DataFrame, DataFrame]:
+    """Each row with an id and its ``class_id``, and the pairs of ids that make up the classes."""
     texts = docs.select(long_id(), readable("text").alias("text")).where("doc_id IS NOT NULL")
     sketched = _sketched(texts, settings)
     candidates = _candidates(sketched, min(settings.min_shared, settings.min_shared_after_edits))
@@ -257,16 +279,45 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
     # A text's smallest bucket holds its closest partners, and its largest ones span a large class.
     few = F.array_union(F.slice("buckets", 1, 1), F.slice(F.reverse("buckets"), 1, 2))
     candidates = candidates.withColumn("class_id", F.col("doc_id"))
-    early = _search(members(candidates, few), texts, _own_chunk, settings)
-    candidates = materialize(_merged(candidates, early), "candidates")
-    pooled = _pooled(members(candidates, F.col("buckets")), settings.chunk_words)
-    late = _search(pooled, texts, _chunk_pairs, settings)
+    early_links = _search(members(candidates, few), texts, _own_chunk, settings)
+    candidates = materialize(_merged(candidates, early := _components(early_links)), "candidates")
+    remaining, mixed = _without_crowds(members(candidates, F.col("buckets")), texts, settings)
+    pooled = _pooled(remaining, mixed, settings.chunk_words)
+    late_links = _search(pooled, texts, _chunk_pairs, settings)
 
-    classes = _merged(_merged(sketched.selectExpr("doc_id", "first_id AS class_id"), early), late)
+    classes = sketched.selectExpr("doc_id", "first_id AS class_id")
+    equals = sketched.selectExpr("first_id AS low_id", "doc_id AS high_id")
+    links = early_links.union(late_links).select(equals.columns).union(equals)
+    return _merged(_merged(classes, early), _components(late_links)), links
+
+
+def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
+    """Give every row of ``doc_id`` and ``text`` its ``class_id``, and tell whether it is ``kept``.
+
+    Two texts are linked if their lower-cased shingles or words are as alike as ``settings`` asks. A
+    class is all that links connect; its id is its least ``doc_id``, and that document is kept.
+
+    A text with fewer words than a shingle matches only the same words, and null counts as empty.
+    Long texts are sketched and aligned whole. A row with a null id is not compared: it has a null
+    class and is kept. Repeated rows get equal results. Other columns, whatever their names, are
+    ignored. No rows give no rows.
+    """
+    classes, _ = _classes_and_links(docs, settings)
     classes = classes.unionByName(docs.select(long_id()).where("doc_id IS NULL"), True)
     return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
 
 
+def near_duplicate_links(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
+    """The evidence for ``near_duplicates``: linked documents, as ``low_id`` and ``high_id``.
+
+    Every pair has the same words or was aligned, and together they connect each class. They are
+    about as many as its members, not all its pairs, and which they are may depend on the
+    partitioning. Odd rows are treated as there; a document that is alone has no pair.
+    """
+    _, links = _classes_and_links(docs, settings)
+    return links.where("low_id < high_id").distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """The whole rows that ``near_duplicates`` keeps.
 
