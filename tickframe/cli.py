@@ -161,8 +161,13 @@ def _job(*options: str | type) -> Callable[[_Job], _Job]:
 def store_bars(run: _Run) -> DataFrame:
     """Lay the bar history out by ticker and year, for jobs that take --store."""
     root = join_path(run.output, BAR_STORE)
-    store = BarStore.write(run.table("daily_bars"), root, run.options.buckets)
-    return store.read_buckets(list(range(store.buckets.count)))
+    return BarStore.write(run.table("daily_bars"), root, run.options.buckets).read()
+
+
+@_job("data")
+def merge_bars(run: _Run) -> DataFrame:
+    """Merge bar updates into the store, writing only the partitions that they change."""
+    return BarStore.merge(run.table("bar_updates"), join_path(run.output, BAR_STORE)).read()
 
 
 @_job(*_EXPORT_OPTIONS)
@@ -325,6 +330,13 @@ def forest_train(run: _Run) -> DataFrame:
     return saved.read().drop("nodes")
 
 
+@_job("prices", "tickers", "bars-ahead", ForestSettings)
+def forest_refresh(run: _Run) -> DataFrame:
+    """Like forest-train, but keep each saved forest whose bars and settings have not changed."""
+    horizon, settings = run.options.bars_ahead, run.settings(ForestSettings)
+    return forests.refresh_forests(run.file_bars(), run.output, horizon, settings)
+
+
 @_job("prices", "tickers")
 def forest_predict(run: _Run) -> DataFrame:
     """Forecast the coming closes with the saved forests."""

@@ -2,17 +2,23 @@
 
 A provider's table comes in the order of its downloads, so any request scans all of it. The store
 has a folder for each bucket of tickers, and in that one for each year. A request lists only its
-tickers' buckets, and Spark prunes their years.
+tickers' buckets, and Spark prunes their years. The feed is merged in by writing just the folders
+that it changes again, as a further generation.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.columns import BAR_KEY
 from tickframe.operators.bars import Tickers, distinct_bars, for_tickers, ticker_table, tickers_in
+from tickframe.operators.updates import VERSION, winning_versions
+from tickframe.sources.folders import join_path, read_note, write_note
 from tickframe.sources.generations import Generations
 from tickframe.sources.partitions import (
     BUCKET,
@@ -20,8 +26,9 @@ from tickframe.sources.partitions import (
     HashBuckets,
     partition_paths,
     partitioned_writer,
+    read_folders,
 )
-from tickframe.sources.tables import BAR_SCHEMA, small_table
+from tickframe.sources.tables import BAR_SCHEMA, materialize, small_table
 
 BAR_STORE = "bar_store"
 
@@ -29,14 +36,38 @@ BAR_STORE = "bar_store"
 _BARS_PER_BUCKET = 4_000_000
 _LEAST_BUCKETS = 16
 
+_REPLACED_NOTE = "_replaced"
+# A bar of the history has no version, and so loses against any from the feed.
+_VERSIONED_SCHEMA = f"{BAR_SCHEMA}, fetched_at timestamp_ntz, update_id bigint"
+
+# A bucket and a year. The layout and the calendar bound their number, whatever that of the bars.
+_Partition = tuple[int, int]
+
+
+def _placement(buckets: HashBuckets) -> list[Column]:
+    return [buckets.number(), F.year("trade_date").alias("year")]
+
+
+def _is_among(partitions: Iterable[_Partition]) -> Column:
+    by_year = defaultdict(list)
+    for bucket, year in partitions:
+        by_year[year].append(str(bucket))
+    terms = [f"year = {year} AND {BUCKET} IN ({','.join(own)})" for year, own in by_year.items()]
+    return F.expr(" OR ".join(terms) or "false")
+
 
 @dataclass(frozen=True)
 class BarStore:
-    """One generation of the store. It stays readable while a later one is written."""
+    """The store as it was published when opened. Later writes and merges do not disturb it.
+
+    ``folder`` holds the whole history, and ``replaced`` tells in which later generation each
+    partition that a merge has changed now lies.
+    """
 
     spark: SparkSession
     folder: str
     buckets: HashBuckets
+    replaced: Mapping[_Partition, str]
 
     @classmethod
     def write(cls, bars: DataFrame, root: str, buckets: int | None = None) -> "BarStore":
@@ -46,31 +77,83 @@ class BarStore:
         """
         counts = [buckets] if buckets else [bars.count() // _BARS_PER_BUCKET, _LEAST_BUCKETS]
         spark, layout = bars.sparkSession, HashBuckets.at_least("ticker", *counts)
-        partitions = [layout.number(), F.year("trade_date").alias("year")]
         with Generations(spark, root).publishing() as folder:
-            partitioned_writer(distinct_bars(bars), folder, partitions, BAR_KEY).parquet(folder)
+            writer = partitioned_writer(distinct_bars(bars), folder, _placement(layout), BAR_KEY)
+            writer.parquet(folder)
             layout.note_in(spark, folder)
-        return cls(spark, folder, layout)
+        return cls(spark, folder, layout, {})
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "BarStore":
-        [folder] = Generations(spark, root).require("the bar store")
-        return cls(spark, folder, HashBuckets.noted_in(spark, folder))
+        folder, *merges = Generations(spark, root).require("the bar store")
+        replaced = {
+            (bucket, year): merged
+            for merged in merges
+            for bucket, year in json.loads(read_note(spark, join_path(merged, _REPLACED_NOTE)))
+        }
+        return cls(spark, folder, HashBuckets.noted_in(spark, folder), replaced)
+
+    @classmethod
+    def merge(cls, updates: DataFrame, root: str) -> "BarStore":
+        """Publish the store under ``root`` with a feed's winning versions in place.
+
+        Only the partitions that the feed names are read, and only those in which it is newer are
+        written. Versions are stored, so deliveries may come late, twice or in any order. A merge
+        whose partitions have all been replaced since is no longer published.
+        """
+        store = cls.open(updates.sparkSession, root)
+        winners = materialize(winning_versions(updates), "winning-versions")
+        contested = store._versions_in(store._partitions_of(winners))
+        known = contested.where("update_id IS NOT NULL")
+        known = known.select(*BAR_KEY, F.struct(*VERSION).alias("known"))
+        is_newer = F.col("known").isNull() | (F.struct(*VERSION) > F.col("known"))
+        newer = winners.join(known, list(BAR_KEY), "left").where(is_newer).drop("known")
+        newer = materialize(newer, "newer-versions")
+        if not (changed := store._partitions_of(newer)):
+            return store
+
+        kept = store._versions_in(changed).join(newer, list(BAR_KEY), "anti")
+        needed = {store.folder, *(at for one, at in store.replaced.items() if one not in changed)}
+        generations, placement = Generations(store.spark, root), _placement(store.buckets)
+        keeping = [folder for folder in generations.published() if folder in needed]
+        with generations.publishing(keeping) as folder:
+            partitioned_writer(kept.unionByName(newer), folder, placement, BAR_KEY).parquet(folder)
+            write_note(store.spark, join_path(folder, _REPLACED_NOTE), json.dumps(sorted(changed)))
+        return cls.open(store.spark, root)
+
+    def _partitions_of(self, bars: DataFrame) -> set[_Partition]:
+        return set(map(tuple, bars.select(_placement(self.buckets)).distinct().collect()))
+
+    def _scan(self, numbers: Collection[int], moved: list[_Partition], wanted: Column) -> DataFrame:
+        """The ``wanted`` partitions of some buckets, of which those ``moved`` lie in merges."""
+        bars = small_table(self.spark, _VERSIONED_SCHEMA)
+        if paths := partition_paths(self.spark, self.folder, BUCKET, numbers):
+            reader = self.spark.read.schema(_VERSIONED_SCHEMA).option("basePath", self.folder)
+            bars = reader.parquet(*paths).where(wanted & ~_is_among(moved)).drop(BUCKET, "year")
+        paths = [join_path(self.replaced[b, y], f"{BUCKET}={b}", f"year={y}") for b, y in moved]
+        return bars.unionByName(read_folders(self.spark, paths, _VERSIONED_SCHEMA))
+
+    def _versions_in(self, partitions: set[_Partition]) -> DataFrame:
+        moved = sorted(partitions & self.replaced.keys())
+        return self._scan({bucket for bucket, _ in partitions}, moved, _is_among(partitions))
 
     def read_buckets(
-        self, numbers: list[int], start: date | None = None, end: date | None = None
+        self, numbers: Iterable[int], start: date | None = None, end: date | None = None
     ) -> DataFrame:
         """The bars in some buckets, from ``start`` up to, but not including, ``end``."""
-        paths = partition_paths(self.spark, self.folder, BUCKET, numbers)
-        if not paths:
-            return small_table(self.spark, BAR_SCHEMA)
-        bars = self.spark.read.schema(BAR_SCHEMA).option("basePath", self.folder).parquet(*paths)
-        day, year = F.col("trade_date"), F.col("year")
+        numbers, years, days = set(numbers), F.lit(True), F.lit(True)
+        moved = [(bucket, year) for bucket, year in self.replaced if bucket in numbers]
         if start is not None:
-            bars = bars.where((year >= start.year) & (day >= start))
+            years, days = F.col("year") >= start.year, F.col("trade_date") >= start
+            moved = [(bucket, year) for bucket, year in moved if year >= start.year]
         if end is not None:
-            bars = bars.where((year <= F.year(F.date_sub(F.lit(end), 1))) & (day < end))
-        return bars.drop(BUCKET, "year")
+            last_year = (end - timedelta(days=1)).year
+            years, days = years & (F.col("year") <= last_year), days & (F.col("trade_date") < end)
+            moved = [(bucket, year) for bucket, year in moved if year <= last_year]
+        return self._scan(numbers, moved, years).where(days).drop(*VERSION)
+
+    def read(self) -> DataFrame:
+        return self.read_buckets(range(self.buckets.count))
 
     def select(
         self, tickers: Tickers, start: date | None = None, end: date | None = None

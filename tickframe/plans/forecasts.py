@@ -13,14 +13,19 @@ from tickframe.jobs import (
 )
 from tickframe.models import additive, linear, pooled_forest, sequence
 from tickframe.operators import metrics
-from tickframe.operators.bars import adjusted_close_series, close_series
+from tickframe.operators.bars import (
+    adjusted_close_series,
+    close_series,
+    complete_rows,
+    complete_series,
+)
 from tickframe.operators.datasets import INDICATOR_FEATURES
 from tickframe.operators.splits import in_split
 from tickframe.operators.updates import overlay_bars, winning_versions
 from tickframe.plans import inputs
 from tickframe.plans.training_sets import engineered_training_set
 from tickframe.sources.folders import scratch_folder
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import materialize, read_table
 
 # The shortest series whose first 80% has a row of its own for each of the 25 slope changes.
 _MIN_SEGMENTED_BARS = 33
@@ -67,6 +72,16 @@ def forest_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forests.forecast_with_saved_forests(series, output)
 
 
+def refresh_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's next five closes after the feed, refitting only the forests that it changes."""
+    history, output = inputs.bars(spark, data_dir), scratch_folder(spark, "forest")
+    forests.train_forests(complete_series(history), output)
+    merged = overlay_bars(history, winning_versions(read_table(spark, data_dir, "bar_updates")))
+    series = materialize(complete_rows(merged), "merged-series")
+    actions = forests.refresh_forests(series, output)
+    return forests.forecast_with_saved_forests(series, output).join(actions, "ticker")
+
+
 def forest_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's tree depth, chosen on validation rows that precede its test period."""
     return forests.tune_depth(inputs.file_bars(spark, data_dir), scratch_folder(spark, "forest"))

@@ -17,6 +17,8 @@ RUN_DATE = date(2025, 8, 29)
 PERIOD_MONTHS = 24
 # What arrived before this day is a store's first load, and the rest is added to it.
 SECOND_LOAD = date(2025, 7, 16)
+# The same for the feed of bars, which starts later.
+SECOND_FEED = date(2025, 8, 1)
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def select_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.select(inputs.watchlist(spark, data_dir), inputs.EXPORT_START, inputs.EXPORT_END)
 
 
+def refresh_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist's bars from the store, after it has taken the feed in two deliveries."""
+    updates, root = read_table(spark, data_dir, "bar_updates"), scratch_folder(spark, "bar-store")
+    is_early = updates["fetched_at"].cast("date") < inputs.SECOND_FEED
+    BarStore.write(inputs.bars(spark, data_dir), root)
+    BarStore.merge(updates.where(is_early), root)
+    return BarStore.merge(updates.where(~is_early), root).select(inputs.watchlist(spark, data_dir))
+
+
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each watchlist ticker's history is usable, and if not, why."""
     # The stored schema is under test here, so the declared one must not cover for it.

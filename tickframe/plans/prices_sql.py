@@ -222,6 +222,11 @@ SELECT_STORED_BARS = f"""
   AND trade_date >= '2024-07-16' AND trade_date < '2025-07-16'
 """
 
+REFRESH_BAR_STORE = f"""
+SELECT ticker, trade_date, {", ".join(_VALUES)}
+FROM ({MERGED_BARS}) WHERE ticker IN (SELECT ticker FROM watchlist)
+"""
+
 VALIDATE_SERIES = """
 WITH stored AS (
     SELECT *, count(*) OVER (PARTITION BY ticker, trade_date) AS copies FROM daily_bars)
