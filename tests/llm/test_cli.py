@@ -43,6 +43,12 @@ def test_jobs_chain_from_raw_documents_to_sequences(store, run):
     assert {len(ids) for ids in sequences["ids"]} == {64 * 4}
 
 
+def test_near_copies_are_linked(store, run):
+    store("raw", doc_id=range(3), text=[prose(0, 90), prose(1, 90), f"{prose(0, 90)} Read on."])
+    links = pq.read_table(run("link-near-copies", "raw"))
+    assert links.to_pylist() == [{"low_id": 0, "high_id": 2}]
+
+
 def test_pages_are_labelled_and_archived(spark, store, run, tmp_path):
     english, german = "the weather is fine this morning " * 5, "das Wetter ist heute schön " * 5
     store("known", text=[english, german], lang=["en", "de"])
