@@ -51,6 +51,28 @@ def test_a_deep_forest_read_shallow_equals_one_grown_shallow():
     np.testing.assert_array_equal(trees.predict(deep, x, max_depth=3), trees.predict(shallow, x))
 
 
+def test_only_nodes_with_several_targets_are_searched_for_a_cut(monkeypatch):
+    searched = []
+
+    def search(*arguments, search=trees._best_splits):
+        found = search(*arguments)
+        searched.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(trees, "_best_splits", search)
+    rng = np.random.default_rng(0)
+    nodes = trees.grow_forest(rng.normal(size=(200, 5)), rng.normal(size=200), 10, None, seed=1)
+    assert sum(searched) == np.count_nonzero(nodes["jump"])
+
+
+def test_a_series_too_long_for_narrow_sort_keys_is_cut_in_the_right_places():
+    x = np.random.default_rng(0).integers(8, size=(100_000, 3)).astype(float)
+    y = (x[:, 1] > 2) + 2.0 * (x[:, 2] > 5)
+    nodes = trees.grow_forest(x, y, trees=2, max_depth=None, seed=1)
+    assert len(nodes) == 2 * 7
+    np.testing.assert_array_equal(trees.predict(nodes, x), y)
+
+
 def test_a_forest_learns_a_cycle_and_short_tickers_are_reported(spark, tmp_path, output):
     folder = price_folder(spark, tmp_path, AAA=CYCLE * 25, FLAT=[0.1] * 7, SHORT=range(6))
     result = forests.forest_forecast(spark, folder, output).toPandas()
