@@ -1,6 +1,7 @@
 """Build the feature panel, and keep it and the bar history up to date."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tickframe.operators.news import MARKET_TOPICS, english_articles
 from tickframe.operators.quality import rows_per_ticker
 from tickframe.operators.scoring import Classifier, topic_columns, topic_sentiment
 from tickframe.operators.updates import (
+    before_first_change,
     first_changes,
     from_first_change,
     superseding_versions,
@@ -35,7 +37,7 @@ from tickframe.sources.folders import join_path, read_note, write_note
 from tickframe.sources.keyed_table import KeyedTable
 from tickframe.sources.named_files import has_file_name
 from tickframe.sources.reports import write_report
-from tickframe.sources.tables import BAR_SCHEMA, save_table
+from tickframe.sources.tables import BAR_SCHEMA, materialize, save_table
 from tickframe.sources.ticker_files import TickerFiles
 
 PANEL_FILES, PANEL_SUFFIX = "panel_files", "_historical.csv"
@@ -62,10 +64,20 @@ def _require_table(table: KeyedTable, what: str) -> KeyedTable:
     return table
 
 
-def _store_panel(bars: DataFrame, output: str, first_day: date | None) -> DataFrame:
-    table = panel_table(bars.sparkSession, output)
-    write_note(bars.sparkSession, join_path(table.path, _FIRST_DAY), str(first_day or ""))
-    table.replace(feature_panel(bars))
+@contextmanager
+def _cached_panel(bars: DataFrame) -> Iterator[DataFrame]:
+    """The panel, kept in the partitions that computed it, from which its outputs are written."""
+    cached = feature_panel(bars).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _store_panel(computed: DataFrame, output: str, first_day: date | None) -> DataFrame:
+    table = panel_table(computed.sparkSession, output)
+    write_note(table.spark, join_path(table.path, _FIRST_DAY), str(first_day or ""))
+    table.replace(computed)
     return table.read()
 
 
@@ -98,10 +110,11 @@ def prepare_panel(
     neither holds up the others.
     """
     first_day = None if months is None else period_start(bars, months).first()[0]
-    selected = select_bars(bars, tickers, first_day)
-    panel = _store_panel(selected, output, first_day)
-    _panel_files(bars.sparkSession, output).publish(panel)
-    write_csv_series(panel, join_path(output, COMBINED_PANEL))
+    selected = select_bars(bars, tickers, first_day, by_ticker=True)
+    with _cached_panel(selected) as computed:
+        panel = _store_panel(computed, output, first_day)
+        _panel_files(bars.sparkSession, output).publish(computed, by_ticker=True)
+        write_csv_series(computed, join_path(output, COMBINED_PANEL), by_ticker=True)
     unnameable = (F.col("status") == "ok") & ~has_file_name(PANEL_SUFFIX)
     status = F.when(unnameable, "no_file_name").otherwise(F.col("status"))
     counts = _row_counts(tickers, selected, panel).withColumn("status", status)
@@ -119,14 +132,19 @@ def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output:
     """
     table = _require_table(panel_table(bars.sparkSession, output), "the panel")
     first_day = read_note(bars.sparkSession, join_path(table.path, _FIRST_DAY))
-    changes = for_tickers(first_changes(updates), tickers)
-    changed = tickers_in(changes)
-    selected = select_bars(bars, changed, date.fromisoformat(first_day) if first_day else None)
-    rebuilt = from_first_change(feature_panel(selected), changes)
-    table.upsert(rebuilt, replacing=from_first_change(table.read(), changes))
-    panel, covered = table.read(), ticker_table(table.spark, changed)
-    _panel_files(table.spark, output).publish(for_tickers(panel, changed), covered=covered)
-    refresh_csv_series(panel, join_path(output, COMBINED_PANEL), changes)
+    first_day = date.fromisoformat(first_day) if first_day else None
+    # Stored, the changes have a known size, so Spark sends them to the panel and not the reverse.
+    changes = materialize(for_tickers(first_changes(updates), tickers), "panel-changes")
+    changed, stored = tickers_in(changes), table.read()
+    with _cached_panel(select_bars(bars, changed, first_day, by_ticker=True)) as computed:
+        rebuilt = from_first_change(computed, changes)
+        vanished = from_first_change(stored, changes).join(rebuilt, list(BAR_KEY), "left_anti")
+        written = table.upsert(rebuilt, deleting=vanished)
+        covered = ticker_table(table.spark, changed)
+        _panel_files(table.spark, output).publish(computed, covered=covered, by_ticker=True)
+    # These are the table's rows. Reading it anew would shuffle them all to find the replaced keys.
+    panel = before_first_change(stored, changes).unionByName(written)
+    refresh_csv_series(panel, join_path(output, COMBINED_PANEL), changes, by_ticker=True)
     return panel
 
 
