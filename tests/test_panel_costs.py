@@ -1,5 +1,7 @@
 """Keeping the panel up moves its bars once, and never the wider rows that are made of them."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +46,13 @@ def test_a_flood_of_copies_collapses_before_bars_are_dealt_by_ticker(spark):
     with session_settings(spark, SMALL_BROADCASTS), measured_work(spark) as work:
         assert rows(select_bars(flood, ["AAA", "BBB"], by_ticker=True)) == rows(series)
     assert work["bytes_shuffled"] < 20_000
+
+
+def test_the_combined_panel_is_written_without_a_shuffle_in_sorted_files(spark, history, output):
+    with session_settings(spark, SMALL_BROADCASTS), measured_work(spark) as work:
+        prepared = panel.prepare_panel(history, [f"T{number}" for number in range(TICKERS)], output)
+    assert work["bytes_shuffled"] < BAR_BYTES * TICKERS * DAYS
+    assert_same_rows(panel.read_combined_panel(spark, output), prepared, tolerance=0)
+    for path in Path(output, panel.COMBINED_PANEL).rglob("*.csv"):
+        keys = [line.split(",")[:2] for line in path.read_text().splitlines()[1:]]
+        assert keys == sorted(keys)
