@@ -50,7 +50,8 @@ def labelled_indicators(
     series: DataFrame, headlines: DataFrame, horizon: int = 1, test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Warmed-up indicators and the day's sentiment with a later close as ``target``, split."""
-    indicators = technical_indicators(join_sentiment_net(series, headlines, default=CLASS_PRIOR))
+    joined = join_sentiment_net(series, headlines, default=CLASS_PRIOR).drop("headlines")
+    indicators = technical_indicators(joined, windows_last=True)
     labelled = split_train_test(with_target(indicators, horizon), test_share)
     return labelled.select(*BAR_KEY, "split", *INDICATOR_FEATURES, "target")
 

@@ -174,12 +174,20 @@ def _with_smoothed_indicators(series: DataFrame, resume: str | None = None) -> D
     )
 
 
-def technical_indicators(series: DataFrame, resume: str | None = None) -> DataFrame:
+def technical_indicators(
+    series: DataFrame, resume: str | None = None, windows_last: bool = False
+) -> DataFrame:
     """Add ``TECHNICAL_INDICATORS``. Here ``rsi`` is Wilder's and ``macd`` is the histogram.
 
     ``with_smoothing`` explains ``resume``. For series beyond one task, see ``long_series``.
+
+    A window after the smoothing needs another shuffle. A caller who adds one anyway should ask for
+    ``windows_last``: the windows' results then pass through neither Python nor that shuffle.
     """
-    both = _with_smoothed_indicators(_with_rolling_indicators(series), resume)
+    if windows_last:
+        both = _with_rolling_indicators(_with_smoothed_indicators(series, resume))
+    else:
+        both = _with_smoothed_indicators(_with_rolling_indicators(series), resume)
     return both.select(*series.columns, *TECHNICAL_INDICATORS)
 
 
