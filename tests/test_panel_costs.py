@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, bars, day, measured_work, rows, sess
 from tickframe.jobs import panel
 from tickframe.operators.bars import select_bars
 from tickframe.operators.features import feature_panel
+from tickframe.operators.updates import overlay_bars
 from tickframe.sources.tables import materialize
 
 TICKERS, DAYS = 40, 500
@@ -56,3 +57,28 @@ def test_the_combined_panel_is_written_without_a_shuffle_in_sorted_files(spark,
     for path in Path(output, panel.COMBINED_PANEL).rglob("*.csv"):
         keys = [line.split(",")[:2] for line in path.read_text().splitlines()[1:]]
         assert keys == sorted(keys)
+
+
+def test_merging_a_feed_and_refreshing_share_one_shuffle_of_the_bars(spark, history, output):
+    stored, tickers = history.where(F.col("trade_date") < day(DAYS - 3)), history.select("ticker")
+    feed = history.where(F.col("trade_date") >= day(DAYS - 6)).where("ticker != 'T0'")
+    feed = feed.withColumn("close_price", F.col("close_price") + 1)
+    panel.prepare_panel(stored, tickers, output)
+    with session_settings(spark, SMALL_BROADCASTS), measured_work(spark) as work:
+        merged = overlay_bars(stored, feed, by_ticker=True)
+        panel.refresh_panel(merged, feed, tickers, output, dealt=True)
+    assert work["bytes_shuffled"] < BAR_BYTES * TICKERS * DAYS
+    rebuilt = feature_panel(overlay_bars(stored, feed))
+    assert_same_rows(panel.read_combined_panel(spark, output), rebuilt)
+
+
+@pytest.mark.parametrize("copies", [2, 200_000])
+def test_a_winner_replaces_every_copy_of_a_bar_that_is_dealt_by_ticker(spark, copies):
+    series = materialize(bars(spark, AAA=[1, 2], BBB=[3]), "series")
+    undated = series.withColumn("trade_date", F.lit(None).cast("date"))
+    stored = spark.range(copies).crossJoin(series).drop("id").unionByName(undated)
+    winners = bars(spark, AAA=[None], BBB=[4, 5], NEW=[6])
+    with session_settings(spark, SMALL_BROADCASTS), measured_work(spark) as work:
+        merged = rows(overlay_bars(stored, winners, by_ticker=True))
+    assert merged == rows(bars(spark, AAA=[None, 2], BBB=[4, 5], NEW=[6]))
+    assert work["bytes_shuffled"] < 20_000

@@ -122,13 +122,16 @@ def prepare_panel(
     return panel
 
 
-def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output: str) -> DataFrame:
+def refresh_panel(
+    bars: DataFrame, updates: DataFrame, tickers: Tickers, output: str, dealt: bool = False
+) -> DataFrame:
     """Bring the saved ``panel`` in line with ``bars``, the history with ``updates`` merged in.
 
     Only updated tickers are computed again, and only their rows from the earliest updated day on
     are written, as one set of inserts, updates and deletes. Their CSV files follow, and so do their
     partitions of the combined table. All equal a full rebuild from the day on which the panel's
-    period began.
+    period began. Bars that are ``dealt`` by ticker already, as ``overlay_bars`` can leave them, are
+    not moved again.
     """
     table = _require_table(panel_table(bars.sparkSession, output), "the panel")
     first_day = read_note(bars.sparkSession, join_path(table.path, _FIRST_DAY))
@@ -136,7 +139,7 @@ def refresh_panel(bars: DataFrame, updates: DataFrame, tickers: Tickers, output:
     # Stored, the changes have a known size, so Spark sends them to the panel and not the reverse.
     changes = materialize(for_tickers(first_changes(updates), tickers), "panel-changes")
     changed, stored = tickers_in(changes), table.read()
-    with _cached_panel(select_bars(bars, changed, first_day, by_ticker=True)) as computed:
+    with _cached_panel(select_bars(bars, changed, first_day, by_ticker=not dealt)) as computed:
         rebuilt = from_first_change(computed, changes)
         vanished = from_first_change(stored, changes).join(rebuilt, list(BAR_KEY), "left_anti")
         written = table.upsert(rebuilt, deleting=vanished)

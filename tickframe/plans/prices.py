@@ -166,8 +166,8 @@ def _refreshed_panel(spark: SparkSession, data_dir: str, output: str) -> DataFra
     history, tickers = inputs.bars(spark, data_dir), inputs.watchlist(spark, data_dir)
     updates = read_table(spark, data_dir, "bar_updates")
     panel.prepare_panel(history, tickers, output)
-    merged = overlay_bars(history, winning_versions(updates))
-    return panel.refresh_panel(merged, updates, tickers, output)
+    merged = overlay_bars(history, winning_versions(updates), by_ticker=True)
+    return panel.refresh_panel(merged, updates, tickers, output, dealt=True)
 
 
 def refresh_panel(spark: SparkSession, data_dir: str) -> DataFrame:
